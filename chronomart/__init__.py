@@ -2,7 +2,7 @@
 
 from chronomart.plans.feeds import Feed
 from chronomart.plans.warehouse import Warehouse, run_load
-from chronomart.session import build_session
+from chronomart.session import build_session, local_session
 from chronomart.spec import CLOSED, HALF_OPEN, HistorySpec, Validity
 
 __all__ = [
@@ -13,5 +13,6 @@ __all__ = [
     "Validity",
     "Warehouse",
     "build_session",
+    "local_session",
     "run_load",
 ]

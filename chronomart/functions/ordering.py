@@ -22,4 +22,9 @@ def nulls_last(*columns: Column | str) -> list[Column]:
 
 
 def any_null(*columns: Column | str) -> Column:
-    return reduce(or_, (as_column(column).isNull() for column in columns))
+    return reduce(or_, (as_column(column).isNull() for column in columns), F.lit(False))
+
+
+def filled(*columns: Column | str) -> Column:
+    """No column is null. Unlike ``dropna``, this condition is pushed down to file scans."""
+    return ~any_null(*columns)

@@ -25,6 +25,10 @@ def utc(moment: datetime | date | str) -> datetime:
     return moment.astimezone(timezone.utc).replace(microsecond=0)
 
 
+def utc_now() -> datetime:
+    return utc(datetime.now(timezone.utc))
+
+
 def from_epoch_seconds(seconds: int) -> datetime:
     return EPOCH + timedelta(seconds=seconds)
 

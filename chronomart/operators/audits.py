@@ -20,7 +20,7 @@ class Audit:
         return cls(df.withColumn("reason", reason).select(*df.columns, verdict, "reason"))
 
     def rejected(self) -> DataFrame:
-        """The rows that failed. Rows with a missing input have no verdict and are not among them."""
+        """The rows that failed. Rows with a missing input have no verdict, so they did not."""
         return self.rows.where(identifiers.is_failure(F.col("reason")))
 
     def counts(self) -> dict[str, int]:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import date_id, day_name, inclusive_range, is_working_day
 from chronomart.operators.joins import union_all
 from chronomart.spec import CLOSED, Validity
@@ -41,7 +42,7 @@ def date_dimension(
 
 
 def working_calendar(ranges: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per range and working day ``dday`` in it, both ends included, with its ``weekday``."""
+    """One row per range and working day ``dday`` in it, ends included, with its ``weekday``."""
     days = ranges.withColumn("dday", F.explode(inclusive_range(F.col(start), F.col(end))))
     working = days.where(is_working_day("dday")).drop(start, end)
     return working.withColumn("weekday", day_name("dday"))
@@ -78,7 +79,7 @@ def fill_forward(
     daily = (
         readings.groupBy(*keys, F.greatest(F.when(counts, day), first_day).alias("_from"))
         .agg(F.max(F.when(counts, F.struct(*values))).alias("_reading"))
-        .dropna(subset="_from")
+        .where(filled("_from"))
     )
     in_order = Window.partitionBy(*keys).orderBy("_from")
     after_end = F.lit(end + timedelta(days=1))

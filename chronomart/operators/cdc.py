@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from chronomart.functions.fingerprint import fingerprint
-from chronomart.functions.ordering import as_column
+from chronomart.functions.ordering import as_column, filled
 from chronomart.functions.times import instant, whole_seconds
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.snapshots import TAKEN_AT, with_adjacent_snapshots
@@ -41,7 +41,7 @@ def event_details(spec: HistorySpec) -> Column:
 
 def timed_events(log: DataFrame, spec: HistorySpec) -> DataFrame:
     """The events that can be placed in time, without any staging columns."""
-    return log.select(*spec.log_columns).dropna(subset=spec.changed_at)
+    return log.select(*spec.log_columns).where(filled(spec.changed_at))
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str], name: str = "hash") -> DataFrame:
@@ -79,8 +79,8 @@ def cdc_capture_series(
     An event is timed by the first snapshot that shows it.
     """
     series = with_adjacent_snapshots(snapshots, taken_at)
-    earlier = series.dropna(subset="next_snapshot")
-    later = series.dropna(subset="previous_snapshot")
+    earlier = series.where(filled("next_snapshot"))
+    later = series.where(filled("previous_snapshot"))
     return [
         _differences(
             earlier.withColumn(spec.changed_at, F.col("next_snapshot")),
@@ -103,7 +103,7 @@ def event_precedence(spec: HistorySpec) -> Column:
 
 def last_events(log: DataFrame, spec: HistorySpec) -> DataFrame:
     """The last event of each key. Events with a null key or time are ignored."""
-    events = timed_events(log, spec).dropna(subset=list(spec.keys))
+    events = timed_events(log, spec).where(filled(*spec.keys))
     last = events.groupBy(*spec.keys).agg(F.max(event_precedence(spec)).alias("_last"))
     return last.select(*spec.keys, "_last.*").select(*spec.log_columns)
 

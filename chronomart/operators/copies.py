@@ -1,11 +1,22 @@
-"""Turning counted rows back into copies."""
+"""Multiplying rows without overloading a task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.session import wide_task_count
+
 COPIES_PER_BLOCK = 100_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly, ahead of a step that turns each into many.
+
+    Adaptive execution sizes partitions by what goes into such a step, not by what comes out, so
+    their number is fixed here.
+    """
+    return df.repartition(wide_task_count(df.sparkSession))
+
+
 def repeat_rows(df: DataFrame, copies: Column, number: str) -> DataFrame:
     """Each row ``copies`` times, with the copies counted from 1 in the column ``number``.
 
@@ -16,6 +27,4 @@ def repeat_rows(df: DataFrame, copies: Column, number: str) -> DataFrame:
     blocks = df.where(copies > 0).withColumn("_block_start", F.explode(block_starts))
     first = F.col("_block_start")
     numbers = F.sequence(first, F.least(first + COPIES_PER_BLOCK - 1, copies))
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    spread = blocks.repartition(tasks, *blocks.columns)
-    return spread.withColumn(number, F.explode(numbers)).drop("_block_start")
+    return spread(blocks).withColumn(number, F.explode(numbers)).drop("_block_start")

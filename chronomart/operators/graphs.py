@@ -9,15 +9,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.sources.scratch import materialize, materialize_measured
 
+ENDS = ("source", "target")
+
 # A chance has settled when doubling the length of walks adds less than this share to it.
 SETTLED = 1e-13
 
 
 def shortest_steps(edges: DataFrame) -> DataFrame:
     """The fewest ``steps`` from each ``source`` to each ``target`` it can reach, breadth first."""
-    edges = materialize(edges.select("source", "target").dropna().distinct())
+    edges = materialize(edges.where(filled(*ENDS)).select(*ENDS).distinct())
     onward = edges.toDF("via", "target")
     frontier, reached = edges, edges.withColumn("steps", F.lit(1))
     for steps in count(2):
@@ -43,13 +46,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         least = links.groupBy("high").agg(F.min("low")).toDF(of, "least")
         return links.join(least, of, "left")
 
-    ends = ("source", "target")
-    oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    oriented = edges.select(F.greatest(*ENDS).alias("high"), F.least(*ENDS).alias("low"))
     links, state = materialize_measured(oriented.where(high != low).distinct(), weight=weight)
     previous_state = None
     # Steps only merge edges or lower their ends, so an equal count and weight mean no change.
     while state != previous_state:
-        large = with_least_neighbour(links, "low").select(high, F.coalesce("least", low).alias("low"))
+        large = with_least_neighbour(links, "low").select(high, F.least("least", low).alias("low"))
         small = with_least_neighbour(large, "high").select(
             F.when(low == F.col("least"), high).otherwise(low).alias("high"),
             F.col("least").alias("low"),

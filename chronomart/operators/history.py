@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import any_null
+from chronomart.functions.ordering import any_null, filled
 from chronomart.operators.cdc import (
     EVENT,
     cdc_increment,
@@ -19,8 +19,9 @@ from chronomart.operators.cdc import (
     timed_events,
 )
 from chronomart.operators.copies import repeat_rows
-from chronomart.operators.joins import join_null_safe, union_all
+from chronomart.operators.joins import union_all
 from chronomart.operators.quality import check_null_keys
+from chronomart.operators.reach import Reach
 from chronomart.operators.snapshots import TAKEN_AT, with_adjacent_snapshots
 from chronomart.operators.split_window import SplitWindow
 from chronomart.sources.scratch import materialize
@@ -29,6 +30,10 @@ from chronomart.spec import HistorySpec
 CHANGE = "change"
 KEPT, CLOSED, ADDED = "kept", "closed", "added"
 
+# The history column that is true once a version's end is known to meet its successor's start.
+LINED_UP = "lined_up"
+BOOKKEEPING = (EVENT, LINED_UP)
+
 
 class SnapshotRefused(ValueError):
     """A snapshot cannot be trusted to be the whole table, so merging it could delete good rows."""
@@ -43,11 +48,10 @@ def scd2_from_cdc(
     too, flagged and stamped with the load time. Of several events in one second, all but the last
     end before they start; they stay, so that a reload recognises them.
     """
-    events = timed_events(log, spec)
-    order = _version_order(spec)
-    raw_versions = _open_versions(events, spec, load_time, source_name)
-    window = SplitWindow.fit(raw_versions, spec.keys, order, distinct=True)
-    return _chain(_open_versions(events.distinct(), spec, load_time, source_name), spec, window)
+    versions = _open_versions(timed_events(log, spec), spec, load_time, source_name)
+    window = SplitWindow.fit(versions, spec.keys, _version_order(spec))
+    chained = _chain(window.distinct(versions), spec, window)
+    return chained.select(*versions.columns, F.lit(True).alias(LINED_UP))
 
 
 def scd2_revise_cdc(
@@ -56,22 +60,28 @@ def scd2_revise_cdc(
     spec: HistorySpec,
     load_time: datetime,
     source_name: str | None = None,
-) -> DataFrame:
-    """All versions, after the merge, of the keys for which the log has new events.
+) -> tuple[DataFrame, Reach]:
+    """The versions that merging a change log writes, and the reach of those they replace.
 
-    These keys are lined up afresh, so a late event is slotted in where it belongs and the result
-    does not depend on how events were split into loads. Other keys are never shuffled or sorted.
+    A key with new events is lined up afresh from the earliest of them on. A late event is thus
+    slotted in where it belongs, and the result does not depend on how events were split into loads.
+    Older versions and other keys are neither shuffled nor sorted. The exception is versions that no
+    merge has lined up yet: they may have gaps or overlaps, so all of their key's are taken.
     """
-    end = spec.validity.end
+    validity = spec.validity
     increment = materialize(cdc_increment(log, history, spec))
     added = _open_versions(increment, spec, load_time, source_name)
-    affected = join_null_safe(history, added.select(*spec.keys).distinct(), spec.keys, "left_semi")
-
-    window = SplitWindow.fit(union_all([added, history]), spec.keys, _version_order(spec))
-    versions = union_all([added, affected.withColumn("_stored", F.struct(end))])
-    moved = ~F.col(end).eqNullSafe(F.col("_stored")[end])
+    trusted = F.col(LINED_UP).eqNullSafe(True) if LINED_UP in history.columns else F.lit(False)
+    in_reach = ~trusted | (validity.tick_after() >= F.col("_first_new"))
+    reach = Reach.of(added, spec.keys, in_reach, _first_new=F.min(validity.first_tick()))
+
+    stored = materialize(reach.inside(history)).withColumn("_stored", F.struct(validity.end))
+    versions = union_all([added, stored])
+    window = SplitWindow.fit(versions, spec.keys, _version_order(spec))
+    moved = ~F.col(validity.end).eqNullSafe(F.col("_stored")[validity.end])
     change = F.when(F.col("_stored").isNull(), ADDED).when(moved, CLOSED).otherwise(KEPT)
-    return _chain(versions, spec, window).withColumn(CHANGE, change).drop("_stored")
+    revised = _chain(versions, spec, window).withColumns({LINED_UP: F.lit(True), CHANGE: change})
+    return revised.drop("_stored"), reach
 
 
 def scd2_merge_cdc(
@@ -82,16 +92,14 @@ def scd2_merge_cdc(
     source_name: str | None = None,
 ) -> DataFrame:
     """The whole history after merging a change log. Merging the log again changes nothing."""
-    revised = materialize(scd2_revise_cdc(history, log, spec, load_time, source_name))
-    affected = revised.select(*spec.keys).distinct()
-    untouched = join_null_safe(history, affected, spec.keys, "left_anti")
-    return union_all([revised, untouched.withColumn(CHANGE, F.lit(KEPT))])
+    revised, reach = scd2_revise_cdc(history, log, spec, load_time, source_name)
+    return union_all([revised, reach.outside(history).withColumn(CHANGE, F.lit(KEPT))])
 
 
 def scd2_close_missing(
     history: DataFrame, snapshot: DataFrame, spec: HistorySpec, load_time: datetime
 ) -> DataFrame:
-    """Soft deletes: an open version whose key the snapshot lacks ends, deleted, at the load time."""
+    """Soft deletes: open versions whose key the snapshot lacks end, deleted, at the load time."""
     present = snapshot.select(*spec.keys, F.lit(True).alias("_present")).distinct()
     gone = spec.validity.is_open() & F.col("_present").isNull()
     now = spec.validity.literal(load_time)
@@ -187,13 +195,13 @@ def repair_history(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, Da
     ranked_first = [spec.validity.end, spec.deleted_flag, *spec.attributes]
     others = [name for name in history.columns if name not in key + ranked_first]
     row = F.struct(*ranked_first, *others)
-    keyed = history.dropna(subset=key)
+    keyed = history.where(filled(*key))
     winners = materialize(
         keyed.groupBy(*key).agg(F.max(row).alias("_best"), F.count("*").alias("_rivals"))
     )
 
     kept = winners.select(*key, "_best.*").select(*history.columns)
-    window = SplitWindow.fit(kept, spec.keys, [spec.validity.start], distinct=True)
+    window = SplitWindow.fit(kept, spec.keys, [spec.validity.start])
 
     contested = keyed.join(winners.where(F.col("_rivals") > 1), key)
     losers = contested.groupBy(*history.columns).agg(
@@ -233,6 +241,7 @@ def _version_order(spec: HistorySpec) -> list[Column | str]:
         spec.deleted_flag,
         spec.deleted_at,
         spec.source,
+        EVENT,
     ]
 
 

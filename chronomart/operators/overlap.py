@@ -14,7 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.slices import find_slices
+from chronomart.functions.ordering import filled
+from chronomart.operators.slices import IS_HOT, find_slices
 from chronomart.sources.scratch import materialize, materialize_measured
 from chronomart.spec import CLOSED, Validity
 
@@ -37,6 +38,7 @@ def overlap_join(
     left_validity: Validity = CLOSED,
     right_validity: Validity = CLOSED,
     prefix: str = "right_",
+    both_large: bool = False,
 ) -> DataFrame:
     """Join rows that have the same non-null key and overlapping validity.
 
@@ -46,13 +48,14 @@ def overlap_join(
     bounds overlap nothing.
 
     The bounds of ``right``, and its other columns whose names ``left`` also has, get ``prefix``.
+    ``both_large`` rules out broadcasting ``right``, however well it happens to compress on disk.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     clashing = {*left.columns, right_validity.start, right_validity.end} - set(on)
     right = right.toDF(*(prefix + name if name in clashing else name for name in right.columns))
     right_validity = right_validity.prefixed(prefix)
-    right = right.dropna(subset=list(on)).where(right_validity.is_proper())
+    right = right.where(filled(*on) & right_validity.is_proper())
     overlap = overlaps(left_validity, right_validity, bounds)
 
     join_keys = list(on)
@@ -77,7 +80,8 @@ def overlap_join(
 
     partner = {name: f"_partner_{name}" for name in join_keys}
     same_key = [F.col(name) == F.col(partner[name]) for name in join_keys]
-    joined = left.join(right.withColumnsRenamed(partner), [*same_key, overlap], how)
+    right = right.withColumnsRenamed(partner)
+    joined = left.join(right.hint("merge") if both_large else right, [*same_key, overlap], how)
     return joined.drop("_address", *partner.values())
 
 
@@ -162,7 +166,7 @@ def _join_within(
     place = [*on, "_level", "_cell"]
     slices = find_slices(points, on, F.col(tick))
     if slices is not None:
-        points = slices.locate(points, _slice=F.col(tick)).drop("_is_hot")
+        points = slices.locate(points, _slice=F.col(tick)).drop(IS_HOT)
         spans = slices.locate(spans, _first_slice=F.col(first), _last_slice=F.col(last))
         spans = spans.withColumn("_slice", F.explode(F.sequence("_first_slice", "_last_slice")))
         place.append("_slice")
@@ -170,8 +174,9 @@ def _join_within(
     probes = points.join(materialize(levels), list(on))
     probes = probes.where(F.col(tick).between(F.col("_lo"), F.col("_hi")))
     filed = spans.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
-    met = probes.withColumn("_cell", cell(tick)).join(filed, place)
-    helpers = ("_level", "_cell", "_lo", "_hi", "_slice", "_first_slice", "_last_slice", "_is_hot")
+    # The optimizer does not know how much filing multiplies the spans, and might broadcast them.
+    met = probes.withColumn("_cell", cell(tick)).join(filed.hint("merge"), place)
+    helpers = ("_level", "_cell", "_lo", "_hi", "_slice", "_first_slice", "_last_slice", IS_HOT)
     return met.where(F.col(tick).between(F.col(first), F.col(last))).drop(*helpers)
 
 

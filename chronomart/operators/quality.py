@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import any_null, nulls_last
+from chronomart.functions.ordering import any_null, filled, nulls_last
 from chronomart.functions.times import instant
 from chronomart.operators.cdc import DELETE, INSERT, operation_rank, timed_events
 from chronomart.operators.copies import repeat_rows
 from chronomart.operators.joins import union_all
-from chronomart.operators.split_window import SplitWindow
-from chronomart.operators.temporal import as_of, without_version
+from chronomart.operators.lookups import without_version
+from chronomart.operators.split_window import SLICE_COLUMNS, SplitWindow
+from chronomart.operators.temporal import as_of
 from chronomart.spec import CLOSED, HALF_OPEN, HistorySpec, Validity
 
 
@@ -68,21 +69,22 @@ def check_coverage(
     def neighbours(name: str, bound: str, default: Column) -> Column:
         return F.when(F.col(name).isNull(), default).otherwise(F.col(name)[bound])
 
-    columns = [*keys, *version_ids, validity.start, validity.end]
-    by_start = SplitWindow.fit(history, keys, nulls_last(start, end, *version_ids), distinct=True)
-    by_end = SplitWindow.fit(history, keys, nulls_last(end, start, *version_ids), distinct=True)
-    versions = history.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    versions = by_start.with_next(versions, "_next", [validity.start])
+    identity = [*version_ids, validity.start, validity.end]
+    by_start = SplitWindow.fit(history, keys, nulls_last(start, end, *version_ids))
+    versions = by_start.group(history, *identity).agg(F.count("*").alias("_times"))
+    versions = by_start.with_next(versions, "_next", [validity.start]).drop(*SLICE_COLUMNS)
+    by_end = SplitWindow.fit(history, keys, nulls_last(end, start, *version_ids))
     versions = by_end.with_previous(versions, "_previous", [validity.end])
     outer_next = neighbours("_next", validity.start, shifted(open_end, step))
     outer_previous = neighbours("_previous", validity.end, shifted(beginning, -step))
 
     # Copies of a version stand next to each other, in the same order in both line-ups.
-    copy, copies = F.col("_copy"), F.col("_copies")
+    copy, copies = F.col("_copy"), F.col("_times")
     partial = versions.where((start != beginning) | (end != open_end))
     suspects = partial.where((copies > 1) | offends(outer_next, outer_previous))
     checked = repeat_rows(suspects, copies, "_copy").select(
-        *columns,
+        *keys,
+        *identity,
         F.when(copy == copies, outer_next).otherwise(start).alias("next_start"),
         F.when(copy == 1, outer_previous).otherwise(end).alias("previous_end"),
     )
@@ -129,7 +131,7 @@ def check_foreign_key(
     ``problem`` is ``unknown`` if it never does and ``not_valid_then`` otherwise. The offending
     versions are counted, and their earliest and latest start given.
     """
-    used = history.select(column, validity.start).dropna()
+    used = history.where(filled(column, validity.start))
     offences = (
         without_version(used, dictionary, [column], validity.start, validity)
         .groupBy(column)
@@ -150,9 +152,9 @@ def check_log_sequence(log: DataFrame, history: DataFrame, spec: HistorySpec) ->
     neither starts with an insert nor is in the history.
     """
     keys = list(spec.keys)
-    events = timed_events(log, spec).dropna(subset=keys)
+    events = timed_events(log, spec).where(filled(*keys))
     order = [spec.changed_at, operation_rank(spec.operation), *spec.attributes, spec.created_at]
-    window = SplitWindow.fit(events, keys, order, distinct=True)
+    window = SplitWindow.fit(events, keys, order)
     previous, inserts = F.col("_previous")[spec.operation], F.col(spec.operation) == INSERT
     problem = (
         F.when(inserts & (previous != DELETE), "insert_on_live")
@@ -160,9 +162,9 @@ def check_log_sequence(log: DataFrame, history: DataFrame, spec: HistorySpec) ->
         .when(~inserts & previous.isNull(), "no_insert")
     )
     suspects = (
-        window.with_previous(events.distinct(), "_previous", [spec.operation])
+        window.with_previous(window.distinct(events), "_previous", [spec.operation])
         .select(*spec.log_columns, previous.alias("previous_operation"), problem.alias("problem"))
-        .dropna(subset="problem")
+        .where(filled("problem"))
     )
     excuses = history.select(*keys, F.lit("no_insert").alias("problem")).distinct()
     return suspects.join(excuses, [*keys, "problem"], "left_anti").select(*suspects.columns)
@@ -178,11 +180,9 @@ def check_against_source(
     latter only if ``live_versions`` is 1.
     """
     keys = list(spec.keys)
-    live = as_of(history, taken_at, spec.validity).where(~F.col(spec.deleted_flag))
-    stored = (
-        live.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("live_versions"), F.max(F.struct(*spec.attributes)).alias("history"))
+    live = as_of(history, taken_at, spec.validity).where(~F.col(spec.deleted_flag) & filled(*keys))
+    stored = live.groupBy(*keys).agg(
+        F.count("*").alias("live_versions"), F.max(F.struct(*spec.attributes)).alias("history")
     )
     copied = snapshot.select(*keys, F.struct(*spec.attributes).alias("source"))
     versions = F.coalesce("live_versions", F.lit(0))
@@ -199,7 +199,7 @@ def check_against_source(
         F.when(versions == 1, F.col("history")).alias("history"),
         versions.alias("live_versions"),
     )
-    return compared.dropna(subset="problem")
+    return compared.where(filled("problem"))
 
 
 def _with_offset(history: DataFrame, keys: Sequence[str], validity: Validity) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import nulls_last
+from chronomart.functions.ordering import filled, nulls_last
 from chronomart.operators.split_window import SplitWindow
 from chronomart.sources.scratch import materialize, materialize_measured
 from chronomart.spec import HistorySpec
@@ -22,7 +22,7 @@ def value_changes(history: DataFrame, spec: HistorySpec, column: str) -> DataFra
     """
     start, end, deleted = spec.validity.start, spec.validity.end, spec.deleted_flag
     versions = history.select(*spec.keys, start, end, column, deleted)
-    versions = versions.dropna(subset=[*spec.keys, start])
+    versions = versions.where(filled(*spec.keys, start))
     window = SplitWindow.fit(versions, spec.keys, [start, *nulls_last(end, column), deleted])
     before = F.col("_before")
     return (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
+
 # 2**15 registers per sketch give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -25,7 +27,7 @@ def trailing_distinct(df: DataFrame, day: str, column: str, lengths: Sequence[in
         F.max(F.when(age == 0, F.col("_rows"))).alias("row_count"),
         *(F.hll_sketch_estimate(union).alias(f"distinct_{n}d") for n, union in unions.items()),
     )
-    return periods.dropna(subset="row_count")
+    return periods.where(filled("row_count"))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
@@ -34,7 +36,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     A Misra-Gries summary names at most ``2 / share`` candidates, among them all such values. Only
     these are then counted, as ``value_rows`` out of ``total_rows``.
     """
-    values = df.select(F.col(column).alias("value")).dropna()
+    values = df.where(filled(column)).select(F.col(column).alias("value"))
     candidates = values.freqItems(["value"], share / 2).first()[0] or []
     candidate = F.when(F.col("value").isin(candidates), F.col("value")).alias("value")
     counts = values.groupBy(candidate).agg(F.count("*").alias("value_rows"))
@@ -42,5 +44,5 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
         F.collect_list(F.struct("value", "value_rows")).alias("_counts"),
         F.sum("value_rows").alias("total_rows"),
     )
-    listed = totalled.select(F.inline("_counts"), "total_rows").dropna(subset="value")
+    listed = totalled.select(F.inline("_counts"), "total_rows").where(filled("value"))
     return listed.where(F.col("value_rows") / F.col("total_rows") >= share)

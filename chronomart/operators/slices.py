@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from chronomart.sources.scratch import materialize_measured
 
-SLICE_ROWS_SETTING = "spark.chronomart.sliceRows"
-DEFAULT_SLICE_ROWS = 500_000
+# A key with more rows than this is hot. Its slices are several times smaller, so that the load
+# stays even when a few of them hash to the same task.
+HOT_KEY_ROWS_SETTING = "spark.chronomart.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 500_000
+SLICES_PER_TASK = 10
+
 SAMPLES_PER_SLICE = 20
 
 # Slices grow with the table beyond this number, which bounds everything that is kept per slice.
 MAX_CUTS = 50_000
 
+IS_HOT = "_is_hot"
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -34,7 +40,7 @@ class Slices:
     has_piles: bool
 
     def locate(self, df: DataFrame, **positions: Column) -> DataFrame:
-        """Add, for each named position, the number of the slice it falls in, and ``_is_hot``."""
+        """Add, for each named position, the number of the slice it falls in, and ``IS_HOT``."""
         located = df.join(F.broadcast(self.cuts), _key_of(self.keys) == F.col("_hot_key"), "left")
         located = located.withColumns({name: F.lit(0) for name in positions})
         # A binary search for the number of cuts at or before the position, one bit at a time.
@@ -45,7 +51,7 @@ class Slices:
                 passed = F.get("_cuts", further - 1) <= position
                 steps[name] = F.when(passed, further).otherwise(F.col(name))
             located = located.withColumns(steps)
-        return located.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_hot_key", "_cuts")
+        return located.withColumn(IS_HOT, F.col("_cuts").isNotNull()).drop("_hot_key", "_cuts")
 
 
 def find_slices(df: DataFrame, keys: Sequence[str], position: Column) -> Slices | None:
@@ -54,11 +60,11 @@ def find_slices(df: DataFrame, keys: Sequence[str], position: Column) -> Slices
     ``df`` is counted and, if it is large, sampled, so it should be cheap to scan.
     """
     rows = df.count()
-    smallest = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest, 2 * rows // MAX_CUTS)
-    if rows <= slice_rows:
+    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if rows <= hot_rows:
         return None
 
+    slice_rows = max(hot_rows // SLICES_PER_TASK, 2 * rows // MAX_CUTS + 1)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     points = df.select(_key_of(keys).alias("_hot_key"), position.alias("position"))
     rank = F.row_number().over(Window.partitionBy("_hot_key").orderBy("position")) - 1
@@ -72,7 +78,7 @@ def find_slices(df: DataFrame, keys: Sequence[str], position: Column) -> Slices
         most=F.max(F.size("_cuts")),
         piles=F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts")),
     )
-    if not found["total"]:
+    if (found["most"] or 0) * slice_rows < hot_rows:
         return None
     if found["total"] > MAX_CUTS:
         raise RuntimeError("the table grew while its hot keys were being measured")

@@ -11,12 +11,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import inclusive_range
 from chronomart.operators.split_window import SplitWindow
 from chronomart.spec import CLOSED, HALF_OPEN, Validity
 
 DAYS = Validity("first_day", "last_day", True, HALF_OPEN.beginning, HALF_OPEN.open_end)
 
+# No two timestamps are 2**45 seconds apart.
+TICK_BITS = 45
+
 
 def clip_spans(df: DataFrame, through: datetime | date, validity: Validity = CLOSED) -> DataFrame:
     """The part of each span up to and including ``through``; spans without one are dropped."""
@@ -50,6 +54,29 @@ def subtract_spans(
     return rest.select(*columns)
 
 
+def overlap_periods(df: DataFrame, keys: Sequence[str], validity: Validity = CLOSED) -> DataFrame:
+    """Each key's covered time, cut at every edge, with the ``depth`` of spans over each piece."""
+    levels, window = _levels(df, keys, {"depth": F.lit(1)}, validity)
+    covered = window.with_next(levels, "_over", ["_tick"]).where(F.col("depth") > 0)
+    return covered.select(*keys, *validity.bounds(F.col("_tick"), F.col("_over._tick")), "depth")
+
+
+def aligned_blocks(df: DataFrame, validity: Validity = CLOSED) -> DataFrame:
+    """Each span as the few blocks that tile it whose length is a power of two dividing their start.
+
+    Different spans share such blocks, and a tick lies in only one block of each length. Aggregating
+    per block therefore bounds how deeply the rows overlap.
+    """
+    first, after, width = validity.first_tick(), validity.tick_after(), F.col("_width")
+    low, high = F.ceil(first / width), F.floor(after / width)
+    sized = df.withColumn("_width", F.explode(F.lit([2**bits for bits in range(TICK_BITS)])))
+    outermost = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
+    blocks = sized.where(low < high).withColumn("_block", F.explode(outermost))
+    start = F.col("_block") * width
+    others = df.drop(validity.start, validity.end).columns
+    return blocks.where(filled("_block")).select(*others, *validity.bounds(start, start + width))
+
+
 def peak_overlap(
     df: DataFrame, keys: Sequence[str], now: datetime | date, validity: Validity = CLOSED
 ) -> DataFrame:
@@ -67,13 +94,19 @@ def peak_overlap(
     )
 
 
-def daily_totals(df: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Per key and ``day`` in any of its spans of ``DAYS``, the sum of each amount over those spans.
+def daily_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    amounts: Mapping[str, Column],
+    minima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per key and ``day`` within its spans of ``DAYS``, the sum of each amount over those spans.
 
-    ``<name>_change`` is the difference from the day before. Only the totals are expanded to days,
-    never the spans.
+    ``<amount>_change`` is the difference from the day before. ``minima`` are taken over the spans
+    that begin on the day. Only the totals are expanded to days, never the spans.
     """
-    levels, window = _levels(df, keys, {"_spans": F.lit(1), **amounts}, DAYS)
+    minima = minima or {}
+    levels, window = _levels(df, keys, {"_spans": F.lit(1), **amounts}, DAYS, minima)
     steady = window.with_next(levels, "_next", ["_tick"]).where(F.col("_spans") > 0)
     days = inclusive_range(F.col("_tick"), F.col("_next._tick") - 1)
     is_first = F.col("_day") == F.col("_tick")
@@ -83,11 +116,16 @@ def daily_totals(df: DataFrame, keys: Sequence[str], amounts: Mapping[str, Colum
         DAYS.from_ticks(F.col("_day")).alias("day"),
         *amounts,
         *(F.when(is_first, F.col(name)).otherwise(0).alias(name) for name in changes),
+        *(F.when(is_first, F.col(name)).alias(name) for name in minima),
     )
 
 
 def _levels(
-    df: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], validity: Validity
+    df: DataFrame,
+    keys: Sequence[str],
+    amounts: Mapping[str, Column],
+    validity: Validity,
+    minima: Mapping[str, Column] | None = None,
 ) -> tuple[DataFrame, SplitWindow]:
     """Per key and ``_tick`` with an edge: each amount in force from then on, and its change."""
     both_edges = F.array(
@@ -98,12 +136,14 @@ def _levels(
     if validity.in_days:
         window = SplitWindow(keys, ["_tick"])
     else:
-        window = SplitWindow.fit(edges, keys, ["_tick"], distinct=True)
+        window = SplitWindow.fit(edges, keys, ["_tick"])
 
-    steps = {name: F.coalesce(size * F.col("_sign"), F.lit(0)) for name, size in amounts.items()}
+    sign = F.col("_sign")
+    steps = {name: F.coalesce(amount * sign, F.lit(0)) for name, amount in amounts.items()}
     steps["_edges"] = F.lit(1)
-    changes = edges.groupBy(*keys, "_tick").agg(
-        *(F.sum(step).alias(f"{name}_change") for name, step in steps.items())
+    changes = window.group(edges, "_tick").agg(
+        *(F.sum(step).alias(f"{name}_change") for name, step in steps.items()),
+        *(F.min(F.when(sign > 0, value)).alias(name) for name, value in (minima or {}).items()),
     )
     levels = window.with_running(changes, sums={name: F.col(f"{name}_change") for name in steps})
     return levels, window
@@ -124,7 +164,6 @@ def _stretches(
     edges_within = F.col("_over._edges") - F.col("_edges") + F.col("_edges_change")
     return turns.where(holds_now).select(
         *keys,
-        validity.from_ticks(F.col("_tick")).alias(validity.start),
-        validity.end_before(validity.from_ticks(F.col("_over._tick"))).alias(validity.end),
+        *validity.bounds(F.col("_tick"), F.col("_over._tick")),
         (edges_within / 2).cast("long").alias("version_count"),
     )

@@ -8,13 +8,16 @@ no key is hot it is exactly a plain window.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import sort_key
 from chronomart.operators.copies import repeat_rows
 from chronomart.operators.joins import join_null_safe
-from chronomart.operators.slices import Slices, find_slices
+from chronomart.operators.slices import IS_HOT, Slices, find_slices
+
+_SLICE = "_slice"
+SLICE_COLUMNS = (IS_HOT, _SLICE)
 
 
 @dataclass(frozen=True)
@@ -28,22 +31,25 @@ class SplitWindow:
     keys: Sequence[str]
     order: Sequence[Column | str]
     slices: Slices | None = None
-    distinct: bool = False
+    measured: bool = False
 
     @classmethod
     def fit(
-        cls,
-        df: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        distinct: bool = False,
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "SplitWindow":
-        """A window for ``df``, or for any costlier frame whose rows are spread like it.
+        """A window for ``df``, which should be cheap to scan, and for rows derived from it."""
+        return cls(keys, order, find_slices(df, keys, sort_key(*order)), measured=True)
 
-        ``distinct`` promises that the window will only see rows without copies, which spares it
-        the work of counting them.
+    def group(self, df: DataFrame, *columns: str) -> GroupedData:
+        """Group by the keys and further columns, sharing one shuffle with the window.
+
+        The result may carry ``SLICE_COLUMNS``, which the window functions then use and keep.
         """
-        return cls(keys, order, find_slices(df, keys, sort_key(*order)), distinct)
+        return self._gather(df).groupBy(*self._partition, *columns)
+
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """The distinct rows, in the manner of ``group``."""
+        return self._gather(df).distinct()
 
     def with_next(self, df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Add a struct of the next row's ``columns``. It is null on a key's last row."""
@@ -61,7 +67,7 @@ class SplitWindow:
     ) -> DataFrame:
         """Add sums and maxima over each row and the rows before it, skipping nulls.
 
-        Rows that tie in the order are not split, so aggregate them beforehand.
+        Rows that tie in the order cannot be split, so ``group`` them first if they may be many.
         """
         sums, maxima = sums or {}, maxima or {}
         values = {**sums, **maxima}
@@ -71,21 +77,23 @@ class SplitWindow:
         if self.slices is None:
             return df.withColumns(running)
 
-        sliced = self._sliced(df)
+        def with_earlier_slices(name: str) -> Column:
+            own, before = F.col(name), F.col("_carried")[name]
+            if name in sums:
+                return F.coalesce(own + before, own, before).alias(name)
+            return F.greatest(own, before).alias(name)
+
         totals = [function[name](value).alias(name) for name, value in values.items()]
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(function[name](name).over(earlier).alias(name) for name in values))
-        result = self._carry(sliced, totals, carried, into=sliced.withColumns(running))
-        for name in values:
-            own, before = F.col(name), F.col("_carried")[name]
-            added = F.coalesce(own + before, own, before)
-            result = result.withColumn(name, added if name in sums else F.greatest(own, before))
-        return result.drop("_carried")
+        rows = self._carry(df, running, totals, carried)
+        return rows.select(*df.columns, *map(with_earlier_slices, values))
 
     def _with_neighbour(self, df: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         if self.slices is None:
             return df.withColumn(name, F.lead(value, step).over(self._within_slice()))
-        if self.distinct or not self.slices.has_piles:
+        is_grouped = _SLICE in df.columns
+        if is_grouped or not self.slices.has_piles:
             return self._with_neighbour_across_cuts(df, name, value, step)
 
         # Of a pile of copies only one has another row as its neighbour; the rest have a copy.
@@ -97,32 +105,42 @@ class SplitWindow:
     def _with_neighbour_across_cuts(
         self, df: DataFrame, name: str, value: Column, step: int
     ) -> DataFrame:
-        sliced = self._sliced(df)
         nearest = F.min if step > 0 else F.max
-        edge = nearest(F.struct(sort_key(*self.order), value.alias("value")))["value"]
-        carried = F.lead("_edge", step).over(self._across_slices())
-        local = sliced.withColumn(name, F.lead(value, step).over(self._within_slice(value)))
-        result = self._carry(sliced, [edge.alias("_edge")], carried, into=local)
-        return result.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
-
-    def _sliced(self, df: DataFrame) -> DataFrame:
-        return self.slices.locate(df, _slice=sort_key(*self.order))
+        edge = nearest(sort_key(*self.order, value))[f"_{len(self.order)}"]
+        within = {name: F.lead(value, step).over(self._within_slice(value))}
+        across = F.lead("_edge", step).over(self._across_slices())
+        rows = self._carry(df, within, [edge.alias("_edge")], across)
+        return rows.select(*df.columns, F.coalesce(name, "_carried").alias(name))
 
     def _carry(
-        self, sliced: DataFrame, summaries: list[Column], carried: Column, into: DataFrame
+        self, df: DataFrame, within: dict[str, Column], summaries: list[Column], across: Column
     ) -> DataFrame:
-        """Summarise each hot slice and hand its rows what ``carried`` makes of the other slices.
+        """Evaluate ``within`` per slice, and add as ``_carried`` what the other slices contribute.
 
         The broadcast has one row per slice of a hot key, so at most twice ``MAX_CUTS``.
         """
-        group = [*self.keys, "_slice"]
-        summary = sliced.where("_is_hot").groupBy(*group).agg(*summaries)
-        carries = F.broadcast(summary.select(*group, carried.alias("_carried")))
-        return join_null_safe(into, carries, group, "left").drop("_slice", "_is_hot")
+        sliced, place = self._sliced(df), [*self.keys, _SLICE]
+        summary = sliced.where(IS_HOT).groupBy(*self._partition).agg(*summaries)
+        carries = F.broadcast(summary.select(*place, across.alias("_carried")))
+        return join_null_safe(sliced.withColumns(within), carries, place, "left")
+
+    def _gather(self, df: DataFrame) -> DataFrame:
+        """Shuffle by slice right away, unless a slice may be too large before it is aggregated."""
+        is_balanced = self.measured and not (self.slices and self.slices.has_piles)
+        sliced = self._sliced(df)
+        return sliced.repartition(*self._partition) if is_balanced and self._partition else sliced
+
+    def _sliced(self, df: DataFrame) -> DataFrame:
+        if self.slices is None or _SLICE in df.columns:
+            return df
+        return self.slices.locate(df, **{_SLICE: sort_key(*self.order)})
+
+    @property
+    def _partition(self) -> list[str]:
+        return [*self.keys, *(SLICE_COLUMNS if self.slices else ())]
 
     def _within_slice(self, *tie_breaks: Column) -> WindowSpec:
-        group = self.keys if self.slices is None else [*self.keys, "_slice"]
-        return Window.partitionBy(*group).orderBy(*self.order, *tie_breaks)
+        return Window.partitionBy(*self._partition).orderBy(*self.order, *tie_breaks)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_slice")
+        return Window.partitionBy(*self.keys, IS_HOT).orderBy(_SLICE)

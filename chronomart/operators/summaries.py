@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import nulls_last, sort_key
+from chronomart.functions.ordering import filled, nulls_last, sort_key
 from chronomart.functions.ratios import complement, rounded_mean, rounded_ratio
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.split_window import SplitWindow
@@ -50,24 +50,28 @@ def state_metrics(
 
 
 def group_profile(
-    member: str, flag: str, measure: str, share_of: str | None = None
+    member: str, flag: str, measure: str, share_of: str | None = None, weight: str | None = None
 ) -> list[Column]:
-    """Aggregates that describe who is in a group.
+    """Aggregates that describe who is in a group. ``weight`` counts rows tallied beforehand.
 
-    ``members`` counts the distinct members. ``flag_share`` is the number of rows with the flag set,
-    over those where ``share_of`` (by default the flag) is known, and ``other_share`` the rest.
-    ``lowest``, ``highest``, ``mean`` and ``rounded_mean`` describe the integer measure.
+    ``members`` counts the distinct members and ``member_rows`` their rows. ``flag_share`` is the
+    number of rows with the flag set, over those where ``share_of`` (by default the flag) is known,
+    and ``other_share`` the rest. ``lowest``, ``highest`` and ``mean`` describe the measure.
     """
-    flagged = F.count_if(F.col(flag))
-    share = rounded_ratio(flagged, F.count(share_of or flag))
+    rows = F.col(weight) if weight else F.lit(1)
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
+
+    share = rounded_ratio(rows_with(F.col(flag)), rows_with(F.isnotnull(share_of or flag)))
     return [
         F.count_distinct(member).alias("members"),
+        rows_with(F.isnotnull(member)).alias("member_rows"),
         share.alias("flag_share"),
         complement(share).alias("other_share"),
         F.min(measure).alias("lowest"),
         F.max(measure).alias("highest"),
-        F.avg(measure).alias("mean"),
-        rounded_mean(F.col(measure)).alias("rounded_mean"),
+        F.try_divide(F.sum(rows * F.col(measure)), rows_with(F.isnotnull(measure))).alias("mean"),
     ]
 
 
@@ -130,9 +134,9 @@ def group_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     Spark's exact percentiles gather a group's values in one task. This walks a histogram instead.
     """
-    values = df.select(*keys, column).dropna(subset=column)
-    window = SplitWindow.fit(values, keys, [column], distinct=True)
-    histogram = values.groupBy(*keys, column).agg(F.count("*").alias("_rows"))
+    values = df.select(*keys, column).where(filled(column))
+    window = SplitWindow.fit(values, keys, [column])
+    histogram = window.group(values, column).agg(F.count("*").alias("_rows"))
     totals = values.groupBy(*keys).agg(F.count("*").alias("_total"))
     ranked = window.with_running(histogram, sums={"_rank": F.col("_rows")})
     upper_half = join_null_safe(ranked, totals, keys).where(2 * F.col("_rank") >= F.col("_total"))

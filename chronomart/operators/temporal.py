@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import inclusive_range, utc
+from chronomart.operators.copies import spread
 from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.overlap import Bounds, overlap_join
 from chronomart.operators.split_window import SplitWindow
-from chronomart.sources.scratch import materialize
 from chronomart.spec import CLOSED, Validity
 
 Moment = datetime | date | str
@@ -72,8 +73,8 @@ def temporal_intersect(
 
 def clip_to_shared_span(pairs: DataFrame, own: Validity, partner: Validity) -> DataFrame:
     """Narrow the bounds of joined rows to what they share with the partner's, and drop those."""
-    shared = {own.start: F.greatest(own.start, partner.start), own.end: F.least(own.end, partner.end)}
-    return pairs.withColumns(shared).drop(partner.start, partner.end)
+    start, end = F.greatest(own.start, partner.start), F.least(own.end, partner.end)
+    return pairs.withColumns({own.start: start, own.end: end}).drop(partner.start, partner.end)
 
 
 def asof_join(
@@ -82,64 +83,26 @@ def asof_join(
     on: Sequence[str],
     time: str,
     name: str,
-    spread_like: DataFrame | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add to each probe a struct of its key's latest change at or before its ``time``.
 
     The struct holds the change's time and then its other columns; of simultaneous changes the
     greatest such struct wins. Changes with a null key or time are ignored. Both sides are lined up
-    in one sort, so no pairs are formed. ``spread_like`` may name a cheaper frame than ``probes``
-    in which to look for hot keys.
+    in one sort, so no pairs are formed. ``drop_repeats`` keeps identical probes once, which is the
+    cheaper way.
     """
-    details = [column for column in changes.columns if column not in (*on, time)]
-    changes = changes.dropna(subset=[*on, time])
-    latest = changes.groupBy(*on, time).agg(F.max(F.struct(time, *details)).alias("_change"))
-
-    sample = probes if spread_like is None else spread_like
-    is_probe = F.lit(True).alias("_is_probe")
-    positions = union_all([changes.select(*on, time), sample.select(*on, time, is_probe)])
-    window = SplitWindow.fit(positions, on, [time, "_is_probe"])
-    lined_up = union_all([probes.select("*", is_probe), latest])
-    found = window.with_running(lined_up, maxima={name: F.col("_change")})
-    return found.where("_is_probe").select(*probes.columns, name)
-
-
-def flatten_history(
-    history: DataFrame, on: Sequence[str], summaries: Sequence[Column], validity: Validity = CLOSED
-) -> DataFrame:
-    """Cut each key's time into disjoint periods and summarise the versions valid in each.
-
-    ``summaries`` are aggregates over the history's columns. Settling overlaps once on this side
-    lets ``lookup_version`` enrich a far larger table with a single join.
-    """
-    history = history.dropna(subset=list(on)).where(validity.is_proper())
-    ticks = F.explode(F.array(validity.first_tick(), validity.tick_after()))
-    edges = history.select(*on, ticks.alias("_tick"))
-    window = SplitWindow.fit(edges, on, ["_tick"], distinct=True)
-    periods = window.with_next(edges.distinct(), "_next", ["_tick"]).select(
-        *on,
-        validity.from_ticks(F.col("_tick")).alias("_start"),
-        validity.end_before(validity.from_ticks(F.col("_next._tick"))).alias("_end"),
-    )
-    valid = _join_valid_at(periods, history, on, "_start", "inner", validity, prefix="")
-    flat = valid.groupBy(*on, "_start", "_end").agg(*summaries)
-    return materialize(flat.withColumnsRenamed({"_start": validity.start, "_end": validity.end}))
-
-
-def lookup_version(
-    df: DataFrame, flat_history: DataFrame, on: Sequence[str], at: str, validity: Validity = CLOSED
-) -> DataFrame:
-    """Add to each row the values that a history without overlaps holds at the row's own time."""
-    found = _join_valid_at(df, flat_history, on, at, "left", validity, prefix="found_")
-    bounds = validity.prefixed("found_")
-    return found.drop(bounds.start, bounds.end)
-
+    if not drop_repeats:
+        answers = asof_join(probes.select(*on, time), changes, on, time, name, drop_repeats=True)
+        return probes.join(answers, [*on, time], "left").select(*probes.columns, name)
 
-def without_version(
-    df: DataFrame, history: DataFrame, on: Sequence[str], at: str, validity: Validity = CLOSED
-) -> DataFrame:
-    """The rows for which the history holds no version at the row's own time."""
-    return _join_valid_at(df, history, on, at, "left_anti", validity, prefix="found_")
+    details = [column for column in changes.columns if column not in (*on, time)]
+    change = F.struct(time, *details).alias("_change")
+    both = union_all([probes, changes.where(filled(*on, time)).select(*on, time, change)])
+    is_probe = F.col("_change").isNull()
+    window = SplitWindow.fit(both, on, [time, is_probe])
+    found = window.with_running(window.distinct(both), maxima={name: F.col("_change")})
+    return found.where(is_probe).select(*probes.columns, name)
 
 
 def expand_to_days(
@@ -174,7 +137,7 @@ def expand_to_days(
 
     earliest = first if since is None else F.greatest(first, F.lit(since))
     days = F.when(proper, inclusive_range(earliest, F.least(last, F.lit(through))))
-    return dated.withColumn("day", F.explode_outer(days)).select(
+    return spread(dated).withColumn("day", F.explode_outer(days)).select(
         *history.columns,
         "day",
         F.when(day == first, F.col(validity.start)).alias("day_start"),
@@ -189,7 +152,7 @@ def _carry_over(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A key has at most one row per pair of calendar days here, so plain windows are safe.
     """
-    spans = dated.select(*keys, "_first_day", "_last_day").dropna(subset="_first_day").distinct()
+    spans = dated.select(*keys, "_first_day", "_last_day").where(filled("_first_day")).distinct()
     strictly_before = Window.partitionBy(*keys).rangeBetween(Window.unboundedPreceding, -1)
     began_earlier = strictly_before.orderBy(F.unix_date("_first_day"))
     end_later = strictly_before.orderBy(-F.unix_date("_last_day"))
@@ -198,18 +161,3 @@ def _carry_over(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.withColumns(
         {"_follows": follows.eqNullSafe(True), "_precedes": precedes.eqNullSafe(True)}
     )
-
-
-def _join_valid_at(
-    df: DataFrame,
-    history: DataFrame,
-    on: Sequence[str],
-    at: str,
-    how: str,
-    validity: Validity,
-    prefix: str,
-) -> DataFrame:
-    moment = validity.point(at)
-    return overlap_join(
-        df, history, on, how, "closed", left_validity=moment, right_validity=validity, prefix=prefix
-    )

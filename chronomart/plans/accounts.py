@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions import identifiers
 from chronomart.operators.audits import Audit
-from chronomart.operators.temporal import flatten_history, lookup_version
+from chronomart.operators.lookups import flatten_history, lookup_version
 from chronomart.sources.store import Store
 from chronomart.spec import HALF_OPEN
 
@@ -57,14 +57,12 @@ def holders_at_opening(accounts: DataFrame, counterparties: DataFrame) -> DataFr
     ``match_count`` is the number of versions valid then: 0 shows a gap in the history and more than
     1 an overlap, in which the latest-starting version wins.
     """
-    newest = F.max(F.struct(HALF_OPEN.start, "version_id", "counterparty_name")).alias("holder")
-    periods = flatten_history(
-        counterparties, ["counterparty_id"], [F.count("*").alias("matches"), newest], HALF_OPEN
-    )
+    newest = F.struct(HALF_OPEN.start, "version_id", "counterparty_name")
+    periods = flatten_history(counterparties, ["counterparty_id"], newest, HALF_OPEN)
     opened = accounts.select("account_num", "counterparty_id", "opened_date")
     return lookup_version(opened, periods, ["counterparty_id"], "opened_date", HALF_OPEN).select(
         *opened.columns,
         F.coalesce("matches", F.lit(0)).alias("match_count"),
-        "holder.version_id",
-        "holder.counterparty_name",
+        "best.version_id",
+        "best.counterparty_name",
     )

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.operators import cdc
 from chronomart.operators.joins import union_all
 from chronomart.operators.temporal import asof_join
@@ -26,7 +27,7 @@ def capture_changes(store: Store, order_snapshots: DataFrame) -> None:
     captured = cdc.cdc_capture_series(order_snapshots, [feed.spec for feed in CHANGE_LOGS])
     with store.transaction() as transaction:
         for feed, events in zip(CHANGE_LOGS, captured):
-            if transaction.has(feed.name):
+            if feed.name in transaction.tables:
                 logged = transaction.read(feed.name).agg(F.max("updated_dttm")).scalar()
                 events = events.where(logged.isNull() | (F.col("updated_dttm") > logged))
             log.info("%s: %d events captured", feed.name, transaction.append(feed.name, events))
@@ -66,15 +67,13 @@ def assignee_at_change(
     changes = union_all(
         rows.toDF("order_id", "updated_dttm", "deleted", "employee_id") for rows in (logged, stored)
     )
-    events = cdc.timed_events(status_log, STATUS_LOG.spec).dropna(subset="order_id")
-    found = asof_join(
-        events.distinct(), changes, ["order_id"], "updated_dttm", "assignment", spread_like=events
-    )
+    events = cdc.timed_events(status_log, STATUS_LOG.spec).where(filled("order_id"))
+    found = asof_join(events, changes, ["order_id"], "updated_dttm", "last", drop_repeats=True)
     return found.select(
         "order_id",
         "status_id",
         "operation_type",
         "updated_dttm",
-        F.when(~F.col("assignment.deleted"), F.col("assignment.employee_id")).alias("employee_id"),
-        F.col("assignment.updated_dttm").alias("assigned_dttm"),
+        F.when(~F.col("last.deleted"), F.col("last.employee_id")).alias("employee_id"),
+        F.col("last.updated_dttm").alias("assigned_dttm"),
     )

@@ -4,16 +4,21 @@ A fact is a row of ``staffed_versions`` on one calendar day that its status vers
 assignee belongs to the version, so they also count on days on which they did not hold the order.
 """
 
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled, sort_key
 from chronomart.functions.times import date_id
+from chronomart.operators.joins import union_all
+from chronomart.operators.spans import DAYS, daily_totals, days_touched, merge_spans
 from chronomart.operators.summaries import Mode, group_modes, group_profile
 from chronomart.operators.temporal import expand_to_days
-from chronomart.plans.reports import EMPLOYED, PERSON
-from chronomart.plans.vocabulary import age_group, hour_band
+from chronomart.plans.reports import BOUNDS, EMPLOYED, PERSON
+from chronomart.plans.vocabulary import HOUR_BANDS, age_group, hour_band
 from chronomart.spec import CLOSED
 
 STATUS_MODES = ("most_active_sts", "most_freq_sts_nm")
@@ -23,6 +28,9 @@ MODES = STATUS_MODES + STAFF_MODES + HOUR_MODES
 
 CARRY_OVER = ("is_ord_from_past", "is_ord_from_feat")
 
+_BY_STATUS = ("status_id", "status_name", "has_order")
+_BY_EMPLOYEE = ("employee_id", "known_employee_id", *PERSON)
+
 
 def fact_versions(staffed: DataFrame) -> DataFrame:
     """What the facts need of ``staffed_versions``. Only a dictionary match makes an id known."""
@@ -40,91 +48,111 @@ def fact_versions(staffed: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(versions: DataFrame, through: date, carry_over: bool = True) -> DataFrame:
+def fact_rows(versions: DataFrame, through: date) -> DataFrame:
     """``fact_versions`` per day, with their bounds only on the day on which they fall.
 
-    The two ``carry_over`` flags say that some version of the order came from an earlier day or goes
-    on to a later one. They cost a join, so reports that do not need them leave them out.
+    Two flags say that some version of the order came from an earlier day or goes on to a later one.
     """
-    days = expand_to_days(versions, through, carry_by=["order_id"] if carry_over else None)
-    flags = zip(("carried_in", "carried_out"), CARRY_OVER) if carry_over else ()
+    days = expand_to_days(versions, through, carry_by=["order_id"])
     same_day = {CLOSED.start: F.col("day_start"), CLOSED.end: F.col("day_end")}
-    return days.withColumns(same_day).select(
-        date_id("day").alias("date_id"),
-        *versions.columns,
-        *(F.col(flag).alias(name) for flag, name in flags),
-    )
+    flags = dict(zip(("carried_in", "carried_out"), CARRY_OVER))
+    facts = days.withColumns(same_day).withColumnsRenamed(flags)
+    return facts.select(date_id("day").alias("date_id"), *versions.columns, *CARRY_OVER)
 
 
-def daily_modes(facts: DataFrame) -> DataFrame:
-    """Per day: the commonest status, status name, employee, age group and start and end hour.
+@dataclass(frozen=True)
+class FactTallies:
+    """What the daily reports need to know of the facts, per ``date_id``."""
 
-    Ties go to the earliest start on the day, or for the end hour to the latest end.
-    """
+    facts: DataFrame
 
-    def modes_of(columns: list[Column | str], **modes: Mode) -> DataFrame:
-        tally = facts.dropna(subset="date_id").groupBy("date_id", *columns).agg(
-            F.count("*").alias("facts"),
-            F.min(CLOSED.start).alias("earliest"),
-            F.min(-F.unix_seconds(CLOSED.end)).alias("latest"),
-        )
-        return group_modes(tally, ["date_id"], modes, weight="facts")
-
-    bands = [hour_band(CLOSED.start).alias("start_band"), hour_band(CLOSED.end).alias("end_band")]
-    of_orders = modes_of(
-        ["status_id", "status_name", *bands],
-        most_active_sts=Mode("status_id", "earliest"),
-        most_freq_sts_nm=Mode("status_name", "earliest"),
-        most_freq_start_int=Mode("start_band", "earliest", skip_null=True),
-        most_freq_end_int=Mode("end_band", "latest", skip_null=True),
-    )
-    of_staff = modes_of(
-        ["known_employee_id", "employee_name", age_group("age_num").alias("age_group")],
-        most_active_age_group=Mode("age_group", "earliest"),
-        most_active_emp=Mode("known_employee_id", "earliest", shown="employee_name"),
-    )
-    return of_orders.join(of_staff, "date_id", "left")
+    def by(self, *columns: Column | str) -> DataFrame:
+        """The number of ``facts`` and their ``earliest`` start, per day and column values."""
+        groups = self.facts.where(filled("date_id")).groupBy("date_id", *columns)
+        return groups.agg(F.count("*").alias("facts"), F.min(CLOSED.start).alias("earliest"))
+
+    def bounds(self) -> DataFrame:
+        """The starts and ends that fall on each day."""
+        return self.facts.where(filled(CLOSED.start) | filled(CLOSED.end))
+
+    def orders(self) -> DataFrame:
+        return self.facts.groupBy("date_id").agg(F.count_distinct("order_id").alias("orders"))
+
+
+@dataclass(frozen=True)
+class VersionTallies:
+    """The same counts straight from ``fact_versions``, at a cost that ignores the facts' number."""
 
+    versions: DataFrame
+    through: date
 
-def with_modes(facts: DataFrame, modes: DataFrame) -> DataFrame:
-    """Put each day's modes on its facts. The broadcast has one row per calendar day."""
-    return facts.join(F.broadcast(modes), "date_id", "left")
+    def by(self, *columns: Column | str) -> DataFrame:
+        spans = self._spans.select(DAYS.start, DAYS.end, CLOSED.start, *columns)
+        keys, earliest = spans.columns[3:], {"earliest": F.col(CLOSED.start)}
+        return _with_date_id(daily_totals(spans, keys, {"facts": F.lit(1)}, earliest))
 
+    def bounds(self) -> DataFrame:
+        starts = self._spans.select(CLOSED.first_day().alias("day"), CLOSED.start)
+        ends = self._spans.select(CLOSED.last_day().alias("day"), CLOSED.end)
+        return _with_date_id(union_all([starts, ends]).where(F.col("day") <= F.lit(self.through)))
 
-def stored_modes(facts: DataFrame) -> DataFrame:
-    """The modes that ``with_modes`` put on the facts, as one row per day again."""
-    return facts.select("date_id", *MODES).distinct()
+    def orders(self) -> DataFrame:
+        stays = merge_spans(self._spans, ["order_id"], DAYS)
+        return _with_date_id(daily_totals(stays, [], {"orders": filled("order_id").cast("int")}))
+
+    @cached_property
+    def _spans(self) -> DataFrame:
+        return days_touched(self.versions, self.through)
+
+
+Tallies = FactTallies | VersionTallies
 
 
 def daily_facts(versions: DataFrame, through: date) -> DataFrame:
     """The base report: all facts, each with its day's modes."""
-    modes = daily_modes(fact_rows(versions, through, carry_over=False))
-    return with_modes(fact_rows(versions, through), modes)
+    return with_modes(fact_rows(versions, through), VersionTallies(versions, through))
+
 
+def with_modes(facts: DataFrame, tallies: Tallies) -> DataFrame:
+    """Put on each fact its day's commonest status, status name, age group, employee and hours.
 
-def daily_order_stats(facts: DataFrame, modes: DataFrame) -> DataFrame:
+    Ties go to the earliest start on the day, or for the end hour to the latest end. The broadcast
+    has one row per calendar day.
+    """
+    modes = _per_day(_status_modes(tallies), _staff_modes(tallies), _working_hours(tallies))
+    return _per_day(facts, F.broadcast(modes.select("date_id", *MODES)))
+
+
+def daily_order_stats(tallies: Tallies) -> DataFrame:
     """Per day: the orders and statuses in play, and when work on them began and ended."""
-    counts = facts.groupBy("date_id").agg(
-        F.count("order_id").alias("order_num"),
-        F.count_distinct("order_id").alias("uniq_order_num"),
+    statuses = tallies.by("status_id", F.isnotnull("order_id").alias("has_order"))
+    counts = statuses.groupBy("date_id").agg(
+        F.sum(F.when(F.col("has_order"), F.col("facts")).otherwise(0)).alias("order_num"),
         F.count_distinct("status_id").alias("uniq_status_num"),
-        *_working_hours(),
     )
-    return counts.join(modes.select("date_id", *STATUS_MODES, *HOUR_MODES), "date_id")
+    days = _per_day(counts, tallies.orders(), _status_modes(tallies), _working_hours(tallies))
+    return days.select(
+        "date_id",
+        "order_num",
+        F.col("orders").alias("uniq_order_num"),
+        "uniq_status_num",
+        "first_order_start_dttm",
+        "last_order_end_dttm",
+        *STATUS_MODES,
+        *HOUR_MODES,
+    )
 
 
-def daily_staff_stats(facts: DataFrame, modes: DataFrame) -> DataFrame:
+def daily_staff_stats(tallies: Tallies) -> DataFrame:
     """Per day: the employees in play, their sex and age, and when work began and ended."""
-    profile = facts.groupBy("date_id").agg(
-        *_working_hours(),
-        F.count("employee_id").alias("employee_num"),
-        *group_profile("employee_id", "sex_flg", "age_num", share_of="employee_id"),
-    )
-    return profile.join(modes, "date_id").select(
+    described = ("employee_id", "sex_flg", "age_num")
+    aggregates = group_profile(*described, share_of="employee_id", weight="facts")
+    profile = tallies.by(*described).groupBy("date_id").agg(*aggregates)
+    return _per_day(profile, _staff_modes(tallies), _working_hours(tallies)).select(
         "date_id",
         "first_order_start_dttm",
         "last_order_end_dttm",
-        "employee_num",
+        F.col("member_rows").alias("employee_num"),
         F.col("members").alias("uniq_employee_num"),
         F.col("flag_share").alias("male_prp_num"),
         F.col("other_share").alias("female_prp_num"),
@@ -134,8 +162,42 @@ def daily_staff_stats(facts: DataFrame, modes: DataFrame) -> DataFrame:
     )
 
 
-def _working_hours() -> list[Column]:
-    return [
-        F.min(CLOSED.start).alias("first_order_start_dttm"),
-        F.max(CLOSED.end).alias("last_order_end_dttm"),
-    ]
+def _status_modes(tallies: Tallies) -> DataFrame:
+    statuses = tallies.by("status_id", "status_name")
+    modes = (Mode("status_id", "earliest"), Mode("status_name", "earliest"))
+    return group_modes(statuses, ["date_id"], dict(zip(STATUS_MODES, modes)), weight="facts")
+
+
+def _staff_modes(tallies: Tallies) -> DataFrame:
+    staff = tallies.by("known_employee_id", "employee_name", age_group("age_num").alias("ages"))
+    modes = (Mode("ages", "earliest"), Mode("known_employee_id", "earliest", shown="employee_name"))
+    return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), weight="facts")
+
+
+def _working_hours(tallies: Tallies) -> DataFrame:
+    """There are only a few hour bands, so each gets aggregates of its own in a single pass."""
+
+    def commonest_band(bound: str, tie_break: Column) -> Column:
+        band = F.col(f"{bound}_band")
+        ranks = [
+            sort_key(-F.count_if(band == name), F.min(F.when(band == name, tie_break)), F.lit(name))
+            for name in HOUR_BANDS
+        ]
+        return F.when(F.count(bound) > 0, F.least(*ranks)["_2"])
+
+    start, end = BOUNDS
+    banded = tallies.bounds().withColumns({f"{bound}_band": hour_band(bound) for bound in BOUNDS})
+    return banded.groupBy("date_id").agg(
+        F.min(start).alias("first_order_start_dttm"),
+        F.max(end).alias("last_order_end_dttm"),
+        commonest_band(start, F.unix_seconds(start)).alias("most_freq_start_int"),
+        commonest_band(end, -F.unix_seconds(end)).alias("most_freq_end_int"),
+    )
+
+
+def _with_date_id(per_day: DataFrame) -> DataFrame:
+    return per_day.withColumn("date_id", date_id("day"))
+
+
+def _per_day(days: DataFrame, *details: DataFrame) -> DataFrame:
+    return reduce(lambda joined, detail: joined.join(detail, "date_id", "left"), details, days)

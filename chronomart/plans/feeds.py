@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, VarcharType
 
 from chronomart.operators.cdc import EVENT
+from chronomart.operators.history import LINED_UP
 from chronomart.sources import tables
 from chronomart.spec import HistorySpec
 
@@ -61,7 +62,7 @@ class Feed:
         schema.add(spec.source, "string")
         if self.is_log:
             event = StructType().add(spec.operation, "string").add(spec.created_at, "timestamp")
-            schema.add(EVENT, event)
+            schema.add(EVENT, event).add(LINED_UP, "boolean")
         return schema
 
     @property
@@ -127,4 +128,4 @@ class Histories:
     @classmethod
     def read(cls, table: Callable[[str], DataFrame]) -> "Histories":
         """The four histories, given a way to read a table by name."""
-        return cls(*(table(feed.history) for feed in FEEDS))
+        return cls(*(table(feed.history).select(*feed.spec.history_columns) for feed in FEEDS))

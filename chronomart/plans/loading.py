@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import instant, month_id, utc
 from chronomart.operators.calendars import date_dimension
 from chronomart.operators.cdc import stage_rows
-from chronomart.operators.history import SnapshotRefused, scd2_merge_snapshot, scd2_revise_cdc
+from chronomart.operators.history import (
+    ADDED,
+    CHANGE,
+    SnapshotRefused,
+    scd2_from_cdc,
+    scd2_merge_snapshot,
+    scd2_revise_cdc,
+)
 from chronomart.operators.joins import union_all
 from chronomart.operators.quality import quality_report
 from chronomart.plans.feeds import CHANGE_LOGS, Feed
@@ -59,29 +66,34 @@ def stage_load(transaction: Transaction, feed: Feed, source: Source, load_time:
 
 
 def load_feed(
-    transaction: Transaction, feed: Feed, source: Source, load_time: datetime
+    transaction: Transaction, feed: Feed, source: Source, load_time: datetime, check: bool = False
 ) -> TaskResult:
     """Stage a feed, merge it into its history and log the counts.
 
     Histories are filed by the month in which a version starts, and only months in which something
-    changes are written again. A snapshot with a bad file or bad keys is refused as a whole, since
-    its missing rows would be taken for deletes.
+    changes are replaced. A snapshot with a bad file or bad keys is refused as a whole, since its
+    missing rows would be taken for deletes. With ``check``, the versions that the merge wrote are
+    checked too, which unlike ``check_histories`` costs no more than the load itself.
     """
     staged = stage_load(transaction, feed, source, load_time)
     transaction.ensure(feed.history, feed.history_schema())
     try:
         if not feed.is_log and isinstance(source, Delivery) and source.bad_records:
             raise SnapshotRefused(f"{source.bad_records} malformed records")
-        result = TaskResult(feed.history, staged, _merge_stage(transaction, feed, load_time))
+        counts, written = _merge_stage(transaction, feed, load_time)
     except SnapshotRefused as refusal:
         log.warning("%s: snapshot refused, history unchanged: %s", feed.name, refusal)
         result = TaskResult(feed.history, staged, MergeCounts(), str(refusal))
+    else:
+        result = TaskResult(feed.history, staged, counts)
+        if check:
+            transaction.append(CHECK_LOG, _findings(feed, written, load_time, scope="load"))
     load_audit(transaction, result, load_time)
     return result
 
 
 def load_audit(transaction: Transaction, result: TaskResult, log_time: datetime) -> None:
-    """Append a task's counts to the task log. Counts that do not reconcile abort the transaction."""
+    """Append a task's counts to the task log. Unbalanced counts abort the transaction."""
     counts = result.counts
     if not counts.balanced:
         raise RuntimeError(f"{result.task_name}: counts do not reconcile: {counts}")
@@ -100,7 +112,7 @@ def load_audit(transaction: Transaction, result: TaskResult, log_time: datetime)
 def extend_calendar(transaction: Transaction, load_time: datetime) -> int:
     """Add the missing days from the earliest order version to the load day; return their number."""
     histories = [transaction.read(feed.history) for feed in CHANGE_LOGS]
-    existing = transaction.read(CALENDAR) if transaction.has(CALENDAR) else None
+    existing = transaction.read(CALENDAR) if CALENDAR in transaction.tables else None
     added = transaction.append(CALENDAR, date_dimension(histories, utc(load_time).date(), existing))
     counts = MergeCounts(found=added, appended=added)
     load_audit(transaction, TaskResult(CALENDAR, 0, counts), load_time)
@@ -109,22 +121,27 @@ def extend_calendar(transaction: Transaction, load_time: datetime) -> int:
 
 def check_histories(transaction: Transaction, feeds: Sequence[Feed], log_time: datetime) -> None:
     """Append the feeds' key and continuity findings to the check log. Findings stop nothing."""
-    findings = union_all(
-        quality_report(
-            {feed.history: transaction.read(feed.history)},
-            feed.spec.keys,
-            log_time,
-            feed.spec.validity,
-        )
-        for feed in feeds
-    )
-    transaction.append(CHECK_LOG, findings)
-
-
-def _merge_stage(transaction: Transaction, feed: Feed, load_time: datetime) -> MergeCounts:
-    merge = scd2_revise_cdc if feed.is_log else scd2_merge_snapshot
-    history, stage = transaction.read(feed.history), transaction.read(feed.stage)
-    merged = merge(history, stage, feed.spec, load_time, feed.source_name)
+    findings = [
+        _findings(feed, transaction.read(feed.history), log_time, scope="history") for feed in feeds
+    ]
+    transaction.append(CHECK_LOG, union_all(findings))
+
+
+def _findings(feed: Feed, versions: DataFrame, log_time: datetime, scope: str) -> DataFrame:
+    counts = quality_report({feed.history: versions}, feed.spec.keys, log_time, feed.spec.validity)
+    return counts.withColumn("scope", F.lit(scope))
+
+
+def _merge_stage(
+    transaction: Transaction, feed: Feed, load_time: datetime
+) -> tuple[MergeCounts, DataFrame]:
+    history = transaction.read(feed.history)
+    arguments = (transaction.read(feed.stage), feed.spec, load_time, feed.source_name)
+    if not feed.is_log:
+        merged, reach = scd2_merge_snapshot(history, *arguments), None
+    elif transaction.tables[feed.history].paths:
+        merged, reach = scd2_revise_cdc(history, *arguments)
+    else:
+        merged, reach = scd2_from_cdc(*arguments).withColumn(CHANGE, F.lit(ADDED)), None
     start_month = month_id(feed.spec.validity.first_day())
-    table = PartitionedTable(transaction, feed.history, start_month)
-    return table.apply_merge(merged, feed.spec.keys)
+    return PartitionedTable(transaction, feed.history, start_month).apply_merge(merged, reach)

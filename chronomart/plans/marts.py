@@ -1,4 +1,4 @@
-"""Storing the eight reports. They are always published together, from one state of the histories."""
+"""Storing the eight reports. They are published together, from one state of the histories."""
 
 import logging
 from dataclasses import replace
@@ -8,14 +8,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import date_id, inclusive_range, instant, month_id, utc, utc_date
-from chronomart.operators.joins import differing_rows, join_null_safe, union_all
+from chronomart.operators.joins import differing_rows, union_all
+from chronomart.operators.reach import Reach
 from chronomart.operators.spans import DAYS, days_touched
 from chronomart.plans import daily, reports
-from chronomart.plans.feeds import FEEDS, Histories
+from chronomart.plans.feeds import FEEDS, Feed, Histories
 from chronomart.session import run_together
-from chronomart.sources.scratch import materialize, materialize_measured
-from chronomart.sources.store import Snapshot, Store, Transaction
+from chronomart.sources.scratch import materialize
+from chronomart.sources.store import NO_PARTITION, Snapshot, Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
 from chronomart.spec import CLOSED
 
@@ -52,7 +54,7 @@ def refresh_marts_incremental(store: Store, moment: datetime) -> None:
     """
     moment = utc(moment)
     with store.transaction() as transaction:
-        previous = transaction.note(REFRESHED_AT)
+        previous = transaction.notes.get(REFRESHED_AT)
         if previous is None or utc(previous) > moment:
             _refresh(transaction, _Everything(transaction, moment))
         else:
@@ -68,7 +70,7 @@ def report_sizes(snapshot: Snapshot) -> DataFrame:
 
 
 def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") -> None:
-    """Recompute the reports within a scope, base reports first and independent ones side by side."""
+    """Recompute the reports within a scope, base reports first, independent ones side by side."""
     moment, histories = scope.moment, scope.order_histories
     assigned = materialize(reports.assigned_versions(histories))
 
@@ -95,8 +97,8 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
         transaction.spark, statistics, timeline_and_state, direct_state, scope.store_employees
     )
     for feed in FEEDS:
-        transaction.pin(feed.history, _as_reported(feed.history))
-    transaction.set_note(REFRESHED_AT, moment.isoformat())
+        transaction.tables[_as_reported(feed.history)] = transaction.tables[feed.history]
+    transaction.notes[REFRESHED_AT] = moment.isoformat()
 
 
 class _Everything:
@@ -128,7 +130,8 @@ class _ChangesSince:
         self.previous = previous
         self.moment = moment
         self.histories = now = Histories.read(transaction.read)
-        self.changes = changes = Histories.read(self._changed_versions)
+        finders = [partial(self._changed_versions, feed) for feed in FEEDS]
+        self.changes = changes = Histories(*run_together(transaction.spark, *finders))
 
         reached = (
             changes.status,
@@ -136,27 +139,25 @@ class _ChangesSince:
             _sharing(now.status, changes.status_dict, "status_id"),
             _sharing(now.assignments, changes.employees, "employee_id"),
         )
-        self.orders, found = materialize_measured(_distinct_values(reached, "order_id"))
+        self.orders = _values_of("order_id", *reached)
         self.order_histories = self._of_affected_orders(now)
-        log.info("refreshing the reports of %d orders", found["rows"])
+        log.info("refreshing the reports of %d orders", self.orders.size)
 
     def store_orders(self, report: str, rows: DataFrame, partition: Column) -> None:
-        PartitionedTable(self.transaction, report, partition).replace_groups(self.orders, rows)
+        PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
 
     def store_employees(self) -> None:
         now, changes = self.histories, self.changes
         holders = _sharing(now.assignments, changes.status, "order_id")
-        affected = materialize(
-            _distinct_values((changes.employees, changes.assignments, holders), "employee_id")
-        )
-        assignments = materialize(_sharing(now.assignments, affected, "employee_id"))
+        affected = _values_of("employee_id", changes.employees, changes.assignments, holders)
+        assignments = materialize(affected.inside(now.assignments))
         theirs = replace(
             now,
             status=_sharing(now.status, assignments, "order_id"),
             assignments=assignments,
-            employees=_sharing(now.employees, affected, "employee_id"),
+            employees=affected.inside(now.employees),
         )
-        kept = self.transaction.read("employee_stats").join(affected, "employee_id", "left_anti")
+        kept = affected.outside(self.transaction.read("employee_stats"))
         fresh = reports.employee_stats(theirs, self.moment)
         self.transaction.replace("employee_stats", kept.unionByName(fresh))
 
@@ -167,8 +168,8 @@ class _ChangesSince:
         day_ids = self._changed_days(versions) + new_ids
         log.info("refreshing the reports of %d days", len(day_ids))
 
-        # Facts without a day are filed under -1, and are always refreshed.
-        months = {-1, *(day // 100 for day in day_ids)}
+        # Facts without a day are always refreshed.
+        months = {NO_PARTITION, *(day // 100 for day in day_ids)}
         is_refreshed = F.col("date_id").isNull() | F.col("date_id").isin(day_ids)
         stored = self.transaction.read("daily_facts", months)
         refreshed = union_all(
@@ -178,29 +179,33 @@ class _ChangesSince:
                 self._carried_on(old_last_day, new_ids),
             ]
         )
-        facts = daily.with_modes(refreshed, daily.daily_modes(refreshed))
+        facts = daily.with_modes(refreshed, daily.FactTallies(refreshed))
         rows = facts.unionByName(stored.where(~is_refreshed))
         self.transaction.replace("daily_facts", rows, _month_of_fact(), months)
         fresh_facts = self.transaction.read("daily_facts", months).where(is_refreshed)
         _store_daily_reports(self.transaction, fresh_facts, kept=~is_refreshed)
 
-    def _changed_versions(self, history: str) -> DataFrame:
-        """Versions that loads changed, as they were and are, and those that began or ended since."""
-        read, reported = self.transaction.read_apart_from, _as_reported(history)
-        loaded = differing_rows(read(history, reported), read(reported, history))
+    def _changed_versions(self, feed: Feed) -> DataFrame:
+        """The values of versions that loads changed, old and new, or that began or ended since."""
+        spark, tables = self.transaction.spark, self.transaction.tables
+        now, then = tables[feed.history], tables[_as_reported(feed.history)]
+        unshared = (folders.read(spark) for folders in (now - then, then - now))
+        loaded = differing_rows(*(rows.select(*feed.spec.history_columns) for rows in unshared))
         since, until = instant(self.previous), instant(self.moment.date() + timedelta(1))
         began, ended = (F.col(bound).between(since, until) for bound in reports.BOUNDS)
-        return materialize(loaded.unionByName(self.transaction.read(history).where(began | ended)))
+        passed = now.read(spark).where(began | ended)
+        return materialize(union_all([loaded, passed]).select(*feed.spec.row_columns))
 
     def _of_affected_orders(self, histories: Histories) -> Histories:
-        status, assignments = (
-            materialize(join_null_safe(history, self.orders, ["order_id"], "left_semi"))
-            for history in (histories.status, histories.assignments)
+        status, assignments = run_together(
+            self.transaction.spark,
+            lambda: materialize(self.orders.inside(histories.status)),
+            lambda: materialize(self.orders.inside(histories.assignments)),
         )
         return replace(histories, status=status, assignments=assignments)
 
     def _of_other_orders(self, facts: DataFrame) -> DataFrame:
-        return join_null_safe(facts.drop(*daily.MODES), self.orders, ["order_id"], "left_anti")
+        return self.orders.outside(facts.drop(*daily.MODES))
 
     def _changed_days(self, versions: DataFrame) -> list[int]:
         """The days already reported that a version touches which is not as it was reported."""
@@ -233,7 +238,7 @@ def _store_daily_reports(transaction: Transaction, facts: DataFrame, kept: Colum
     """Derive both daily reports from stored facts, keeping the stored days that meet ``kept``."""
 
     def store(report: str) -> None:
-        rows = DAILY_REPORTS[report](facts, daily.stored_modes(facts))
+        rows = DAILY_REPORTS[report](daily.FactTallies(facts))
         if kept is not None:
             rows = rows.unionByName(transaction.read(report).where(kept))
         transaction.replace(report, rows)
@@ -254,9 +259,9 @@ def _month_of_fact() -> Column:
     return F.floor(F.col("date_id") / 100)
 
 
-def _sharing(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    return df.join(other.select(column).distinct(), column, "left_semi")
+def _values_of(column: str, *frames: DataFrame) -> Reach:
+    return Reach.of(union_all(df.select(column) for df in frames), [column])
 
 
-def _distinct_values(frames: tuple[DataFrame, ...], column: str) -> DataFrame:
-    return union_all(df.select(column) for df in frames).distinct()
+def _sharing(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    return _values_of(column, other.where(filled(column))).inside(df)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.operators.calendars import fill_forward, working_calendar
 from chronomart.operators.joins import union_all
 from chronomart.operators.split_window import SplitWindow
@@ -30,7 +31,7 @@ def filled_quotes(
 
     A listed code without quotes still gets its days. See ``fill_forward`` for which quotes count.
     """
-    quotes = quotes.select("code", *QUOTE_PRECEDENCE).dropna(subset="code")
+    quotes = quotes.select("code", *QUOTE_PRECEDENCE).where(filled("code"))
     if codes is not None:
         wanted = [codes] if isinstance(codes, str) else [code for code in codes if code is not None]
         listed = F.explode(F.lit(wanted).cast("array<string>")).alias("code")
@@ -66,7 +67,7 @@ def quote_ages(quotes: DataFrame, start: date, end: date) -> DataFrame:
 
 def monthly_summary(quotes: DataFrame, start: date, end: date) -> DataFrame:
     """Per code and month: the first, last, lowest, highest and mean of the filled daily values."""
-    days = filled_quotes(quotes, start, end, carry_in=True).dropna(subset="quote_dttm")
+    days = filled_quotes(quotes, start, end, carry_in=True).where(filled("quote_dttm"))
     summary = days.groupBy("code", F.trunc("dday", "month").alias("month_start")).agg(
         F.count("*").alias("day_count"),
         *first_last(["dday"], ["quote_value"]),

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import nulls_last, sort_key
+from chronomart.functions.ordering import filled, nulls_last, sort_key
 from chronomart.functions.ratios import TWO_DECIMALS, complement, rounded_ratio
 from chronomart.functions.times import instant
 from chronomart.operators.joins import union_all
@@ -41,7 +41,7 @@ def assigned_versions(histories: Histories) -> DataFrame:
     versions = histories.status.select("order_id", "status_id", *BOUNDS, *DELETION)
     assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
     names = histories.status_dict.select("status_id", "status_name", *BOUNDS)
-    held = overlap_join(versions, assignments, ["order_id"], "left", prefix="held_")
+    held = _join_histories(versions, assignments, prefix="held_")
     return overlap_join(held, names, ["status_id"], "left", prefix="named_")
 
 
@@ -67,7 +67,7 @@ def order_state(timeline: DataFrame, moment: datetime) -> DataFrame:
 
 
 def order_state_direct(histories: Histories, moment: datetime) -> DataFrame:
-    """Each order's status and assignee at a moment, for orders that all four histories know then."""
+    """Each order's status and assignee at a moment, where all four histories have a version."""
     held = {HELD.start: F.col(CLOSED.start), HELD.end: F.col(CLOSED.end)}
     assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
     others = [
@@ -90,11 +90,11 @@ def state_report_differences(from_timeline: DataFrame, direct: DataFrame) -> Dat
             direct.select("order_id", F.lit(False).alias("in_timeline")),
         ]
     )
-    counts = listed.dropna().groupBy("order_id").agg(
+    counts = listed.groupBy("order_id").agg(
         F.count_if("in_timeline").alias("timeline_rows"),
         F.count_if(~F.col("in_timeline")).alias("direct_rows"),
     )
-    return counts.where(F.col("timeline_rows") != F.col("direct_rows"))
+    return counts.where(filled("order_id") & (F.col("timeline_rows") != F.col("direct_rows")))
 
 
 def employee_stats(histories: Histories, moment: datetime) -> DataFrame:
@@ -103,7 +103,7 @@ def employee_stats(histories: Histories, moment: datetime) -> DataFrame:
     assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
     versions = histories.status.select("order_id", "status_id", "deleted_flg", *BOUNDS)
     status = CLOSED.prefixed("status_")
-    handled = overlap_join(assignments, versions, ["order_id"], "left", prefix="status_")
+    handled = _join_histories(assignments, versions, prefix="status_")
     work = _with_employee(handled, current, during=CLOSED, how="inner")
 
     # A row without work for everyone keeps idle employees. Unlike an outer join from the
@@ -182,6 +182,10 @@ def order_stats(staffed: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def _join_histories(left: DataFrame, right: DataFrame, prefix: str) -> DataFrame:
+    return overlap_join(left, right, ["order_id"], "left", prefix=prefix, both_large=True)
+
+
 def _with_employee(df: DataFrame, employees: DataFrame, during: Validity, how: str) -> DataFrame:
     people = employees.select("employee_id", *PERSON, *BOUNDS)
     return overlap_join(df, people, ["employee_id"], how, left_validity=during, prefix="employed_")

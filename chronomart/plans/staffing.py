@@ -5,8 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import DAY_SECONDS, date_id, second_of_day
 from chronomart.operators.graphs import connected_components
+from chronomart.operators.lookups import flatten_history, lookup_version
 from chronomart.operators.sequences import value_changes
 from chronomart.operators.spans import (
     DAYS,
@@ -18,24 +20,25 @@ from chronomart.operators.spans import (
     subtract_spans,
 )
 from chronomart.operators.summaries import group_mode, group_profile
-from chronomart.operators.temporal import flatten_history, lookup_version, temporal_intersect
+from chronomart.operators.temporal import temporal_intersect
 from chronomart.plans.feeds import ASSIGNMENT_LOG, Histories
 from chronomart.plans.reports import BOUNDS, PERSON
 from chronomart.plans.vocabulary import age_group, final_statuses, hour_band, undeleted
+from chronomart.session import run_together
 from chronomart.sources.scratch import materialize
 from chronomart.spec import CLOSED
 
 
 def employee_periods(employees: DataFrame) -> DataFrame:
-    """The employee history without overlaps: the latest-starting version as a struct ``person``."""
-    newest = F.max_by(F.struct(*PERSON), CLOSED.start).alias("person")
-    return flatten_history(employees, ["employee_id"], [newest])
+    """The employee history without overlaps; where there are any, the latest start wins."""
+    return flatten_history(employees, ["employee_id"], F.struct(CLOSED.start, *PERSON))
 
 
 def with_employee_at(df: DataFrame, periods: DataFrame, at: str) -> DataFrame:
     """Add the employee's values from ``employee_periods`` at each row's time, and ``is_known``."""
     found = lookup_version(df, periods, ["employee_id"], at)
-    return found.select(*df.columns, "person.*", F.col("person").isNotNull().alias("is_known"))
+    person = [f"best.{name}" for name in PERSON]
+    return found.select(*df.columns, *person, filled("best").alias("is_known"))
 
 
 def daily_workload(assignments: DataFrame, through: date) -> DataFrame:
@@ -137,8 +140,8 @@ def handover_groups(assignments: DataFrame) -> DataFrame:
         .agg((F.bool_or(giver < taker) & F.bool_or(giver > taker)).alias("mutual"))
         .where("mutual")
     )
-    employees = assignments.select(F.col("employee_id").alias("node")).dropna().distinct()
-    members = connected_components(employees, links).toDF("employee_id", "group_id")
+    employees = assignments.where(filled("employee_id")).select("employee_id").distinct()
+    members = connected_components(employees.toDF("node"), links).toDF("employee_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("employee_id", "group_id", "group_size")
 
@@ -169,7 +172,14 @@ def _held_during(
 
     Both sides are merged first, so no second is counted twice and few spans are left to pair.
     """
-    held = clip_spans(undeleted(assignments, "order_id", "employee_id"), moment)
-    holdings = materialize(merge_spans(held, ["order_id", "employee_id"]).drop("version_count"))
-    stays = materialize(merge_spans(clip_spans(versions, moment), stay_keys).drop("version_count"))
+
+    def merged(spans: DataFrame, keys: list[str]) -> DataFrame:
+        return materialize(merge_spans(clip_spans(spans, moment), keys).drop("version_count"))
+
+    held = undeleted(assignments, "order_id", "employee_id")
+    stays, holdings = run_together(
+        versions.sparkSession,
+        lambda: merged(versions, stay_keys),
+        lambda: merged(held, ["order_id", "employee_id"]),
+    )
     return temporal_intersect(stays, holdings, ["order_id"], "inner")

@@ -5,14 +5,15 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import nulls_last
+from chronomart.functions.ordering import filled, nulls_last
 from chronomart.functions.times import date_id, instant, utc_date, week_start, working_days_between
 from chronomart.operators.graphs import absorption_odds, shortest_steps
 from chronomart.operators.joins import join_null_safe, union_all
+from chronomart.operators.lookups import lookup_version, without_version
 from chronomart.operators.sequences import commonest_paths, value_changes
 from chronomart.operators.spans import DAYS, clip_spans, daily_totals, days_touched, merge_spans
 from chronomart.operators.summaries import group_median, state_metrics
-from chronomart.operators.temporal import as_of, flatten_history, lookup_version
+from chronomart.operators.temporal import as_of
 from chronomart.plans.feeds import STATUS_LOG, Histories
 from chronomart.plans.vocabulary import STATUS_IDS, final_statuses, undeleted
 from chronomart.sources.scratch import materialize
@@ -87,16 +88,15 @@ def transition_matrix(status: DataFrame) -> DataFrame:
 def forbidden_changes(status: DataFrame, status_dict: DataFrame) -> DataFrame:
     """The status changes that the dictionary in force at the time did not allow."""
     rules = status_dict.withColumnRenamed("status_id", "from_status_id")
-    successors = F.flatten(F.collect_set(F.array_compact("next_status_list"))).alias("allowed")
-    in_force = flatten_history(rules, ["from_status_id"], [successors])
-    changes = lookup_version(status_changes(status), in_force, ["from_status_id"], "changed_at")
-    is_allowed = F.array_contains("allowed", F.col("to_status_id")).eqNullSafe(True)
-    return changes.where(~is_allowed).select(
+    allowed = rules.withColumn("to_status_id", F.explode("next_status_list"))
+    pair = ["from_status_id", "to_status_id"]
+    offences = without_version(status_changes(status), allowed, pair, "changed_at")
+    in_force = materialize(merge_spans(rules, ["from_status_id"]))
+    return lookup_version(offences, in_force, ["from_status_id"], "changed_at").select(
         "order_id",
-        "from_status_id",
-        "to_status_id",
+        *pair,
         F.col("changed_at").alias("changed_dttm"),
-        F.when(F.col("allowed").isNull(), "no_rule").otherwise("forbidden").alias("problem"),
+        F.when(filled("version_count"), "forbidden").otherwise("no_rule").alias("problem"),
     )
 
 
@@ -134,7 +134,7 @@ def weekly_lead_times(status: DataFrame) -> DataFrame:
     received = ~deleted & (F.col("status_id") == STATUS_IDS["received"])
     returned = ~deleted & (F.col("status_id") == STATUS_IDS["returned"])
     orders = (
-        status.dropna(subset=["order_id", CLOSED.start])
+        status.where(filled("order_id", CLOSED.start))
         .groupBy("order_id")
         .agg(
             utc_date(F.min(start)).alias("began"),
@@ -158,7 +158,7 @@ def stalled_orders(histories: Histories, moment: datetime, idle: timedelta) -> D
     """The unfinished orders whose status has not changed for longer than ``idle``."""
 
     def current(history: DataFrame, value: str) -> DataFrame:
-        valid = as_of(history, moment).dropna(subset="order_id")
+        valid = as_of(history, moment).where(filled("order_id"))
         newest = F.max(F.struct(CLOSED.start, "deleted_flg", value)).alias("version")
         return undeleted(valid.groupBy("order_id").agg(newest).select("order_id", "version.*"))
 
@@ -181,7 +181,7 @@ def stalled_orders(histories: Histories, moment: datetime, idle: timedelta) -> D
 
 
 def daily_backlog(status: DataFrame, through: date) -> DataFrame:
-    """The live orders in each status at the end of every day, and the change from the day before."""
+    """The live orders in each status at the end of every day, and the change in that day."""
     last_day_ended = F.date_sub(utc_date(CLOSED.from_ticks(CLOSED.tick_after())), 1)
     day_ends = undeleted(status, "order_id").withColumns(
         {DAYS.start: CLOSED.first_day(), DAYS.end: last_day_ended}
@@ -197,7 +197,7 @@ def daily_backlog(status: DataFrame, through: date) -> DataFrame:
 
 def daily_deleted_share(status: DataFrame, through: date) -> DataFrame:
     """Per day: the orders with a version touching it, and how many of them are deleted."""
-    versions = days_touched(status.dropna(subset="order_id"), through)
+    versions = days_touched(status.where(filled("order_id")), through)
     deletes = versions.where("deleted_flg")
     counted = {
         "order_num": versions,

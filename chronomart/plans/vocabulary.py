@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.bands import label_bands
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import utc_hour
 
 # The statuses of an order's normal life cycle, under the names that report columns give them.
@@ -35,7 +36,7 @@ def hour_band(moment: str) -> Column:
 
 def undeleted(history: DataFrame, *required: str) -> DataFrame:
     """The versions that do not stand for a delete and have a value in each required column."""
-    return history.where(~F.col("deleted_flg")).dropna(subset=list(required))
+    return history.where(~F.col("deleted_flg") & filled(*required))
 
 
 def final_statuses(status_versions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import Literal
@@ -27,6 +28,15 @@ _REFRESHES = {
 }
 
 
+@dataclass(frozen=True)
+class RunResult:
+    """What a run did: its merges, the days it added to the calendar and its check log rows."""
+
+    loads: list[TaskResult]
+    days_added: int
+    findings: DataFrame
+
+
 class Warehouse(Store):
     """A store with the jobs that fill it.
 
@@ -40,27 +50,30 @@ class Warehouse(Store):
         load_time: datetime,
         route: Route = "table",
         refresh: Refresh = "full",
-    ) -> list[TaskResult]:
-        """The scheduled run: load the feeds, then extend the calendar, refresh reports and check."""
+    ) -> RunResult:
+        """The scheduled run: load the feeds, then extend the calendar, refresh and check."""
         refresh_reports = _REFRESHES[refresh]
         with self.transaction() as transaction:
             for feed in FEEDS:
                 transaction.ensure(feed.history, feed.history_schema())
-        results = self.load(sources, load_time, route)
-        run_together(
+        loads = self.load(sources, load_time, route)
+        days_added, _, findings = run_together(
             self.spark,
             partial(self.extend_calendar, load_time),
             partial(refresh_reports, self, load_time),
             partial(self.check, load_time),
         )
-        return results
+        return RunResult(loads, days_added, findings)
 
     def adopt(self, histories: Mapping[Feed, str]) -> None:
         """Start from existing Parquet histories, unless the warehouse already has its own."""
         with self.transaction() as transaction:
             for feed, path in histories.items():
-                if not transaction.has(feed.history):
-                    transaction.attach(feed.history, path, feed.history_schema())
+                transaction.ensure(feed.history, feed.history_schema(), existing_data=path)
+
+    def history(self, feed: Feed) -> DataFrame:
+        """A feed's history, without the columns that only merges need."""
+        return self.read(feed.history).select(*feed.spec.history_columns)
 
     def stage(self, sources: Mapping[Feed, Source], load_time: datetime) -> list[int]:
         """Replace the feeds' stage tables together and return the number of rows in each."""
@@ -96,21 +109,23 @@ class Warehouse(Store):
         with self.transaction() as transaction:
             folder = transaction.new_folder(f"export_{feed.name}")
             records = csv_export(rows.select(*feed.source_columns), folder)
-            transaction.set_note(f"export_{feed.name}", folder)
+            transaction.notes[f"export_{feed.name}"] = folder
         log.info("%s: %d records exported to %s", feed.name, records, folder)
         return records
 
     def export_folder(self, feed: Feed) -> str | None:
         """The folder with the feed's latest complete export."""
-        return self.snapshot().note(f"export_{feed.name}")
+        return self.snapshot().notes.get(f"export_{feed.name}")
 
     def extend_calendar(self, load_time: datetime) -> int:
         with self.transaction() as transaction:
             return loading.extend_calendar(transaction, load_time)
 
-    def check(self, log_time: datetime, feeds: Sequence[Feed] = CHANGE_LOGS) -> None:
+    def check(self, log_time: datetime, feeds: Sequence[Feed] = CHANGE_LOGS) -> DataFrame:
+        """Check the feeds' whole histories and return the rows added to the check log."""
         with self.transaction() as transaction:
             loading.check_histories(transaction, feeds, log_time)
+        return transaction.appended(loading.CHECK_LOG)
 
 
 def run_load(
@@ -120,6 +135,6 @@ def run_load(
     load_time: datetime,
     route: Route = "table",
     refresh: Refresh = "full",
-) -> list[TaskResult]:
+) -> RunResult:
     """One scheduled run against the warehouse in ``folder``, which is created if it is new."""
     return Warehouse(spark, folder).run(sources, load_time, route, refresh)

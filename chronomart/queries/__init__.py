@@ -4,16 +4,33 @@ Each takes ``(spark, folder)`` and returns a DataFrame. Times and other choices
 arguments with defaults. Jobs that store tables take a ``target`` folder; without one they work in a
 new folder under ``spark.checkpoint.dir``.
 
-Where SQL can state a job's result, the folder ``sql`` holds it, in DuckDB's dialect and under the
-job's name. It is written for clarity rather than speed, and the tests compare each job with it.
+Where SQL can state a job's result, the folder ``sql`` holds it under the job's name, for DuckDB in
+UTC. It is written for clarity rather than speed, and the tests compare each job with it.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
 
 _SQL_FOLDER = resources.files(__name__) / "sql"
 _INCLUDE = "-- include: "
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package, by name."""
+    areas = [area.name for area in pkgutil.iter_modules(__path__) if area.name != "common"]
+    modules = [import_module(f"{__name__}.{area}") for area in areas]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def has_expected_sql(name: str) -> bool:
     return _SQL_FOLDER.joinpath(f"{name}.sql").is_file()
 

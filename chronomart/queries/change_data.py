@@ -1,8 +1,11 @@
 """Deriving, applying and inspecting change logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import date_id, utc_date
 from chronomart.operators import cdc
 from chronomart.operators.joins import union_all
@@ -12,6 +15,7 @@ from chronomart.operators.snapshots import TAKEN_AT, latest_snapshot
 from chronomart.plans import current_orders
 from chronomart.plans.feeds import STATUS_LOG
 from chronomart.queries.common import open_warehouse, per_log, read_logs
+from chronomart.session import run_together
 from chronomart.sources.tables import read_table
 
 WATCHED_KEYS = ("status_log.order_id", "assignment_log.order_id", "assignment_log.employee_id")
@@ -62,8 +66,8 @@ def sample_orders(spark: SparkSession, folder: str, size: int = 1000, seed: int
 
 def approx_daily_active_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the distinct orders changed on each day and in the 7 and 30 days up to it."""
-    changes = read_table(spark, folder, STATUS_LOG.name)
-    activity = changes.select("order_id", utc_date("updated_dttm").alias("day")).dropna()
+    changes = read_table(spark, folder, STATUS_LOG.name).where(filled("order_id", "updated_dttm"))
+    activity = changes.withColumn("day", utc_date("updated_dttm"))
     lengths = (1, 7, 30)
     return trailing_distinct(activity, "day", "order_id", lengths).select(
         date_id("day").alias("date_id"),
@@ -81,4 +85,4 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> Da
         named = hitters.toDF("key_value", "estimated_rows", "total_rows")
         return named.select(F.lit(key_name).alias("key_name"), "*")
 
-    return union_all(map(hot_values, WATCHED_KEYS))
+    return union_all(run_together(spark, *(partial(hot_values, key) for key in WATCHED_KEYS)))

@@ -9,7 +9,6 @@ from chronomart.operators import quality
 from chronomart.operators.snapshots import earliest_snapshot, snapshot_time
 from chronomart.plans import status_flow
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_DICT, STATUS_LOG, Feed
-from chronomart.plans.loading import CHECK_LOG
 from chronomart.queries.common import (
     LAST_LOAD,
     end_as_text,
@@ -24,9 +23,7 @@ def quality_report(
     spark: SparkSession, folder: str, target: str | None = None, log_time: datetime = LAST_LOAD
 ) -> DataFrame:
     """Count null keys, duplicate keys and continuity errors, and append them to the check log."""
-    warehouse = open_loaded_warehouse(spark, folder, target)
-    warehouse.check(log_time)
-    return warehouse.snapshot().read_last_append(CHECK_LOG)
+    return open_loaded_warehouse(spark, folder, target).check(log_time).drop("scope")
 
 
 def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +59,8 @@ def check_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The counterparty versions that keep their history from covering all time exactly once."""
     counterparties = read_table(spark, folder, "counterparty_hist")
     findings = quality.check_coverage(counterparties, ["counterparty_id"], ["version_id"])
-    return findings.withColumnsRenamed({"next_start": "next_eff_from", "previous_end": "prev_eff_to"})
+    names = {"next_start": "next_eff_from", "previous_end": "prev_eff_to"}
+    return findings.withColumnsRenamed(names)
 
 
 def check_dictionary_references(spark: SparkSession, folder: str) -> DataFrame:

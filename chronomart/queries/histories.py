@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import utc
 from chronomart.operators import history, temporal
-from chronomart.operators.cdc import EVENT
 from chronomart.operators.spans import merge_spans
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_LOG
 from chronomart.plans.reports import BOUNDS
@@ -23,7 +23,7 @@ def scd2_from_cdc(spark: SparkSession, folder: str, load_time: datetime = NEXT_L
     """Build the status history from its change log alone: the first load, or a full rebuild."""
     changes = read_table(spark, folder, STATUS_LOG.name)
     versions = history.scd2_from_cdc(changes, STATUS_LOG.spec, load_time)
-    return end_as_text(versions).drop("src_name", EVENT)
+    return end_as_text(versions).drop("src_name", *history.BOOKKEEPING)
 
 
 def employee_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def employee_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Repair the assignment history, keeping the rows taken out of it in a side table."""
-    name = ASSIGNMENT_LOG.history
-    repaired, set_aside = history.repair_history(read_table(spark, folder, name), ASSIGNMENT_LOG.spec)
+    name, spec = ASSIGNMENT_LOG.history, ASSIGNMENT_LOG.spec
+    repaired, set_aside = history.repair_history(read_table(spark, folder, name), spec)
     with open_warehouse(spark, target).transaction() as transaction:
         run_together(
             spark,
@@ -47,7 +47,7 @@ def history_repair(spark: SparkSession, folder: str, target: str | None = None)
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Merge neighbouring status versions that say the same thing."""
-    versions = read_table(spark, folder, STATUS_LOG.history).dropna(subset="order_id")
+    versions = read_table(spark, folder, STATUS_LOG.history).where(filled("order_id"))
     return end_as_text(merge_spans(versions, ["order_id", "status_id", "deleted_flg"]))
 
 
@@ -68,7 +68,8 @@ def point_in_time_join(
         (stored.employees.select("employee_id", "employee_name", *BOUNDS), ["employee_id"]),
     ]
     shown = ("order_id", "status_id", "status_name", "employee_id", "employee_name", "deleted_flg")
-    return temporal.point_in_time_join(stored.status, others, moments).select(temporal.AS_OF, *shown)
+    states = temporal.point_in_time_join(stored.status, others, moments)
+    return states.select(temporal.AS_OF, *shown)
 
 
 def temporal_intersect(spark: SparkSession, folder: str) -> DataFrame:

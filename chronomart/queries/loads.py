@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.ordering import filled
 from chronomart.functions.times import instant, utc
 from chronomart.operators.cdc import EVENT
+from chronomart.operators.history import BOOKKEEPING
 from chronomart.operators.joins import union_all
 from chronomart.operators.snapshots import latest_snapshot, snapshot_time
 from chronomart.plans.feeds import (
@@ -18,7 +20,7 @@ from chronomart.plans.feeds import (
     STATUS_LOG,
     Feed,
 )
-from chronomart.plans.loading import CALENDAR, CHECK_LOG, TASK_LOG, Source
+from chronomart.plans.loading import CALENDAR, TASK_LOG, Source
 from chronomart.queries.common import (
     LAST_LOAD,
     NEXT_LOAD,
@@ -41,7 +43,8 @@ def warehouse_load_run(
 ) -> DataFrame:
     """The scheduled run, from the sources to reports and checks; sums up what it stored."""
     warehouse = open_loaded_warehouse(spark, folder, target)
-    results = {run.task_name: run for run in warehouse.run(read_sources(spark, folder), load_time)}
+    run = warehouse.run(read_sources(spark, folder), load_time)
+    results = {load.task_name: load for load in run.loads}
     stored = warehouse.snapshot()
     sizes = union_all(
         stored.read(name).agg(
@@ -52,7 +55,7 @@ def warehouse_load_run(
         )
         for name in (feed.history for feed in (*CHANGE_LOGS, EMPLOYEE_DICT))
     )
-    findings = stored.read_last_append(CHECK_LOG).drop("log_dttm", "continuity_errors")
+    findings = run.findings.select("history_name", "null_keys", "duplicate_keys")
     return sizes.join(findings, "history_name", "left")
 
 
@@ -63,8 +66,8 @@ def warehouse_load_run_csv(
     warehouse = open_loaded_warehouse(spark, folder, target)
     warehouse.load(read_sources(spark, folder), load_time, route="csv")
     warehouse.extend_calendar(load_time)
-    added = per_history(lambda feed: warehouse.read(feed.history).dropna(subset=EVENT))
-    return added.drop("valid_to_dttm", "src_name", EVENT)
+    added = per_history(lambda feed: warehouse.read(feed.history).where(filled(EVENT)))
+    return added.drop("valid_to_dttm", "src_name", *BOOKKEEPING)
 
 
 def warehouse_load_restart(
@@ -87,7 +90,7 @@ def warehouse_load_restart(
     restarted = open_warehouse(spark, interrupted.root)
     restarted.load(logged_by(second, *CHANGE_LOGS), second)
     restarted.load(logs, last)
-    return end_as_text(per_log(lambda feed: restarted.read(feed.history))).drop("src_name", EVENT)
+    return end_as_text(per_log(restarted.history)).drop("src_name")
 
 
 def load_audit(
@@ -155,4 +158,4 @@ def _load_history(
     warehouse = open_loaded_warehouse(spark, folder, target)
     if load_time is not None:
         warehouse.load({feed: source}, load_time)
-    return end_as_text(warehouse.read(feed.history).select(*feed.spec.history_columns))
+    return end_as_text(warehouse.history(feed))

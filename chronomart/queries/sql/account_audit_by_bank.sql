@@ -1,6 +1,7 @@
 WITH failures AS (
   SELECT bic, [reason NOT IN ('ok', 'missing')
-               FOR reason IN [tax_reason, balance_reason, currency_reason, checksum_reason]] AS fails
+               FOR reason IN [tax_reason, balance_reason, currency_reason, checksum_reason]]
+                AS fails
   FROM (
 -- include: shared/account_reasons
   )

@@ -4,7 +4,8 @@ SELECT s.order_id, d.status_name, e.employee_name, e.sex_flg, e.age_num,
        s.deleted_flg, s.deleted_dttm
 FROM (SELECT TIMESTAMPTZ '2025-01-31 23:00:00' AS t)
 JOIN status_hist s ON t BETWEEN s.valid_from_dttm AND s.valid_to_dttm
-JOIN assignment_hist a ON a.order_id = s.order_id AND t BETWEEN a.valid_from_dttm AND a.valid_to_dttm
+JOIN assignment_hist a
+  ON a.order_id = s.order_id AND t BETWEEN a.valid_from_dttm AND a.valid_to_dttm
 JOIN status_dict_hist d
   ON d.status_id = s.status_id AND t BETWEEN d.valid_from_dttm AND d.valid_to_dttm
 JOIN employee_hist e

@@ -7,7 +7,8 @@ WITH latest AS (
                              ORDER BY valid_from_dttm DESC, deleted_flg DESC, value_id DESC) = 1
 )
 SELECT s.order_id, s.value_id AS status_id, s.valid_from_dttm AS since_dttm,
-       (epoch(TIMESTAMPTZ '2025-01-31 23:00:00') - epoch(s.valid_from_dttm))::BIGINT AS idle_seconds,
+       (epoch(TIMESTAMPTZ '2025-01-31 23:00:00') - epoch(s.valid_from_dttm))::BIGINT
+         AS idle_seconds,
        a.value_id AS employee_id
 FROM latest s
 LEFT JOIN latest a ON a.order_id = s.order_id AND a.history_name = 'assignment_hist'

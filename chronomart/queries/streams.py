@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.operators.cdc import EVENT
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_LOG
 from chronomart.queries.common import NEXT_LOAD, end_as_text, open_warehouse, read_logs
 from chronomart.sources.tables import read_table
@@ -24,8 +23,9 @@ def stream_history_load(
         store,
         [read_table(spark, folder, STATUS_LOG.name)],
         lambda changes: histories.incremental_load(changes, STATUS_LOG, lambda: load_time),
+        deliveries=3,
     )
-    return end_as_text(store.read(STATUS_LOG.history)).drop("src_name", EVENT)
+    return end_as_text(store.history(STATUS_LOG)).drop("src_name")
 
 
 def stream_csv_inbox(
@@ -40,7 +40,7 @@ def stream_csv_inbox(
         read_table(spark, folder, "csv_records").where(F.col("feed") == STATUS_LOG.name),
         lambda inbox: histories.csv_inbox(spark, inbox, STATUS_LOG, lambda: load_time),
     )
-    return end_as_text(store.read(STATUS_LOG.history)).drop("deleted_dttm", "src_name", EVENT)
+    return end_as_text(store.history(STATUS_LOG)).drop("deleted_dttm", "src_name")
 
 
 def stream_order_timeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few months at once need not sort its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A load has several hundred distinct stages, and the next load has the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,10 +31,30 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; ``settings`` adds to them or overrides them."""
-    builder = SparkSession.builder.appName("chronomart")
+    builder = SparkSession.builder.appName("chronomart").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, without the thousands of tasks that cluster defaults assume."""
+    single_machine = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**single_machine, **(settings or {})})
+
+
+def wide_task_count(spark: SparkSession) -> int:
+    """The tasks for a step that should use the whole cluster: its cores, or more if configured."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

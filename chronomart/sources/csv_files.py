@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chronomart.functions import csv_dialect
+from chronomart.functions.ordering import filled
 from chronomart.operators.split_window import SplitWindow
 from chronomart.sources.scratch import materialize, materialize_measured, observe
 
@@ -109,7 +110,8 @@ def parse_records(records: DataFrame, schema: StructType | str) -> Delivery:
         bad_records=F.count("_fault"),
     )
 
-    faults = parsed.dropna(subset="_fault").groupBy("file_name").agg(F.min("_fault").alias("_first"))
+    bad = parsed.where(filled("_fault"))
+    faults = bad.groupBy("file_name").agg(F.min("_fault").alias("_first"))
     faults = materialize(faults) if found["bad_records"] else faults.limit(0)
     rejected = (
         parsed.join(faults, "file_name")

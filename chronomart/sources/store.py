@@ -2,7 +2,8 @@
 
 Data is only ever written to new folders. A small numbered catalog file lists the folders that
 make up each table, and writing the next catalog file publishes everything a transaction did. A job
-that dies earlier leaves folders that no reader looks at. Nothing is overwritten or deleted.
+that dies earlier leaves folders that no reader looks at. Published data is never overwritten
+or deleted.
 
 One process writes to a store at a time; its threads may share it.
 """
@@ -10,9 +11,9 @@ One process writes to a store at a time; its threads may share it.
 import json
 import re
 import threading
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -24,77 +25,100 @@ from chronomart.sources import files
 from chronomart.sources.scratch import observe, scratch_scope
 
 _PARTITION_COLUMN = "part_id"
+_PARTITION_FOLDER = re.compile(rf"{_PARTITION_COLUMN}=(-?[0-9]+)")
 _CATALOG_FILE = re.compile(r"([0-9]+)\.json")
 
+# The partition of rows whose partitioning expression is null.
+NO_PARTITION = -1
+
 
 class ConcurrentChange(RuntimeError):
     """A table was published by someone else while a transaction was replacing it."""
 
 
 def partition_id(partition: Column) -> Column:
-    """The number under which a row is filed; rows without one share the number -1."""
-    return F.coalesce(partition.cast("int"), F.lit(-1))
+    return F.coalesce(partition.cast("int"), F.lit(NO_PARTITION))
 
 
-class Snapshot:
-    """The tables and notes of a store at one moment."""
+@dataclass(frozen=True)
+class Folders:
+    """Parquet folders read as one table. Each has a partition, or None if it may hold any rows."""
 
-    def __init__(self, spark: SparkSession, catalog: dict):
-        self.spark = spark
-        self._tables: dict[str, dict] = catalog["tables"]
-        self._notes: dict[str, Any] = catalog["notes"]
+    schema: StructType
+    paths: Mapping[str, int | None] = field(default_factory=dict)
 
-    def has(self, table: str) -> bool:
-        return table in self._tables
+    @property
+    def is_partitioned(self) -> bool:
+        return None not in self.paths.values()
 
-    def table_names(self) -> list[str]:
-        return sorted(self._tables)
+    def within(self, partitions: Collection[int]) -> "Folders":
+        if not self.is_partitioned:
+            raise ValueError("these folders are not partitioned")
+        return Folders(self.schema, {p: n for p, n in self.paths.items() if n in partitions})
 
-    def note(self, name: str) -> Any:
-        return self._notes.get(name)
+    def __add__(self, other: "Folders") -> "Folders":
+        return Folders(self.schema, {**self.paths, **other.paths})
 
-    def folders(self, table: str) -> dict[str, int | None]:
-        """A table's folders, each with its partition, or None if it may hold rows of any."""
-        if not self.has(table):
-            raise LookupError(f"no table named {table!r}; there are {self.table_names()}")
-        return self._tables[table]["folders"]
+    def __sub__(self, other: "Folders") -> "Folders":
+        return Folders(self.schema, {p: n for p, n in self.paths.items() if p not in other.paths})
 
-    def is_partitioned(self, table: str) -> bool:
-        return None not in self.folders(table).values()
+    def read(self, spark: SparkSession) -> DataFrame:
+        table = spark.read.schema(self.schema).parquet(*self.paths)
+        # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+        return table if self.paths else table.limit(0)
 
-    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """A table, or the given partitions of it."""
-        folders = self.folders(table)
-        wanted = [path for path in folders if partitions is None or folders[path] in partitions]
-        return self._scan(table, wanted)
 
-    def read_last_append(self, table: str) -> DataFrame:
-        """The rows most recently appended to a table."""
-        return self._scan(table, list(self.folders(table))[-1:])
+@dataclass
+class Snapshot:
+    """The tables of a store at one moment, and small JSON ``notes`` published along with them."""
 
-    def read_apart_from(self, table: str, other: str) -> DataFrame:
-        """A table without the folders it shares with another, which cannot hold a difference."""
-        return self._scan(table, sorted(self.folders(table).keys() - self.folders(other).keys()))
+    spark: SparkSession
+    tables: dict[str, Folders]
+    notes: dict[str, Any]
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table, or the given partitions of it."""
+        if table not in self.tables:
+            raise LookupError(f"no table named {table!r}; there are {sorted(self.tables)}")
+        folders = self.tables[table]
+        return (folders if partitions is None else folders.within(partitions)).read(self.spark)
 
 
 class Transaction(Snapshot):
-    """Changes to a store that become visible together. It reads its own writes."""
+    """Changes to ``tables`` and ``notes`` that become visible together. It reads its own writes."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog: dict):
-        super().__init__(spark, deepcopy(catalog))
+    def __init__(self, root: str, base: Snapshot):
+        super().__init__(base.spark, dict(base.tables), dict(base.notes))
         self._root = root
-        self._base = catalog
-        self._replaced: set[str] = set()
+        self._base = base
+        self._appended: dict[str, Folders] = {}
 
     def new_folder(self, table: str) -> str:
         return f"{self._root}/{table}/{uuid4().hex}"
 
+    def write(
+        self, table: str, rows: DataFrame, partition: Column | None = None, **metrics: Column
+    ) -> tuple[Folders, dict[str, Any]]:
+        """Write rows for a table without adding them to it; also gives ``rows`` and the metrics.
+
+        ``partition`` is an integer expression by which the rows are filed in separate folders.
+        """
+        folder = files.OwnFolder(self.spark, f"{self._root}/{table}")
+        observed, observation = observe(rows, **metrics)
+        if partition is None:
+            observed.write.parquet(folder.path)
+            paths = {folder.path: None}
+        else:
+            filed = observed.withColumn(_PARTITION_COLUMN, partition_id(partition))
+            filed.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+            matches = map(_PARTITION_FOLDER.fullmatch, files.list_names(self.spark, folder.path))
+            paths = {f"{folder.path}/{match[0]}": int(match[1]) for match in matches if match}
+        written = observation.get
+        if not written["rows"]:
+            folder.remove()
+            paths = {}
+        return Folders(rows.schema, paths), written
+
     def replace(
         self,
         table: str,
@@ -102,79 +126,45 @@ class Transaction(Snapshot):
         partition: Column | None = None,
         only: Collection[int] | None = None,
     ) -> int:
-        """Replace a table, or ``only`` some partitions of it, and return the rows written.
-
-        ``partition`` is an integer expression by which the rows are filed in separate folders.
-        """
-        kept = {}
+        """Replace a table, or ``only`` some partitions of it, and return the rows written."""
+        folders, written = self.write(table, rows, partition)
         if only is not None:
-            if not self.is_partitioned(table):
-                raise ValueError(f"{table} is not partitioned and can only be replaced whole")
-            kept = {path: part for path, part in self.folders(table).items() if part not in only}
-        written, count = self._write(table, rows, partition)
-        self._replace_entry(table, rows.schema, kept | written)
-        return count
+            folders += self.tables[table] - self.tables[table].within(only)
+        self.tables[table] = folders
+        return written["rows"]
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows to a table, which need not exist yet, and return their number."""
-        written, count = self._write(table, rows, None)
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
-        if count:
-            entry["folders"].update(written)
-        return count
-
-    def ensure(self, table: str, schema: StructType) -> None:
-        """Create an empty table unless it exists."""
-        if not self.has(table):
-            self._replace_entry(table, schema, {})
-
-    def attach(self, table: str, path: str, schema: StructType) -> None:
-        """Make existing Parquet data a table without copying it. The data is never changed."""
-        self._replace_entry(table, schema, {files.qualified(self.spark, path): None})
-
-    def pin(self, table: str, name: str) -> None:
-        """Keep a table's present content readable under another name, without copying it."""
-        self._tables[name] = deepcopy(self._tables[table])
-        self._replaced.add(name)
-
-    def set_note(self, name: str, value: Any) -> None:
-        """Record a small JSON value, such as the last batch loaded, along with the tables."""
-        self._notes[name] = value
-
-    def applied_to(self, catalog: dict) -> dict:
-        """A catalog, possibly newer than the one this began with, with these changes made."""
-        tables, notes = deepcopy(catalog["tables"]), dict(catalog["notes"])
-        for table, entry in self._tables.items():
-            base = self._base["tables"].get(table)
-            if table in self._replaced:
-                if tables.get(table) != base:
-                    raise ConcurrentChange(table)
-                tables[table] = entry
-            elif entry != base:
-                known = base["folders"] if base else {}
-                added = {path: None for path in entry["folders"] if path not in known}
-                tables.setdefault(table, entry)["folders"].update(added)
-        for name, value in self._notes.items():
-            if value != self._base["notes"].get(name):
-                notes[name] = value
-        return {"tables": tables, "notes": notes}
-
-    def _replace_entry(self, table: str, schema: StructType, folders: dict) -> None:
-        self._tables[table] = {"schema": schema.jsonValue(), "folders": folders}
-        self._replaced.add(table)
-
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> tuple[dict, int]:
-        folder = self.new_folder(table)
-        rows, observation = observe(rows)
-        if partition is None:
-            rows.write.parquet(folder)
-            return {folder: None}, observation.get["rows"]
-        filed = rows.withColumn(_PARTITION_COLUMN, partition_id(partition))
-        filed.write.partitionBy(_PARTITION_COLUMN).parquet(folder)
-        prefix = f"{_PARTITION_COLUMN}="
-        names = [name for name in files.list_names(self.spark, folder) if name.startswith(prefix)]
-        written = {f"{folder}/{name}": int(name.removeprefix(prefix)) for name in names}
-        return written, observation.get["rows"]
+        added, written = self.write(table, rows)
+        nothing = Folders(rows.schema)
+        self.tables[table] = self.tables.get(table, nothing) + added
+        self._appended[table] = self._appended.get(table, nothing) + added
+        return written["rows"]
+
+    def appended(self, table: str) -> DataFrame:
+        """The rows that this transaction has appended to a table."""
+        return self._appended[table].read(self.spark)
+
+    def ensure(self, table: str, schema: StructType, existing_data: str | None = None) -> None:
+        """Create a table unless it exists: empty, or from Parquet data that stays where it is."""
+        paths = {files.qualified(self.spark, existing_data): None} if existing_data else {}
+        self.tables.setdefault(table, Folders(schema, paths))
+
+    def applied_to(self, latest: Snapshot) -> Snapshot:
+        """These changes on top of whatever was published meanwhile. Only appends can be merged."""
+        tables = dict(latest.tables)
+        for table, folders in self.tables.items():
+            base, nothing = self._base.tables.get(table), Folders(folders.schema)
+            added = self._appended.get(table, nothing)
+            if tables.get(table) == base:
+                tables[table] = folders
+            elif folders == (base or nothing) + added:
+                tables[table] += added
+            else:
+                raise ConcurrentChange(table)
+        old_notes = self._base.notes
+        notes = {name: note for name, note in self.notes.items() if note != old_notes.get(name)}
+        return Snapshot(self.spark, tables, latest.notes | notes)
 
 
 class Store:
@@ -182,15 +172,25 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = files.qualified(spark, root)
-        self._lock = threading.Lock()
+        self.root = files.qualified(spark, str(root))
+        self._lock = threading.RLock()
         names = files.list_names(spark, f"{self.root}/_catalog")
         numbers = [int(match[1]) for match in map(_CATALOG_FILE.fullmatch, names) if match]
         self._version = max(numbers, default=0)
 
     def snapshot(self) -> Snapshot:
+        """The latest published state."""
         with self._lock:
-            return Snapshot(self.spark, self._latest_catalog())
+            while files.exists(self.spark, self._catalog_path(self._version + 1)):
+                self._version += 1
+            if not self._version:
+                return Snapshot(self.spark, {}, {})
+            catalog = json.loads(files.read_text(self.spark, self._catalog_path(self._version)))
+        tables = {
+            name: Folders(StructType.fromJson(table["schema"]), table["paths"])
+            for name, table in catalog["tables"].items()
+        }
+        return Snapshot(self.spark, tables, catalog["notes"])
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -201,16 +201,14 @@ class Store:
 
         The block is also a ``scratch_scope``: its intermediate results are removed afterwards.
         """
-        with self._lock:
-            transaction = Transaction(self.spark, self.root, self._latest_catalog())
+        transaction = Transaction(self.root, self.snapshot())
         with scratch_scope(self.spark):
             yield transaction
         with self._lock:
-            latest = self._latest_catalog()
-            catalog = transaction.applied_to(latest)
-            if catalog != latest:
-                path = self._catalog_path(self._version + 1)
-                files.create_text(self.spark, path, json.dumps(catalog))
+            latest = self.snapshot()
+            updated = transaction.applied_to(latest)
+            if updated != latest:
+                self._write_catalog(updated)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -218,18 +216,34 @@ class Store:
             transaction.replace(table, rows)
         return transaction.read(table)
 
-    def _catalog_path(self, version: int) -> str:
-        return f"{self.root}/_catalog/{version:010d}.json"
+    def unused_folders(self) -> list[str]:
+        """The data folders that nothing published points to, for a retention job to clear away.
 
-    def _latest_catalog(self) -> dict:
-        while files.exists(self.spark, self._catalog_path(self._version + 1)):
-            self._version += 1
-        if not self._version:
-            return {"tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, self._catalog_path(self._version)))
+        The list includes folders that a running job is writing or an older snapshot is reading.
+        """
+        latest = self.snapshot()
+        used = {path for folders in latest.tables.values() for path in folders.paths}
+        used.update(note for note in latest.notes.values() if isinstance(note, str))
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, folder):
+                path = f"{folder}/{name}"
+                if path in partly_used:
+                    yield from unused_in(path)
+                elif path not in used and not name.startswith("_"):
+                    yield path
+
+        owners = sorted({*latest.tables, *latest.notes})
+        return [path for owner in owners for path in unused_in(f"{self.root}/{owner}")]
 
+    def _catalog_path(self, version: int) -> str:
+        return f"{self.root}/_catalog/{version:010d}.json"
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    def _write_catalog(self, snapshot: Snapshot) -> None:
+        tables = {
+            name: {"schema": folders.schema.jsonValue(), "paths": folders.paths}
+            for name, folders in snapshot.tables.items()
+        }
+        catalog = json.dumps({"tables": tables, "notes": snapshot.notes})
+        files.create_text(self.spark, self._catalog_path(self._version + 1), catalog)

@@ -1,4 +1,4 @@
-"""Changing part of a stored table. Only partitions in which a row changes are written again."""
+"""Changing part of a stored table. Only partitions in which a row changes are replaced."""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.history import ADDED, CHANGE, CLOSED, KEPT
-from chronomart.operators.joins import differing_rows, join_null_safe
-from chronomart.sources.scratch import materialize, materialize_measured, observe
-from chronomart.sources.store import Transaction, partition_id
+from chronomart.operators.joins import differing_rows, union_all
+from chronomart.operators.reach import Reach
+from chronomart.sources.scratch import materialize
+from chronomart.sources.store import Folders, Transaction, partition_id
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,81 +43,84 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing those with the same keys. The keys must decide the partition."""
-        self.transaction.ensure(self.name, rows.schema)
-        rows, found = materialize_measured(rows, self.transaction.spark, touched=self._partitions())
-        self._rewrite(rows.select(*keys), rows, found["touched"])
+        fresh = self._write(rows)
+        written = self._read(fresh)
+        self._swap(fresh, fresh.paths.values(), lambda old: old.join(written, [*keys], "left_anti"))
 
     def keep_greatest(self, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
-        """Upsert the rows that outrank their stored counterparts, so arrival order has no effect."""
-        self.transaction.ensure(self.name, rows.schema)
-        stored = self.transaction.read(self.name).select(*keys, precedence.alias("_stored"))
+        """Upsert the rows that outrank the stored ones, so that arrival order has no effect."""
+        stored = self._read(self._current(rows)).select(*keys, precedence.alias("_stored"))
         compared = rows.join(stored, list(keys), "left")
         winners = compared.where(F.col("_stored").isNull() | (precedence > F.col("_stored")))
         self.upsert(winners.select(*rows.columns), keys)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Replace all stored rows of the distinct ``groups``, a table of key values, by ``rows``."""
-        self.transaction.ensure(self.name, rows.schema)
-        rows = materialize(rows)
-        old = join_null_safe(self.transaction.read(self.name), groups, groups.columns, "left_semi")
-        touched = differing_rows(old, rows).agg(self._partitions()).first()[0]
-        self._rewrite(groups, rows, touched)
+    def replace(self, reach: Reach, rows: DataFrame) -> None:
+        """Replace the stored rows within a reach by ``rows``."""
+        self._replace(reach, reach.inside(self._read(self._current(rows))), rows)
 
-    def rebuild_groups(
-        self, arrivals: DataFrame, keys: Sequence[str], build: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rebuild the groups that have arrivals, from these and their stored rows together.
+    def rebuild(self, reach: Reach, arrivals: DataFrame, build: Filter) -> None:
+        """Replace the stored rows within a reach by what ``build`` makes of them and the arrivals.
 
         The rows that ``build`` returns must keep the columns of the arrivals, for the next time.
         """
-        inputs = arrivals = materialize(arrivals, self.transaction.spark)
-        groups = arrivals.select(*keys).distinct()
-        if self.transaction.has(self.name):
-            stored = join_null_safe(self.transaction.read(self.name), groups, keys, "left_semi")
-            inputs = arrivals.unionByName(materialize(stored.select(*arrivals.columns)))
-        self.replace_groups(groups, build(inputs))
-
-    def apply_merge(self, merged: DataFrame, keys: Sequence[str]) -> MergeCounts:
-        """Store the marked result of a history merge, which holds all versions of its keys."""
+        if self.name not in self.transaction.tables:
+            self.transaction.replace(self.name, build(arrivals), self.partition)
+            return
+        old = materialize(reach.inside(self.transaction.read(self.name)))
+        self._replace(reach, old, build(arrivals.unionByName(old.select(*arrivals.columns))))
+
+    def apply_merge(self, merged: DataFrame, reach: Reach | None) -> tuple[MergeCounts, DataFrame]:
+        """Store a merge's marked versions in place of those within its reach, or else of all.
+
+        Returns the counts, and the marked versions as they were written.
+        """
         change = F.col(CHANGE)
-        merged, planned = materialize_measured(
+        fresh, planned = self.transaction.write(
+            self.name,
             merged,
+            self.partition,
             found=F.count_if(change == ADDED),
             closed=F.count_if(change == CLOSED),
-            touched=self._partitions(change != KEPT),
+            touched=F.collect_set(F.when(change != KEPT, partition_id(self.partition))),
         )
         if not planned["touched"]:
-            return MergeCounts()
-
-        only = self._scope(planned["touched"])
-        stored = self.transaction.read(self.name, only)
-        groups = merged.select(*keys).distinct()
-        result = self._combine(stored.withColumn(CHANGE, F.lit(KEPT)), groups, merged, only)
-        result, written = observe(
-            result, kept=F.count_if(change == KEPT), appended=F.count_if(change == ADDED)
-        )
-        self.transaction.replace(self.name, result.drop(CHANGE), self.partition, only)
-        removed = stored.count() - written.get["kept"]
-        return MergeCounts(planned["found"], planned["closed"], removed, written.get["appended"])
-
-    def _partitions(self, where: Column | None = None) -> Column:
-        """Aggregate: the partitions that rows fall in. There is one number per folder."""
-        number = partition_id(self.partition)
-        return F.collect_set(number if where is None else F.when(where, number))
-
-    def _scope(self, touched: Collection[int]) -> Collection[int] | None:
-        """The partitions to write; None for all, when an attached table is not yet partitioned."""
-        return touched if self.transaction.is_partitioned(self.name) else None
-
-    def _combine(
-        self, stored: DataFrame, groups: DataFrame, rows: DataFrame, only: Collection[int] | None
-    ) -> DataFrame:
-        if only is not None:
-            rows = rows.where(partition_id(self.partition).isin(list(only)))
-        return join_null_safe(stored, groups, groups.columns, "left_anti").unionByName(rows)
-
-    def _rewrite(self, groups: DataFrame, rows: DataFrame, touched: Collection[int]) -> None:
-        if touched:
-            only = self._scope(touched)
-            result = self._combine(self.transaction.read(self.name, only), groups, rows, only)
-            self.transaction.replace(self.name, result, self.partition, only)
+            return MergeCounts(), self._read(fresh)
+
+        before = self.transaction.tables[self.name]
+        self._swap(fresh, planned["touched"], reach and reach.outside)
+        after = self.transaction.tables[self.name]
+
+        # Only the fresh files have marks; the rows carried over beside them read as null.
+        old = self._read(before - after).select(F.lit("old").alias(CHANGE))
+        new = self._read(Folders(fresh.schema, (after - before).paths)).select(CHANGE)
+        count = dict(union_all([old, new]).fillna(KEPT).groupBy(CHANGE).count().collect())
+        removed = count.get("old", 0) - count.get(KEPT, 0)
+        counts = MergeCounts(planned["found"], planned["closed"], removed, count.get(ADDED, 0))
+        return counts, self._read(fresh)
+
+    def _replace(self, reach: Reach, old: DataFrame, rows: DataFrame) -> None:
+        fresh = self._write(rows)
+        changes = differing_rows(old, self._read(fresh))
+        touched = changes.agg(F.collect_set(partition_id(self.partition))).first()[0]
+        self._swap(fresh, touched, reach.outside)
+
+    def _swap(self, fresh: Folders, touched: Collection[int], others: Filter | None) -> None:
+        """Make the touched partitions consist of the fresh rows and the ``others`` stored there.
+
+        A table that is not partitioned yet, such as an adopted history, is replaced whole.
+        """
+        replaced = current = self.transaction.tables.get(self.name, Folders(fresh.schema))
+        if current.is_partitioned:
+            replaced, fresh = current.within(touched), fresh.within(touched)
+        if replaced.paths and others is not None:
+            fresh += self._write(others(self._read(replaced)))
+        self.transaction.tables[self.name] = current - replaced + fresh
+
+    def _current(self, rows: DataFrame) -> Folders:
+        return self.transaction.tables.get(self.name, Folders(rows.schema))
+
+    def _read(self, folders: Folders) -> DataFrame:
+        return folders.read(self.transaction.spark)
+
+    def _write(self, rows: DataFrame) -> Folders:
+        return self.transaction.write(self.name, rows, self.partition)[0]

@@ -64,6 +64,11 @@ class Validity:
         end = self.from_ticks(self.to_ticks(next_start) - int(self.end_inclusive))
         return F.coalesce(end, self.literal(self.open_end))
 
+    def bounds(self, first_tick: Column, tick_after: Column) -> list[Column]:
+        """The start and end columns of a span given in ticks."""
+        end = self.from_ticks(tick_after - int(self.end_inclusive))
+        return [self.from_ticks(first_tick).alias(self.start), end.alias(self.end)]
+
     def reaches(self, moment: Column) -> Column:
         """Whether the version has not ended before the moment."""
         end = F.col(self.end)

@@ -48,9 +48,9 @@ class StreamJob:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = {"query": query_id, "batch": batch_id}
         with store.transaction() as transaction:
-            if transaction.note(f"stream_{self.name}") == progress:
+            if transaction.notes.get(f"stream_{self.name}") == progress:
                 # The rows are stored already, but Spark's own operator state must still see them.
                 batch.write.format("noop").mode("append").save()
                 return
             self.apply(transaction, batch)
-            transaction.set_note(f"stream_{self.name}", progress)
+            transaction.notes[f"stream_{self.name}"] = progress

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import any_null
+from chronomart.functions.ordering import any_null, filled
 from chronomart.functions.times import month_id, utc_date
 from chronomart.operators.cdc import DELETE, INSERT, UPDATE, cdc_increment, timed_events
+from chronomart.operators.reach import Reach
 from chronomart.operators.split_window import SplitWindow
 from chronomart.plans.staffing import employee_periods, with_employee_at
 from chronomart.sources.scratch import materialize
@@ -70,27 +71,30 @@ def cascade_check(
     stored as unmatched at once, and corrected whenever its partner turns up.
     """
     keys = ["order_id", "operation_type"]
+    place = [*keys, "updated_dttm"]
+    time, patience = F.unix_seconds("updated_dttm"), int(within.total_seconds())
 
     def marks(changes: DataFrame, of_order: bool) -> DataFrame:
         cascading = changes.where(F.col("operation_type").isin(INSERT, DELETE))
-        sides = {"of_order": F.lit(of_order), "of_assignment": F.lit(not of_order)}
-        return cascading.select(*keys, "updated_dttm").dropna().withColumns(sides)
+        sides = {"of_order": F.lit(of_order), "partner_time": F.when(F.lit(not of_order), time)}
+        return cascading.where(filled(*place)).select(*place).withColumns(sides)
 
     def matched(events: DataFrame) -> DataFrame:
-        earliness = -F.unix_seconds("updated_dttm")
-        latest_first = SplitWindow.fit(events, keys, [earliness])
-        seconds = events.groupBy(*keys, "updated_dttm").agg(
-            *(F.bool_or(side).alias(side) for side in ("of_order", "of_assignment"))
+        latest_first = SplitWindow.fit(events, keys, [-time])
+        merged = latest_first.group(events, "updated_dttm").agg(
+            F.bool_or("of_order").alias("of_order"), F.min("partner_time").alias("partner_time")
         )
-        partner = F.when(F.col("of_assignment"), earliness)
-        lag = earliness - F.col("next_partner")
-        in_time = F.when(lag <= int(within.total_seconds()), lag)
-        found = latest_first.with_running(seconds, maxima={"next_partner": partner})
-        return found.select(*seconds.columns, in_time.alias("lag_seconds"))
+        found = latest_first.with_running(merged, maxima={"earliness": -F.col("partner_time")})
+        nearest = -F.col("earliness")
+        in_time = F.when(nearest - time <= patience, nearest)
+        return found.withColumn("partner_time", in_time).select(*events.columns)
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
+        arrivals = materialize(batch, transaction.spark)
+        nearby = time.between(F.col("earliest") - patience, F.col("latest") + patience)
+        reach = Reach.of(arrivals, keys, nearby, earliest=F.min(time), latest=F.max(time))
         table = PartitionedTable(transaction, CASCADES, month_id(utc_date("updated_dttm")))
-        table.rebuild_groups(batch, keys, matched)
+        table.rebuild(reach, arrivals, matched)
 
     both = marks(status_changes, True).unionByName(marks(assignment_changes, False))
     return StreamJob(CASCADES, both, update)
@@ -98,11 +102,11 @@ def cascade_check(
 
 def read_cascades(store: Store) -> DataFrame:
     """Each insert and delete of an order, with the time of its assignment's; null if unmatched."""
-    partner_time = F.timestamp_seconds(F.unix_seconds("updated_dttm") + F.col("lag_seconds"))
-    return store.read(CASCADES).where("of_order").select(
+    of_orders = store.read(CASCADES).where("of_order")
+    return of_orders.select(
         "order_id",
         "operation_type",
         "updated_dttm",
-        partner_time.alias("assignment_dttm"),
-        "lag_seconds",
+        F.timestamp_seconds("partner_time").alias("assignment_dttm"),
+        (F.col("partner_time") - F.unix_seconds("updated_dttm")).alias("lag_seconds"),
     )

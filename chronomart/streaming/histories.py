@@ -1,18 +1,21 @@
 """Keeping histories and the joint order timeline current from change streams."""
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import month_id
+from chronomart.functions.ordering import filled
+from chronomart.functions.times import month_id, utc_now
 from chronomart.operators.cdc import is_delete, operation_rank
 from chronomart.operators.joins import union_all
+from chronomart.operators.reach import Reach
 from chronomart.operators.split_window import SplitWindow
 from chronomart.plans.feeds import ASSIGNMENT_LOG, STATUS_LOG, Feed
-from chronomart.plans.loading import Source, check_histories, load_feed
+from chronomart.plans.loading import Source, load_feed
 from chronomart.sources.csv_files import assemble_records, parse_records, read_lines
+from chronomart.sources.scratch import materialize
 from chronomart.sources.store import Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
 from chronomart.spec import CLOSED
@@ -23,11 +26,7 @@ Clock = Callable[[], datetime]
 TIMELINE = "order_event_timeline"
 
 
-def wall_clock() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-def incremental_load(changes: DataFrame, feed: Feed, clock: Clock = wall_clock) -> StreamJob:
+def incremental_load(changes: DataFrame, feed: Feed, clock: Clock = utc_now) -> StreamJob:
     """Stage, merge, check and log each batch of a change stream, as the scheduled run does."""
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
@@ -40,7 +39,7 @@ def csv_inbox(
     spark: SparkSession,
     folder: str,
     feed: Feed,
-    clock: Clock = wall_clock,
+    clock: Clock = utc_now,
     files_per_batch: int = 10_000,
 ) -> StreamJob:
     """Load the change-log files that appear in a folder; bad ones go to ``rejected_files``.
@@ -61,16 +60,19 @@ def order_timeline(status_changes: DataFrame, assignment_changes: DataFrame) ->
     """Keep a timeline with a row for each second in which an order's status or assignee changed."""
 
     def points(changes: DataFrame, feed: Feed, name: str) -> DataFrame:
-        spec = feed.spec
-        rank, deleted = operation_rank(spec.operation), is_delete(spec)
-        event = F.struct(rank.alias("rank"), *spec.attributes, deleted.alias("deleted"))
-        return changes.dropna(subset=["order_id", spec.changed_at]).select(
-            "order_id", F.col(spec.changed_at).alias(CLOSED.start), event.alias(name)
-        )
+        time = F.col(feed.spec.changed_at)
+        rank, deleted = operation_rank(feed.spec.operation), is_delete(feed.spec)
+        event = F.struct(time, rank.alias("rank"), *feed.spec.attributes, deleted.alias("deleted"))
+        placed = changes.where(filled("order_id", time))
+        return placed.select("order_id", time.alias(CLOSED.start), event.alias(name))
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
+        arrivals = materialize(batch, transaction.spark)
+        # A stored row remembers the events in force, so rows that were over earlier are not needed.
+        in_reach = CLOSED.tick_after() >= F.col("earliest")
+        reach = Reach.of(arrivals, ["order_id"], in_reach, earliest=F.min(CLOSED.first_tick()))
         table = PartitionedTable(transaction, TIMELINE, month_id(CLOSED.first_day()))
-        table.rebuild_groups(batch, ["order_id"], _timeline_of)
+        table.rebuild(reach, arrivals, _timeline_of)
 
     both = union_all(
         [
@@ -86,30 +88,24 @@ def read_timeline(store: Store) -> DataFrame:
 
     Earlier assignments are stored too, since a late status event may yet precede them.
     """
-    timeline = store.read(TIMELINE).dropna(subset="deleted_flg")
+    timeline = store.read(TIMELINE).where(filled("deleted_flg"))
     return timeline.drop("status_event", "assignment_event")
 
 
 def _load_and_check(transaction: Transaction, feed: Feed, source: Source, now: datetime) -> None:
     if not feed.is_log:
         raise ValueError(f"{feed.name} arrives as whole snapshots and cannot be loaded in batches")
-    load_feed(transaction, feed, source, now)
-    check_histories(transaction, [feed], now)
+    load_feed(transaction, feed, source, now, check=True)
 
 
 def _timeline_of(points: DataFrame) -> DataFrame:
     events = ("status_event", "assignment_event")
-    window = SplitWindow.fit(points, ["order_id"], [CLOSED.start], distinct=True)
-    seconds = points.groupBy("order_id", CLOSED.start).agg(
-        *(F.max(event).alias(event) for event in events)
-    )
-    timed = {
-        f"last_{event}": F.when(F.col(event).isNotNull(), F.struct(CLOSED.start, event))
-        for event in events
-    }
-    rows = window.with_next(window.with_running(seconds, maxima=timed), "next", [CLOSED.start])
-    status, assignment = (F.col(f"last_{event}")[event] for event in events)
-    return rows.select(
+    window = SplitWindow.fit(points, ["order_id"], [CLOSED.start])
+    seconds = window.group(points, CLOSED.start)
+    latest = seconds.agg(*(F.max(event).alias(f"own_{event}") for event in events))
+    in_force = window.with_running(latest, maxima={name: F.col(f"own_{name}") for name in events})
+    status, assignment = map(F.col, events)
+    return window.with_next(in_force, "next", [CLOSED.start]).select(
         "order_id",
         CLOSED.start,
         CLOSED.end_before(F.col("next")[CLOSED.start]).alias(CLOSED.end),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import month_id
 from chronomart.operators.cdc import is_delete, last_events
+from chronomart.operators.reach import Reach
 from chronomart.plans.rates import CALENDAR_COLUMNS, QUOTE_PRECEDENCE, filled_quotes
+from chronomart.sources.scratch import materialize
 from chronomart.sources.store import Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
 from chronomart.spec import HistorySpec
@@ -25,8 +27,9 @@ def current_state(changes: DataFrame, spec: HistorySpec) -> StreamJob:
     month = month_id(spec.validity.point(spec.changed_at).first_day())
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
+        arrivals = materialize(last_events(batch, spec), transaction.spark)
         table = PartitionedTable(transaction, LAST_EVENTS, month)
-        table.rebuild_groups(last_events(batch, spec), spec.keys, lambda rows: last_events(rows, spec))
+        table.rebuild(Reach.of(arrivals, spec.keys), arrivals, lambda rows: last_events(rows, spec))
 
     return StreamJob(LAST_EVENTS, changes, update)
 
@@ -45,7 +48,7 @@ def rate_calendar(quotes: DataFrame, through: date) -> StreamJob:
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         table = PartitionedTable(transaction, FILLED_QUOTES, month_id("dday"))
-        days = filled_quotes(batch, None, through)
+        days = filled_quotes(materialize(batch, transaction.spark), None, through)
         table.keep_greatest(days, ["code", "dday"], F.struct(*QUOTE_PRECEDENCE))
 
     return StreamJob(FILLED_QUOTES, quotes, update)
