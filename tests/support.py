@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -11,12 +13,43 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chronomart.functions.times import utc
+from chronomart.operators.overlap import CROWDED_VERSIONS_SETTING
+from chronomart.operators.reach import BROADCAST_BYTES_SETTING
+from chronomart.operators.slices import HOT_KEY_ROWS_SETTING
 from chronomart.sources.tables import SCHEMAS, table_path
 from chronomart.spec import CLOSED
 
 OPEN = CLOSED.open_end
 T0 = utc("2024-01-01")
 
+EVERYTHING_IS_HOT = {
+    HOT_KEY_ROWS_SETTING: "20",
+    CROWDED_VERSIONS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "0",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
 
 def at(seconds: int | None) -> datetime | None:
     """The instant so many seconds into 2024."""
@@ -90,5 +123,5 @@ def _close(one: tuple, other: tuple) -> bool:
 
 
 def _type_name(field: pa.Field) -> str:
-    kind = field.type
-    return f"{field.name}: " + (f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind))
+    kind = f"list of {field.type.value_type}" if pa.types.is_list(field.type) else field.type
+    return f"{field.name}: {kind}"
