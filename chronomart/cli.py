@@ -56,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("warehouse")
     show.add_argument("table", nargs="?")
 
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+
     command("unused", _unused).add_argument("warehouse")
 
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
@@ -111,9 +115,15 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
         print(*sorted(stored.tables), sep="\n")
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the start of the result of a query over the warehouse's tables."""
+    Warehouse(spark, options.warehouse).snapshot().create_views()
+    _preview(spark.sql(options.query))
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of a warehouse that no published table uses any more."""
-    print(*Warehouse(spark, options.warehouse).unused_folders(), sep="\n")
+    """List the folders and files of a warehouse that its latest state does not need."""
+    print(*Warehouse(spark, options.warehouse).unused_paths(), sep="\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -65,6 +65,5 @@ def without_version(
 def _join_at(
     df: DataFrame, history: DataFrame, on: Sequence[str], at: str, how: str, validity: Validity
 ) -> DataFrame:
-    return overlap_join(
-        df, history, on, how, "closed", left_validity=validity.point(at), right_validity=validity
-    )
+    sides = {"left_validity": validity.point(at), "right_validity": validity}
+    return overlap_join(df, history, on, how, "closed", right_is_dictionary=True, **sides)

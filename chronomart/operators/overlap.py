@@ -1,10 +1,9 @@
 """The interval join: equal keys and overlapping validity.
 
 Most keys have a handful of versions, and an equi-join with the overlap as its residual condition
-is the best plan for them. For a key with many versions on both sides that plan would compare every
-pair, so the partners of such *crowded* keys are found through a time grid instead, with work
-proportional to the input plus the matches. A key that is large on one side only costs linear work,
-which adaptive execution spreads over several tasks.
+is the best plan for them. For a *crowded* key that plan would compare every pair of versions in one
+task. Such keys are joined through a time grid instead, which spreads them over the cluster and does
+work in proportion to their rows plus their matches.
 """
 
 from collections.abc import Sequence
@@ -14,15 +13,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.functions.ordering import filled
-from chronomart.operators.slices import IS_HOT, find_slices
-from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.operators.joins import union_all
+from chronomart.operators.reach import Reach
+from chronomart.operators.slices import find_slices
+from chronomart.sources.scratch import materialize
 from chronomart.spec import CLOSED, Validity
 
 Bounds = Literal["sql", "closed"]
-
-CROWDED_VERSIONS_SETTING = "spark.chronomart.crowdedKeyVersions"
-DEFAULT_CROWDED_VERSIONS = 256
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # The cells of each grid level are 2**6 times as wide as those of the level below.
 BITS_PER_LEVEL = 6
@@ -32,13 +32,13 @@ def overlap_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: JoinType = "inner",
     bounds: Bounds = "sql",
     *,
     left_validity: Validity = CLOSED,
     right_validity: Validity = CLOSED,
     prefix: str = "right_",
-    both_large: bool = False,
+    right_is_dictionary: bool = False,
 ) -> DataFrame:
     """Join rows that have the same non-null key and overlapping validity.
 
@@ -48,7 +48,10 @@ def overlap_join(
     bounds overlap nothing.
 
     The bounds of ``right``, and its other columns whose names ``left`` also has, get ``prefix``.
-    ``both_large`` rules out broadcasting ``right``, however well it happens to compress on disk.
+
+    ``right_is_dictionary`` says that many left rows per key are normal. Unless a key also has many
+    versions, they are then left to Spark, which broadcasts the dictionary if it is small and splits
+    skewed partitions if it is not.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -58,37 +61,39 @@ def overlap_join(
     right = right.where(filled(*on) & right_validity.is_proper())
     overlap = overlaps(left_validity, right_validity, bounds)
 
-    join_keys = list(on)
-    crowded = _crowded_keys(left, right, on)
-    if crowded is not None:
-        # Rows of a crowded key meet on the left row's exact bounds, all others on the key alone.
-        own_bounds = _address(left_validity.first_tick(), left_validity.to_ticks(left_validity.end))
-        anywhere = _address(F.lit(None), F.lit(None))
-        addressed = _address_partners(
-            left.join(crowded, join_keys, "left_semi").where(left_validity.is_proper()),
-            right.join(crowded, join_keys, "left_semi"),
-            on,
-            left_validity,
-            right_validity,
-        )
-        ordinary = right.join(crowded, join_keys, "left_anti").withColumn("_address", anywhere)
-        right = ordinary.unionByName(addressed)
-        marked = left.join(crowded.withColumn("_crowded", F.lit(True)), join_keys, "left")
-        address = F.when(F.col("_crowded"), own_bounds).otherwise(anywhere)
-        left = marked.select(*left.columns, address.alias("_address"))
-        join_keys.append("_address")
-
-    partner = {name: f"_partner_{name}" for name in join_keys}
-    same_key = [F.col(name) == F.col(partner[name]) for name in join_keys]
-    right = right.withColumnsRenamed(partner)
-    joined = left.join(right.hint("merge") if both_large else right, [*same_key, overlap], how)
-    return joined.drop("_address", *partner.values())
+    def join_by_key(rows: DataFrame, versions: DataFrame) -> DataFrame:
+        partner = {name: f"_partner_{name}" for name in on}
+        same_key = [F.col(name) == F.col(partner[name]) for name in on]
+        versions = versions.withColumnsRenamed(partner)
+        if not right_is_dictionary:
+            versions = versions.hint("merge")
+        return rows.join(versions, [*same_key, overlap], how).drop(*partner.values())
+
+    crowded = _crowded_keys(left, right, on, right_is_dictionary)
+    if crowded is None:
+        return join_by_key(left, right)
+
+    parts = [join_by_key(crowded.outside(left), crowded.outside(right))]
+    rows, versions = materialize(crowded.inside(left)), materialize(crowded.inside(right))
+    usable = rows.where(filled(*on) & left_validity.is_proper())
+    pairs = _touching_pairs(usable, left_validity, versions, right_validity, on).where(overlap)
+    if how == "left":
+        pairs = materialize(pairs)
+    if how in ("inner", "left"):
+        parts.append(pairs)
+    if how != "inner":
+        span = [*on, *dict.fromkeys((left_validity.start, left_validity.end))]
+        wanted = "left_semi" if how == "left_semi" else "left_anti"
+        parts.append(rows.join(pairs.select(*span).distinct(), span, wanted))
+    return union_all(parts)
 
 
 def overlaps(left: Validity, right: Validity, bounds: Bounds) -> Column:
     """The overlap condition of ``overlap_join``."""
     if bounds not in ("sql", "closed"):
         raise ValueError(f"bounds must be 'sql' or 'closed', not {bounds!r}")
+    if left.in_days != right.in_days:
+        raise ValueError("both sides must be bounded by dates, or both by timestamps")
     left_start, right_start = F.col(left.start), F.col(right.start)
     proper = left.is_proper() & right.is_proper()
     if bounds == "closed":
@@ -98,87 +103,72 @@ def overlaps(left: Validity, right: Validity, bounds: Bounds) -> Column:
     return proper & ((left_start == right_start) | crossing)
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys with many rows on both sides. ``left`` is read only if ``right`` has such keys."""
-    setting = right.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, str(DEFAULT_CROWDED_VERSIONS))
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_is_dictionary: bool
+) -> Reach | None:
+    """The keys with many rows on both sides, or too many for one task on either."""
+    many = limits.CROWDED_KEY_VERSIONS.of(right.sparkSession)
+    too_many = limits.HOT_KEY_ROWS.of(right.sparkSession)
+    lefts, rights = F.col("_lefts"), F.col("_rights")
 
-    def frequent(df: DataFrame) -> DataFrame:
-        counts = df.groupBy(*on).agg(F.count("*").alias("_versions"))
-        return counts.where(F.col("_versions") > int(setting)).select(*on)
+    def counted(df: DataFrame) -> DataFrame:
+        is_left = F.col("_is_left")
+        return df.groupBy(*on).agg(
+            F.count_if(is_left).alias("_lefts"), F.count_if(~is_left).alias("_rights")
+        )
 
-    candidates, found = materialize_measured(frequent(right))
-    if not found["rows"]:
+    right_keys = right.select(*on, F.lit(False).alias("_is_left"))
+    is_crowded = (F.least(lefts, rights) > many) | (rights > too_many)
+    if not right_is_dictionary:
+        is_crowded |= lefts > too_many
+    elif counted(right_keys).where(rights > min(many, too_many)).isEmpty():
         return None
-    crowded, found = materialize_measured(frequent(left.join(candidates, list(on), "left_semi")))
-    return crowded if found["rows"] else None
+    all_keys = right_keys.union(left.select(*on, F.lit(True)))
+    crowded = Reach.of(counted(all_keys).where(is_crowded), on)
+    return crowded if crowded.size else None
 
 
-def _address_partners(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    left_validity: Validity,
-    right_validity: Validity,
+def _touching_pairs(
+    left: DataFrame, left_span: Validity, right: DataFrame, right_span: Validity, on: Sequence[str]
 ) -> DataFrame:
-    """One copy of each right row per distinct left span that it touches, addressed to that span.
+    """Spans touch exactly if the later start lies within the other, which finds each pair once."""
+    left_later = _starts_within(left, left_span, right, right_span, on)
+    right_later = _starts_within(right, right_span, left, left_span, on)
+    strictly = F.col(right_span.start) > F.col(left_span.start)
+    return left_later.unionByName(right_later.where(strictly))
 
-    Two spans touch exactly if the later start lies within the other span, so each pair is found
-    once: from the left start, or else from the right start.
-    """
-    spans = left.select(
-        *on,
-        left_validity.first_tick().alias("_left_first"),
-        left_validity.to_ticks(left_validity.end).alias("_left_last"),
-    )
-    versions = right.withColumns(
-        {
-            "_right_first": right_validity.first_tick(),
-            "_right_last": right_validity.to_ticks(right_validity.end),
-        }
-    )
-    spans, versions = materialize(spans.distinct()), materialize(versions)
-    left_later = _join_within(spans, "_left_first", versions, "_right_first", "_right_last", on)
-    right_later = _join_within(versions, "_right_first", spans, "_left_first", "_left_last", on)
-    pairs = left_later.unionByName(right_later.where("_right_first > _left_first"))
-    address = _address(F.col("_left_first"), F.col("_left_last"))
-    return pairs.select(*right.columns, address.alias("_address"))
-
-
-def _join_within(
-    points: DataFrame, tick: str, spans: DataFrame, first: str, last: str, on: Sequence[str]
+
+def _starts_within(
+    points: DataFrame, starts: Validity, spans: DataFrame, span: Validity, on: Sequence[str]
 ) -> DataFrame:
-    """Join each point to the spans of its key that contain it.
+    """Join each row of ``points`` to the spans of its key that contain its start.
 
-    A span is filed on the finest grid level whose cells are wider than itself, where it touches at
-    most two cells. A point looks into its own cell on each level in use, and meets there only
-    spans that are both near it and not much shorter than the cell. Hot keys are also sliced, so
-    that the points under one long span do not all land in one task.
+    A span is filed on the finest grid level whose cells are as wide as itself, where it touches at
+    most two cells. A point looks into its own cell on each level in use, and meets there only spans
+    that are both near it and not much shorter than the cell. Hot keys are also sliced, so that the
+    points under one long span do not all land in one task.
     """
+    columns = list(dict.fromkeys([*points.columns, *spans.columns]))
+    tick, first, last = starts.first_tick(), span.first_tick(), span.tick_after() - 1
 
-    def cell(column: str) -> Column:
-        return F.call_function("shiftright", F.col(column), F.col("_level"))
+    def cell_of(position: Column) -> Column:
+        return F.call_function("shiftright", position, F.col("_level"))
 
-    length_bits = F.log2(F.col(last) - F.col(first) + 1)
-    level = (F.ceil(length_bits / BITS_PER_LEVEL) * BITS_PER_LEVEL).cast("int")
-    spans = spans.withColumn("_level", level)
+    level = F.ceil(F.log2(last - first + 1) / BITS_PER_LEVEL) * BITS_PER_LEVEL
+    spans = spans.withColumn("_level", level.cast("int"))
     levels = spans.groupBy(*on, "_level").agg(F.min(first).alias("_lo"), F.max(last).alias("_hi"))
 
     place = [*on, "_level", "_cell"]
-    slices = find_slices(points, on, F.col(tick))
+    slices = find_slices(points, on, tick)
     if slices is not None:
-        points = slices.locate(points, _slice=F.col(tick)).drop(IS_HOT)
-        spans = slices.locate(spans, _first_slice=F.col(first), _last_slice=F.col(last))
+        points = slices.locate(points, _slice=tick)
+        spans = slices.locate(spans, _first_slice=first, _last_slice=last)
         spans = spans.withColumn("_slice", F.explode(F.sequence("_first_slice", "_last_slice")))
         place.append("_slice")
 
-    probes = points.join(materialize(levels), list(on))
-    probes = probes.where(F.col(tick).between(F.col("_lo"), F.col("_hi")))
-    filed = spans.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+    probes = points.join(materialize(levels), list(on)).withColumn("_cell", cell_of(tick))
+    probes = probes.where(tick.between(F.col("_lo"), F.col("_hi")))
+    filed = spans.withColumn("_cell", F.explode(F.sequence(cell_of(first), cell_of(last))))
     # The optimizer does not know how much filing multiplies the spans, and might broadcast them.
-    met = probes.withColumn("_cell", cell(tick)).join(filed.hint("merge"), place)
-    helpers = ("_level", "_cell", "_lo", "_hi", "_slice", "_first_slice", "_last_slice", IS_HOT)
-    return met.where(F.col(tick).between(F.col(first), F.col(last))).drop(*helpers)
-
-
-def _address(first: Column, last: Column) -> Column:
-    return F.struct(first.cast("long").alias("first"), last.cast("long").alias("last"))
+    met = probes.join(filed.hint("merge"), place)
+    return met.where(span.contains(F.col(starts.start))).select(*columns)

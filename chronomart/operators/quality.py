@@ -31,6 +31,18 @@ def check_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.where(F.col("row_count") > 1)
 
 
+def check_open_versions(
+    history: DataFrame, keys: Sequence[str], validity: Validity = CLOSED
+) -> DataFrame:
+    """The keys without exactly one open version, which current-state reports lose or repeat."""
+    counts = history.groupBy(*keys).agg(
+        F.count_if(validity.is_open()).alias("open_versions"),
+        F.count("*").alias("version_count"),
+        F.max(validity.start).alias("last_start"),
+    )
+    return counts.where(filled(*keys) & (F.col("open_versions") != 1))
+
+
 def check_continuity(
     history: DataFrame, keys: Sequence[str], validity: Validity = CLOSED
 ) -> DataFrame:

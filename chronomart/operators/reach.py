@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.operators.joins import join_null_safe
 from chronomart.sources.scratch import materialize_measured
 
-BROADCAST_BYTES_SETTING = "spark.chronomart.broadcastKeyBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 2**20
-
 # What a hash table needs for a row, besides the row's own values.
 ROW_OVERHEAD_BYTES = 64
 
@@ -42,8 +40,7 @@ class Reach:
         groups = arrivals.groupBy(*keys).agg(*named) if named else arrivals.select(*keys).distinct()
         width = F.octet_length(F.struct(*keys).cast("string")) + ROW_OVERHEAD_BYTES
         groups, found = materialize_measured(groups, bytes=F.sum(width))
-        limit = groups.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        fits = (found["bytes"] or 0) <= int(limit)
+        fits = (found["bytes"] or 0) <= limits.BROADCAST_KEY_BYTES.of(groups.sparkSession)
         return cls(keys, F.broadcast(groups) if fits else groups, found["rows"], condition)
 
     def inside(self, stored: DataFrame) -> DataFrame:

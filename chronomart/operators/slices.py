@@ -10,14 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.sources.scratch import materialize_measured
 
-# A key with more rows than this is hot. Its slices are several times smaller, so that the load
-# stays even when a few of them hash to the same task.
-HOT_KEY_ROWS_SETTING = "spark.chronomart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+# Slices are several times smaller than a task, so that it does no harm when a few hash to the same.
 SLICES_PER_TASK = 10
-
 SAMPLES_PER_SLICE = 20
 
 # Slices grow with the table beyond this number, which bounds everything that is kept per slice.
@@ -60,7 +57,7 @@ def find_slices(df: DataFrame, keys: Sequence[str], position: Column) -> Slices
     ``df`` is counted and, if it is large, sampled, so it should be cheap to scan.
     """
     rows = df.count()
-    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = limits.HOT_KEY_ROWS.of(df.sparkSession)
     if rows <= hot_rows:
         return None
 

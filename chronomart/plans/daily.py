@@ -4,6 +4,8 @@ A fact is a row of ``staffed_versions`` on one calendar day that its status vers
 assignee belongs to the version, so they also count on days on which they did not hold the order.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
@@ -26,11 +28,9 @@ STAFF_MODES = ("most_active_age_group", "most_active_emp")
 HOUR_MODES = ("most_freq_start_int", "most_freq_end_int")
 MODES = STATUS_MODES + STAFF_MODES + HOUR_MODES
 
+EXTREMES = ("first_order_start_dttm", "last_order_end_dttm")
 CARRY_OVER = ("is_ord_from_past", "is_ord_from_feat")
 
-_BY_STATUS = ("status_id", "status_name", "has_order")
-_BY_EMPLOYEE = ("employee_id", "known_employee_id", *PERSON)
-
 
 def fact_versions(staffed: DataFrame) -> DataFrame:
     """What the facts need of ``staffed_versions``. Only a dictionary match makes an id known."""
@@ -60,28 +60,69 @@ def fact_rows(versions: DataFrame, through: date) -> DataFrame:
     return facts.select(date_id("day").alias("date_id"), *versions.columns, *CARRY_OVER)
 
 
+class Tallies(ABC):
+    """What the daily reports need to know about the facts of each ``date_id``."""
+
+    @abstractmethod
+    def by(self, *columns: Column | str) -> DataFrame:
+        """The number of ``facts`` and their ``earliest`` start, per day and column values."""
+
+    @abstractmethod
+    def bounds(self) -> DataFrame:
+        """The starts and ends that fall on each day."""
+
+    @abstractmethod
+    def orders(self) -> DataFrame:
+        """The number of distinct ``orders``, for the days that have any."""
+
+    def summary(self, modes: Sequence[str]) -> DataFrame:
+        """Each day's first start, last end and the chosen ``MODES``.
+
+        These are its commonest status, status name, age group, employee and start and end hour.
+        Ties go to the earliest start on the day, or for the end hour to the latest end.
+        """
+        finders = {STATUS_MODES: _status_modes, STAFF_MODES: _staff_modes}
+        parts = [find(self) for names, find in finders.items() if set(names) & set(modes)]
+        return _per_day(*parts, _working_hours(self)).select("date_id", *EXTREMES, *modes)
+
+
 @dataclass(frozen=True)
-class FactTallies:
-    """What the daily reports need to know of the facts, per ``date_id``."""
+class FactTallies(Tallies):
+    """Tallies from the facts themselves. Modes that they already carry are not computed again."""
 
     facts: DataFrame
 
     def by(self, *columns: Column | str) -> DataFrame:
-        """The number of ``facts`` and their ``earliest`` start, per day and column values."""
         groups = self.facts.where(filled("date_id")).groupBy("date_id", *columns)
         return groups.agg(F.count("*").alias("facts"), F.min(CLOSED.start).alias("earliest"))
 
     def bounds(self) -> DataFrame:
-        """The starts and ends that fall on each day."""
         return self.facts.where(filled(CLOSED.start) | filled(CLOSED.end))
 
     def orders(self) -> DataFrame:
-        return self.facts.groupBy("date_id").agg(F.count_distinct("order_id").alias("orders"))
+        # An order's days in a month travel as the bits of one number, not as a row each.
+        day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("date_id") % 100)
+        months = (
+            self.facts.where(filled("date_id", "order_id"))
+            .groupBy("order_id", (F.col("date_id") - F.col("date_id") % 100).alias("month"))
+            .agg(F.bit_or(day_bit).alias("days"))
+        )
+        days = months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        return (
+            days.where(F.bit_get("days", "day") == 1)
+            .groupBy((F.col("month") + F.col("day")).alias("date_id"))
+            .agg(F.count("*").alias("orders"))
+        )
+
+    def summary(self, modes: Sequence[str]) -> DataFrame:
+        if not set(modes) <= set(self.facts.columns):
+            return super().summary(modes)
+        return self.facts.groupBy("date_id", *modes).agg(*_extremes())
 
 
 @dataclass(frozen=True)
-class VersionTallies:
-    """The same counts straight from ``fact_versions``, at a cost that ignores the facts' number."""
+class VersionTallies(Tallies):
+    """The same tallies straight from ``fact_versions``, without forming the facts at all."""
 
     versions: DataFrame
     through: date
@@ -97,30 +138,22 @@ class VersionTallies:
         return _with_date_id(union_all([starts, ends]).where(F.col("day") <= F.lit(self.through)))
 
     def orders(self) -> DataFrame:
-        stays = merge_spans(self._spans, ["order_id"], DAYS)
-        return _with_date_id(daily_totals(stays, [], {"orders": filled("order_id").cast("int")}))
+        stays = merge_spans(self._spans, ["order_id"], DAYS).withColumn("known", filled("order_id"))
+        return _with_date_id(daily_totals(stays, ["known"], {"orders": F.lit(1)}).where("known"))
 
     @cached_property
     def _spans(self) -> DataFrame:
         return days_touched(self.versions, self.through)
 
 
-Tallies = FactTallies | VersionTallies
-
-
 def daily_facts(versions: DataFrame, through: date) -> DataFrame:
     """The base report: all facts, each with its day's modes."""
     return with_modes(fact_rows(versions, through), VersionTallies(versions, through))
 
 
 def with_modes(facts: DataFrame, tallies: Tallies) -> DataFrame:
-    """Put on each fact its day's commonest status, status name, age group, employee and hours.
-
-    Ties go to the earliest start on the day, or for the end hour to the latest end. The broadcast
-    has one row per calendar day.
-    """
-    modes = _per_day(_status_modes(tallies), _staff_modes(tallies), _working_hours(tallies))
-    return _per_day(facts, F.broadcast(modes.select("date_id", *MODES)))
+    """Put each day's modes on its facts. The broadcast has one row per calendar day."""
+    return _per_day(facts, F.broadcast(tallies.summary(MODES).drop(*EXTREMES)))
 
 
 def daily_order_stats(tallies: Tallies) -> DataFrame:
@@ -130,14 +163,13 @@ def daily_order_stats(tallies: Tallies) -> DataFrame:
         F.sum(F.when(F.col("has_order"), F.col("facts")).otherwise(0)).alias("order_num"),
         F.count_distinct("status_id").alias("uniq_status_num"),
     )
-    days = _per_day(counts, tallies.orders(), _status_modes(tallies), _working_hours(tallies))
+    days = _per_day(counts, tallies.orders(), tallies.summary(STATUS_MODES + HOUR_MODES))
     return days.select(
         "date_id",
         "order_num",
-        F.col("orders").alias("uniq_order_num"),
+        F.coalesce("orders", F.lit(0)).alias("uniq_order_num"),
         "uniq_status_num",
-        "first_order_start_dttm",
-        "last_order_end_dttm",
+        *EXTREMES,
         *STATUS_MODES,
         *HOUR_MODES,
     )
@@ -148,10 +180,9 @@ def daily_staff_stats(tallies: Tallies) -> DataFrame:
     described = ("employee_id", "sex_flg", "age_num")
     aggregates = group_profile(*described, share_of="employee_id", weight="facts")
     profile = tallies.by(*described).groupBy("date_id").agg(*aggregates)
-    return _per_day(profile, _staff_modes(tallies), _working_hours(tallies)).select(
+    return _per_day(profile, tallies.summary(STAFF_MODES + HOUR_MODES)).select(
         "date_id",
-        "first_order_start_dttm",
-        "last_order_end_dttm",
+        *EXTREMES,
         F.col("member_rows").alias("employee_num"),
         F.col("members").alias("uniq_employee_num"),
         F.col("flag_share").alias("male_prp_num"),
@@ -188,13 +219,17 @@ def _working_hours(tallies: Tallies) -> DataFrame:
     start, end = BOUNDS
     banded = tallies.bounds().withColumns({f"{bound}_band": hour_band(bound) for bound in BOUNDS})
     return banded.groupBy("date_id").agg(
-        F.min(start).alias("first_order_start_dttm"),
-        F.max(end).alias("last_order_end_dttm"),
+        *_extremes(),
         commonest_band(start, F.unix_seconds(start)).alias("most_freq_start_int"),
         commonest_band(end, -F.unix_seconds(end)).alias("most_freq_end_int"),
     )
 
 
+def _extremes() -> list[Column]:
+    first_start, last_end = EXTREMES
+    return [F.min(CLOSED.start).alias(first_start), F.max(CLOSED.end).alias(last_end)]
+
+
 def _with_date_id(per_day: DataFrame) -> DataFrame:
     return per_day.withColumn("date_id", date_id("day"))
 

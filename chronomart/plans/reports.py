@@ -6,6 +6,7 @@ others. A dictionary version never shortens a period, so a rename during one rep
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ PERSON = ("employee_name", "sex_flg", "age_num")
 DELETION = ("deleted_flg", "deleted_dttm")
 STATE_COLUMNS = ("order_id", "status_name", *PERSON, *BOUNDS, *DELETION)
 
+_join_dictionary = partial(overlap_join, right_is_dictionary=True)
+
 
 def assigned_versions(histories: Histories) -> DataFrame:
     """Each status version with its assignments and status names.
@@ -41,8 +44,8 @@ def assigned_versions(histories: Histories) -> DataFrame:
     versions = histories.status.select("order_id", "status_id", *BOUNDS, *DELETION)
     assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
     names = histories.status_dict.select("status_id", "status_name", *BOUNDS)
-    held = _join_histories(versions, assignments, prefix="held_")
-    return overlap_join(held, names, ["status_id"], "left", prefix="named_")
+    held = overlap_join(versions, assignments, ["order_id"], "left", prefix="held_")
+    return _join_dictionary(held, names, ["status_id"], "left", prefix="named_")
 
 
 def staffed_versions(assigned: DataFrame, employees: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def employee_stats(histories: Histories, moment: datetime) -> DataFrame:
     assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
     versions = histories.status.select("order_id", "status_id", "deleted_flg", *BOUNDS)
     status = CLOSED.prefixed("status_")
-    handled = _join_histories(assignments, versions, prefix="status_")
+    handled = overlap_join(assignments, versions, ["order_id"], "left", prefix="status_")
     work = _with_employee(handled, current, during=CLOSED, how="inner")
 
     # A row without work for everyone keeps idle employees. Unlike an outer join from the
@@ -182,10 +185,8 @@ def order_stats(staffed: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def _join_histories(left: DataFrame, right: DataFrame, prefix: str) -> DataFrame:
-    return overlap_join(left, right, ["order_id"], "left", prefix=prefix, both_large=True)
-
-
 def _with_employee(df: DataFrame, employees: DataFrame, during: Validity, how: str) -> DataFrame:
     people = employees.select("employee_id", *PERSON, *BOUNDS)
-    return overlap_join(df, people, ["employee_id"], how, left_validity=during, prefix="employed_")
+    return _join_dictionary(
+        df, people, ["employee_id"], how, left_validity=during, prefix="employed_"
+    )

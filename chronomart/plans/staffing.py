@@ -108,14 +108,17 @@ def double_assignments(assignments: DataFrame) -> DataFrame:
 
 def unassigned_periods(status: DataFrame, assignments: DataFrame, moment: datetime) -> DataFrame:
     """The periods, up to a moment, in which a live order had nobody responsible for it."""
-    live = clip_spans(undeleted(status, "order_id"), moment)
-    held = undeleted(assignments, "order_id", "employee_id")
-    return subtract_spans(live, held, ["order_id"]).select(
-        "order_id",
-        F.col(CLOSED.start).alias("from_dttm"),
-        F.col(CLOSED.end).alias("to_dttm"),
-        (CLOSED.tick_after() - CLOSED.first_tick()).alias("seconds_num"),
-    )
+    live, held = undeleted(status, "order_id"), undeleted(assignments, "order_id", "employee_id")
+    return _periods_without(live, held, moment)
+
+
+def orphaned_periods(status: DataFrame, assignments: DataFrame, moment: datetime) -> DataFrame:
+    """The periods, up to a moment, in which somebody held an order that was not live.
+
+    They point to a delete that did not cascade, or to lost status events.
+    """
+    live, held = undeleted(status, "order_id"), undeleted(assignments, "order_id", "employee_id")
+    return _periods_without(held, live, moment)
 
 
 def handovers(assignments: DataFrame) -> DataFrame:
@@ -165,6 +168,15 @@ def takers_by_age_and_hour(assignments: DataFrame, employees: DataFrame) -> Data
     )
 
 
+def _periods_without(spans: DataFrame, cover: DataFrame, moment: datetime) -> DataFrame:
+    return subtract_spans(clip_spans(spans, moment), cover, ["order_id"]).select(
+        "order_id",
+        F.col(CLOSED.start).alias("from_dttm"),
+        F.col(CLOSED.end).alias("to_dttm"),
+        (CLOSED.tick_after() - CLOSED.first_tick()).alias("seconds_num"),
+    )
+
+
 def _held_during(
     versions: DataFrame, stay_keys: list[str], assignments: DataFrame, moment: datetime
 ) -> DataFrame:

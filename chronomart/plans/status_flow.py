@@ -206,8 +206,9 @@ def daily_deleted_share(status: DataFrame, through: date) -> DataFrame:
     }
     spans = union_all(rows.withColumn("measure", F.lit(name)) for name, rows in counted.items())
     once_per_order = merge_spans(spans, ["order_id", "measure"], DAYS)
-    amounts = {name: (F.col("measure") == name).cast("int") for name in counted}
-    return daily_totals(once_per_order, [], amounts).select(
+    totals = daily_totals(once_per_order, ["measure"], {"orders": F.lit(1)})
+    days = totals.groupBy("day").pivot("measure", list(counted)).sum("orders")
+    return days.fillna(0).select(
         date_id("day").alias("date_id"),
         *counted,
         (F.col("deleted_num") / F.col("order_num")).alias("deleted_share"),

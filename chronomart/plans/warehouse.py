@@ -63,6 +63,7 @@ class Warehouse(Store):
             partial(refresh_reports, self, load_time),
             partial(self.check, load_time),
         )
+        self.compact()
         return RunResult(loads, days_added, findings)
 
     def adopt(self, histories: Mapping[Feed, str]) -> None:
@@ -109,13 +110,12 @@ class Warehouse(Store):
         with self.transaction() as transaction:
             folder = transaction.new_folder(f"export_{feed.name}")
             records = csv_export(rows.select(*feed.source_columns), folder)
-            transaction.notes[f"export_{feed.name}"] = folder
         log.info("%s: %d records exported to %s", feed.name, records, folder)
         return records
 
-    def export_folder(self, feed: Feed) -> str | None:
+    def export_folder(self, feed: Feed) -> str:
         """The folder with the feed's latest complete export."""
-        return self.snapshot().notes.get(f"export_{feed.name}")
+        return self.folder(f"export_{feed.name}")
 
     def extend_calendar(self, load_time: datetime) -> int:
         with self.transaction() as transaction:

@@ -45,6 +45,15 @@ def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return per_history(findings)
 
 
+def check_open_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that have no open version, or several, in either history."""
+
+    def findings(feed: Feed) -> DataFrame:
+        return quality.check_open_versions(read_table(spark, folder, feed.history), feed.spec.keys)
+
+    return per_history(findings)
+
+
 def check_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """The versions whose successor does not start one second after their end."""
 

@@ -42,6 +42,14 @@ def unassigned_periods(spark: SparkSession, folder: str, moment: datetime = LAST
     return staffing.unassigned_periods(stored.status, stored.assignments, moment)
 
 
+def orphaned_assignments(
+    spark: SparkSession, folder: str, moment: datetime = LAST_LOAD
+) -> DataFrame:
+    """The periods in which an employee held an order that was deleted or did not exist yet."""
+    stored = read_histories(spark, folder)
+    return staffing.orphaned_periods(stored.status, stored.assignments, moment)
+
+
 def employee_handovers(spark: SparkSession, folder: str) -> DataFrame:
     """Who hands orders over to whom."""
     return staffing.handovers(read_table(spark, folder, "assignment_hist"))

@@ -12,7 +12,7 @@ import json
 import re
 import threading
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -26,11 +26,14 @@ from chronomart.sources.scratch import observe, scratch_scope
 
 _PARTITION_COLUMN = "part_id"
 _PARTITION_FOLDER = re.compile(rf"{_PARTITION_COLUMN}=(-?[0-9]+)")
+_DATA_FOLDER = re.compile(r"[0-9a-f]{32}")
 _CATALOG_FILE = re.compile(r"([0-9]+)\.json")
 
 # The partition of rows whose partitioning expression is null.
 NO_PARTITION = -1
 
+APPENDS_PER_COMPACTION = 100
+
 
 class ConcurrentChange(RuntimeError):
     """A table was published by someone else while a transaction was replacing it."""
@@ -56,6 +59,10 @@ class Folders:
             raise ValueError("these folders are not partitioned")
         return Folders(self.schema, {p: n for p, n in self.paths.items() if n in partitions})
 
+    def loose(self) -> "Folders":
+        """The folders that belong to no partition."""
+        return Folders(self.schema, {p: n for p, n in self.paths.items() if n is None})
+
     def __add__(self, other: "Folders") -> "Folders":
         return Folders(self.schema, {**self.paths, **other.paths})
 
@@ -67,6 +74,20 @@ class Folders:
         # The limit tells the optimizer that there are no rows, so that it drops joins with them.
         return table if self.paths else table.limit(0)
 
+    def to_json(self, root: str) -> dict:
+        """Paths inside the store are made relative, so that it can be copied or moved."""
+        inside = re.compile(f"^{re.escape(root)}/")
+        paths = {inside.sub("./", path): number for path, number in self.paths.items()}
+        return {"schema": self.schema.jsonValue(), "paths": paths}
+
+    @classmethod
+    def from_json(cls, entry: dict, root: str) -> "Folders":
+        paths = {
+            root + path[1:] if path.startswith("./") else path: number
+            for path, number in entry["paths"].items()
+        }
+        return cls(StructType.fromJson(entry["schema"]), paths)
+
 
 @dataclass
 class Snapshot:
@@ -83,6 +104,11 @@ class Snapshot:
         folders = self.tables[table]
         return (folders if partitions is None else folders.within(partitions)).read(self.spark)
 
+    def create_views(self) -> None:
+        """Make every table, as it is in this snapshot, available to ``spark.sql`` by its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
 
 class Transaction(Snapshot):
     """Changes to ``tables`` and ``notes`` that become visible together. It reads its own writes."""
@@ -93,8 +119,10 @@ class Transaction(Snapshot):
         self._base = base
         self._appended: dict[str, Folders] = {}
 
-    def new_folder(self, table: str) -> str:
-        return f"{self._root}/{table}/{uuid4().hex}"
+    def new_folder(self, name: str) -> str:
+        """A place for files that are not a table. Once published, ``Store.folder`` names it."""
+        self.notes[name] = uuid4().hex
+        return f"{self._root}/{name}/{self.notes[name]}"
 
     def write(
         self, table: str, rows: DataFrame, partition: Column | None = None, **metrics: Column
@@ -174,27 +202,30 @@ class Store:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self._lock = threading.RLock()
-        names = files.list_names(spark, f"{self.root}/_catalog")
-        numbers = [int(match[1]) for match in map(_CATALOG_FILE.fullmatch, names) if match]
-        self._version = max(numbers, default=0)
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         """The latest published state."""
         with self._lock:
+            if not files.exists(self.spark, self._catalog_path(self._version)):
+                self._version = max(self._catalog_versions(), default=0)
             while files.exists(self.spark, self._catalog_path(self._version + 1)):
                 self._version += 1
             if not self._version:
                 return Snapshot(self.spark, {}, {})
             catalog = json.loads(files.read_text(self.spark, self._catalog_path(self._version)))
         tables = {
-            name: Folders(StructType.fromJson(table["schema"]), table["paths"])
-            for name, table in catalog["tables"].items()
+            name: Folders.from_json(table, self.root) for name, table in catalog["tables"].items()
         }
         return Snapshot(self.spark, tables, catalog["notes"])
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def folder(self, name: str) -> str:
+        """The folder last published under a name by ``Transaction.new_folder``."""
+        return f"{self.root}/{name}/{self.snapshot().notes[name]}"
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish what the block writes when it ends, or nothing if it raises.
@@ -216,34 +247,50 @@ class Store:
             transaction.replace(table, rows)
         return transaction.read(table)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that nothing published points to, for a retention job to clear away.
+    def compact(self) -> None:
+        """Merge the small folders that many appends have left, writing each row again only once.
+
+        If a table changes meanwhile, this is left for the next time.
+        """
+        with suppress(ConcurrentChange), self.transaction() as transaction:
+            for table, folders in list(transaction.tables.items()):
+                loose = folders.loose()
+                if len(loose.paths) >= APPENDS_PER_COMPACTION:
+                    rows = loose.read(self.spark).hint("rebalance")
+                    merged, _ = transaction.write(table, rows, partition=F.lit(0))
+                    transaction.tables[table] = folders - loose + merged
+
+    def unused_paths(self) -> list[str]:
+        """What the latest state does not need, for a retention job to clear away.
 
         The list includes folders that a running job is writing or an older snapshot is reading.
         """
         latest = self.snapshot()
         used = {path for folders in latest.tables.values() for path in folders.paths}
-        used.update(note for note in latest.notes.values() if isinstance(note, str))
+        used.update(f"{self.root}/{name}/{note}" for name, note in latest.notes.items())
         partly_used = {path.rpartition("/")[0] for path in used}
 
-        def unused_in(folder: str) -> Iterator[str]:
-            for name in files.list_names(self.spark, folder):
+        def unused_in(folder: str, made_here: re.Pattern) -> Iterator[str]:
+            for name in filter(made_here.fullmatch, files.list_names(self.spark, folder)):
                 path = f"{folder}/{name}"
                 if path in partly_used:
-                    yield from unused_in(path)
-                elif path not in used and not name.startswith("_"):
+                    yield from unused_in(path, _PARTITION_FOLDER)
+                elif path not in used:
                     yield path
 
-        owners = sorted({*latest.tables, *latest.notes})
-        return [path for owner in owners for path in unused_in(f"{self.root}/{owner}")]
+        owners = [f"{self.root}/{name}" for name in sorted({*latest.tables, *latest.notes})]
+        data = [path for owner in owners for path in unused_in(owner, _DATA_FOLDER)]
+        superseded = [version for version in self._catalog_versions() if version < self._version]
+        return data + [self._catalog_path(version) for version in superseded]
 
     def _catalog_path(self, version: int) -> str:
         return f"{self.root}/_catalog/{version:010d}.json"
 
+    def _catalog_versions(self) -> list[int]:
+        names = files.list_names(self.spark, f"{self.root}/_catalog")
+        return [int(match[1]) for match in map(_CATALOG_FILE.fullmatch, names) if match]
+
     def _write_catalog(self, snapshot: Snapshot) -> None:
-        tables = {
-            name: {"schema": folders.schema.jsonValue(), "paths": folders.paths}
-            for name, folders in snapshot.tables.items()
-        }
+        tables = {name: folders.to_json(self.root) for name, folders in snapshot.tables.items()}
         catalog = json.dumps({"tables": tables, "notes": snapshot.notes})
         files.create_text(self.spark, self._catalog_path(self._version + 1), catalog)

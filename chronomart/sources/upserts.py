@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.history import ADDED, CHANGE, CLOSED, KEPT
-from chronomart.operators.joins import differing_rows, union_all
+from chronomart.operators.joins import differing_rows, join_null_safe, union_all
 from chronomart.operators.reach import Reach
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize, materialize_measured
 from chronomart.sources.store import Folders, Transaction, partition_id
 
 Filter = Callable[[DataFrame], DataFrame]
@@ -49,10 +49,12 @@ class PartitionedTable:
 
     def keep_greatest(self, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
         """Upsert the rows that outrank the stored ones, so that arrival order has no effect."""
-        stored = self._read(self._current(rows)).select(*keys, precedence.alias("_stored"))
-        compared = rows.join(stored, list(keys), "left")
-        winners = compared.where(F.col("_stored").isNull() | (precedence > F.col("_stored")))
-        self.upsert(winners.select(*rows.columns), keys)
+        if self._current(rows).paths:
+            rows, found = materialize_measured(rows, partitions=self._partitions())
+            stored = self.transaction.read(self.name, found["partitions"])
+            rivals = stored.select(*keys, precedence.alias("_rival"))
+            rows = join_null_safe(rows, rivals, keys, "left_anti", F.col("_rival") >= precedence)
+        self.upsert(rows, keys)
 
     def replace(self, reach: Reach, rows: DataFrame) -> None:
         """Replace the stored rows within a reach by ``rows``."""
@@ -81,7 +83,7 @@ class PartitionedTable:
             self.partition,
             found=F.count_if(change == ADDED),
             closed=F.count_if(change == CLOSED),
-            touched=F.collect_set(F.when(change != KEPT, partition_id(self.partition))),
+            touched=self._partitions(where=change != KEPT),
         )
         if not planned["touched"]:
             return MergeCounts(), self._read(fresh)
@@ -101,7 +103,7 @@ class PartitionedTable:
     def _replace(self, reach: Reach, old: DataFrame, rows: DataFrame) -> None:
         fresh = self._write(rows)
         changes = differing_rows(old, self._read(fresh))
-        touched = changes.agg(F.collect_set(partition_id(self.partition))).first()[0]
+        touched = changes.agg(self._partitions()).first()[0]
         self._swap(fresh, touched, reach.outside)
 
     def _swap(self, fresh: Folders, touched: Collection[int], others: Filter | None) -> None:
@@ -116,6 +118,11 @@ class PartitionedTable:
             fresh += self._write(others(self._read(replaced)))
         self.transaction.tables[self.name] = current - replaced + fresh
 
+    def _partitions(self, where: Column | None = None) -> Column:
+        """Aggregate: the partitions that rows fall in, which are as few as the table's folders."""
+        number = partition_id(self.partition)
+        return F.collect_set(number if where is None else F.when(where, number))
+
     def _current(self, rows: DataFrame) -> Folders:
         return self.transaction.tables.get(self.name, Folders(rows.schema))
 

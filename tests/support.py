@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chronomart import limits
 from chronomart.functions.times import utc
-from chronomart.operators.overlap import CROWDED_VERSIONS_SETTING
-from chronomart.operators.reach import BROADCAST_BYTES_SETTING
-from chronomart.operators.slices import HOT_KEY_ROWS_SETTING
 from chronomart.sources.tables import SCHEMAS, table_path
 from chronomart.spec import CLOSED
 
@@ -23,9 +21,9 @@ OPEN = CLOSED.open_end
 T0 = utc("2024-01-01")
 
 EVERYTHING_IS_HOT = {
-    HOT_KEY_ROWS_SETTING: "20",
-    CROWDED_VERSIONS_SETTING: "3",
-    BROADCAST_BYTES_SETTING: "0",
+    limits.HOT_KEY_ROWS.name: "20",
+    limits.CROWDED_KEY_VERSIONS.name: "3",
+    limits.BROADCAST_KEY_BYTES.name: "0",
 }
 
 

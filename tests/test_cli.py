@@ -36,5 +36,7 @@ def test_load_watch_and_show(spark, small_tables, warehouse, tmp_path, capsys):
     assert "date_calendar" in capsys.readouterr().out.split()
     main(["show", warehouse.root, "task_log"], spark)
     assert "2025-04-30 23:00:00" in capsys.readouterr().out
+    main(["sql", warehouse.root, "SELECT valid_to_dttm FROM status_hist WHERE order_id < 0"], spark)
+    assert "2999-12-31 11:00:00" in capsys.readouterr().out
     main(["unused", warehouse.root], spark)
     assert "stage_status_log" in capsys.readouterr().out

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.functions.ordering import sort_key
 from chronomart.operators import copies
-from chronomart.operators.slices import HOT_KEY_ROWS_SETTING, find_slices
+from chronomart.operators.slices import find_slices
 from chronomart.operators.split_window import SLICE_COLUMNS, SplitWindow
 from tests.support import assert_rows, plan_of, settings, table
 
@@ -26,7 +27,7 @@ def skewed(spark, pile=0):
 
 @pytest.fixture
 def small_slices(spark):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "150"}):
+    with settings(spark, {limits.HOT_KEY_ROWS.name: "150"}):
         yield
 
 
@@ -62,7 +63,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     bursty = F.pow("id", 4)
     df = spark.range(300_000).select(key.alias("k"), bursty.alias("t"))
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "20000"}):
+    with settings(spark, {limits.HOT_KEY_ROWS.name: "20000"}):
         slices = find_slices(df, ["k"], sort_key("t"))
     sizes = slices.locate(df, slice=sort_key("t")).groupBy("k", "slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 5_000

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chronomart.operators.reach import BROADCAST_BYTES_SETTING, Reach
+from chronomart import limits
+from chronomart.operators.reach import Reach
 from chronomart.session import run_together
 from chronomart.sources import scratch
 from chronomart.sources.store import ConcurrentChange, Store
@@ -77,18 +78,41 @@ def test_replacing_groups_handles_rows_that_move_or_vanish(spark, warehouse):
     assert_rows(warehouse.read("t"), [(2, "stays"), (31, "moves")])
 
 
-def test_unused_folders_are_really_unused(warehouse):
-    superseded = upsert(warehouse, (1, "a"), (11, "b")).within([1])
+def test_unused_paths_are_really_unused(spark, warehouse):
+    (superseded,) = upsert(warehouse, (1, "a"), (11, "b")).within([1]).paths
+    reader = Store(spark, warehouse.root)
+    reader.snapshot()
     upsert(warehouse, (11, "B"))
-    assert warehouse.unused_folders() == list(superseded.paths)
-    shutil.rmtree(local(*superseded.paths))
-    assert_rows(warehouse.read("t"), [(1, "a"), (11, "B")])
+    (local(warehouse.root) / "t" / "notes by hand").mkdir()
+    old_catalog = f"{warehouse.root}/_catalog/0000000001.json"
+    assert warehouse.unused_paths() == [superseded, old_catalog]
+
+    shutil.rmtree(local(superseded))
+    local(old_catalog).unlink()
+    assert_rows(reader.read("t"), [(1, "a"), (11, "B")])
+
+
+def test_a_copied_store_reads_its_own_files(spark, warehouse, tmp_path):
+    upsert(warehouse, (1, "a"))
+    copy = Store(spark, shutil.copytree(local(warehouse.root), tmp_path / "copy"))
+    assert all("/copy/" in path for path in copy.read("t").inputFiles())
+    assert copy.unused_paths() == []
+
+
+def test_compaction_merges_appends_once_and_loses_none(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("chronomart.sources.store.APPENDS_PER_COMPACTION", 3)
+    for number in range(7):
+        with warehouse.transaction() as transaction:
+            transaction.append("log", spark.range(number, number + 1))
+            warehouse.compact()
+    assert len(warehouse.snapshot().tables["log"].paths) == 3
+    assert_rows(warehouse.read("log"), spark.range(7))
 
 
 def test_keys_are_broadcast_only_below_the_limit(spark):
     def plan(limit):
-        limits = {BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
-        with settings(spark, limits):
+        only_by_hint = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with settings(spark, {limits.BROADCAST_KEY_BYTES.name: limit, **only_by_hint}):
             return plan_of(Reach.of(spark.range(100), ["id"]).inside(spark.range(10**9)))
 
     assert "BroadcastHashJoin" in plan("100000")

@@ -4,10 +4,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.operators import lookups, temporal
 from chronomart.operators.overlap import overlap_join
 from chronomart.spec import CLOSED, HALF_OPEN
-from tests.support import OPEN, assert_rows, at, table
+from tests.support import OPEN, assert_rows, at, settings, table, tuples
 
 TIMED = "k int, {} int, valid_from_dttm timestamp, valid_to_dttm timestamp"
 DATED = "k int, {} int, effective_from_date date, effective_to_date date"
@@ -89,6 +90,20 @@ def test_a_crowded_key_is_joined_without_comparing_all_pairs(spark):
     assert pairs.count() == 300_000
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_the_partners_of_one_long_version_are_spread_over_tasks(spark, hot_side):
+    key = F.lit(1).alias("k")
+    many = spark.range(60_000).select(key, *CLOSED.bounds(F.col("id"), F.col("id") + 1))
+    one = spark.range(1).select(key, *CLOSED.bounds(F.col("id"), F.col("id") + 10**9))
+    sides = (many, one) if hot_side == "left" else (one, many)
+    uncoalesced = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, {limits.HOT_KEY_ROWS.name: "5000", **uncoalesced}):
+        per_task = overlap_join(*sides, ["k"]).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tuples(per_task)]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 10_000
+
+
 def test_temporal_intersect_clips_pairs_and_keeps_lone_versions(spark):
     left = table(spark, TIMED.format("a"), [(1, 1, at(0), at(99)), (2, 2, at(0), OPEN)])
     right = table(spark, TIMED.format("b"), [(1, 7, at(-5), at(9)), (1, 8, at(50), OPEN)])

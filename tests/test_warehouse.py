@@ -121,8 +121,9 @@ def test_staging_and_exporting_replace_what_was_there(spark, warehouse):
     assert_rows(warehouse.read(EMPLOYEE_DICT.stage).select("employee_name"), [("new",)])
     folder = warehouse.export_folder(EMPLOYEE_DICT)
     assert_rows(read_records(spark, folder).select("record_text"), [("1,new,t,30",)])
-    assert len(warehouse.unused_folders()) == 2
-    assert folder not in warehouse.unused_folders()
+    unused = [path for path in warehouse.unused_paths() if "_catalog" not in path]
+    assert len(unused) == 2
+    assert folder not in unused
 
 
 def test_a_new_source_table_needs_only_a_description(spark, warehouse):
