@@ -43,7 +43,7 @@ def split_record(record: Column) -> Column:
     """The fields of a record, still quoted; null if it has an open or stray quote."""
     well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(well_quoted, fields)
+    return F.when(~record.contains(QUOTE), F.split(record, ",")).when(well_quoted, fields)
 
 
 def unquote(field: Column) -> Column:

@@ -40,15 +40,12 @@ def failures_by_bank(accounts: DataFrame) -> DataFrame:
         "checksum": identifiers.account_checksum_reason(account, F.col("bic"), F.col("is_corr")),
     }
     failed = {f"{test}_failed": identifiers.is_failure(reason) for test, reason in reasons.items()}
-    return (
-        accounts.withColumns(failed)
-        .groupBy("bic")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(name).alias(name) for name in failed),
-            F.count_if(F.greatest(*failed)).alias("any_failed"),
-        )
-    )
+    # Used twice in one projection, each audit is compiled as a method of its own. Together in one
+    # method they would be too large for the JVM to optimise.
+    failed["any_failed"] = F.greatest(*failed.values())
+    banks = accounts.withColumns(failed).groupBy("bic")
+    counts = [F.count_if(name).alias(name) for name in failed]
+    return banks.agg(F.count("*").alias("row_count"), *counts)
 
 
 def holders_at_opening(accounts: DataFrame, counterparties: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 A fact is a row of ``staffed_versions`` on one calendar day that its status version touches. The
 assignee belongs to the version, so they also count on days on which they did not hold the order.
+
+The reports only need tallies of the facts. ``FactTallies`` takes these from stored facts, and
+``VersionTallies`` from the versions, without forming the far more numerous facts at all.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,144 +29,144 @@ STATUS_MODES = ("most_active_sts", "most_freq_sts_nm")
 STAFF_MODES = ("most_active_age_group", "most_active_emp")
 HOUR_MODES = ("most_freq_start_int", "most_freq_end_int")
 MODES = STATUS_MODES + STAFF_MODES + HOUR_MODES
-
 EXTREMES = ("first_order_start_dttm", "last_order_end_dttm")
-CARRY_OVER = ("is_ord_from_past", "is_ord_from_feat")
+
+FACT_COLUMNS = ("order_id", "status_id", "deleted_flg", *BOUNDS, "status_name", "employee_id")
 
 
 def fact_versions(staffed: DataFrame) -> DataFrame:
     """What the facts need of ``staffed_versions``. Only a dictionary match makes an id known."""
-    known = F.when(F.col(EMPLOYED.start).isNotNull(), F.col("employee_id"))
-    return staffed.select(
-        "order_id",
-        "status_id",
-        "deleted_flg",
-        CLOSED.start,
-        CLOSED.end,
-        "status_name",
-        "employee_id",
-        *PERSON,
-        known.alias("known_employee_id"),
-    )
+    known = F.when(filled(EMPLOYED.start), F.col("employee_id"))
+    return staffed.select(*FACT_COLUMNS, *PERSON, known.alias("known_employee_id"))
 
 
-def fact_rows(versions: DataFrame, through: date) -> DataFrame:
-    """``fact_versions`` per day, with their bounds only on the day on which they fall.
+def daily_facts(versions: DataFrame, through: date, since: date | None = None) -> DataFrame:
+    """The base report: ``fact_versions`` per day, with their bounds only on the day they fall on.
 
     Two flags say that some version of the order came from an earlier day or goes on to a later one.
+    Each fact also carries its day's ``MODES``; that broadcast has one row per calendar day.
     """
-    days = expand_to_days(versions, through, carry_by=["order_id"])
+    if since is not None:
+        over_by_then = CLOSED.is_proper() & (CLOSED.last_day() < F.lit(since))
+        versions = versions.where(~over_by_then.eqNullSafe(True))
+    days = expand_to_days(versions, through, since, carry_by=["order_id"])
     same_day = {CLOSED.start: F.col("day_start"), CLOSED.end: F.col("day_end")}
-    flags = dict(zip(("carried_in", "carried_out"), CARRY_OVER))
-    facts = days.withColumns(same_day).withColumnsRenamed(flags)
-    return facts.select(date_id("day").alias("date_id"), *versions.columns, *CARRY_OVER)
-
-
-class Tallies(ABC):
-    """What the daily reports need to know about the facts of each ``date_id``."""
-
-    @abstractmethod
-    def by(self, *columns: Column | str) -> DataFrame:
-        """The number of ``facts`` and their ``earliest`` start, per day and column values."""
-
-    @abstractmethod
-    def bounds(self) -> DataFrame:
-        """The starts and ends that fall on each day."""
-
-    @abstractmethod
-    def orders(self) -> DataFrame:
-        """The number of distinct ``orders``, for the days that have any."""
-
-    def summary(self, modes: Sequence[str]) -> DataFrame:
-        """Each day's first start, last end and the chosen ``MODES``.
-
-        These are its commonest status, status name, age group, employee and start and end hour.
-        Ties go to the earliest start on the day, or for the end hour to the latest end.
-        """
-        finders = {STATUS_MODES: _status_modes, STAFF_MODES: _staff_modes}
-        parts = [find(self) for names, find in finders.items() if set(names) & set(modes)]
-        return _per_day(*parts, _working_hours(self)).select("date_id", *EXTREMES, *modes)
+    facts = days.withColumns(same_day).select(
+        date_id("day").alias("date_id"),
+        *FACT_COLUMNS,
+        *PERSON,
+        F.col("carried_in").alias("is_ord_from_past"),
+        F.col("carried_out").alias("is_ord_from_feat"),
+    )
+    modes = VersionTallies(versions, through).summary(MODES).drop(*EXTREMES)
+    return _per_day(facts, F.broadcast(modes))
 
 
 @dataclass(frozen=True)
-class FactTallies(Tallies):
-    """Tallies from the facts themselves. Modes that they already carry are not computed again."""
+class FactTallies:
+    """Tallies per ``date_id`` from the rows of ``daily_facts``."""
 
     facts: DataFrame
 
     def by(self, *columns: Column | str) -> DataFrame:
+        """The number of ``facts`` per day and column values."""
         groups = self.facts.where(filled("date_id")).groupBy("date_id", *columns)
-        return groups.agg(F.count("*").alias("facts"), F.min(CLOSED.start).alias("earliest"))
-
-    def bounds(self) -> DataFrame:
-        return self.facts.where(filled(CLOSED.start) | filled(CLOSED.end))
+        return groups.agg(F.count("*").alias("facts"))
 
     def orders(self) -> DataFrame:
-        # An order's days in a month travel as the bits of one number, not as a row each.
-        day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("date_id") % 100)
+        """The number of distinct ``orders``, for the days that have any.
+
+        An order's days in a month are shuffled as the bits of one number, not as a row each.
+        """
+        day_of_month = F.col("date_id") % 100
+        day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_of_month)
         months = (
             self.facts.where(filled("date_id", "order_id"))
-            .groupBy("order_id", (F.col("date_id") - F.col("date_id") % 100).alias("month"))
+            .groupBy("order_id", (F.col("date_id") - day_of_month).alias("month"))
             .agg(F.bit_or(day_bit).alias("days"))
         )
-        days = months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
         return (
-            days.where(F.bit_get("days", "day") == 1)
+            months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+            .where(F.bit_get("days", "day") == 1)
             .groupBy((F.col("month") + F.col("day")).alias("date_id"))
             .agg(F.count("*").alias("orders"))
         )
 
     def summary(self, modes: Sequence[str]) -> DataFrame:
-        if not set(modes) <= set(self.facts.columns):
-            return super().summary(modes)
+        """Each day's first start, its last end and the chosen ``MODES``."""
         return self.facts.groupBy("date_id", *modes).agg(*_extremes())
 
 
-@dataclass(frozen=True)
-class VersionTallies(Tallies):
-    """The same tallies straight from ``fact_versions``, without forming the facts at all."""
+class VersionTallies:
+    """The same tallies as ``FactTallies``, from ``fact_versions``.
 
-    versions: DataFrame
-    through: date
+    This is also where the modes are decided. Ties go to the earliest start on the day, or for the
+    end hour to the latest end.
+    """
+
+    def __init__(self, versions: DataFrame, through: date):
+        self._spans = days_touched(versions, through)
+        self._through = through
 
     def by(self, *columns: Column | str) -> DataFrame:
-        spans = self._spans.select(DAYS.start, DAYS.end, CLOSED.start, *columns)
-        keys, earliest = spans.columns[3:], {"earliest": F.col(CLOSED.start)}
+        span = (DAYS.start, DAYS.end, CLOSED.start)
+        spans = self._spans.select(*span, *columns)
+        keys, earliest = spans.columns[len(span) :], {"earliest": F.col(CLOSED.start)}
         return _with_date_id(daily_totals(spans, keys, {"facts": F.lit(1)}, earliest))
 
-    def bounds(self) -> DataFrame:
-        starts = self._spans.select(CLOSED.first_day().alias("day"), CLOSED.start)
-        ends = self._spans.select(CLOSED.last_day().alias("day"), CLOSED.end)
-        return _with_date_id(union_all([starts, ends]).where(F.col("day") <= F.lit(self.through)))
-
     def orders(self) -> DataFrame:
         stays = merge_spans(self._spans, ["order_id"], DAYS).withColumn("known", filled("order_id"))
         return _with_date_id(daily_totals(stays, ["known"], {"orders": F.lit(1)}).where("known"))
 
-    @cached_property
-    def _spans(self) -> DataFrame:
-        return days_touched(self.versions, self.through)
-
-
-def daily_facts(versions: DataFrame, through: date) -> DataFrame:
-    """The base report: all facts, each with its day's modes."""
-    return with_modes(fact_rows(versions, through), VersionTallies(versions, through))
-
-
-def with_modes(facts: DataFrame, tallies: Tallies) -> DataFrame:
-    """Put each day's modes on its facts. The broadcast has one row per calendar day."""
-    return _per_day(facts, F.broadcast(tallies.summary(MODES).drop(*EXTREMES)))
+    def summary(self, modes: Sequence[str]) -> DataFrame:
+        finders = {STATUS_MODES: self._status_modes, STAFF_MODES: self._staff_modes}
+        parts = [find() for names, find in finders.items() if set(names) & set(modes)]
+        return _per_day(*parts, self._working_hours()).select("date_id", *modes, *EXTREMES)
+
+    def _status_modes(self) -> DataFrame:
+        statuses = self.by("status_id", "status_name")
+        modes = (Mode("status_id", "earliest"), Mode("status_name", "earliest"))
+        return group_modes(statuses, ["date_id"], dict(zip(STATUS_MODES, modes)), weight="facts")
+
+    def _staff_modes(self) -> DataFrame:
+        staff = self.by("known_employee_id", "employee_name", age_group("age_num").alias("ages"))
+        employee = Mode("known_employee_id", "earliest", shown="employee_name")
+        modes = (Mode("ages", "earliest"), employee)
+        return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), weight="facts")
+
+    def _working_hours(self) -> DataFrame:
+        """There are only a few hour bands, so each gets aggregates of its own in a single pass."""
+
+        def on_their_day(bound: str, day: Column) -> DataFrame:
+            rows = self._spans.where(day <= F.lit(self._through))
+            band = hour_band(bound).alias(f"{bound}_band")
+            return rows.select(date_id(day).alias("date_id"), bound, band)
+
+        def commonest_band(bound: str, tie_break: Column) -> Column:
+            def rank(band: str) -> Column:
+                within = F.col(f"{bound}_band") == band
+                return sort_key(-F.count_if(within), F.min(F.when(within, tie_break)), F.lit(band))
+
+            return F.when(F.count(bound) > 0, F.least(*map(rank, HOUR_BANDS))["_2"])
+
+        start, end = BOUNDS
+        bounds = [on_their_day(start, CLOSED.first_day()), on_their_day(end, CLOSED.last_day())]
+        days = union_all(bounds).groupBy("date_id")
+        return days.agg(
+            *_extremes(),
+            commonest_band(start, F.unix_seconds(start)).alias("most_freq_start_int"),
+            commonest_band(end, -F.unix_seconds(end)).alias("most_freq_end_int"),
+        )
 
 
-def daily_order_stats(tallies: Tallies) -> DataFrame:
+def daily_order_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
     """Per day: the orders and statuses in play, and when work on them began and ended."""
-    statuses = tallies.by("status_id", F.isnotnull("order_id").alias("has_order"))
+    statuses = tallies.by("status_id", filled("order_id").alias("has_order"))
     counts = statuses.groupBy("date_id").agg(
         F.sum(F.when(F.col("has_order"), F.col("facts")).otherwise(0)).alias("order_num"),
         F.count_distinct("status_id").alias("uniq_status_num"),
     )
-    days = _per_day(counts, tallies.orders(), tallies.summary(STATUS_MODES + HOUR_MODES))
-    return days.select(
+    return _per_day(counts, tallies.orders(), tallies.summary(STATUS_MODES + HOUR_MODES)).select(
         "date_id",
         "order_num",
         F.coalesce("orders", F.lit(0)).alias("uniq_order_num"),
@@ -175,7 +177,7 @@ def daily_order_stats(tallies: Tallies) -> DataFrame:
     )
 
 
-def daily_staff_stats(tallies: Tallies) -> DataFrame:
+def daily_staff_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
     """Per day: the employees in play, their sex and age, and when work began and ended."""
     described = ("employee_id", "sex_flg", "age_num")
     aggregates = group_profile(*described, share_of="employee_id", weight="facts")
@@ -193,38 +195,6 @@ def daily_staff_stats(tallies: Tallies) -> DataFrame:
     )
 
 
-def _status_modes(tallies: Tallies) -> DataFrame:
-    statuses = tallies.by("status_id", "status_name")
-    modes = (Mode("status_id", "earliest"), Mode("status_name", "earliest"))
-    return group_modes(statuses, ["date_id"], dict(zip(STATUS_MODES, modes)), weight="facts")
-
-
-def _staff_modes(tallies: Tallies) -> DataFrame:
-    staff = tallies.by("known_employee_id", "employee_name", age_group("age_num").alias("ages"))
-    modes = (Mode("ages", "earliest"), Mode("known_employee_id", "earliest", shown="employee_name"))
-    return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), weight="facts")
-
-
-def _working_hours(tallies: Tallies) -> DataFrame:
-    """There are only a few hour bands, so each gets aggregates of its own in a single pass."""
-
-    def commonest_band(bound: str, tie_break: Column) -> Column:
-        band = F.col(f"{bound}_band")
-        ranks = [
-            sort_key(-F.count_if(band == name), F.min(F.when(band == name, tie_break)), F.lit(name))
-            for name in HOUR_BANDS
-        ]
-        return F.when(F.count(bound) > 0, F.least(*ranks)["_2"])
-
-    start, end = BOUNDS
-    banded = tallies.bounds().withColumns({f"{bound}_band": hour_band(bound) for bound in BOUNDS})
-    return banded.groupBy("date_id").agg(
-        *_extremes(),
-        commonest_band(start, F.unix_seconds(start)).alias("most_freq_start_int"),
-        commonest_band(end, -F.unix_seconds(end)).alias("most_freq_end_int"),
-    )
-
-
 def _extremes() -> list[Column]:
     first_start, last_end = EXTREMES
     return [F.min(CLOSED.start).alias(first_start), F.max(CLOSED.end).alias(last_end)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
-from chronomart.functions.times import date_id, inclusive_range, instant, month_id, utc, utc_date
+from chronomart.functions.times import instant, month_id, utc, utc_date
 from chronomart.operators.joins import differing_rows, union_all
 from chronomart.operators.reach import Reach
 from chronomart.operators.spans import DAYS, days_touched
@@ -37,6 +37,9 @@ DAILY_REPORTS = {
     "daily_order_stats": daily.daily_order_stats,
     "daily_staff_stats": daily.daily_staff_stats,
 }
+
+# Stored with the reports, for the next incremental refresh to build on.
+STAFFED_VERSIONS = "reported_staffed_versions"
 REFRESHED_AT = "reports_refreshed_at"
 
 
@@ -85,12 +88,13 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
         scope.store_orders("order_state_direct", state, _month_of(CLOSED.start))
 
     def statistics() -> None:
-        staffed = materialize(reports.staffed_versions(assigned, histories.employees))
+        staffed = reports.staffed_versions(assigned, histories.employees)
+        staffed = scope.store_orders(STAFFED_VERSIONS, staffed, _month_of(CLOSED.start))
         stats = reports.order_stats(staffed, moment)
         run_together(
             transaction.spark,
             lambda: scope.store_orders("order_stats", stats, _month_of("start_dttm")),
-            lambda: scope.store_days(daily.fact_versions(staffed)),
+            lambda: scope.store_days(staffed),
         )
 
     run_together(
@@ -109,15 +113,16 @@ class _Everything:
         self.moment = moment
         self.order_histories = Histories.read(transaction.read)
 
-    def store_orders(self, report: str, rows: DataFrame, partition: Column) -> None:
+    def store_orders(self, report: str, rows: DataFrame, partition: Column) -> DataFrame:
         self.transaction.replace(report, rows, partition)
+        return self.transaction.read(report)
 
     def store_employees(self) -> None:
         stats = reports.employee_stats(self.order_histories, self.moment)
         self.transaction.replace("employee_stats", stats)
 
-    def store_days(self, versions: DataFrame) -> None:
-        facts = daily.daily_facts(versions, self.moment.date())
+    def store_days(self, staffed: DataFrame) -> None:
+        facts = daily.daily_facts(daily.fact_versions(staffed), self.moment.date())
         self.transaction.replace("daily_facts", facts, _month_of_fact())
         _store_daily_reports(self.transaction, self.transaction.read("daily_facts"), kept=None)
 
@@ -129,6 +134,7 @@ class _ChangesSince:
         self.transaction = transaction
         self.previous = previous
         self.moment = moment
+        self.staffed_before = transaction.read(STAFFED_VERSIONS)
         self.histories = now = Histories.read(transaction.read)
         finders = [partial(self._changed_versions, feed) for feed in FEEDS]
         self.changes = changes = Histories(*run_together(transaction.spark, *finders))
@@ -140,11 +146,16 @@ class _ChangesSince:
             _sharing(now.assignments, changes.employees, "employee_id"),
         )
         self.orders = _values_of("order_id", *reached)
-        self.order_histories = self._of_affected_orders(now)
+        status, assignments = run_together(
+            transaction.spark,
+            lambda: materialize(self.orders.inside(now.status)),
+            lambda: materialize(self.orders.inside(now.assignments)),
+        )
+        self.order_histories = replace(now, status=status, assignments=assignments)
         log.info("refreshing the reports of %d orders", self.orders.size)
 
-    def store_orders(self, report: str, rows: DataFrame, partition: Column) -> None:
-        PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
+    def store_orders(self, report: str, rows: DataFrame, partition: Column) -> DataFrame:
+        return PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
 
     def store_employees(self) -> None:
         now, changes = self.histories, self.changes
@@ -161,26 +172,21 @@ class _ChangesSince:
         fresh = reports.employee_stats(theirs, self.moment)
         self.transaction.replace("employee_stats", kept.unionByName(fresh))
 
-    def store_days(self, versions: DataFrame) -> None:
-        old_last_day, last_day = self.previous.date(), self.moment.date()
-        new_days = [old_last_day + timedelta(n + 1) for n in range((last_day - old_last_day).days)]
-        new_ids = [int(day.strftime("%Y%m%d")) for day in new_days]
-        day_ids = self._changed_days(versions) + new_ids
-        log.info("refreshing the reports of %d days", len(day_ids))
+    def store_days(self, staffed: DataFrame) -> None:
+        last_day = self.moment.date()
+        new_days = [last_day - timedelta(n) for n in range((last_day - self.previous.date()).days)]
+        days = self._changed_days(staffed) + new_days
+        log.info("refreshing the reports of %d days", len(days))
 
         # Facts without a day are always refreshed.
-        months = {NO_PARTITION, *(day // 100 for day in day_ids)}
+        day_ids = [int(day.strftime("%Y%m%d")) for day in days]
+        months = {NO_PARTITION, *(day_id // 100 for day_id in day_ids)}
         is_refreshed = F.col("date_id").isNull() | F.col("date_id").isin(day_ids)
-        stored = self.transaction.read("daily_facts", months)
-        refreshed = union_all(
-            [
-                daily.fact_rows(versions, last_day).where(is_refreshed),
-                self._of_other_orders(stored.where(is_refreshed)),
-                self._carried_on(old_last_day, new_ids),
-            ]
-        )
-        facts = daily.with_modes(refreshed, daily.FactTallies(refreshed))
-        rows = facts.unionByName(stored.where(~is_refreshed))
+
+        versions = daily.fact_versions(self.transaction.read(STAFFED_VERSIONS))
+        facts = daily.daily_facts(versions, last_day, since=min(days, default=last_day))
+        kept = self.transaction.read("daily_facts", months).where(~is_refreshed)
+        rows = facts.where(is_refreshed).unionByName(kept)
         self.transaction.replace("daily_facts", rows, _month_of_fact(), months)
         fresh_facts = self.transaction.read("daily_facts", months).where(is_refreshed)
         _store_daily_reports(self.transaction, fresh_facts, kept=~is_refreshed)
@@ -196,42 +202,19 @@ class _ChangesSince:
         passed = now.read(spark).where(began | ended)
         return materialize(union_all([loaded, passed]).select(*feed.spec.row_columns))
 
-    def _of_affected_orders(self, histories: Histories) -> Histories:
-        status, assignments = run_together(
-            self.transaction.spark,
-            lambda: materialize(self.orders.inside(histories.status)),
-            lambda: materialize(self.orders.inside(histories.assignments)),
-        )
-        return replace(histories, status=status, assignments=assignments)
+    def _changed_days(self, staffed: DataFrame) -> list[date]:
+        """The days already reported whose facts are different now. The calendar bounds the list."""
+        last_day = self.previous.date()
 
-    def _of_other_orders(self, facts: DataFrame) -> DataFrame:
-        return self.orders.outside(facts.drop(*daily.MODES))
+        def as_far_as_reported(rows: DataFrame) -> DataFrame:
+            end = F.least(CLOSED.end, instant(last_day + timedelta(1)))
+            return days_touched(daily.fact_versions(rows), last_day).withColumn(CLOSED.end, end)
 
-    def _changed_days(self, versions: DataFrame) -> list[int]:
-        """The days already reported that a version touches which is not as it was reported."""
-        last_day = self.previous.date()
-        reported = Histories.read(lambda history: self.transaction.read(_as_reported(history)))
-        assigned = reports.assigned_versions(self._of_affected_orders(reported))
-        before = daily.fact_versions(reports.staffed_versions(assigned, reported.employees))
-
-        # Where a version ends makes no difference to those days if it is after the last of them.
-        end = {CLOSED.end: F.least(CLOSED.end, instant(last_day + timedelta(1)))}
-        old, new = (days_touched(side, last_day).withColumns(end) for side in (before, versions))
-        spans = differing_rows(old, new).select(DAYS.start, DAYS.end).distinct()
-        day = F.explode(inclusive_range(F.col(DAYS.start), F.col(DAYS.end))).alias("day")
-        return spans.select(day).agg(F.collect_set(date_id("day"))).first()[0]
-
-    def _carried_on(self, old_last_day: date, new_day_ids: list[int]) -> DataFrame:
-        """The facts of unaffected orders on new days: what was still running simply runs on."""
-        day_id = int(old_last_day.strftime("%Y%m%d"))
-        facts = self.transaction.read("daily_facts", [day_id // 100])
-        running = facts.where((F.col("date_id") == day_id) & F.col(CLOSED.end).isNull())
-        all_day = {
-            "date_id": F.explode(F.lit(new_day_ids).cast("array<int>")),
-            CLOSED.start: F.lit(None).cast("timestamp"),
-            **{flag: F.lit(True) for flag in daily.CARRY_OVER},
-        }
-        return self._of_other_orders(running).withColumns(all_day)
+        before = self.orders.inside(self.staffed_before)
+        changed = differing_rows(as_far_as_reported(before), as_far_as_reported(staffed))
+        day = F.explode(F.sequence(DAYS.start, DAYS.end)).alias("day")
+        days = changed.select(DAYS.start, DAYS.end).distinct().select(day)
+        return days.agg(F.collect_set("day")).first()[0]
 
 
 def _store_daily_reports(transaction: Transaction, facts: DataFrame, kept: Column | None) -> None:

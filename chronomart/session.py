@@ -51,10 +51,17 @@ def local_session(
     return build_session(f"local[{cores}]", {**single_machine, **(settings or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def wide_task_count(spark: SparkSession) -> int:
-    """The tasks for a step that should use the whole cluster: its cores, or more if configured."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, configured)
+    """The number of tasks for a step that should keep every core busy."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.session import is_single_machine
 from chronomart.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,8 +74,7 @@ def observe(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = _single_machine_root().name
     return f"{root.rstrip('/')}/chronomart"

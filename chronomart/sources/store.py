@@ -70,9 +70,11 @@ class Folders:
         return Folders(self.schema, {p: n for p, n in self.paths.items() if p not in other.paths})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        table = spark.read.schema(self.schema).parquet(*self.paths)
+        if self.paths:
+            return spark.read.schema(self.schema).parquet(*self.paths)
         # The limit tells the optimizer that there are no rows, so that it drops joins with them.
-        return table if self.paths else table.limit(0)
+        blank = F.lit(None).cast(self.schema.toNullable()).alias("row")
+        return spark.range(1).limit(0).select(blank).select("row.*")
 
     def to_json(self, root: str) -> dict:
         """Paths inside the store are made relative, so that it can be copied or moved."""

@@ -56,9 +56,9 @@ class PartitionedTable:
             rows = join_null_safe(rows, rivals, keys, "left_anti", F.col("_rival") >= precedence)
         self.upsert(rows, keys)
 
-    def replace(self, reach: Reach, rows: DataFrame) -> None:
-        """Replace the stored rows within a reach by ``rows``."""
-        self._replace(reach, reach.inside(self._read(self._current(rows))), rows)
+    def replace(self, reach: Reach, rows: DataFrame) -> DataFrame:
+        """Replace the stored rows within a reach by ``rows``, and return these as written."""
+        return self._replace(reach, reach.inside(self._read(self._current(rows))), rows)
 
     def rebuild(self, reach: Reach, arrivals: DataFrame, build: Filter) -> None:
         """Replace the stored rows within a reach by what ``build`` makes of them and the arrivals.
@@ -100,11 +100,12 @@ class PartitionedTable:
         counts = MergeCounts(planned["found"], planned["closed"], removed, count.get(ADDED, 0))
         return counts, self._read(fresh)
 
-    def _replace(self, reach: Reach, old: DataFrame, rows: DataFrame) -> None:
+    def _replace(self, reach: Reach, old: DataFrame, rows: DataFrame) -> DataFrame:
         fresh = self._write(rows)
         changes = differing_rows(old, self._read(fresh))
         touched = changes.agg(self._partitions()).first()[0]
         self._swap(fresh, touched, reach.outside)
+        return self._read(fresh)
 
     def _swap(self, fresh: Folders, touched: Collection[int], others: Filter | None) -> None:
         """Make the touched partitions consist of the fresh rows and the ``others`` stored there.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.ordering import any_null, filled
 from chronomart.functions.times import month_id, utc_date
 from chronomart.operators.cdc import DELETE, INSERT, UPDATE, cdc_increment, timed_events
+from chronomart.operators.joins import join_null_safe
 from chronomart.operators.reach import Reach
 from chronomart.operators.split_window import SplitWindow
 from chronomart.plans.staffing import employee_periods, with_employee_at
@@ -24,13 +25,22 @@ CASCADES = "cascade_events"
 
 
 def new_events(changes: DataFrame, history: DataFrame, spec: HistorySpec) -> StreamJob:
-    """Append each event once, however late it is repeated, unless the history already holds it."""
+    """Append each event once, however late it is repeated, unless the history already holds it.
 
-    def append(transaction: Transaction, batch: DataFrame) -> None:
-        unseen = materialize(batch, transaction.spark)
-        transaction.append(NEW_EVENTS, cdc_increment(unseen, history, spec))
+    The output is the memory of what has passed, so no state store grows without end. A repeat has
+    the time of its original, which spares reading the output from before the batch's first event.
+    """
 
-    return StreamJob(NEW_EVENTS, timed_events(changes, spec).dropDuplicates(), append)
+    def append(transaction: Transaction, batch: DataFrame) -> None:
+        arrivals = materialize(timed_events(batch, spec), transaction.spark)
+        transaction.ensure(NEW_EVENTS, arrivals.schema)
+        earliest = arrivals.agg(F.min(spec.changed_at)).scalar()
+        passed = transaction.read(NEW_EVENTS).where(F.col(spec.changed_at) >= earliest)
+        unloaded = cdc_increment(arrivals, history, spec)
+        unseen = join_null_safe(unloaded, passed, spec.log_columns, "left_anti")
+        transaction.append(NEW_EVENTS, unseen)
+
+    return StreamJob(NEW_EVENTS, changes, append)
 
 
 def assignment_enrichment(changes: DataFrame, employees: DataFrame) -> StreamJob:

@@ -43,9 +43,9 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

@@ -48,7 +48,7 @@ def refreshed(spark, hostile_tables):
 def test_each_stored_report_holds_what_its_sql_states(refreshed, hostile_tables, report):
     rows = refreshed.read(report)
     if report == "daily_facts":
-        rows = rows.drop("known_employee_id", *daily.MODES)
+        rows = rows.drop(*daily.MODES)
     elif report == "employee_stats":
         rows = end_as_text(rows, "end_dttm")
     elif "valid_to_dttm" in rows.columns:

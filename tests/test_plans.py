@@ -1,5 +1,6 @@
 """The shapes of plans that matter on a large cluster."""
 
+import re
 from datetime import date
 
 import pytest
@@ -54,3 +55,9 @@ def test_rows_expanded_to_days_are_not_shuffled(spark, small_tables):
 
 def test_the_sample_is_a_top_k_without_a_full_sort(spark, small_tables):
     assert "TakeOrderedAndProject" in plan_of(change_data.sample_orders(spark, small_tables))
+
+
+def test_the_combined_audits_stay_small_enough_for_the_jvm_to_compile(spark, small_tables):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(accounts.account_audit_by_bank(spark, small_tables), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
