@@ -38,6 +38,11 @@ class Feed:
     def stage(self) -> str:
         return f"stage_{self.name}"
 
+    @property
+    def side_table(self) -> str:
+        """Where a repair keeps the rows that it takes out of the history."""
+        return f"set_aside_{self.history}"
+
     @property
     def source_columns(self) -> list[str]:
         return self.spec.log_columns if self.is_log else self.spec.row_columns

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant, month_id, utc
@@ -15,6 +15,7 @@ from chronomart.operators.history import (
     ADDED,
     CHANGE,
     SnapshotRefused,
+    repair_history,
     scd2_from_cdc,
     scd2_merge_snapshot,
     scd2_revise_cdc,
@@ -22,6 +23,7 @@ from chronomart.operators.history import (
 from chronomart.operators.joins import union_all
 from chronomart.operators.quality import quality_report
 from chronomart.plans.feeds import CHANGE_LOGS, Feed
+from chronomart.session import run_together
 from chronomart.sources.csv_files import Delivery
 from chronomart.sources.store import Transaction
 from chronomart.sources.upserts import MergeCounts, PartitionedTable
@@ -127,6 +129,24 @@ def check_histories(transaction: Transaction, feeds: Sequence[Feed], log_time: d
     transaction.append(CHECK_LOG, union_all(findings))
 
 
+def repair(transaction: Transaction, feed: Feed) -> int:
+    """Replace a log's history by its repair; return the number of rows moved to the side table."""
+    if not feed.is_log:
+        raise ValueError(f"{feed.history} comes from snapshots, so its gaps stand for absences")
+    repaired, taken_out = repair_history(transaction.read(feed.history), feed.spec)
+    _, set_aside = run_together(
+        transaction.spark,
+        lambda: transaction.replace(feed.history, repaired, _start_month(feed)),
+        lambda: transaction.append(feed.side_table, taken_out),
+    )
+    log.info("%s: %d rows moved to %s", feed.history, set_aside, feed.side_table)
+    return set_aside
+
+
+def _start_month(feed: Feed) -> Column:
+    return month_id(feed.spec.validity.first_day())
+
+
 def _findings(feed: Feed, versions: DataFrame, log_time: datetime, scope: str) -> DataFrame:
     counts = quality_report({feed.history: versions}, feed.spec.keys, log_time, feed.spec.validity)
     return counts.withColumn("scope", F.lit(scope))
@@ -143,5 +163,5 @@ def _merge_stage(
         merged, reach = scd2_revise_cdc(history, *arguments)
     else:
         merged, reach = scd2_from_cdc(*arguments).withColumn(CHANGE, F.lit(ADDED)), None
-    start_month = month_id(feed.spec.validity.first_day())
-    return PartitionedTable(transaction, feed.history, start_month).apply_merge(merged, reach)
+    table = PartitionedTable(transaction, feed.history, _start_month(feed))
+    return table.apply_merge(merged, reach)

@@ -173,18 +173,19 @@ class _ChangesSince:
         self.transaction.replace("employee_stats", kept.unionByName(fresh))
 
     def store_days(self, staffed: DataFrame) -> None:
-        last_day = self.moment.date()
-        new_days = [last_day - timedelta(n) for n in range((last_day - self.previous.date()).days)]
-        days = self._changed_days(staffed) + new_days
+        first_new_day, last_day = self.previous.date() + timedelta(1), self.moment.date()
+        days = {*self._changed_days(staffed), *_days_from(first_new_day, last_day)}
         log.info("refreshing the reports of %d days", len(days))
 
         # Facts without a day are always refreshed.
-        day_ids = [int(day.strftime("%Y%m%d")) for day in days]
-        months = {NO_PARTITION, *(day_id // 100 for day_id in day_ids)}
-        is_refreshed = F.col("date_id").isNull() | F.col("date_id").isin(day_ids)
+        since = min(days, default=first_new_day)
+        skipped = [_id_of(day) for day in _days_from(since, last_day) if day not in days]
+        day_id = F.col("date_id")
+        is_refreshed = day_id.isNull() | ((day_id >= _id_of(since)) & ~day_id.isin(skipped))
+        months = {NO_PARTITION, *(_id_of(day) // 100 for day in days)}
 
         versions = daily.fact_versions(self.transaction.read(STAFFED_VERSIONS))
-        facts = daily.daily_facts(versions, last_day, since=min(days, default=last_day))
+        facts = daily.daily_facts(versions, last_day, since)
         kept = self.transaction.read("daily_facts", months).where(~is_refreshed)
         rows = facts.where(is_refreshed).unionByName(kept)
         self.transaction.replace("daily_facts", rows, _month_of_fact(), months)
@@ -234,6 +235,14 @@ def _as_reported(history: str) -> str:
     return f"reported_{history}"
 
 
+def _days_from(first: date, last: date) -> list[date]:
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
+def _id_of(day: date) -> int:
+    return int(day.strftime("%Y%m%d"))
+
+
 def _month_of(moment: str) -> Column:
     return month_id(utc_date(moment))
 

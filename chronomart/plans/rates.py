@@ -12,6 +12,7 @@ from chronomart.operators.joins import union_all
 from chronomart.operators.split_window import SplitWindow
 from chronomart.operators.summaries import first_last
 from chronomart.sources.store import Store
+from chronomart.sources.upserts import PartitionedTable
 
 RATE_CALENDAR = "rate_calendar"
 CALENDAR_COLUMNS = ("code", "dday", "quote_value", "weekday")
@@ -48,9 +49,11 @@ def load_rate_calendar(
     codes: str | Sequence[str] | None = None,
     carry_in: bool = False,
 ) -> DataFrame:
-    """Replace the stored rate calendar, which is unique by code and day, and return it."""
-    calendar = filled_quotes(quotes, start, end, codes, carry_in).select(*CALENDAR_COLUMNS)
-    return store.publish(RATE_CALENDAR, calendar)
+    """Add these codes and days to the stored calendar, or refill them; return all it holds."""
+    days = filled_quotes(quotes, start, end, codes, carry_in).select(*CALENDAR_COLUMNS)
+    with store.transaction() as transaction:
+        PartitionedTable(transaction, RATE_CALENDAR, F.year("dday")).upsert(days, ["code", "dday"])
+    return transaction.read(RATE_CALENDAR)
 
 
 def quote_ages(quotes: DataFrame, start: date, end: date) -> DataFrame:

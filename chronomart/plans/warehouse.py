@@ -57,11 +57,12 @@ class Warehouse(Store):
             for feed in FEEDS:
                 transaction.ensure(feed.history, feed.history_schema())
         loads = self.load(sources, load_time, route)
+        logs = [feed for feed in dict.fromkeys([*CHANGE_LOGS, *sources]) if feed.is_log]
         days_added, _, findings = run_together(
             self.spark,
             partial(self.extend_calendar, load_time),
             partial(refresh_reports, self, load_time),
-            partial(self.check, load_time),
+            partial(self.check, load_time, logs),
         )
         self.compact()
         return RunResult(loads, days_added, findings)
@@ -127,6 +128,11 @@ class Warehouse(Store):
             loading.check_histories(transaction, feeds, log_time)
         return transaction.appended(loading.CHECK_LOG)
 
+    def repair(self, feed: Feed) -> int:
+        """Make a history pass its checks; return the number of rows that had to be set aside."""
+        with self.transaction() as transaction:
+            return loading.repair(transaction, feed)
+
 
 def run_load(
     spark: SparkSession,

@@ -11,8 +11,7 @@ from chronomart.operators import history, temporal
 from chronomart.operators.spans import merge_spans
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_LOG
 from chronomart.plans.reports import BOUNDS
-from chronomart.queries.common import NEXT_LOAD, end_as_text, open_warehouse, read_histories
-from chronomart.session import run_together
+from chronomart.queries.common import NEXT_LOAD, end_as_text, open_loaded_warehouse, read_histories
 from chronomart.sources.tables import read_table
 
 MID_JANUARY = utc("2025-01-15 12:00:00")
@@ -34,15 +33,9 @@ def employee_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Repair the assignment history, keeping the rows taken out of it in a side table."""
-    name, spec = ASSIGNMENT_LOG.history, ASSIGNMENT_LOG.spec
-    repaired, set_aside = history.repair_history(read_table(spark, folder, name), spec)
-    with open_warehouse(spark, target).transaction() as transaction:
-        run_together(
-            spark,
-            lambda: transaction.replace(f"repaired_{name}", repaired),
-            lambda: transaction.replace(f"set_aside_{name}", set_aside),
-        )
-    return end_as_text(transaction.read(f"repaired_{name}"))
+    warehouse = open_loaded_warehouse(spark, folder, target)
+    warehouse.repair(ASSIGNMENT_LOG)
+    return end_as_text(warehouse.history(ASSIGNMENT_LOG))
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:

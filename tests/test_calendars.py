@@ -44,6 +44,15 @@ def test_sparse_quotes_are_carried_over_working_days(spark, warehouse):
     assert_rows(calendar.drop("weekday"), expected)
 
 
+def test_loading_one_code_leaves_the_rest_of_the_calendar(spark, warehouse):
+    sparse = quotes(spark, ("A", MONDAY, 1.0), ("B", MONDAY, 2.0))
+    load_rate_calendar(warehouse, sparse, MONDAY, MONDAY)
+    corrected = quotes(spark, ("A", MONDAY, 1.5), ("B", MONDAY, 9.0))
+    calendar = load_rate_calendar(warehouse, corrected, MONDAY, TUESDAY, codes="A")
+    expected = [("A", MONDAY, 1.5), ("A", TUESDAY, 1.5), ("B", MONDAY, 2.0)]
+    assert_rows(calendar.drop("weekday"), expected)
+
+
 def test_weekend_and_earlier_quotes_count_only_with_carry_in(spark):
     sparse = quotes(spark, ("A", FRIDAY, 1.0), ("A", SATURDAY, 2.0), ("B", date(2020, 1, 1), 3.0))
 

@@ -103,17 +103,18 @@ def test_incremental_refresh_leaves_unaffected_months_in_place(spark, warehouse)
         return table(spark, feed.name, rows)
 
     sources = (
-        log(STATUS_LOG, (1, 1, "01-30"), (2, 1, "01-31"), (2, 2, "02-02")),
-        log(ASSIGNMENT_LOG, (1, 5, "01-30"), (2, 5, "01-31")),
+        log(STATUS_LOG, (1, 1, "01-02"), (1, 1, "01-09"), (2, 1, "02-10"), (2, 2, "03-02")),
+        log(ASSIGNMENT_LOG, (1, 5, "01-02"), (2, 5, "02-10")),
         table(spark, STATUS_DICT.columns, [(1, "new", [2]), (2, "sent", [1])]),
         table(spark, EMPLOYEE_DICT.columns, [(5, "E", True, 30)]),
     )
-    warehouse.run(dict(zip(FEEDS, sources)), utc("2024-02-03 23:00"))
+    warehouse.run(dict(zip(FEEDS, sources)), utc("2024-03-03 23:00"))
     before = warehouse.snapshot().tables
 
-    moment = utc("2024-02-06 23:00")
-    warehouse.run({STATUS_LOG: log(STATUS_LOG, (2, 1, "02-05"))}, moment, refresh="incremental")
+    moment = utc("2024-03-06 23:00")
+    changes = log(STATUS_LOG, (1, 2, "01-03"), (2, 1, "03-05"))
+    warehouse.run({STATUS_LOG: changes}, moment, refresh="incremental")
     after = warehouse.snapshot().tables
     for report in ("order_timeline", "daily_facts"):
-        assert after[report].within([202401]).paths == before[report].within([202401]).paths != {}
+        assert after[report].within([202402]).paths == before[report].within([202402]).paths != {}
     assert_equals_full_refresh(warehouse, moment)

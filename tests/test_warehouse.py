@@ -113,6 +113,16 @@ def test_a_doubtful_dictionary_is_refused_and_the_refusal_logged(spark, warehous
     assert warehouse.read(loading.TASK_LOG).where(F.col("refusal").contains(why)).count() == 1
 
 
+def test_a_repaired_history_passes_its_checks_and_can_be_loaded_further(warehouse):
+    load_events(warehouse, (1, 10, 0), (1, 11, 0), (None, 10, 0))
+    assert warehouse.repair(STATUS_LOG) == 2
+    set_aside = warehouse.read(STATUS_LOG.side_table).select("order_id", "status_id", "reason")
+    assert_rows(set_aside, [(1, 10, "duplicate_key"), (None, 10, "null_key")])
+    assert load_events(warehouse, (1, 12, 5)) == MergeCounts(1, 1, 1, 1)
+    findings = warehouse.check(NEXT_LOAD, [STATUS_LOG])
+    assert_rows(findings, [(STATUS_LOG.history, NEXT_LOAD, 0, 0, 0, "history")])
+
+
 def test_staging_and_exporting_replace_what_was_there(spark, warehouse):
     for name in ("old", "new"):
         people = table(spark, EMPLOYEE_DICT.columns, [(1, name, True, 30)])
