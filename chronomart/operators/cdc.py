@@ -16,13 +16,10 @@ from chronomart.functions.ordering import as_column, filled
 from chronomart.functions.times import instant, whole_seconds
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.snapshots import TAKEN_AT, with_adjacent_snapshots
-from chronomart.spec import HistorySpec
+from chronomart.spec import EVENT, FINGERPRINT, LOADED_AT, HistorySpec
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
-# The history column that remembers what else the event behind a version said.
-EVENT = "event"
-
 
 def operation_rank(operation: Column | str) -> Column:
     """The order of events within one second: inserts first, deletes last."""
@@ -44,7 +41,7 @@ def timed_events(log: DataFrame, spec: HistorySpec) -> DataFrame:
     return log.select(*spec.log_columns).where(filled(spec.changed_at))
 
 
-def row_fingerprint(df: DataFrame, columns: Sequence[str], name: str = "hash") -> DataFrame:
+def row_fingerprint(df: DataFrame, columns: Sequence[str], name: str = FINGERPRINT) -> DataFrame:
     """Add a null-safe SHA-256 fingerprint of the chosen columns."""
     return df.withColumn(name, fingerprint([df.schema[column] for column in columns]))
 
@@ -59,7 +56,7 @@ def stage_rows(
     times = [field.name for field in source.schema if isinstance(field.dataType, TimestampType)]
     truncated = source.withColumns({name: whole_seconds(name) for name in times})
     return row_fingerprint(truncated, fingerprinted).withColumns(
-        {"src_name": F.lit(source_name), "load_dttm": instant(load_time)}
+        {"src_name": F.lit(source_name), LOADED_AT: instant(load_time)}
     )
 
 

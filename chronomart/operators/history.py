@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import any_null, filled
 from chronomart.operators.cdc import (
-    EVENT,
     cdc_increment,
     event_details,
     is_delete,
@@ -24,15 +23,10 @@ from chronomart.operators.quality import check_null_keys
 from chronomart.operators.reach import Reach
 from chronomart.operators.snapshots import TAKEN_AT, with_adjacent_snapshots
 from chronomart.operators.split_window import SplitWindow
-from chronomart.sources.scratch import materialize
-from chronomart.spec import HistorySpec
+from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.spec import CHANGE, EVENT, LINED_UP, HistorySpec
 
-CHANGE = "change"
-KEPT, CLOSED, ADDED = "kept", "closed", "added"
-
-# The history column that is true once a version's end is known to meet its successor's start.
-LINED_UP = "lined_up"
-BOOKKEEPING = (EVENT, LINED_UP)
+KEPT, ENDED, ADDED = "kept", "closed", "added"
 
 
 class SnapshotRefused(ValueError):
@@ -79,7 +73,7 @@ def scd2_revise_cdc(
     versions = union_all([added, stored])
     window = SplitWindow.fit(versions, spec.keys, _version_order(spec))
     moved = ~F.col(validity.end).eqNullSafe(F.col("_stored")[validity.end])
-    change = F.when(F.col("_stored").isNull(), ADDED).when(moved, CLOSED).otherwise(KEPT)
+    change = F.when(F.col("_stored").isNull(), ADDED).when(moved, ENDED).otherwise(KEPT)
     revised = _chain(versions, spec, window).withColumns({LINED_UP: F.lit(True), CHANGE: change})
     return revised.drop("_stored"), reach
 
@@ -100,12 +94,8 @@ def scd2_close_missing(
     history: DataFrame, snapshot: DataFrame, spec: HistorySpec, load_time: datetime
 ) -> DataFrame:
     """Soft deletes: open versions whose key the snapshot lacks end, deleted, at the load time."""
-    present = snapshot.select(*spec.keys, F.lit(True).alias("_present")).distinct()
-    gone = spec.validity.is_open() & F.col("_present").isNull()
-    now = spec.validity.literal(load_time)
-    closed = history.join(present, list(spec.keys), "left").withColumn(CHANGE, F.lit(KEPT))
-    values = {spec.validity.end: now, spec.deleted_flag: True, spec.deleted_at: now, CHANGE: CLOSED}
-    return _update(closed, gone, values).drop("_present")
+    snapshot = _checked_snapshot(snapshot, spec)
+    return _soft_delete(_beside_snapshot(history, snapshot, spec), spec, load_time).drop("_wanted")
 
 
 def scd2_merge_snapshot(
@@ -123,14 +113,10 @@ def scd2_merge_snapshot(
     ``SnapshotRefused``.
     """
     validity, keys = spec.validity, list(spec.keys)
-    snapshot = snapshot.select(*spec.row_columns).distinct()
-    _require_unique_keys(snapshot, keys)
-    now = validity.literal(load_time)
-
-    wanted = snapshot.select(*keys, _tracked(spec).alias("_wanted"))
-    compared = scd2_close_missing(history, snapshot, spec, load_time).join(wanted, keys, "left")
+    snapshot, now = _checked_snapshot(snapshot, spec), validity.literal(load_time)
+    compared = _soft_delete(_beside_snapshot(history, snapshot, spec), spec, load_time)
     outdated = validity.is_open() & (F.col("_wanted") != _tracked(spec))
-    stored = _update(compared, outdated, {validity.end: validity.end_before(now), CHANGE: CLOSED})
+    stored = _update(compared, outdated, {validity.end: validity.end_before(now), CHANGE: ENDED})
 
     known = stored.groupBy(*keys).agg(F.bool_or(validity.is_open()).alias("_is_current"))
     new_rows = snapshot.join(known, keys, "left").where(~F.col("_is_current").eqNullSafe(True))
@@ -263,9 +249,27 @@ def _update(df: DataFrame, condition: Column, values: dict) -> DataFrame:
     )
 
 
-def _require_unique_keys(snapshot: DataFrame, keys: list[str]) -> None:
-    counts = snapshot.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    is_bad = (F.col("_rows") > 1) | any_null(*keys)
-    bad_key = counts.where(is_bad).agg(F.min(F.struct(*keys))).first()[0]
-    if bad_key is not None:
-        raise SnapshotRefused(f"null or repeated key {bad_key.asDict()}")
+def _checked_snapshot(snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
+    """A snapshot with one row per key, provided that no key is null or has different rows."""
+    values = F.struct(*spec.attributes)
+    is_bad = any_null(*spec.keys) | (F.min(values) != F.max(values))
+    per_key = snapshot.groupBy(*spec.keys).agg(F.min(values).alias("_row"), is_bad.alias("_is_bad"))
+    rows, found = materialize_measured(
+        per_key.select(*spec.keys, "_row.*", "_is_bad"),
+        bad_key=F.min(F.when(F.col("_is_bad"), F.struct(*spec.keys).cast("string"))),
+    )
+    if found["bad_key"] is not None:
+        raise SnapshotRefused(f"null or repeated key {found['bad_key']}")
+    return rows.drop("_is_bad")
+
+
+def _beside_snapshot(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add to each version the tracked values ``_wanted`` for its key; null if the key is gone."""
+    wanted = snapshot.select(*spec.keys, _tracked(spec).alias("_wanted"))
+    return history.join(wanted, list(spec.keys), "left").withColumn(CHANGE, F.lit(KEPT))
+
+
+def _soft_delete(compared: DataFrame, spec: HistorySpec, load_time: datetime) -> DataFrame:
+    now = spec.validity.literal(load_time)
+    values = {spec.validity.end: now, spec.deleted_flag: True, spec.deleted_at: now, CHANGE: ENDED}
+    return _update(compared, spec.validity.is_open() & F.col("_wanted").isNull(), values)

@@ -73,19 +73,20 @@ def overlap_join(
     if crowded is None:
         return join_by_key(left, right)
 
-    parts = [join_by_key(crowded.outside(left), crowded.outside(right))]
+    ordinary = join_by_key(crowded.outside(left), crowded.outside(right))
     rows, versions = materialize(crowded.inside(left)), materialize(crowded.inside(right))
     usable = rows.where(filled(*on) & left_validity.is_proper())
     pairs = _touching_pairs(usable, left_validity, versions, right_validity, on).where(overlap)
-    if how == "left":
-        pairs = materialize(pairs)
-    if how in ("inner", "left"):
-        parts.append(pairs)
-    if how != "inner":
-        span = [*on, *dict.fromkeys((left_validity.start, left_validity.end))]
-        wanted = "left_semi" if how == "left_semi" else "left_anti"
-        parts.append(rows.join(pairs.select(*span).distinct(), span, wanted))
-    return union_all(parts)
+    if how == "inner":
+        return union_all([ordinary, pairs])
+
+    span = [*on, *dict.fromkeys((left_validity.start, left_validity.end))]
+    if how != "left":
+        return union_all([ordinary, rows.join(pairs.select(*span).distinct(), span, how)])
+    pairs = materialize(pairs)
+    lone = rows.join(pairs.select(*span).distinct(), span, "left_anti")
+    # As constants, the nulls of lone rows would turn a later join on them into a nested loop.
+    return union_all([ordinary, pairs, materialize(union_all([pairs.limit(0), lone]))])
 
 
 def overlaps(left: Validity, right: Validity, bounds: Bounds) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import sort_key
 from chronomart.operators.copies import repeat_rows
-from chronomart.operators.joins import join_null_safe
+from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.slices import IS_HOT, Slices, find_slices
 
 _SLICE = "_slice"
@@ -97,10 +97,10 @@ class SplitWindow:
             return self._with_neighbour_across_cuts(df, name, value, step)
 
         # Of a pile of copies only one has another row as its neighbour; the rest have a copy.
-        counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+        counted = self.group(df, *df.drop(*self.keys).columns).agg(F.count("*").alias("_copies"))
         outer = self._with_neighbour_across_cuts(counted, name, value, step)
-        inner = repeat_rows(counted, F.col("_copies") - 1, "_copy").drop("_copy")
-        return outer.unionByName(inner.withColumn(name, value)).drop("_copies")
+        inner = repeat_rows(counted, F.col("_copies") - 1, "_copy").withColumn(name, value)
+        return union_all(rows.select(*df.columns, name) for rows in (outer, inner))
 
     def _with_neighbour_across_cuts(
         self, df: DataFrame, name: str, value: Column, step: int

@@ -9,7 +9,8 @@ from chronomart.functions.ordering import filled
 from chronomart.operators import cdc
 from chronomart.operators.joins import union_all
 from chronomart.operators.temporal import asof_join
-from chronomart.plans.feeds import ASSIGNMENT_LOG, CHANGE_LOGS, STATUS_LOG
+from chronomart.plans.feeds import ASSIGNMENT_LOG, CHANGE_LOGS, STATUS_LOG, Feed
+from chronomart.session import map_together
 from chronomart.sources.scratch import observe
 from chronomart.sources.store import Store
 from chronomart.spec import CLOSED
@@ -26,12 +27,15 @@ def capture_changes(store: Store, order_snapshots: DataFrame) -> None:
     """
     captured = cdc.cdc_capture_series(order_snapshots, [feed.spec for feed in CHANGE_LOGS])
     with store.transaction() as transaction:
-        for feed, events in zip(CHANGE_LOGS, captured):
+
+        def append(feed: Feed, events: DataFrame) -> None:
             if feed.name in transaction.tables:
                 logged = transaction.read(feed.name).agg(F.max("updated_dttm")).scalar()
                 events = events.where(logged.isNull() | (F.col("updated_dttm") > logged))
             log.info("%s: %d events captured", feed.name, transaction.append(feed.name, events))
 
+        map_together(store.spark, append, CHANGE_LOGS, captured)
+
 
 def apply_changes(
     store: Store, orders: DataFrame, status_log: DataFrame, assignment_log: DataFrame

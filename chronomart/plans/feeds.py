@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, VarcharType
 
-from chronomart.operators.cdc import EVENT
-from chronomart.operators.history import LINED_UP
 from chronomart.sources import tables
-from chronomart.spec import HistorySpec
+from chronomart.spec import EVENT, LINED_UP, HistorySpec
 
 # Names of the source systems, as recorded in stage tables and histories.
 CHANGE_LOG_SOURCE = "oltp_cdc_src_system"

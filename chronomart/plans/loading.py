@@ -13,7 +13,6 @@ from chronomart.operators.calendars import date_dimension
 from chronomart.operators.cdc import stage_rows
 from chronomart.operators.history import (
     ADDED,
-    CHANGE,
     SnapshotRefused,
     repair_history,
     scd2_from_cdc,
@@ -27,6 +26,7 @@ from chronomart.session import run_together
 from chronomart.sources.csv_files import Delivery
 from chronomart.sources.store import Transaction
 from chronomart.sources.upserts import MergeCounts, PartitionedTable
+from chronomart.spec import CHANGE
 
 log = logging.getLogger(__name__)
 

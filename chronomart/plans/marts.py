@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from chronomart.operators.reach import Reach
 from chronomart.operators.spans import DAYS, days_touched
 from chronomart.plans import daily, reports
 from chronomart.plans.feeds import FEEDS, Feed, Histories
-from chronomart.session import run_together
+from chronomart.session import map_together, run_together
 from chronomart.sources.scratch import materialize
 from chronomart.sources.store import NO_PARTITION, Snapshot, Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
@@ -136,8 +135,8 @@ class _ChangesSince:
         self.moment = moment
         self.staffed_before = transaction.read(STAFFED_VERSIONS)
         self.histories = now = Histories.read(transaction.read)
-        finders = [partial(self._changed_versions, feed) for feed in FEEDS]
-        self.changes = changes = Histories(*run_together(transaction.spark, *finders))
+        changes = Histories(*map_together(transaction.spark, self._changed_versions, FEEDS))
+        self.changes = changes
 
         reached = (
             changes.status,
@@ -227,7 +226,7 @@ def _store_daily_reports(transaction: Transaction, facts: DataFrame, kept: Colum
             rows = rows.unionByName(transaction.read(report).where(kept))
         transaction.replace(report, rows)
 
-    run_together(transaction.spark, *(partial(store, report) for report in DAILY_REPORTS))
+    map_together(transaction.spark, store, DAILY_REPORTS)
 
 
 def _as_reported(history: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart.plans import loading, marts
 from chronomart.plans.feeds import CHANGE_LOGS, FEEDS, Feed
 from chronomart.plans.loading import Source, TaskResult
-from chronomart.session import run_together
+from chronomart.session import map_together, run_together
 from chronomart.sources.csv_files import csv_export, csv_import
 from chronomart.sources.store import Store
 
@@ -80,11 +80,8 @@ class Warehouse(Store):
     def stage(self, sources: Mapping[Feed, Source], load_time: datetime) -> list[int]:
         """Replace the feeds' stage tables together and return the number of rows in each."""
         with self.transaction() as transaction:
-            steps = [
-                partial(loading.stage_load, transaction, feed, source, load_time)
-                for feed, source in sources.items()
-            ]
-            return run_together(self.spark, *steps)
+            stage = partial(loading.stage_load, transaction, load_time=load_time)
+            return map_together(self.spark, stage, sources, sources.values())
 
     def load(
         self, sources: Mapping[Feed, Source], load_time: datetime, route: Route = "table"
@@ -104,7 +101,7 @@ class Warehouse(Store):
                     source = csv_import(self.spark, self.export_folder(feed), feed.record_schema())
                 return loading.load_feed(transaction, feed, source, load_time)
 
-        return run_together(self.spark, *(partial(load_one, *item) for item in sources.items()))
+        return map_together(self.spark, load_one, sources, sources.values())
 
     def export(self, feed: Feed, rows: DataFrame) -> int:
         """Write a feed as CSV in place of its earlier export; return the number of records."""

@@ -1,7 +1,5 @@
 """Deriving, applying and inspecting change logs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from chronomart.operators.snapshots import TAKEN_AT, latest_snapshot
 from chronomart.plans import current_orders
 from chronomart.plans.feeds import STATUS_LOG
 from chronomart.queries.common import open_warehouse, per_log, read_logs
-from chronomart.session import run_together
+from chronomart.session import map_together
 from chronomart.sources.tables import read_table
 
 WATCHED_KEYS = ("status_log.order_id", "assignment_log.order_id", "assignment_log.employee_id")
@@ -25,7 +23,7 @@ def cdc_capture(spark: SparkSession, folder: str, target: str | None = None) ->
     """Derive the status and assignment logs from successive full copies of the orders."""
     store = open_warehouse(spark, target)
     current_orders.capture_changes(store, read_table(spark, folder, "order_snapshots"))
-    return per_log(lambda feed: store.read(feed.name))
+    return per_log(spark, lambda feed: store.read(feed.name))
 
 
 def cdc_apply(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -49,7 +47,7 @@ def cdc_increment(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_last_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's latest change time in each log, falling back to its creation time."""
     logs = read_logs(spark, folder)
-    return per_log(lambda feed: cdc.cdc_last_change(logs[feed], feed.spec))
+    return per_log(spark, lambda feed: cdc.cdc_last_change(logs[feed], feed.spec))
 
 
 def change_assignee_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +83,4 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> Da
         named = hitters.toDF("key_value", "estimated_rows", "total_rows")
         return named.select(F.lit(key_name).alias("key_name"), "*")
 
-    return union_all(run_together(spark, *(partial(hot_values, key) for key in WATCHED_KEYS)))
+    return union_all(map_together(spark, hot_values, WATCHED_KEYS))

@@ -32,7 +32,7 @@ def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     def findings(feed: Feed) -> DataFrame:
         return quality.check_null_keys(read_table(spark, folder, feed.history), feed.spec.keys)
 
-    return end_as_text(per_history(findings)).drop("order_id")
+    return end_as_text(per_history(spark, findings)).drop("order_id")
 
 
 def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
         key = [*feed.spec.keys, feed.spec.validity.start]
         return quality.check_duplicate_keys(read_table(spark, folder, feed.history), key)
 
-    return per_history(findings)
+    return per_history(spark, findings)
 
 
 def check_open_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def check_open_versions(spark: SparkSession, folder: str) -> DataFrame:
     def findings(feed: Feed) -> DataFrame:
         return quality.check_open_versions(read_table(spark, folder, feed.history), feed.spec.keys)
 
-    return per_history(findings)
+    return per_history(spark, findings)
 
 
 def check_continuity(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def check_continuity(spark: SparkSession, folder: str) -> DataFrame:
         return quality.check_continuity(read_table(spark, folder, feed.history), feed.spec.keys)
 
     names = {"next_start": "next_from_dttm", "offset": "offset_seconds"}
-    return end_as_text(per_history(findings)).withColumnsRenamed(names)
+    return end_as_text(per_history(spark, findings)).withColumnsRenamed(names)
 
 
 def check_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def check_dictionary_references(spark: SparkSession, folder: str) -> DataFrame:
         dictionary = read_table(spark, folder, dictionaries[feed].history)
         return quality.check_foreign_key(history, dictionary, feed.spec.attributes[0])
 
-    return per_history(findings).select(
+    return per_history(spark, findings).select(
         "history_name", "value_id", "problem", "version_count", "first_dttm", "last_dttm"
     )
 

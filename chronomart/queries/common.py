@@ -12,7 +12,8 @@ from chronomart.operators.snapshots import latest_snapshot
 from chronomart.plans.feeds import CHANGE_LOGS, EMPLOYEE_DICT, FEEDS, STATUS_DICT, Feed, Histories
 from chronomart.plans.loading import Source
 from chronomart.plans.warehouse import Warehouse
-from chronomart.sources.csv_files import Delivery, parse_records
+from chronomart.session import map_together
+from chronomart.sources.csv_files import POSITION, Delivery, parse_records
 from chronomart.sources.scratch import new_folder
 from chronomart.sources.tables import read_table, table_path
 from chronomart.spec import CLOSED
@@ -33,7 +34,7 @@ def read_logs(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
 def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
     """The files of a feed that the table ``csv_records`` holds."""
     records = read_table(spark, folder, "csv_records").where(F.col("feed") == feed.name)
-    return parse_records(records.withColumnRenamed("record_no", "position"), feed.record_schema())
+    return parse_records(records.withColumnRenamed("record_no", POSITION), feed.record_schema())
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[Feed, Source]:
@@ -60,19 +61,23 @@ def end_as_text(df: DataFrame, column: str = CLOSED.end) -> DataFrame:
     return df.withColumn(column, utc_text(column))
 
 
-def per_log(rows: Callable[[Feed], DataFrame]) -> DataFrame:
+def per_log(spark: SparkSession, rows: Callable[[Feed], DataFrame]) -> DataFrame:
     """The rows for both change logs, told apart by ``feed``."""
-    return union_all(_labelled(rows(feed), feed, "feed", feed.name) for feed in CHANGE_LOGS)
+    return _for_both(spark, rows, "feed", [feed.name for feed in CHANGE_LOGS])
 
 
-def per_history(rows: Callable[[Feed], DataFrame]) -> DataFrame:
+def per_history(spark: SparkSession, rows: Callable[[Feed], DataFrame]) -> DataFrame:
     """The rows for both order histories, told apart by ``history_name``."""
-    return union_all(
-        _labelled(rows(feed), feed, "history_name", feed.history) for feed in CHANGE_LOGS
-    )
+    return _for_both(spark, rows, "history_name", [feed.history for feed in CHANGE_LOGS])
 
 
-def _labelled(rows: DataFrame, feed: Feed, column: str, label: str) -> DataFrame:
-    """Put the label first, and give the status or employee id the common name ``value_id``."""
-    renamed = rows.withColumnRenamed(feed.spec.attributes[0], "value_id")
-    return renamed.select(F.lit(label).alias(column), "*")
+def _for_both(
+    spark: SparkSession, rows: Callable[[Feed], DataFrame], column: str, labels: list[str]
+) -> DataFrame:
+    """Put a label first, and give the status or employee id the common name ``value_id``."""
+
+    def labelled(feed: Feed, label: str) -> DataFrame:
+        renamed = rows(feed).withColumnRenamed(feed.spec.attributes[0], "value_id")
+        return renamed.select(F.lit(label).alias(column), "*")
+
+    return union_all(map_together(spark, labelled, CHANGE_LOGS, labels))

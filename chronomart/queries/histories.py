@@ -13,6 +13,7 @@ from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_LOG
 from chronomart.plans.reports import BOUNDS
 from chronomart.queries.common import NEXT_LOAD, end_as_text, open_loaded_warehouse, read_histories
 from chronomart.sources.tables import read_table
+from chronomart.spec import BOOKKEEPING
 
 MID_JANUARY = utc("2025-01-15 12:00:00")
 SUNDAY_NIGHTS = tuple(utc("2024-12-01 23:59:59") + timedelta(weeks=week) for week in range(9))
@@ -22,7 +23,7 @@ def scd2_from_cdc(spark: SparkSession, folder: str, load_time: datetime = NEXT_L
     """Build the status history from its change log alone: the first load, or a full rebuild."""
     changes = read_table(spark, folder, STATUS_LOG.name)
     versions = history.scd2_from_cdc(changes, STATUS_LOG.spec, load_time)
-    return end_as_text(versions).drop("src_name", *history.BOOKKEEPING)
+    return end_as_text(versions).drop("src_name", *BOOKKEEPING)
 
 
 def employee_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
 from chronomart.functions.times import instant, utc
-from chronomart.operators.cdc import EVENT
-from chronomart.operators.history import BOOKKEEPING
 from chronomart.operators.joins import union_all
 from chronomart.operators.snapshots import latest_snapshot, snapshot_time
 from chronomart.plans.feeds import (
@@ -34,6 +32,7 @@ from chronomart.queries.common import (
     read_sources,
 )
 from chronomart.sources.tables import read_table
+from chronomart.spec import BOOKKEEPING, EVENT
 
 MONTHLY_LOADS = (utc("2025-02-28 23:00:00"), utc("2025-03-31 23:00:00"), NEXT_LOAD)
 
@@ -66,7 +65,7 @@ def warehouse_load_run_csv(
     warehouse = open_loaded_warehouse(spark, folder, target)
     warehouse.load(read_sources(spark, folder), load_time, route="csv")
     warehouse.extend_calendar(load_time)
-    added = per_history(lambda feed: warehouse.read(feed.history).where(filled(EVENT)))
+    added = per_history(spark, lambda feed: warehouse.read(feed.history).where(filled(EVENT)))
     return added.drop("valid_to_dttm", "src_name", *BOOKKEEPING)
 
 
@@ -90,7 +89,7 @@ def warehouse_load_restart(
     restarted = open_warehouse(spark, interrupted.root)
     restarted.load(logged_by(second, *CHANGE_LOGS), second)
     restarted.load(logs, last)
-    return end_as_text(per_log(restarted.history)).drop("src_name")
+    return end_as_text(per_log(spark, restarted.history)).drop("src_name")
 
 
 def load_audit(

@@ -12,8 +12,8 @@ from chronomart.operators.joins import union_all
 from chronomart.operators.snapshots import earliest_snapshot, latest_snapshot, snapshot_time
 from chronomart.plans.feeds import CHANGE_LOGS, EMPLOYEE_DICT, FEEDS, STATUS_DICT, Feed
 from chronomart.queries.common import NEXT_LOAD, open_warehouse, per_log, read_delivery, read_logs
-from chronomart.session import run_together
-from chronomart.sources.csv_files import Delivery, read_records
+from chronomart.session import map_together
+from chronomart.sources.csv_files import POSITION, Delivery, read_records
 from chronomart.sources.tables import read_table
 from chronomart.spec import CLOSED
 
@@ -42,7 +42,7 @@ def stage_change_logs(
     """Replace the stage tables with full, fingerprinted copies of both change logs."""
     warehouse = open_warehouse(spark, target)
     warehouse.stage(read_logs(spark, folder), load_time)
-    staged = per_log(lambda feed: warehouse.read(feed.stage))
+    staged = per_log(spark, lambda feed: warehouse.read(feed.stage))
     return staged.withColumnRenamed("updated_dttm", "update_dttm")
 
 
@@ -94,14 +94,13 @@ def _export(spark: SparkSession, target: str | None, tables: Mapping[Feed, DataF
         records = read_records(spark, warehouse.export_folder(feed))
         return records.select(F.lit(feed.name).alias("feed"), "record_text")
 
-    return union_all(run_together(spark, *(partial(exported, feed) for feed in tables)))
+    return union_all(map_together(spark, exported, tables))
 
 
 def _read_deliveries(
     spark: SparkSession, folder: str, feeds: Sequence[Feed]
 ) -> dict[Feed, Delivery]:
-    readers = [partial(read_delivery, spark, folder, feed) for feed in feeds]
-    return dict(zip(feeds, run_together(spark, *readers)))
+    return dict(zip(feeds, map_together(spark, partial(read_delivery, spark, folder), feeds)))
 
 
 def _stage_files(
@@ -124,7 +123,7 @@ def _stage_files(
 
     staged = union_all(
         warehouse.read(feed.stage)
-        .withColumnsRenamed({**common_names, "position": "record_no"})
+        .withColumnsRenamed({**common_names, POSITION: "record_no"})
         .withColumn("feed", F.lit(feed.name))
         for feed in feeds
     )

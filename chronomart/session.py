@@ -1,8 +1,9 @@
 """A Spark session set up for the warehouse, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -74,3 +75,10 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [future.result() for future in futures]
+
+
+def map_together(
+    spark: SparkSession, job: Callable[..., Result], *inputs: Iterable
+) -> list[Result]:
+    """``map``, with the calls made as in ``run_together``."""
+    return run_together(spark, *(partial(job, *arguments) for arguments in zip(*inputs)))

@@ -16,6 +16,10 @@ from chronomart.functions.ordering import filled
 from chronomart.operators.split_window import SplitWindow
 from chronomart.sources.scratch import materialize, materialize_measured, observe
 
+# The column that orders the records of a file.
+POSITION = "file_position"
+RECORD_COLUMNS = ("file_name", POSITION, "record_text")
+
 # A quote that stays open for longer than this is a stray one, since no row can be that large.
 MAX_RECORD_BYTES = 2**30
 
@@ -24,7 +28,7 @@ MAX_RECORD_BYTES = 2**30
 class Delivery:
     """What a set of files held.
 
-    ``accepted`` has the typed rows of the good files, with their ``file_name`` and ``position``.
+    ``accepted`` has the typed rows of the good files, with their ``file_name`` and ``POSITION``.
     ``rejected`` has one row per bad file: its ``file_name`` and the ``record_no``, ``problem`` and
     ``record_text`` of its first bad record. ``failed_files`` has just their names.
     """
@@ -50,7 +54,7 @@ def csv_import(
 
 
 def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The unparsed records of a file or folder: ``file_name``, ``position`` and ``record_text``."""
+    """The unparsed records of a file or folder, as ``RECORD_COLUMNS``."""
     return assemble_records(read_lines(spark.read, path, line_end), line_end)
 
 
@@ -68,7 +72,7 @@ def read_lines(
 def assemble_records(lines: DataFrame, line_end: str = "\n") -> DataFrame:
     """Records from freshly read lines: a line continues a record while a quote is open."""
     position = F.struct("block_start", F.monotonically_increasing_id().alias("line"))
-    lines = lines.select("file_name", position.alias("position"), "record_text")
+    lines = lines.select("file_name", position.alias(POSITION), "record_text")
     quotes = csv_dialect.quote_count(F.col("record_text"))
     folded_files, found = materialize_measured(
         lines.where(quotes % 2 == 1).select("file_name").distinct()
@@ -81,55 +85,56 @@ def assemble_records(lines: DataFrame, line_end: str = "\n") -> DataFrame:
 
 
 def parse_records(records: DataFrame, schema: StructType | str) -> Delivery:
-    """Parse records given as ``file_name``, ``position`` within the file and ``record_text``."""
+    """Parse a table of ``RECORD_COLUMNS`` into the columns of ``schema``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text, fields = F.col("record_text"), F.col("_fields")
-    texts = {field.name: F.col(f"_text_{field.name}") for field in schema}
-    problem = (
-        F.when(~F.is_valid_utf8(text), "encoding")
-        .when(fields.isNull(), "quoting")
-        .when(F.size(fields) != len(schema), "field count")
-    )
-    for name in schema.names:
-        problem = problem.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad {name}")
-
-    unquoted = {
-        f"_text_{name}": csv_dialect.unquote(F.get(fields, at))
-        for at, name in enumerate(schema.names)
-    }
-    values = {
-        field.name: csv_dialect.parse_value(texts[field.name], field.dataType) for field in schema
-    }
-    fault = F.when(F.col("problem").isNotNull(), F.struct("position", "problem", "record_text"))
-    parsed, found = materialize_measured(
-        records.withColumn("_fields", csv_dialect.split_record(text))
-        .withColumns(unquoted)
-        .withColumns(values)
-        .withColumn("problem", problem)
-        .select("file_name", "position", *schema.names, fault.alias("_fault")),
-        bad_records=F.count("_fault"),
-    )
-
+    if set(schema.names) & set(RECORD_COLUMNS):
+        raise ValueError(f"fields cannot be named like any of {RECORD_COLUMNS}")
+    parsed, found = materialize_measured(_typed(records, schema), bad_records=F.count("_fault"))
     bad = parsed.where(filled("_fault"))
     faults = bad.groupBy("file_name").agg(F.min("_fault").alias("_first"))
     faults = materialize(faults) if found["bad_records"] else faults.limit(0)
     rejected = (
         parsed.join(faults, "file_name")
         .groupBy("file_name", "_first")
-        .agg(F.count_if(F.col("position") <= F.col("_first.position")).alias("record_no"))
+        .agg(F.count_if(F.col(POSITION) <= F.col("_first")[POSITION]).alias("record_no"))
         .select("file_name", "record_no", "_first.problem", "_first.record_text")
     )
     accepted = parsed.join(faults, "file_name", "left_anti").drop("_fault")
     return Delivery(accepted, rejected, faults.select("file_name"), found["bad_records"])
 
 
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Each record's values, and as ``_fault`` the first thing that is wrong with it."""
+    record, fields = F.col("record_text"), F.col("_fields")
+    problem = (
+        F.when(~F.is_valid_utf8(record), "encoding")
+        .when(fields.isNull(), "quoting")
+        .when(F.size(fields) != len(schema), "field count")
+    )
+    texts, values = {}, {}
+    for at, field in enumerate(schema):
+        text = f"_text_{at}"
+        texts[text] = csv_dialect.unquote(F.get(fields, at))
+        values[field.name] = csv_dialect.parse_value(F.col(text), field.dataType)
+        problem = problem.when(filled(text) & ~filled(field.name), f"bad {field.name}")
+
+    fault = F.struct(POSITION, F.col("_problem").alias("problem"), record)
+    return (
+        records.withColumn("_fields", csv_dialect.split_record(record))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("_problem", problem)
+        .select("file_name", POSITION, *values, F.when(filled("_problem"), fault).alias("_fault"))
+    )
+
+
 def _unfold(lines: DataFrame, line_end: str) -> DataFrame:
     quotes = csv_dialect.quote_count(F.col("record_text"))
-    window = SplitWindow.fit(lines, ["file_name"], ["position"])
+    window = SplitWindow.fit(lines, ["file_name"], [POSITION])
     counted = window.with_running(lines, sums={"_quotes": quotes})
     starts_record = (F.col("_quotes") - quotes) % 2 == 0
     grouped = window.with_running(
-        counted, maxima={"_record": F.when(starts_record, F.col("position"))}
+        counted, maxima={"_record": F.when(starts_record, F.col(POSITION))}
     )
 
     # Of a record that never closes only the first line is kept; its open quote fails the file.
@@ -137,9 +142,9 @@ def _unfold(lines: DataFrame, line_end: str) -> DataFrame:
     closes = (F.sum(quotes) % 2 == 0) & (F.sum(F.octet_length("record_text")) <= MAX_RECORD_BYTES)
     verdicts = grouped.groupBy(*record).agg(closes.alias("_closes"))
     kept = grouped.join(verdicts, record).where(F.col("_closes") | starts_record)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record_text")))["record_text"]
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "record_text")))["record_text"]
     return (
         kept.groupBy(*record)
         .agg(F.array_join(in_order, line_end).alias("record_text"))
-        .withColumnRenamed("_record", "position")
+        .withColumnRenamed("_record", POSITION)
     )

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.history import ADDED, CHANGE, CLOSED, KEPT
+from chronomart.operators.history import ADDED, ENDED, KEPT
 from chronomart.operators.joins import differing_rows, join_null_safe, union_all
 from chronomart.operators.reach import Reach
 from chronomart.sources.scratch import materialize, materialize_measured
 from chronomart.sources.store import Folders, Transaction, partition_id
+from chronomart.spec import CHANGE
 
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -82,7 +83,7 @@ class PartitionedTable:
             merged,
             self.partition,
             found=F.count_if(change == ADDED),
-            closed=F.count_if(change == CLOSED),
+            closed=F.count_if(change == ENDED),
             touched=self._partitions(where=change != KEPT),
         )
         if not planned["touched"]:

@@ -1,5 +1,6 @@
 """Descriptions of versioned tables, which the operators take instead of fixed column names."""
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -101,6 +102,19 @@ HALF_OPEN = Validity(
     open_end=date(2999, 12, 31),
 )
 
+# Columns that merges keep in a history fed by a change log: what else the event behind a version
+# said, and whether the version's end is known to meet its successor's start.
+EVENT = "source_event"
+LINED_UP = "lined_up"
+BOOKKEEPING = (EVENT, LINED_UP)
+
+# The column in which a merge marks what it did to each version.
+CHANGE = "change"
+
+# The columns that staging adds, besides the name of the source.
+FINGERPRINT = "hash"
+LOADED_AT = "load_dttm"
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -127,6 +141,10 @@ class HistorySpec:
         unknown = set(self.tracked or ()) - set(self.attributes)
         if unknown:
             raise ValueError(f"tracked columns must be attributes: {sorted(unknown)}")
+        technical = [self.operation, self.created_at, self.changed_at, *BOOKKEEPING, CHANGE]
+        uses = Counter([*self.history_columns, *technical, FINGERPRINT, LOADED_AT])
+        if repeated := [name for name in uses if uses[name] > 1]:
+            raise ValueError(f"column names are reserved or used twice: {repeated}")
 
     @property
     def tracked_attributes(self) -> tuple[str, ...]:

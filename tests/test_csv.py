@@ -83,6 +83,10 @@ def test_one_bad_record_fails_its_file_and_is_reported(spark, tmp_path):
     )
 
 
+def test_fields_may_have_everyday_names(spark):
+    assert_survives_the_trip(spark, table(spark, "position int, problem string", [(1, "none")]))
+
+
 def test_other_line_ends_can_be_named(spark, tmp_path):
     (tmp_path / "file").write_bytes(b'1,"a\r\nb"\r\n2,c\r\n')
     delivery = csv_import(spark, str(tmp_path), "id int, name string", line_end="\r\n")

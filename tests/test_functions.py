@@ -87,5 +87,7 @@ def test_staging_drops_fractions_and_ignores_zone_and_load_time(spark):
 def test_spec_is_validated():
     with pytest.raises(ValueError, match="tracked"):
         HistorySpec(keys=("id",), attributes=("a",), tracked=("b",))
+    with pytest.raises(ValueError, match="reserved"):
+        HistorySpec(keys=("id",), attributes=("change",))
     with pytest.raises(ValueError, match="key"):
         HistorySpec(keys=(), attributes=("a",))

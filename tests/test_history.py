@@ -104,6 +104,17 @@ def test_a_missing_key_is_soft_deleted_and_may_return(spark):
     assert_rows(history, [(None, EPOCH, at(200), at(200)), (None, at(300), OPEN, None)])
 
 
+def test_closing_missing_keys_leaves_changed_ones_alone(spark):
+    versions = [(key, "A", True, 30, EPOCH, OPEN, False, None, "old") for key in (1, 2)]
+    history = table(spark, "employee_hist", versions)
+    snapshot = table(spark, EMPLOYEE_COLUMNS, [(1, "B", True, 30), (3, "C", True, 30)])
+    closed = scd2.scd2_close_missing(history, snapshot, EMPLOYEE_DICT.spec, NOW)
+    assert_rows(
+        closed.select("employee_id", "valid_to_dttm", "deleted_flg", "change"),
+        [(1, OPEN, False, "kept"), (2, NOW, True, "closed")],
+    )
+
+
 def test_only_tracked_attributes_make_versions(spark):
     birthday = [(1, "A", True, 30)], [(1, "A", True, 31)]
     assert merge_snapshots(spark, *birthday).count() == 1

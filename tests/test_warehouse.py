@@ -103,7 +103,7 @@ def test_a_merge_that_loses_rows_is_not_published(warehouse, monkeypatch):
 def test_a_doubtful_dictionary_is_refused_and_the_refusal_logged(spark, warehouse, records, why):
     def deliver(texts, second):
         rows = [("file", number, text) for number, text in enumerate(texts, start=1)]
-        lines = table(spark, "file_name string, position bigint, record_text string", rows)
+        lines = table(spark, "file_name string, file_position bigint, record_text string", rows)
         delivery = parse_records(lines, STATUS_DICT.record_schema())
         warehouse.load({STATUS_DICT: delivery}, at(second))
 
