@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
+from chronomart.operators.joins import join_null_safe
 from chronomart.sources.scratch import materialize, materialize_measured
 
 ENDS = ("source", "target")
@@ -44,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     def with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
         least = links.groupBy("high").agg(F.min("low")).toDF(of, "least")
-        return links.join(least, of, "left")
+        return join_null_safe(links, least, [of], "left")
 
     oriented = edges.select(F.greatest(*ENDS).alias("high"), F.least(*ENDS).alias("low"))
     links, state = materialize_measured(oriented.where(high != low).distinct(), weight=weight)

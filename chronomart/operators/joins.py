@@ -14,7 +14,11 @@ def join_null_safe(
     how: str = "inner",
     also: Column | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which null matches null; ``also`` is a further condition."""
+    """An inner or left equi-join in which null matches null; ``also`` is a further condition.
+
+    This is also the join for a left side with hot keys. Adaptive execution only splits the skewed
+    partitions of a join that shares no shuffle with the steps around it, and this one never does.
+    """
     partner = {name: f"_partner_{name}" for name in on}
     conditions = [F.col(name).eqNullSafe(F.col(partner[name])) for name in on]
     if also is not None:

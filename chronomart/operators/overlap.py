@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chronomart import limits
 from chronomart.functions.ordering import filled
-from chronomart.operators.joins import union_all
+from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.reach import Reach
 from chronomart.operators.slices import find_slices
 from chronomart.sources.scratch import materialize
@@ -62,11 +62,11 @@ def overlap_join(
     overlap = overlaps(left_validity, right_validity, bounds)
 
     def join_by_key(rows: DataFrame, versions: DataFrame) -> DataFrame:
+        if right_is_dictionary:
+            return join_null_safe(rows, versions, on, how, overlap)
         partner = {name: f"_partner_{name}" for name in on}
         same_key = [F.col(name) == F.col(partner[name]) for name in on]
-        versions = versions.withColumnsRenamed(partner)
-        if not right_is_dictionary:
-            versions = versions.hint("merge")
+        versions = versions.withColumnsRenamed(partner).hint("merge")
         return rows.join(versions, [*same_key, overlap], how).drop(*partner.values())
 
     crowded = _crowded_keys(left, right, on, right_is_dictionary)
@@ -80,11 +80,14 @@ def overlap_join(
     if how == "inner":
         return union_all([ordinary, pairs])
 
-    span = [*on, *dict.fromkeys((left_validity.start, left_validity.end))]
+    def compared_with(matches: DataFrame, join_type: JoinType) -> DataFrame:
+        span = [*on, *dict.fromkeys((left_validity.start, left_validity.end))]
+        return join_null_safe(rows, matches.select(*span).distinct(), span, join_type)
+
     if how != "left":
-        return union_all([ordinary, rows.join(pairs.select(*span).distinct(), span, how)])
+        return union_all([ordinary, compared_with(pairs, how)])
     pairs = materialize(pairs)
-    lone = rows.join(pairs.select(*span).distinct(), span, "left_anti")
+    lone = compared_with(pairs, "left_anti")
     # As constants, the nulls of lone rows would turn a later join on them into a nested loop.
     return union_all([ordinary, pairs, materialize(union_all([pairs.limit(0), lone]))])
 

@@ -10,7 +10,7 @@ from chronomart.functions.ordering import any_null, filled, nulls_last
 from chronomart.functions.times import instant
 from chronomart.operators.cdc import DELETE, INSERT, operation_rank, timed_events
 from chronomart.operators.copies import repeat_rows
-from chronomart.operators.joins import union_all
+from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.lookups import without_version
 from chronomart.operators.split_window import SLICE_COLUMNS, SplitWindow
 from chronomart.operators.temporal import as_of
@@ -178,8 +178,8 @@ def check_log_sequence(log: DataFrame, history: DataFrame, spec: HistorySpec) ->
         .select(*spec.log_columns, previous.alias("previous_operation"), problem.alias("problem"))
         .where(filled("problem"))
     )
-    excuses = history.select(*keys, F.lit("no_insert").alias("problem")).distinct()
-    return suspects.join(excuses, [*keys, "problem"], "left_anti").select(*suspects.columns)
+    known = history.select(*keys).distinct()
+    return join_null_safe(suspects, known, keys, "left_anti", F.col("problem") == "no_insert")
 
 
 def check_against_source(

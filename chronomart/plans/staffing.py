@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.ordering import filled
 from chronomart.functions.times import DAY_SECONDS, date_id, second_of_day
 from chronomart.operators.graphs import connected_components
+from chronomart.operators.joins import join_null_safe
 from chronomart.operators.lookups import flatten_history, lookup_version
 from chronomart.operators.sequences import value_changes
 from chronomart.operators.spans import (
@@ -146,7 +147,7 @@ def handover_groups(assignments: DataFrame) -> DataFrame:
     employees = assignments.where(filled("employee_id")).select("employee_id").distinct()
     members = connected_components(employees.toDF("node"), links).toDF("employee_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("employee_id", "group_id", "group_size")
+    return join_null_safe(members, sizes, ["group_id"])
 
 
 def takers_by_age_and_hour(assignments: DataFrame, employees: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from chronomart.spec import CLOSED
 # When the stored histories were last loaded, and when the waiting logs and files are.
 LAST_LOAD = utc("2025-01-31 23:00:00")
 NEXT_LOAD = utc("2025-04-30 23:00:00")
+LAST_LOAD_DAY = LAST_LOAD.date()
+NEXT_LOAD_DAY = NEXT_LOAD.date()
 
 
 def read_histories(spark: SparkSession, folder: str) -> Histories:

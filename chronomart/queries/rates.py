@@ -6,18 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.plans import rates
-from chronomart.queries.common import NEXT_LOAD, open_warehouse
+from chronomart.queries.common import NEXT_LOAD_DAY, open_warehouse
 from chronomart.sources.tables import read_table
 
-LAST_DAY = NEXT_LOAD.date()
-
 
 def rate_calendar_load(
     spark: SparkSession,
     folder: str,
     target: str | None = None,
     start: date = date(2024, 5, 6),
-    end: date = LAST_DAY,
+    end: date = NEXT_LOAD_DAY,
     codes: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Fill working-day quotes forward for one code, several or all, and store the calendar."""
@@ -31,14 +29,14 @@ def working_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_forward_carry_in(
-    spark: SparkSession, folder: str, start: date = date(2025, 1, 1), end: date = LAST_DAY
+    spark: SparkSession, folder: str, start: date = date(2025, 1, 1), end: date = NEXT_LOAD_DAY
 ) -> DataFrame:
     """Fill quotes forward using every earlier one, weekends included, and show their age."""
     return rates.quote_ages(read_table(spark, folder, "rate_quotes"), start, end)
 
 
 def rate_monthly_summary(
-    spark: SparkSession, folder: str, start: date = date(2024, 5, 1), end: date = LAST_DAY
+    spark: SparkSession, folder: str, start: date = date(2024, 5, 1), end: date = NEXT_LOAD_DAY
 ) -> DataFrame:
     """Each instrument's filled quotes by month: first, last, lowest, highest and mean."""
     return rates.monthly_summary(read_table(spark, folder, "rate_quotes"), start, end)

@@ -5,14 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.plans import staffing
-from chronomart.queries.common import LAST_LOAD, end_as_text, read_histories
+from chronomart.queries.common import LAST_LOAD, LAST_LOAD_DAY, end_as_text, read_histories
 from chronomart.sources.tables import read_table
 
-LAST_DAY = LAST_LOAD.date()
-
 
 def employee_daily_workload(
-    spark: SparkSession, folder: str, through: date = LAST_DAY
+    spark: SparkSession, folder: str, through: date = LAST_LOAD_DAY
 ) -> DataFrame:
     """What each employee really held on each day."""
     return staffing.daily_workload(read_table(spark, folder, "assignment_hist"), through)

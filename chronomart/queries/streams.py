@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, STATUS_LOG
-from chronomart.queries.common import NEXT_LOAD, end_as_text, open_warehouse, read_logs
+from chronomart.queries.common import (
+    NEXT_LOAD,
+    NEXT_LOAD_DAY,
+    end_as_text,
+    open_warehouse,
+    read_logs,
+)
 from chronomart.sources.tables import read_table
 from chronomart.streaming import events, histories, latest
 from chronomart.streaming.replay import replay_files, replay_tables
 
-LAST_DAY = NEXT_LOAD.date()
-
 
 def stream_history_load(
     spark: SparkSession, folder: str, target: str | None = None, load_time: datetime = NEXT_LOAD
@@ -62,7 +66,7 @@ def stream_current_state(spark: SparkSession, folder: str, target: str | None =
 
 
 def stream_rate_calendar(
-    spark: SparkSession, folder: str, target: str | None = None, through: date = LAST_DAY
+    spark: SparkSession, folder: str, target: str | None = None, through: date = NEXT_LOAD_DAY
 ) -> DataFrame:
     """Keep the filled rate calendar current, refilling days when a quote is late or corrected."""
     store = open_warehouse(spark, target)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from chronomart.functions import csv_dialect
 from chronomart.functions.ordering import filled
+from chronomart.operators.joins import join_null_safe
 from chronomart.operators.split_window import SplitWindow
 from chronomart.sources.scratch import materialize, materialize_measured, observe
 
@@ -141,7 +142,7 @@ def _unfold(lines: DataFrame, line_end: str) -> DataFrame:
     record = ["file_name", "_record"]
     closes = (F.sum(quotes) % 2 == 0) & (F.sum(F.octet_length("record_text")) <= MAX_RECORD_BYTES)
     verdicts = grouped.groupBy(*record).agg(closes.alias("_closes"))
-    kept = grouped.join(verdicts, record).where(F.col("_closes") | starts_record)
+    kept = join_null_safe(grouped, verdicts, record).where(F.col("_closes") | starts_record)
     in_order = F.sort_array(F.collect_list(F.struct(POSITION, "record_text")))["record_text"]
     return (
         kept.groupBy(*record)

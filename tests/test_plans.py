@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from chronomart.operators.joins import join_null_safe
 from chronomart.operators.temporal import expand_to_days
 from chronomart.queries import accounts, change_data, checks, histories, rates, status_flow
 from chronomart.sources.tables import read_table
@@ -61,3 +62,16 @@ def test_the_combined_audits_stay_small_enough_for_the_jvm_to_compile(spark, sma
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(accounts.account_audit_by_bank(spark, small_tables), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_with_their_totals(spark):
+    rows = spark.range(50_000).selectExpr("id", "if(id % 100 = 0, id, 0) AS k")
+    joined = join_null_safe(rows, rows.groupBy("k").count(), ["k"], "left").groupBy("k").max()
+    sensitive = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, sensitive):
+        joined.collect()
+    assert "skew=true" in plan_of(joined)

@@ -1,5 +1,6 @@
 import os
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from chronomart.plans import loading
 from chronomart.plans.feeds import STATUS_LOG
 from chronomart.sources.tables import SCHEMAS
 from chronomart.streaming import events, histories, latest
+from chronomart.streaming.replay import replay_tables
 from tests.support import OPEN, assert_rows, at, table
 
 SPEC = STATUS_LOG.spec
@@ -109,6 +111,16 @@ def test_an_older_event_does_not_revive_a_deleted_order(warehouse, statuses):
         assert_rows(latest.read_current_state(warehouse, SPEC).select("status_id"), expected)
 
 
+def test_a_backfill_does_not_disturb_the_live_job(spark, warehouse, statuses):
+    job = partial(latest.current_state, spec=SPEC)
+    statuses.send((10, "I", 0))
+    job(statuses.stream).catch_up(warehouse)
+    replay_tables(warehouse, [table(spark, "status_log", [(2, 20, at(0), "I", at(0))])], job)
+    statuses.send((11, "U", 5))
+    job(statuses.stream).catch_up(warehouse)
+    assert_rows(latest.read_current_state(warehouse, SPEC).select("status_id"), [(11,), (20,)])
+
+
 def test_late_events_correct_the_timeline(warehouse, statuses, assignments):
     job = histories.order_timeline(statuses.stream, assignments.stream)
     assignments.send((5, "I", 10), (5, "D", 40))
