@@ -7,9 +7,10 @@ and streaming work from that description alone.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType, VarcharType
 
+from chronomart.functions.times import month_id
 from chronomart.sources import tables
 from chronomart.spec import EVENT, LINED_UP, HistorySpec
 
@@ -23,6 +24,10 @@ class Feed:
     """A source table that arrives as a change log or else as full snapshots.
 
     ``columns`` declares its keys and attributes, in the order in which files list them.
+
+    ``filed_by`` turns the day on which a version starts into the number of its partition. A load
+    rewrites the partitions that it changes, so ``date_id`` suits frequent loads of a large history.
+    It cannot be changed once the history exists.
     """
 
     name: str
@@ -31,6 +36,7 @@ class Feed:
     spec: HistorySpec
     is_log: bool
     source_name: str
+    filed_by: Callable[[Column], Column] = month_id
 
     @property
     def stage(self) -> str:
@@ -50,6 +56,9 @@ class Feed:
         spec = self.spec
         return spec.log_columns if self.is_log else [*spec.keys, *spec.tracked_attributes]
 
+    def partition(self) -> Column:
+        return self.filed_by(self.spec.validity.first_day())
+
     def record_schema(self) -> StructType:
         """The fields of one CSV record."""
         schema, spec = StructType.fromDDL(self.columns), self.spec

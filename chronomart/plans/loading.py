@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import instant, month_id, utc
+from chronomart.functions.times import instant, utc
 from chronomart.operators.calendars import date_dimension
 from chronomart.operators.cdc import stage_rows
 from chronomart.operators.history import (
@@ -72,10 +72,10 @@ def load_feed(
 ) -> TaskResult:
     """Stage a feed, merge it into its history and log the counts.
 
-    Histories are filed by the month in which a version starts, and only months in which something
-    changes are replaced. A snapshot with a bad file or bad keys is refused as a whole, since its
-    missing rows would be taken for deletes. With ``check``, the versions that the merge wrote are
-    checked too, which unlike ``check_histories`` costs no more than the load itself.
+    Only the partitions of the history in which something changes are replaced. A snapshot with a
+    bad file or bad keys is refused as a whole, since its missing rows would be taken for deletes.
+    With ``check``, the versions that the merge wrote are checked too, which unlike
+    ``check_histories`` costs no more than the load itself.
     """
     staged = stage_load(transaction, feed, source, load_time)
     transaction.ensure(feed.history, feed.history_schema())
@@ -136,17 +136,13 @@ def repair(transaction: Transaction, feed: Feed) -> int:
     repaired, taken_out = repair_history(transaction.read(feed.history), feed.spec)
     _, set_aside = run_together(
         transaction.spark,
-        lambda: transaction.replace(feed.history, repaired, _start_month(feed)),
+        lambda: transaction.replace(feed.history, repaired, feed.partition()),
         lambda: transaction.append(feed.side_table, taken_out),
     )
     log.info("%s: %d rows moved to %s", feed.history, set_aside, feed.side_table)
     return set_aside
 
 
-def _start_month(feed: Feed) -> Column:
-    return month_id(feed.spec.validity.first_day())
-
-
 def _findings(feed: Feed, versions: DataFrame, log_time: datetime, scope: str) -> DataFrame:
     counts = quality_report({feed.history: versions}, feed.spec.keys, log_time, feed.spec.validity)
     return counts.withColumn("scope", F.lit(scope))
@@ -163,5 +159,5 @@ def _merge_stage(
         merged, reach = scd2_revise_cdc(history, *arguments)
     else:
         merged, reach = scd2_from_cdc(*arguments).withColumn(CHANGE, F.lit(ADDED)), None
-    table = PartitionedTable(transaction, feed.history, _start_month(feed))
+    table = PartitionedTable(transaction, feed.history, feed.partition())
     return table.apply_merge(merged, reach)

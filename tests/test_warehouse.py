@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart import Feed, HistorySpec, Warehouse, run_load
+from chronomart.functions.times import date_id
 from chronomart.operators.reach import Reach
 from chronomart.plans import loading, marts
 from chronomart.plans.feeds import CHANGE_LOGS, EMPLOYEE_DICT, FEEDS, STATUS_DICT, STATUS_LOG
@@ -13,10 +16,10 @@ from tests.support import OPEN, assert_rows, at, table, tuples
 MONTH = 31 * 86_400
 
 
-def load_events(warehouse, *events):
+def load_events(warehouse, *events, feed=STATUS_LOG):
     """Load (order, status, second) updates and return the counts."""
     rows = [(order, status, at(0), "U", at(second)) for order, status, second in events]
-    (result,) = warehouse.load({STATUS_LOG: table(warehouse.spark, "status_log", rows)}, NEXT_LOAD)
+    (result,) = warehouse.load({feed: table(warehouse.spark, "status_log", rows)}, NEXT_LOAD)
     return result.counts
 
 
@@ -88,6 +91,15 @@ def test_a_load_replaces_only_the_months_it_changes(warehouse):
     )
 
 
+def test_a_history_can_be_filed_by_day(warehouse):
+    by_day = replace(STATUS_LOG, filed_by=date_id)
+    load_events(warehouse, (1, 10, 0), (1, 11, 86_400), feed=by_day)
+    before = warehouse.snapshot().tables[by_day.history]
+    assert load_events(warehouse, (1, 12, 86_401), feed=by_day) == MergeCounts(1, 1, 1, 1)
+    replaced = before - warehouse.snapshot().tables[by_day.history]
+    assert list(replaced.paths.values()) == [20240102]
+
+
 def test_a_merge_that_loses_rows_is_not_published(warehouse, monkeypatch):
     load_events(warehouse, (1, 10, 0), (2, 10, 0))
     monkeypatch.setattr(Reach, "outside", lambda self, stored: stored.limit(0))
