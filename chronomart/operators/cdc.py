@@ -145,19 +145,14 @@ def cdc_increment(log: DataFrame, history: DataFrame, spec: HistorySpec) -> Data
     An event is loaded if a version has its key, attributes, time and deletion, null equal to null.
     A version that remembers its event must also agree on the operation and creation time.
     """
-    events = timed_events(log, spec)
-    # Versions older than the whole log cannot match, and their files need not be read.
-    recent = history.where(
-        F.col(spec.validity.start) >= events.agg(F.min(spec.changed_at)).scalar()
-    )
-    loaded = recent.select(
+    loaded = history.select(
         *spec.row_columns,
         F.col(spec.validity.start).alias(spec.changed_at),
         F.col(spec.deleted_flag).alias("_deletes"),
         (F.col(EVENT) if EVENT in history.columns else F.lit(None)).alias(EVENT),
     )
     return join_null_safe(
-        events.distinct().withColumn("_deletes", is_delete(spec)),
+        timed_events(log, spec).distinct().withColumn("_deletes", is_delete(spec)),
         loaded.distinct(),
         [*spec.row_columns, spec.changed_at, "_deletes"],
         "left_anti",

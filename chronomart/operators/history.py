@@ -63,15 +63,21 @@ def scd2_revise_cdc(
     merge has lined up yet: they may have gaps or overlaps, so all of their key's are taken.
     """
     validity = spec.validity
-    increment = materialize(cdc_increment(log, history, spec))
-    added = _open_versions(increment, spec, load_time, source_name)
     trusted = F.col(LINED_UP).eqNullSafe(True) if LINED_UP in history.columns else F.lit(False)
-    in_reach = ~trusted | (validity.tick_after() >= F.col("_first_new"))
-    reach = Reach.of(added, spec.keys, in_reach, _first_new=F.min(validity.first_tick()))
+    in_reach = ~trusted | (validity.tick_after() >= validity.to_ticks("_earliest"))
+
+    def reach_of(events: DataFrame) -> Reach:
+        return Reach.of(events, spec.keys, in_reach, _earliest=F.min(spec.changed_at))
+
+    # The history is read once, for the versions that the log could repeat or change.
+    nearby = materialize(reach_of(timed_events(log, spec)).inside(history))
+    increment = materialize(cdc_increment(log, nearby, spec))
+    reach = reach_of(increment)
 
-    stored = materialize(reach.inside(history)).withColumn("_stored", F.struct(validity.end))
+    added = _open_versions(increment, spec, load_time, source_name)
+    window = SplitWindow.fit(union_all([added, nearby]), spec.keys, _version_order(spec))
+    stored = reach.inside(nearby).withColumn("_stored", F.struct(validity.end))
     versions = union_all([added, stored])
-    window = SplitWindow.fit(versions, spec.keys, _version_order(spec))
     moved = ~F.col(validity.end).eqNullSafe(F.col("_stored")[validity.end])
     change = F.when(F.col("_stored").isNull(), ADDED).when(moved, ENDED).otherwise(KEPT)
     revised = _chain(versions, spec, window).withColumns({LINED_UP: F.lit(True), CHANGE: change})

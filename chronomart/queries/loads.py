@@ -1,6 +1,7 @@
 """Warehouse loads: whole runs and their single steps."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from chronomart.plans.feeds import (
     STATUS_LOG,
     Feed,
 )
-from chronomart.plans.loading import CALENDAR, TASK_LOG, Source
+from chronomart.plans.loading import CALENDAR, TASK_LOG, Source, load_feed
 from chronomart.queries.common import (
     LAST_LOAD,
     NEXT_LOAD,
@@ -31,12 +32,17 @@ from chronomart.queries.common import (
     read_logs,
     read_sources,
 )
+from chronomart.session import run_together
 from chronomart.sources.tables import read_table
 from chronomart.spec import BOOKKEEPING, EVENT
 
 MONTHLY_LOADS = (utc("2025-02-28 23:00:00"), utc("2025-03-31 23:00:00"), NEXT_LOAD)
 
 
+class _Stopped(Exception):
+    """The stop in the recovery drill."""
+
+
 def warehouse_load_run(
     spark: SparkSession, folder: str, target: str | None = None, load_time: datetime = NEXT_LOAD
 ) -> DataFrame:
@@ -75,16 +81,28 @@ def warehouse_load_restart(
     target: str | None = None,
     load_times: Sequence[datetime] = MONTHLY_LOADS,
 ) -> DataFrame:
-    """A recovery drill: three loads into empty histories, the second cut short and run again."""
+    """A recovery drill: three loads into empty histories, the second cut short and run again.
+
+    It stops with the status history merged, and the assignment history written but not published.
+    """
     logs = read_logs(spark, folder)
     first, second, last = load_times
 
     def logged_by(moment: datetime, *feeds: Feed) -> dict[Feed, DataFrame]:
         return {feed: logs[feed].where(F.col("updated_dttm") <= instant(moment)) for feed in feeds}
 
+    def stop_before_publishing(feed: Feed) -> None:
+        with suppress(_Stopped), interrupted.transaction() as transaction:
+            load_feed(transaction, feed, logged_by(second, feed)[feed], second)
+            raise _Stopped
+
     interrupted = open_warehouse(spark, target)
     interrupted.load(logged_by(first, *CHANGE_LOGS), first)
-    interrupted.load(logged_by(second, STATUS_LOG), second)
+    run_together(
+        spark,
+        lambda: interrupted.load(logged_by(second, STATUS_LOG), second),
+        lambda: stop_before_publishing(ASSIGNMENT_LOG),
+    )
 
     restarted = open_warehouse(spark, interrupted.root)
     restarted.load(logged_by(second, *CHANGE_LOGS), second)

@@ -45,8 +45,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing those with the same keys. The keys must decide the partition."""
         fresh = self._write(rows)
-        written = self._read(fresh)
-        self._swap(fresh, fresh.paths.values(), lambda old: old.join(written, [*keys], "left_anti"))
+        taken, touched = self._read(fresh).select(*keys), fresh.paths.values()
+        self._swap(fresh, touched, lambda old: join_null_safe(old, taken, keys, "left_anti"))
 
     def keep_greatest(self, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
         """Upsert the rows that outrank the stored ones, so that arrival order has no effect."""

@@ -27,16 +27,18 @@ CASCADES = "cascade_events"
 def new_events(changes: DataFrame, history: DataFrame, spec: HistorySpec) -> StreamJob:
     """Append each event once, however late it is repeated, unless the history already holds it.
 
-    The output is the memory of what has passed, so no state store grows without end. A repeat has
-    the time of its original, which spares reading the output from before the batch's first event.
+    The output is the memory of what has passed, so no state store grows without end. Of it and of
+    the history, only the batch's keys from their earliest event on are compared.
     """
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(timed_events(batch, spec), transaction.spark)
         transaction.ensure(NEW_EVENTS, arrivals.schema)
-        earliest = arrivals.agg(F.min(spec.changed_at)).scalar()
-        passed = transaction.read(NEW_EVENTS).where(F.col(spec.changed_at) >= earliest)
-        unloaded = cdc_increment(arrivals, history, spec)
+        time = F.col(spec.changed_at)
+        reach = Reach.of(arrivals, spec.keys, time >= F.col("earliest"), earliest=F.min(time))
+        passed = reach.inside(transaction.read(NEW_EVENTS))
+        loaded = reach.inside(history.withColumn(spec.changed_at, F.col(spec.validity.start)))
+        unloaded = cdc_increment(arrivals, loaded, spec)
         unseen = join_null_safe(unloaded, passed, spec.log_columns, "left_anti")
         transaction.append(NEW_EVENTS, unseen)
 
