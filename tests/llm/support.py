@@ -51,3 +51,19 @@ def bag(rows) -> Counter:
 def stored_rows(spark: SparkSession, folder: str, table: str = "documents") -> list[tuple]:
     """The first two columns of a stored table."""
     return [tuple(row[:2]) for row in spark.read.parquet(f"{folder}/{table}.parquet").collect()]
+
+
+def smallest_reachable(links):
+    """A function from an id to the smallest id that the links connect it with."""
+    parents = {}
+
+    def root(node):
+        while node in parents:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        if low != high:
+            parents[high] = low
+    return root
