@@ -5,16 +5,36 @@ They take ``(spark, folder)``, where the folder holds ``documents``, ``benchmark
 be compared cheaply; call the operators themselves for the texts, spans and ids.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm import bpe
+from chronomart.llm.classifier_chain import Chain
 from chronomart.llm.decontamination import find_contamination
+from chronomart.llm.embedding_dedup import group_near_vectors
+from chronomart.llm.license_scan import scan_licenses
+from chronomart.llm.license_templates import PHRASES
+from chronomart.llm.near_dedup import group_near_duplicates
+from chronomart.llm.pseudonyms import pseudonymise
+from chronomart.llm.secret_scan import find_secrets
 from chronomart.llm.substring_dedup import remove_repeats
 from chronomart.llm.token_counts import count_tokens
+from chronomart.llm.toxicity import score_toxicity, train_toxicity_chain
 
 CONTEXT_TOKENS = 2048
 
+# The categories of the public Jigsaw toxic comment data, from the commonest to the rarest.
+FINER_CATEGORIES = ("obscene", "insult", "severe_toxic", "identity_hate", "threat")
+
+# The kinds of secret that the report counts one by one.
+BASE_SECRETS = ("assign", "access", "hex")
+
+# Spark hides the values of settings with "secret" in their names from its logs.
+PSEUDONYM_SETTING = "spark.chronomart.pseudonymSecret"
+TRIAL_KEY = "public key for trial runs"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -25,7 +45,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
-    items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
+    items = _sorted_set(F.array_compact("matches.item_id"))
     return found.select(
         "doc_id",
         "n_words",
@@ -37,6 +57,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_chain(spark: SparkSession, folder: str) -> Chain:
+    """The chain that ``labels`` supports: ``junk`` (spam and other low quality), then ``toxic``.
+
+    Finer categories, such as insults or threats, go in between if the table has columns for them.
+    """
+    labels = read_table(spark, folder, "labels").withColumn("junk", 1 - F.col("quality"))
+    categories = ["junk", *(name for name in FINER_CATEGORIES if name in labels.columns), "toxic"]
+    return train_toxicity_chain(read_table(spark, folder, "documents"), labels, categories)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability in every labelled category, and whether it is toxic."""
+    return score_toxicity(read_table(spark, folder, "documents"), toxicity_chain(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the model's context."""
     counts = count_tokens(read_table(spark, folder, "documents"), bpe.load_vocabulary(tokenizer))
@@ -54,6 +94,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, and the weight of its best evidence.
+
+    The ``base`` columns and the two word places cover the three plain phrases alone.
+    """
+    phrases = [template.label for template in PHRASES]
+    base = F.filter("matches", lambda match: match["label"].isin(phrases))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        _length(base).alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(_sorted_set(base["label"]), ",").alias("base_labels"),
+        F.array_join(_sorted_set("matches.label"), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.weight"), F.lit(0.0)).alias("score"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document encoded into token ids and decoded again."""
     vocabulary = bpe.load_vocabulary(tokenizer)
@@ -66,6 +125,48 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document, as ``kind:start:end``, with counts of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(_length(of_kinds(kind)).alias(f"n_{kind}") for kind in BASE_SECRETS),
+        _digest(_span_list(of_kinds(*BASE_SECRETS))).alias("base_sha256"),
+        _span_list("secrets").alias("spans"),
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Each document with its personal data replaced, and where it was, as ``kind:start:end``.
+
+    Without ``key`` or the setting ``spark.chronomart.pseudonymSecret`` this is a trial run, whose
+    pseudonyms anyone can reverse.
+    """
+    key = key or spark.conf.get(PSEUDONYM_SETTING, None)
+    if not key:
+        warnings.warn(f"{PSEUDONYM_SETTING} is not set; using a public key", stacklevel=2)
+    return pseudonymise(read_table(spark, folder, "documents"), key or TRIAL_KEY).select(
+        "doc_id", "text", _length("spans").alias("n_replaced"), _span_list("spans").alias("spans")
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one to keep."""
+    return group_near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def _sorted_set(values: Column | str) -> Column:
+    return F.sort_array(F.array_distinct(values))
+
+
+def _span_list(spans: Column | str) -> Column:
+    texts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    return F.array_join(texts, ",")
+
+
 def _length(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

@@ -23,12 +23,14 @@ NON_SPACE = _byte_class(bytes(set(range(256)) - set(string.whitespace.encode()))
 class Words:
     """The words of several texts in a row, as ``ids`` into the shard's own ``vocabulary``.
 
-    Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``.
+    Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``. ``followers`` has the byte
+    after each word, a space at the end of a text.
     """
 
     ids: np.ndarray
     offsets: np.ndarray
     vocabulary: pa.Array
+    followers: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -57,4 +59,5 @@ def split_words(texts: pa.Array, alphabet: bytes, fold_case: bool = True) -> Wor
     letters = np.frombuffer(spaced.lower() if fold_case else spaced, np.uint8)[inside]
     encoded = binary_array(letters, offsets_of(ends - starts)).dictionary_encode()
     first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
-    return Words(encoded.indices.to_numpy(), first_words, encoded.dictionary)
+    followers = np.frombuffer(spaced, np.uint8)[1:][ends]
+    return Words(encoded.indices.to_numpy(), first_words, encoded.dictionary, followers)
