@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SURPLUS = "_surplus"
+
 
 def join_null_safe(
     left: DataFrame,
@@ -31,8 +33,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def row_surplus(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``differing_rows``, with their ``_copies`` in ``one`` and its ``SURPLUS`` of them."""
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    balance = signed.groupBy(*one.columns).agg(
+        F.count_if(F.col("_sign") > 0).alias("_copies"), F.sum("_sign").alias(SURPLUS)
+    )
+    return balance.where(F.col(SURPLUS) != 0)
+
+
 def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
     """The distinct rows that two tables do not hold equally often."""
-    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
-    balance = signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_surplus"))
-    return balance.where(F.col("_surplus") != 0).drop("_surplus")
+    return row_surplus(one, other).select(*one.columns)

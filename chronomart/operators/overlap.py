@@ -27,6 +27,9 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 # The cells of each grid level are 2**6 times as wide as those of the level below.
 BITS_PER_LEVEL = 6
 
+# Keys are counted in a sample that holds this many rows of one that is just crowded.
+SAMPLED_ROWS = 30
+
 
 def overlap_join(
     left: DataFrame,
@@ -39,6 +42,7 @@ def overlap_join(
     right_validity: Validity = CLOSED,
     prefix: str = "right_",
     right_is_dictionary: bool = False,
+    may_be_crowded: bool = True,
 ) -> DataFrame:
     """Join rows that have the same non-null key and overlapping validity.
 
@@ -51,7 +55,8 @@ def overlap_join(
 
     ``right_is_dictionary`` says that many left rows per key are normal. Unless a key also has many
     versions, they are then left to Spark, which broadcasts the dictionary if it is small and splits
-    skewed partitions if it is not.
+    skewed partitions if it is not. A caller that has already set the ``crowded_keys`` aside saves
+    the search for them with ``may_be_crowded=False``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -69,7 +74,7 @@ def overlap_join(
         versions = versions.withColumnsRenamed(partner).hint("merge")
         return rows.join(versions, [*same_key, overlap], how).drop(*partner.values())
 
-    crowded = _crowded_keys(left, right, on, right_is_dictionary)
+    crowded = crowded_keys(left, right, on, right_is_dictionary) if may_be_crowded else None
     if crowded is None:
         return join_by_key(left, right)
 
@@ -107,18 +112,23 @@ def overlaps(left: Validity, right: Validity, bounds: Bounds) -> Column:
     return proper & ((left_start == right_start) | crossing)
 
 
-def _crowded_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_is_dictionary: bool
+def crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_is_dictionary: bool = False
 ) -> Reach | None:
-    """The keys with many rows on both sides, or too many for one task on either."""
+    """The keys with many rows on both sides, or too many for one task on either.
+
+    They are judged from a sample, since they only decide between two plans with the same result.
+    """
     many = limits.CROWDED_KEY_VERSIONS.of(right.sparkSession)
     too_many = limits.HOT_KEY_ROWS.of(right.sparkSession)
+    share = min(SAMPLED_ROWS / max(min(many, too_many), 1), 1.0)
     lefts, rights = F.col("_lefts"), F.col("_rights")
 
     def counted(df: DataFrame) -> DataFrame:
-        is_left = F.col("_is_left")
-        return df.groupBy(*on).agg(
-            F.count_if(is_left).alias("_lefts"), F.count_if(~is_left).alias("_rights")
+        is_left, groups = F.col("_is_left"), df.sample(share, seed=0).groupBy(*on)
+        return groups.agg(
+            (F.count_if(is_left) / share).alias("_lefts"),
+            (F.count_if(~is_left) / share).alias("_rights"),
         )
 
     right_keys = right.select(*on, F.lit(False).alias("_is_left"))

@@ -46,5 +46,9 @@ class Reach:
     def inside(self, stored: DataFrame) -> DataFrame:
         return join_null_safe(stored, self.groups, self.keys, "left_semi", self.condition)
 
+    def beside(self, stored: DataFrame) -> DataFrame:
+        """The rows ``inside``, with the summaries of their keys."""
+        return join_null_safe(stored, self.groups, self.keys, "inner", self.condition)
+
     def outside(self, stored: DataFrame) -> DataFrame:
         return join_null_safe(stored, self.groups, self.keys, "left_anti", self.condition)

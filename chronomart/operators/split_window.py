@@ -64,14 +64,16 @@ class SplitWindow:
         df: DataFrame,
         sums: Mapping[str, Column] | None = None,
         maxima: Mapping[str, Column] | None = None,
+        minima: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add sums and maxima over each row and the rows before it, skipping nulls.
+        """Add sums, maxima and minima over each row and the rows before it, skipping nulls.
 
         Rows that tie in the order cannot be split, so ``group`` them first if they may be many.
         """
-        sums, maxima = sums or {}, maxima or {}
-        values = {**sums, **maxima}
-        function = {name: F.sum if name in sums else F.max for name in values}
+        sums, maxima, minima = sums or {}, maxima or {}, minima or {}
+        values = {**sums, **maxima, **minima}
+        kinds = ((sums, F.sum), (maxima, F.max), (minima, F.min))
+        function = {name: aggregate for names, aggregate in kinds for name in names}
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = {name: function[name](value).over(so_far) for name, value in values.items()}
         if self.slices is None:
@@ -81,7 +83,7 @@ class SplitWindow:
             own, before = F.col(name), F.col("_carried")[name]
             if name in sums:
                 return F.coalesce(own + before, own, before).alias(name)
-            return F.greatest(own, before).alias(name)
+            return (F.greatest if name in maxima else F.least)(own, before).alias(name)
 
         totals = [function[name](value).alias(name) for name, value in values.items()]
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)

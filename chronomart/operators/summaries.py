@@ -56,7 +56,8 @@ def group_profile(
 
     ``members`` counts the distinct members and ``member_rows`` their rows. ``flag_share`` is the
     number of rows with the flag set, over those where ``share_of`` (by default the flag) is known,
-    and ``other_share`` the rest. ``lowest``, ``highest`` and ``mean`` describe the measure.
+    and ``other_share`` the rest; both are null if the flag is never known. ``lowest``, ``highest``
+    and ``mean`` describe the measure.
     """
     rows = F.col(weight) if weight else F.lit(1)
 
@@ -64,6 +65,7 @@ def group_profile(
         return F.sum(F.when(condition, rows).otherwise(0))
 
     share = rounded_ratio(rows_with(F.col(flag)), rows_with(F.isnotnull(share_of or flag)))
+    share = F.when(F.count(flag) > 0, share)
     return [
         F.count_distinct(member).alias("members"),
         rows_with(F.isnotnull(member)).alias("member_rows"),

@@ -43,13 +43,13 @@ def point_in_time_join(
 
     def at_each_moment(history: DataFrame) -> DataFrame:
         in_range = (F.col(validity.start) <= literals[-1]) & validity.reaches(literals[0])
-        dated = history.where(in_range).withColumn(AS_OF, F.explode(F.array(*literals)))
-        return dated.where(validity.contains(F.col(AS_OF)))
+        covered = F.filter(F.array(*literals), lambda moment: validity.contains(moment))
+        return history.where(in_range).withColumn(AS_OF, F.explode(covered))
 
     joined = at_each_moment(base)
     for history, on in others:
-        partner = at_each_moment(history).drop(validity.start, validity.end)
-        joined = joined.join(partner, [AS_OF, *on], how)
+        partner = at_each_moment(history.where(filled(*on))).drop(validity.start, validity.end)
+        joined = join_null_safe(joined, partner, [AS_OF, *on], how)
     return joined
 
 

@@ -10,6 +10,7 @@ from chronomart.functions.times import DAY_SECONDS, date_id, second_of_day
 from chronomart.operators.graphs import connected_components
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.lookups import flatten_history, lookup_version
+from chronomart.operators.overlap import crowded_keys, overlap_join
 from chronomart.operators.sequences import value_changes
 from chronomart.operators.spans import (
     DAYS,
@@ -21,7 +22,7 @@ from chronomart.operators.spans import (
     subtract_spans,
 )
 from chronomart.operators.summaries import group_mode, group_profile
-from chronomart.operators.temporal import temporal_intersect
+from chronomart.operators.temporal import clip_to_shared_span, temporal_intersect
 from chronomart.plans.feeds import ASSIGNMENT_LOG, Histories
 from chronomart.plans.reports import BOUNDS, PERSON
 from chronomart.plans.vocabulary import age_group, final_statuses, hour_band, undeleted
@@ -97,14 +98,32 @@ def peak_load(histories: Histories, moment: datetime) -> DataFrame:
 
 
 def double_assignments(assignments: DataFrame) -> DataFrame:
-    """The periods in which two employees held the same order."""
+    """The periods in which two employees held the same order.
+
+    In a crowded order, each assignment first finds its colleagues among the unbroken stretches for
+    which others held the order. So one employee's own assignments are never paired.
+    """
     held = undeleted(assignments, "order_id", "employee_id")
-    held = held.select("order_id", "employee_id", *BOUNDS).distinct()
+    held = held.select("order_id", "employee_id", *BOUNDS)
     other = held.withColumnRenamed("employee_id", "other_employee_id")
-    pairs = temporal_intersect(held, other, ["order_id"], "inner")
-    return pairs.where(F.col("employee_id") < F.col("other_employee_id")).select(
-        "order_id", "employee_id", "other_employee_id", *BOUNDS
-    )
+    in_order, colleague = F.expr("employee_id < other_employee_id"), ["order_id", "other_employee_id"]
+
+    def shared(rows: DataFrame, others: DataFrame, on: list[str], may_be_crowded: bool) -> DataFrame:
+        sides = rows.distinct(), others.distinct()
+        pairs = overlap_join(*sides, on, bounds="closed", may_be_crowded=may_be_crowded)
+        periods = clip_to_shared_span(pairs.where(in_order), CLOSED, CLOSED.prefixed("right_"))
+        return periods.select("order_id", "employee_id", "other_employee_id", *BOUNDS)
+
+    crowded = crowded_keys(held, other, ["order_id"])
+    if crowded is None:
+        return shared(held, other, ["order_id"], may_be_crowded=False)
+    rows = materialize(crowded.inside(held).distinct())
+    others = rows.toDF(*other.columns)
+    stretches = materialize(merge_spans(others, colleague))
+    met = overlap_join(rows, stretches, ["order_id"], bounds="closed").where(in_order)
+    contested = materialize(met.select(*rows.columns, "other_employee_id"))
+    ordinary = shared(crowded.outside(held), crowded.outside(other), ["order_id"], False)
+    return ordinary.unionByName(shared(contested, others, colleague, may_be_crowded=True))
 
 
 def unassigned_periods(status: DataFrame, assignments: DataFrame, moment: datetime) -> DataFrame:

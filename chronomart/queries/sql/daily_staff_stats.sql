@@ -11,7 +11,7 @@ WITH counted AS (
 )
 SELECT date_id, min(started) AS first_order_start_dttm, max(ended) AS last_order_end_dttm,
        count(employee_id) AS employee_num, count(DISTINCT employee_id) AS uniq_employee_num,
-       (round(100 * count(*) FILTER (sex_flg) / nullif(employee_num, 0)) / 100)::DECIMAL(14, 2)
+       (round(100 * sum(sex_flg::INT) / nullif(employee_num, 0)) / 100)::DECIMAL(14, 2)
          AS male_prp_num,
        (1 - male_prp_num)::DECIMAL(14, 2) AS female_prp_num, avg(age_num) AS avg_age_num,
        first(age_group ORDER BY age_votes DESC, started, age_group) AS most_active_age_group,

@@ -57,8 +57,11 @@ class Validity:
 
     def last_day(self) -> Column:
         """The UTC day of the last tick that the version covers."""
-        last = self.from_ticks(self.tick_after() - 1)
-        return last if self.in_days else utc_date(last)
+        return self.day_of(self.tick_after() - 1)
+
+    def day_of(self, tick: Column) -> Column:
+        moment = self.from_ticks(tick)
+        return moment if self.in_days else utc_date(moment)
 
     def end_before(self, next_start: Column) -> Column:
         """The end of a version whose successor starts at ``next_start``; open without one."""

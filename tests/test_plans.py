@@ -4,12 +4,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chronomart.operators.joins import join_null_safe
-from chronomart.operators.temporal import expand_to_days
+from chronomart.operators.overlap import overlap_join
+from chronomart.operators.temporal import expand_to_days, point_in_time_join
 from chronomart.queries import accounts, change_data, checks, histories, rates, status_flow
 from chronomart.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.support import OPEN, T0, plan_of, settings
+
+SKEW_SENSITIVE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -67,11 +75,23 @@ def test_the_combined_audits_stay_small_enough_for_the_jvm_to_compile(spark, sma
 def test_a_hot_key_is_split_when_rows_are_joined_with_their_totals(spark):
     rows = spark.range(50_000).selectExpr("id", "if(id % 100 = 0, id, 0) AS k")
     joined = join_null_safe(rows, rows.groupBy("k").count(), ["k"], "left").groupBy("k").max()
-    sensitive = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, sensitive):
+    with settings(spark, SKEW_SENSITIVE):
+        joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, staff: overlap_join(rows, staff, ["employee"], right_is_dictionary=True),
+        lambda rows, staff: point_in_time_join(rows, [(staff, ["employee"])], [T0]),
+    ],
+)
+def test_the_busiest_employee_is_split_when_the_dictionary_is_too_large_to_broadcast(spark, join):
+    always = {"valid_from_dttm": F.lit(T0), "valid_to_dttm": F.lit(OPEN)}
+    rows = spark.range(50_000).selectExpr("id", "if(id % 100 = 0, id, 0) AS employee")
+    staff = spark.range(50_000).toDF("employee")
+    joined = join(rows.withColumns(always), staff.withColumns(always)).groupBy("employee").max("id")
+    with settings(spark, SKEW_SENSITIVE):
         joined.collect()
     assert "skew=true" in plan_of(joined)
