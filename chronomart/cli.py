@@ -9,15 +9,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.functions.times import utc, utc_now, utc_text
-from chronomart.plans.feeds import CHANGE_LOGS
+from chronomart.plans.feeds import FEEDS
 from chronomart.plans.warehouse import Warehouse
 from chronomart.queries import all_jobs
 from chronomart.queries.common import open_loaded_warehouse, read_sources
 from chronomart.session import build_session, local_session
 from chronomart.sources.scratch import scratch_scope
-from chronomart.streaming.histories import csv_inbox
+from chronomart.streaming.inbox import InboxRun
 
-_LOGS = {feed.name: feed for feed in CHANGE_LOGS}
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_REFRESHES = ("full", "incremental", "none")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -43,13 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("warehouse")
     load.add_argument("--at", type=utc, help="the load time, UTC; by default now")
     load.add_argument("--route", choices=("table", "csv"), default="table")
-    load.add_argument("--refresh", choices=("full", "incremental", "none"), default="full")
+    load.add_argument("--refresh", choices=_REFRESHES, default="full")
     load.add_argument("--adopt", action="store_true", help="start from the folder's histories")
 
     watch = command("watch", _watch)
-    watch.add_argument("inbox")
+    watch.add_argument("inbox", help=f"a folder with the subfolders {', '.join(_FEEDS)}")
     watch.add_argument("warehouse")
-    watch.add_argument("--feed", choices=_LOGS, required=True)
+    watch.add_argument("--feed", choices=_FEEDS, help="the inbox holds this feed's files directly")
+    watch.add_argument("--refresh", choices=_REFRESHES, default="incremental")
     watch.add_argument("--every", help="such as '10 minutes'; by default, catch up and stop")
 
     show = command("show", _show)
@@ -60,8 +62,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("query")
 
-    command("unused", _unused).add_argument("warehouse")
-
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         summary = inspect.getdoc(job).splitlines()[0]
@@ -101,9 +101,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the change-log files that arrive in a folder."""
-    job = csv_inbox(spark, options.inbox, _LOGS[options.feed])
-    job.start(Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    """Do the whole run from CSV files that arrive in folders, once or continuously."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.feed:
+        run = InboxRun({_FEEDS[options.feed]: options.inbox}, refresh=options.refresh)
+    else:
+        run = InboxRun.of_all_feeds(options.inbox, refresh=options.refresh)
+    if options.every:
+        run.start(warehouse, options.every).awaitTermination()
+    else:
+        _preview(run.catch_up(warehouse).findings)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,23 +124,21 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the start of the result of a query over the warehouse's tables."""
-    Warehouse(spark, options.warehouse).snapshot().create_views()
+    stored = Warehouse(spark, options.warehouse).snapshot()
+    for table in stored.tables:
+        stored.read(table).createOrReplaceTempView(table)
     _preview(spark.sql(options.query))
 
 
-def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders and files of a warehouse that its latest state does not need."""
-    print(*Warehouse(spark, options.warehouse).unused_paths(), sep="\n")
-
-
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs."""
     settings = {name: getattr(options, name) for name in options.settings}
-    result = options.job(spark, options.folder, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _preview(result)
+    with scratch_scope(spark):
+        result = options.job(spark, options.folder, **settings)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            _preview(result)
 
 
 def _preview(df: DataFrame) -> None:

@@ -6,6 +6,7 @@ A change log has one row per event: the row's key and attributes, its creation t
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from chronomart.spec import EVENT, FINGERPRINT, LOADED_AT, HistorySpec
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
+# How a load treats an event in the same second as a stored version of its key.
+# "stored_first": the later load wins, and adds nothing if the version would look the same.
+# "order_free": the events alone decide, so the split into loads and their order have no effect.
+MergeRule = Literal["stored_first", "order_free"]
+
 
 def operation_rank(operation: Column | str) -> Column:
     """The order of events within one second: inserts first, deletes last."""
@@ -69,13 +75,17 @@ def cdc_capture(
 
 
 def cdc_capture_series(
-    snapshots: DataFrame, specs: Sequence[HistorySpec], taken_at: str = TAKEN_AT
+    snapshots: DataFrame,
+    specs: Sequence[HistorySpec],
+    taken_at: str = TAKEN_AT,
+    times: DataFrame | None = None,
 ) -> list[DataFrame]:
     """For each spec, the change log between all successive snapshots, in a single join.
 
-    An event is timed by the first snapshot that shows it.
+    An event is timed by the first snapshot that shows it. ``times`` lists when snapshots were
+    taken, if some may be empty.
     """
-    series = with_adjacent_snapshots(snapshots, taken_at)
+    series = with_adjacent_snapshots(snapshots, taken_at, times)
     earlier = series.where(filled("next_snapshot"))
     later = series.where(filled("previous_snapshot"))
     return [
@@ -139,17 +149,21 @@ def cdc_last_change(log: DataFrame, spec: HistorySpec) -> DataFrame:
     return log.groupBy(*spec.keys).agg(latest.alias("last_dttm"))
 
 
-def cdc_increment(log: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def cdc_increment(
+    log: DataFrame, history: DataFrame, spec: HistorySpec, rule: MergeRule = "stored_first"
+) -> DataFrame:
     """The distinct timed events that the history lacks, which makes reloading a log harmless.
 
     An event is loaded if a version has its key, attributes, time and deletion, null equal to null.
-    A version that remembers its event must also agree on the operation and creation time.
+    Under ``order_free``, a version that remembers its event must also agree on the operation and
+    creation time.
     """
+    compare_details = rule == "order_free" and EVENT in history.columns
     loaded = history.select(
         *spec.row_columns,
         F.col(spec.validity.start).alias(spec.changed_at),
         F.col(spec.deleted_flag).alias("_deletes"),
-        (F.col(EVENT) if EVENT in history.columns else F.lit(None)).alias(EVENT),
+        (F.col(EVENT) if compare_details else F.lit(None)).alias(EVENT),
     )
     return join_null_safe(
         timed_events(log, spec).distinct().withColumn("_deletes", is_delete(spec)),

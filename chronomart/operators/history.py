@@ -4,6 +4,7 @@ The merges mark each row in the column ``change`` as ``kept``, ``closed`` (a sto
 end moved) or ``added``, so that callers can count what a load did and store only what changed.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import any_null, filled
 from chronomart.operators.cdc import (
+    MergeRule,
     cdc_increment,
     event_details,
     is_delete,
@@ -18,7 +20,7 @@ from chronomart.operators.cdc import (
     timed_events,
 )
 from chronomart.operators.copies import repeat_rows
-from chronomart.operators.joins import union_all
+from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.quality import check_null_keys
 from chronomart.operators.reach import Reach
 from chronomart.operators.snapshots import TAKEN_AT, with_adjacent_snapshots
@@ -33,6 +35,15 @@ class SnapshotRefused(ValueError):
     """A snapshot cannot be trusted to be the whole table, so merging it could delete good rows."""
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The marked versions that a merge ``revised``, and the stored ones in its ``reach``."""
+
+    revised: DataFrame
+    replaced: DataFrame
+    reach: Reach
+
+
 def scd2_from_cdc(
     log: DataFrame, spec: HistorySpec, load_time: datetime, source_name: str | None = None
 ) -> DataFrame:
@@ -43,7 +54,7 @@ def scd2_from_cdc(
     end before they start; they stay, so that a reload recognises them.
     """
     versions = _open_versions(timed_events(log, spec), spec, load_time, source_name)
-    window = SplitWindow.fit(versions, spec.keys, _version_order(spec))
+    window = SplitWindow.fit(versions, spec.keys, _version_order(spec, F.lit(False)))
     chained = _chain(window.distinct(versions), spec, window)
     return chained.select(*versions.columns, F.lit(True).alias(LINED_UP))
 
@@ -54,13 +65,14 @@ def scd2_revise_cdc(
     spec: HistorySpec,
     load_time: datetime,
     source_name: str | None = None,
-) -> tuple[DataFrame, Reach]:
-    """The versions that merging a change log writes, and the reach of those they replace.
-
-    A key with new events is lined up afresh from the earliest of them on. A late event is thus
-    slotted in where it belongs, and the result does not depend on how events were split into loads.
-    Older versions and other keys are neither shuffled nor sorted. The exception is versions that no
-    merge has lined up yet: they may have gaps or overlaps, so all of their key's are taken.
+    rule: MergeRule = "stored_first",
+) -> Revision:
+    """What merging a change log changes. ``history`` may leave out versions that it cannot reach.
+
+    A key with new events is lined up afresh from the earliest of them on, so a late event is
+    slotted in where it belongs. Older versions and other keys are neither shuffled nor sorted. The
+    exception is versions not known to be lined up: they may have gaps or overlaps, so all of their
+    key's are taken.
     """
     validity = spec.validity
     trusted = F.col(LINED_UP).eqNullSafe(True) if LINED_UP in history.columns else F.lit(False)
@@ -71,17 +83,19 @@ def scd2_revise_cdc(
 
     # The history is read once, for the versions that the log could repeat or change.
     nearby = materialize(reach_of(timed_events(log, spec)).inside(history))
-    increment = materialize(cdc_increment(log, nearby, spec))
+    increment = materialize(cdc_increment(log, nearby, spec, rule))
     reach = reach_of(increment)
 
     added = _open_versions(increment, spec, load_time, source_name)
-    window = SplitWindow.fit(union_all([added, nearby]), spec.keys, _version_order(spec))
-    stored = reach.inside(nearby).withColumn("_stored", F.struct(validity.end))
-    versions = union_all([added, stored])
+    stored = nearby.withColumn("_stored", F.struct(validity.end))
+    keeps_its_place = filled("_stored") if rule == "stored_first" else F.col(EVENT).isNull()
+    order = _version_order(spec, keeps_its_place)
+    window = SplitWindow.fit(union_all([added, stored]), spec.keys, order)
+    versions = union_all([added, reach.inside(stored)])
     moved = ~F.col(validity.end).eqNullSafe(F.col("_stored")[validity.end])
     change = F.when(F.col("_stored").isNull(), ADDED).when(moved, ENDED).otherwise(KEPT)
     revised = _chain(versions, spec, window).withColumns({LINED_UP: F.lit(True), CHANGE: change})
-    return revised.drop("_stored"), reach
+    return Revision(revised.drop("_stored"), reach.inside(nearby), reach)
 
 
 def scd2_merge_cdc(
@@ -90,10 +104,23 @@ def scd2_merge_cdc(
     spec: HistorySpec,
     load_time: datetime,
     source_name: str | None = None,
+    rule: MergeRule = "stored_first",
 ) -> DataFrame:
     """The whole history after merging a change log. Merging the log again changes nothing."""
-    revised, reach = scd2_revise_cdc(history, log, spec, load_time, source_name)
-    return union_all([revised, reach.outside(history).withColumn(CHANGE, F.lit(KEPT))])
+    revision = scd2_revise_cdc(history, log, spec, load_time, source_name, rule)
+    untouched = revision.reach.outside(history).withColumn(CHANGE, F.lit(KEPT))
+    return union_all([revision.revised, untouched])
+
+
+def mark_lined_up(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Set ``LINED_UP`` on the versions of the keys whose line-up has no fault and ends open."""
+    start, end = spec.validity.start, spec.validity.end
+    bounds = history.select(*spec.keys, start, end)
+    window = SplitWindow.fit(bounds, spec.keys, [start, end])
+    meets = F.col(end).eqNullSafe(spec.validity.end_before(F.col("_next")[start]))
+    faults = window.with_next(bounds, "_next", [start]).where(~meets | F.col(start).isNull())
+    faulty = faults.select(*spec.keys, F.lit(False).alias(LINED_UP)).distinct()
+    return join_null_safe(history.drop(LINED_UP), faulty, spec.keys, "left").fillna({LINED_UP: True})
 
 
 def scd2_close_missing(
@@ -222,13 +249,12 @@ def _open_versions(
     )
 
 
-def _version_order(spec: HistorySpec) -> list[Column | str]:
-    """By start. Within a second, versions adopted without their event come first, by stored end."""
-    adopted = F.col(EVENT).isNull()
+def _version_order(spec: HistorySpec, keeps_its_place: Column) -> list[Column | str]:
+    """By start. Within a second, versions that keep their place come first, by stored end."""
     return [
         spec.validity.start,
-        F.when(~adopted, operation_rank(F.col(EVENT)[spec.operation])),
-        F.when(adopted, F.col(spec.validity.end)),
+        F.when(~keeps_its_place, operation_rank(F.col(EVENT)[spec.operation])),
+        F.when(keeps_its_place, F.col(spec.validity.end)),
         *spec.attributes,
         spec.deleted_flag,
         spec.deleted_at,

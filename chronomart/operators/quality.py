@@ -16,6 +16,8 @@ from chronomart.operators.split_window import SLICE_COLUMNS, SplitWindow
 from chronomart.operators.temporal import as_of
 from chronomart.spec import CLOSED, HALF_OPEN, HistorySpec, Validity
 
+FINDINGS = ("null_keys", "duplicate_keys", "continuity_errors")
+
 
 def check_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which a key column is null."""
@@ -109,30 +111,32 @@ def quality_report(
     log_time: datetime,
     validity: Validity = CLOSED,
 ) -> DataFrame:
-    """One row per named history with the number of findings of the three key checks.
+    """One row per named history with its ``count_findings``."""
+    return union_all(
+        count_findings(history, keys, validity).select(
+            F.lit(name).alias("history_name"), instant(log_time).alias("log_dttm"), *FINDINGS
+        )
+        for name, history in histories.items()
+    )
+
+
+def count_findings(history: DataFrame, keys: Sequence[str], validity: Validity = CLOSED) -> DataFrame:
+    """One row with the number of ``FINDINGS`` of the three key checks.
 
     These are rows with a null key, pairs of key and start that repeat, and continuity errors. All
     three are counted from one line-up of the history.
     """
-
-    def total(count: Column, name: str) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0)).alias(name)
-
-    def counts(name: str, history: DataFrame) -> DataFrame:
-        starts = (
-            _with_offset(history, keys, validity)
-            .groupBy(*keys, validity.start)
-            .agg(F.count("*").alias("_rows"), F.count_if(F.col("offset") != 0).alias("_breaks"))
-        )
-        return starts.agg(
-            F.lit(name).alias("history_name"),
-            instant(log_time).alias("log_dttm"),
-            total(F.when(any_null(*keys), F.col("_rows")), "null_keys"),
-            F.count_if(F.col("_rows") > 1).alias("duplicate_keys"),
-            total(F.col("_breaks"), "continuity_errors"),
-        )
-
-    return union_all(counts(name, history) for name, history in histories.items())
+    starts = (
+        _with_offset(history, keys, validity)
+        .groupBy(*keys, validity.start)
+        .agg(F.count("*").alias("_rows"), F.count_if(F.col("offset") != 0).alias("_breaks"))
+    )
+    totals = starts.agg(
+        F.coalesce(F.sum(F.when(any_null(*keys), F.col("_rows"))), F.lit(0)),
+        F.count_if(F.col("_rows") > 1),
+        F.coalesce(F.sum("_breaks"), F.lit(0)),
+    )
+    return totals.toDF(*FINDINGS)
 
 
 def check_foreign_key(

@@ -1,46 +1,102 @@
 """The source side of the warehouse: the current-state order table and its change logs."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
+from chronomart.functions.times import instant, month_id, utc_date
 from chronomart.operators import cdc
 from chronomart.operators.joins import union_all
+from chronomart.operators.snapshots import TAKEN_AT, latest_snapshot
 from chronomart.operators.temporal import asof_join
 from chronomart.plans.feeds import ASSIGNMENT_LOG, CHANGE_LOGS, STATUS_LOG, Feed
+from chronomart.plans.logs import SOURCE_COUNTS, log_tasks
 from chronomart.session import map_together
 from chronomart.sources.scratch import observe
-from chronomart.sources.store import Store
+from chronomart.sources.store import Transaction
+from chronomart.sources.upserts import PartitionedTable
 from chronomart.spec import CLOSED
 
 log = logging.getLogger(__name__)
 
 CURRENT_ORDERS = "current_orders"
 
+SOURCE_TASKS = {
+    cdc.INSERT: "src_create_orders",
+    cdc.UPDATE: "src_update_orders",
+    cdc.DELETE: "src_delete_orders",
+}
 
-def capture_changes(store: Store, order_snapshots: DataFrame) -> None:
-    """Append the changes between successive snapshots of the orders to one log per feed.
+
+def run_source_cycle(
+    transaction: Transaction,
+    snapshots: DataFrame,
+    status_log: DataFrame,
+    assignment_log: DataFrame,
+    now: datetime,
+) -> DataFrame:
+    """Update the current orders, capture all changes up to them, and log how many there were.
+
+    The new state counts as one more snapshot, taken ``now``. Returns the new rows of the task log:
+    one per operation for each snapshot but the first.
+    """
+    changes = [changes_since(snapshots, events) for events in (status_log, assignment_log)]
+    apply_changes(transaction, latest_snapshot(snapshots), *changes)
+    current = transaction.read(CURRENT_ORDERS).withColumn(TAKEN_AT, instant(now))
+    times = snapshots.select(TAKEN_AT).union(transaction.spark.range(1).select(instant(now)))
+    captured = capture_changes(transaction, union_all([snapshots, current]), times)
+
+    logged = changes[0].where(filled("order_id")).select("order_id", "operation_type").distinct()
+    counted = [logged.withColumn("updated_dttm", instant(now)), *captured]
+    later_times = times.where(F.col(TAKEN_AT) > times.agg(F.min(TAKEN_AT)).scalar()).distinct()
+    operation = F.explode(F.lit(list(SOURCE_TASKS))).alias("operation_type")
+    marks = [later_times.select(F.col(TAKEN_AT).alias("updated_dttm"), operation)]
+    marks += [rows.withColumn(name, F.lit(1)) for rows, name in zip(counted, SOURCE_COUNTS)]
+
+    names = F.map_from_arrays(F.lit(list(SOURCE_TASKS)), F.lit(list(SOURCE_TASKS.values())))
+    tasks = union_all(marks).groupBy(
+        F.col("updated_dttm").alias("log_dttm"), names[F.col("operation_type")].alias("task_name")
+    )
+    counts = tasks.agg(*(F.count(name).alias(name) for name in SOURCE_COUNTS))
+    expected = F.when(F.col("log_dttm") == instant(now), F.col("rows_exp"))
+    return log_tasks(transaction, counts.withColumn("rows_exp", expected))
+
+
+def changes_since(snapshots: DataFrame, events: DataFrame) -> DataFrame:
+    """The events after the latest snapshot; all of them if there is none."""
+    taken_at = snapshots.agg(F.max(TAKEN_AT)).scalar()
+    timed = events.where(filled("updated_dttm"))
+    return timed.where(taken_at.isNull() | (F.col("updated_dttm") > taken_at))
+
+
+def capture_changes(
+    transaction: Transaction, order_snapshots: DataFrame, times: DataFrame | None = None
+) -> list[DataFrame]:
+    """Append the changes between successive snapshots to one log per feed, and return them.
 
     Snapshots that the logs already reach are skipped, so the job can run again as more arrive.
+    ``times`` lists when snapshots were taken, if some may be empty.
     """
-    captured = cdc.cdc_capture_series(order_snapshots, [feed.spec for feed in CHANGE_LOGS])
-    with store.transaction() as transaction:
 
-        def append(feed: Feed, events: DataFrame) -> None:
-            if feed.name in transaction.tables:
-                logged = transaction.read(feed.name).agg(F.max("updated_dttm")).scalar()
-                events = events.where(logged.isNull() | (F.col("updated_dttm") > logged))
-            log.info("%s: %d events captured", feed.name, transaction.append(feed.name, events))
+    def append(feed: Feed, events: DataFrame) -> DataFrame:
+        if feed.name in transaction.tables:
+            logged = transaction.read(feed.name).agg(F.max("updated_dttm")).scalar()
+            events = events.where(logged.isNull() | (F.col("updated_dttm") > logged))
+        month = month_id(utc_date("updated_dttm"))
+        return PartitionedTable(transaction, feed.name, month).append(events)
 
-        map_together(store.spark, append, CHANGE_LOGS, captured)
+    specs = [feed.spec for feed in CHANGE_LOGS]
+    captured = cdc.cdc_capture_series(order_snapshots, specs, times=times)
+    return map_together(transaction.spark, append, CHANGE_LOGS, captured)
 
 
 def apply_changes(
-    store: Store, orders: DataFrame, status_log: DataFrame, assignment_log: DataFrame
+    transaction: Transaction, orders: DataFrame, status_log: DataFrame, assignment_log: DataFrame
 ) -> dict[str, int]:
-    """Publish the orders as they are after both logs; return how many each operation changed.
+    """Store the orders as they are after both logs; return how many each operation changed.
 
     Deleting an order also deletes its assignment, and an assignment never creates an order.
     """
@@ -54,7 +110,7 @@ def apply_changes(
         outcomes, **{name: F.count_if(F.col("effect") == code) for name, code in effects.items()}
     )
     columns = ("order_id", "status_id", "employee_id", "create_dttm")
-    store.publish(CURRENT_ORDERS, cdc.surviving_rows(counted).select(*columns))
+    transaction.replace(CURRENT_ORDERS, cdc.surviving_rows(counted).select(*columns))
     counts = {name: observation.get[name] for name in effects}
     log.info("%s: %s", CURRENT_ORDERS, counts)
     return counts

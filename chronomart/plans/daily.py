@@ -3,26 +3,30 @@
 A fact is a row of ``staffed_versions`` on one calendar day that its status version touches. The
 assignee belongs to the version, so they also count on days on which they did not hold the order.
 
-The reports only need tallies of the facts. ``FactTallies`` takes these from stored facts, and
-``VersionTallies`` from the versions, without forming the far more numerous facts at all.
+The reports only need tallies of the facts. ``FactTallies`` takes these from counts of stored facts,
+and ``VersionTallies`` from the histories, without forming the far more numerous facts at all.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled, sort_key
-from chronomart.functions.times import date_id
+from chronomart.functions.times import date_id, inclusive_range, utc_date
+from chronomart.operators.copies import spread
 from chronomart.operators.joins import union_all
+from chronomart.operators.overlap_totals import overlap_summary
 from chronomart.operators.spans import DAYS, daily_totals, days_touched, merge_spans
 from chronomart.operators.summaries import Mode, group_modes, group_profile
 from chronomart.operators.temporal import expand_to_days
-from chronomart.plans.reports import BOUNDS, EMPLOYED, PERSON
+from chronomart.plans.feeds import Histories
+from chronomart.plans.reports import BOUNDS, EMPLOYED, HELD, PERSON, CrowdedOrders, split_crowded
 from chronomart.plans.vocabulary import HOUR_BANDS, age_group, hour_band
+from chronomart.sources.scratch import materialize
 from chronomart.spec import CLOSED
 
 STATUS_MODES = ("most_active_sts", "most_freq_sts_nm")
@@ -33,136 +37,217 @@ EXTREMES = ("first_order_start_dttm", "last_order_end_dttm")
 
 FACT_COLUMNS = ("order_id", "status_id", "deleted_flg", *BOUNDS, "status_name", "employee_id")
 
+# The employee's id, provided that the dictionary knew them during the assignment.
+KNOWN_ID = "known_employee_id"
+
+# What the reports tell facts apart by.
+STATUS_TRAITS = ("status_id", "status_name", "has_order")
+STAFF_TRAITS = ("employee_id", KNOWN_ID, *PERSON)
+
+_COUNTED = {
+    "status": (*STATUS_TRAITS, *BOUNDS),
+    "staff": (*STAFF_TRAITS, CLOSED.start),
+    "orders": (),
+}
+
 
 def fact_versions(staffed: DataFrame) -> DataFrame:
-    """What the facts need of ``staffed_versions``. Only a dictionary match makes an id known."""
-    known = F.when(filled(EMPLOYED.start), F.col("employee_id"))
-    return staffed.select(*FACT_COLUMNS, *PERSON, known.alias("known_employee_id"))
+    """What the facts need of ``staffed_versions``."""
+    return _with_known_id(staffed).select(*FACT_COLUMNS, *PERSON, KNOWN_ID)
 
 
-def daily_facts(versions: DataFrame, through: date, since: date | None = None) -> DataFrame:
+def daily_facts(versions: DataFrame, through: date) -> DataFrame:
     """The base report: ``fact_versions`` per day, with their bounds only on the day they fall on.
 
     Two flags say that some version of the order came from an earlier day or goes on to a later one.
-    Each fact also carries its day's ``MODES``; that broadcast has one row per calendar day.
     """
-    if since is not None:
-        over_by_then = CLOSED.is_proper() & (CLOSED.last_day() < F.lit(since))
-        versions = versions.where(~over_by_then.eqNullSafe(True))
-    days = expand_to_days(versions, through, since, carry_by=["order_id"])
+    days = expand_to_days(versions, through, carry_by=["order_id"])
     same_day = {CLOSED.start: F.col("day_start"), CLOSED.end: F.col("day_end")}
-    facts = days.withColumns(same_day).select(
+    return days.withColumns(same_day).select(
         date_id("day").alias("date_id"),
-        *FACT_COLUMNS,
-        *PERSON,
+        *versions.columns,
         F.col("carried_in").alias("is_ord_from_past"),
         F.col("carried_out").alias("is_ord_from_feat"),
     )
-    modes = VersionTallies(versions, through).summary(MODES).drop(*EXTREMES)
-    return _per_day(facts, F.broadcast(modes))
 
 
-@dataclass(frozen=True)
-class FactTallies:
-    """Tallies per ``date_id`` from the rows of ``daily_facts``."""
+def carry_forward(facts: DataFrame, day: date, through: date) -> DataFrame:
+    """From one day's facts, those of the next days, for orders to which nothing happens in them."""
+    days = F.explode(F.sequence(F.lit(day + timedelta(1)), F.lit(through)))
+    carried = {
+        "date_id": date_id("day"),
+        CLOSED.start: F.lit(None).cast("timestamp"),
+        "is_ord_from_past": F.lit(True),
+    }
+    lasting = spread(facts.where(F.col(CLOSED.end).isNull()))
+    return lasting.withColumn("day", days).withColumns(carried).drop("day")
 
-    facts: DataFrame
 
-    def by(self, *columns: Column | str) -> DataFrame:
-        """The number of ``facts`` per day and column values."""
-        groups = self.facts.where(filled("date_id")).groupBy("date_id", *columns)
-        return groups.agg(F.count("*").alias("facts"))
+def count_facts(facts: DataFrame) -> DataFrame:
+    """All that the daily reports need of the facts, as counts ``n`` that add up over orders.
 
-    def orders(self) -> DataFrame:
-        """The number of distinct ``orders``, for the days that have any.
-
-        An order's days in a month are shuffled as the bits of one number, not as a row each.
-        """
-        day_of_month = F.col("date_id") % 100
-        day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_of_month)
-        months = (
-            self.facts.where(filled("date_id", "order_id"))
-            .groupBy("order_id", (F.col("date_id") - day_of_month).alias("month"))
-            .agg(F.bit_or(day_bit).alias("days"))
-        )
-        return (
-            months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
-            .where(F.bit_get("days", "day") == 1)
-            .groupBy((F.col("month") + F.col("day")).alias("date_id"))
-            .agg(F.count("*").alias("orders"))
-        )
+    To count distinct orders, an order's days in a month are shuffled as the bits of one number.
+    """
+    dated = facts.where(filled("date_id")).withColumn("has_order", filled("order_id"))
+    day_of_month = F.col("date_id") % 100
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_of_month)
+    order_days = (
+        dated.where("has_order")
+        .groupBy("order_id", (F.col("date_id") - day_of_month).alias("month"))
+        .agg(F.bit_or(day_bit).alias("days"))
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where(F.bit_get("days", "day") == 1)
+        .select((F.col("month") + F.col("day")).alias("date_id"))
+    )
+    return union_all(
+        (dated if columns else order_days)
+        .groupBy("date_id", *columns)
+        .agg(F.count("*").alias("n"), F.lit(kind).alias("counted"))
+        for kind, columns in _COUNTED.items()
+    )
 
-    def summary(self, modes: Sequence[str]) -> DataFrame:
-        """Each day's first start, its last end and the chosen ``MODES``."""
-        return self.facts.groupBy("date_id", *modes).agg(*_extremes())
+
+def count_changes(new_facts: DataFrame, old_facts: DataFrame) -> DataFrame:
+    """What must be added to ``count_facts`` when all facts of some orders are exchanged."""
+    both = count_facts(new_facts).unionByName(count_facts(old_facts).withColumn("n", -F.col("n")))
+    return _net_counts(both, both.drop("n").columns)
 
 
-class VersionTallies:
-    """The same tallies as ``FactTallies``, from ``fact_versions``.
+class Tallies(ABC):
+    """Tallies of the facts per ``date_id``, and the modes that follow from them.
 
-    This is also where the modes are decided. Ties go to the earliest start on the day, or for the
-    end hour to the latest end.
+    Ties between modes go to the earliest start on the day, or for the end hour to the latest end.
     """
 
-    def __init__(self, versions: DataFrame, through: date):
-        self._spans = days_touched(versions, through)
-        self._through = through
+    @abstractmethod
+    def statuses(self) -> DataFrame:
+        """Per ``STATUS_TRAITS``, the number of ``facts`` and the ``earliest`` start on the day."""
 
-    def by(self, *columns: Column | str) -> DataFrame:
-        span = (DAYS.start, DAYS.end, CLOSED.start)
-        spans = self._spans.select(*span, *columns)
-        keys, earliest = spans.columns[len(span) :], {"earliest": F.col(CLOSED.start)}
-        return _with_date_id(daily_totals(spans, keys, {"facts": F.lit(1)}, earliest))
+    @abstractmethod
+    def staff(self) -> DataFrame:
+        """The same per ``STAFF_TRAITS``."""
 
+    @abstractmethod
     def orders(self) -> DataFrame:
-        stays = merge_spans(self._spans, ["order_id"], DAYS).withColumn("known", filled("order_id"))
-        return _with_date_id(daily_totals(stays, ["known"], {"orders": F.lit(1)}).where("known"))
+        """The number of distinct ``orders``, for the days that have any."""
+
+    @abstractmethod
+    def times(self, bound: str) -> DataFrame:
+        """The values of a bound that fall on the day, with their numbers of ``facts``."""
 
     def summary(self, modes: Sequence[str]) -> DataFrame:
+        """Each day's first start, its last end and the chosen ``MODES``."""
         finders = {STATUS_MODES: self._status_modes, STAFF_MODES: self._staff_modes}
         parts = [find() for names, find in finders.items() if set(names) & set(modes)]
         return _per_day(*parts, self._working_hours()).select("date_id", *modes, *EXTREMES)
 
     def _status_modes(self) -> DataFrame:
-        statuses = self.by("status_id", "status_name")
         modes = (Mode("status_id", "earliest"), Mode("status_name", "earliest"))
-        return group_modes(statuses, ["date_id"], dict(zip(STATUS_MODES, modes)), weight="facts")
+        return group_modes(self.statuses(), ["date_id"], dict(zip(STATUS_MODES, modes)), "facts")
 
     def _staff_modes(self) -> DataFrame:
-        staff = self.by("known_employee_id", "employee_name", age_group("age_num").alias("ages"))
-        employee = Mode("known_employee_id", "earliest", shown="employee_name")
-        modes = (Mode("ages", "earliest"), employee)
-        return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), weight="facts")
+        staff = self.staff().withColumn("ages", age_group("age_num"))
+        modes = (Mode("ages", "earliest"), Mode(KNOWN_ID, "earliest", shown="employee_name"))
+        return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), "facts")
 
     def _working_hours(self) -> DataFrame:
         """There are only a few hour bands, so each gets aggregates of its own in a single pass."""
 
-        def on_their_day(bound: str, day: Column) -> DataFrame:
-            rows = self._spans.where(day <= F.lit(self._through))
-            band = hour_band(bound).alias(f"{bound}_band")
-            return rows.select(date_id(day).alias("date_id"), bound, band)
-
         def commonest_band(bound: str, tie_break: Column) -> Column:
             def rank(band: str) -> Column:
                 within = F.col(f"{bound}_band") == band
-                return sort_key(-F.count_if(within), F.min(F.when(within, tie_break)), F.lit(band))
+                facts = F.sum(F.when(within, F.col("facts")).otherwise(0))
+                return sort_key(-facts, F.min(F.when(within, tie_break)), F.lit(band))
 
             return F.when(F.count(bound) > 0, F.least(*map(rank, HOUR_BANDS))["_2"])
 
         start, end = BOUNDS
-        bounds = [on_their_day(start, CLOSED.first_day()), on_their_day(end, CLOSED.last_day())]
-        days = union_all(bounds).groupBy("date_id")
+        banded = (self.times(name).withColumn(f"{name}_band", hour_band(name)) for name in BOUNDS)
+        days = union_all(banded).groupBy("date_id")
         return days.agg(
-            *_extremes(),
+            F.min(start).alias(EXTREMES[0]),
+            F.max(end).alias(EXTREMES[1]),
             commonest_band(start, F.unix_seconds(start)).alias("most_freq_start_int"),
             commonest_band(end, -F.unix_seconds(end)).alias("most_freq_end_int"),
         )
 
 
-def daily_order_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
+class FactTallies(Tallies):
+    """Tallies from the rows of ``count_facts`` and any ``count_changes`` since."""
+
+    def __init__(self, counts: DataFrame):
+        self._counts = counts
+
+    def statuses(self) -> DataFrame:
+        return self._by("status", STATUS_TRAITS)
+
+    def staff(self) -> DataFrame:
+        return self._by("staff", STAFF_TRAITS)
+
+    def orders(self) -> DataFrame:
+        return self._net("orders").withColumnRenamed("n", "orders")
+
+    def times(self, bound: str) -> DataFrame:
+        counts = self._net("status").withColumnRenamed("n", "facts")
+        return counts.where(filled(bound)).select("date_id", bound, "facts")
+
+    def _by(self, kind: str, traits: Sequence[str]) -> DataFrame:
+        groups = self._net(kind).groupBy("date_id", *traits)
+        return groups.agg(F.sum("n").alias("facts"), F.min(CLOSED.start).alias("earliest"))
+
+    def _net(self, kind: str) -> DataFrame:
+        return _net_counts(self._counts.where(F.col("counted") == kind), ["date_id", *_COUNTED[kind]])
+
+
+class VersionTallies(Tallies):
+    """Tallies from ``fact_versions``: running sums over spans of days, each worth some ``facts``."""
+
+    def __init__(self, versions: DataFrame, through: date, crowded: CrowdedOrders | None = None):
+        spans = days_touched(versions, through).withColumn("facts", F.lit(1))
+        self._status_spans = self._staff_spans = spans
+        self._through = through
+        if crowded:
+            status_spans, staff_spans = _spans_without_pairs(crowded, through)
+            self._status_spans = union_all([self._status_spans, status_spans])
+            self._staff_spans = union_all([self._staff_spans, staff_spans])
+
+    @classmethod
+    def of(cls, histories: Histories, through: date) -> "VersionTallies":
+        """Tallies whose cost stays close to linear however many versions of an order overlap."""
+        staffed, crowded = split_crowded(histories)
+        return cls(materialize(fact_versions(staffed)), through, crowded)
+
+    def statuses(self) -> DataFrame:
+        spans = self._status_spans.withColumn("has_order", filled("order_id"))
+        return self._by(spans, STATUS_TRAITS)
+
+    def staff(self) -> DataFrame:
+        return self._by(self._staff_spans, STAFF_TRAITS)
+
+    def orders(self) -> DataFrame:
+        stays = merge_spans(self._status_spans, ["order_id"], DAYS)
+        stays = stays.withColumn("known", filled("order_id"))
+        return _with_date_id(daily_totals(stays, ["known"], {"orders": F.lit(1)}).where("known"))
+
+    def times(self, bound: str) -> DataFrame:
+        rows = self._status_spans.where(utc_date(bound) <= F.lit(self._through))
+        return rows.select(date_id(utc_date(bound)).alias("date_id"), bound, "facts")
+
+    @staticmethod
+    def _by(spans: DataFrame, traits: Sequence[str]) -> DataFrame:
+        facts, earliest = {"facts": F.col("facts")}, {"earliest": F.col(CLOSED.start)}
+        return _with_date_id(daily_totals(spans, traits, facts, earliest))
+
+
+def daily_modes(tallies: Tallies) -> DataFrame:
+    """Per day: all ``MODES``, the first start and the last end."""
+    return tallies.summary(MODES)
+
+
+def daily_order_stats(tallies: Tallies) -> DataFrame:
     """Per day: the orders and statuses in play, and when work on them began and ended."""
-    statuses = tallies.by("status_id", filled("order_id").alias("has_order"))
-    counts = statuses.groupBy("date_id").agg(
+    days = tallies.statuses().groupBy("date_id")
+    counts = days.agg(
         F.sum(F.when(F.col("has_order"), F.col("facts")).otherwise(0)).alias("order_num"),
         F.count_distinct("status_id").alias("uniq_status_num"),
     )
@@ -177,11 +262,11 @@ def daily_order_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
     )
 
 
-def daily_staff_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
+def daily_staff_stats(tallies: Tallies) -> DataFrame:
     """Per day: the employees in play, their sex and age, and when work began and ended."""
     described = ("employee_id", "sex_flg", "age_num")
     aggregates = group_profile(*described, share_of="employee_id", weight="facts")
-    profile = tallies.by(*described).groupBy("date_id").agg(*aggregates)
+    profile = tallies.staff().groupBy("date_id").agg(*aggregates)
     return _per_day(profile, tallies.summary(STAFF_MODES + HOUR_MODES)).select(
         "date_id",
         *EXTREMES,
@@ -195,9 +280,41 @@ def daily_staff_stats(tallies: FactTallies | VersionTallies) -> DataFrame:
     )
 
 
-def _extremes() -> list[Column]:
-    first_start, last_end = EXTREMES
-    return [F.min(CLOSED.start).alias(first_start), F.max(CLOSED.end).alias(last_end)]
+def _spans_without_pairs(crowded: CrowdedOrders, through: date) -> tuple[DataFrame, DataFrame]:
+    """Status and staff spans of crowded orders, weighted by their numbers of partners.
+
+    An assignment has a different number of facts on each day, so it is counted day by day.
+    """
+    versions, held, day = days_touched(crowded.named, through), crowded.held, F.col("day")
+    counted = overlap_summary(versions, held, ["order_id"], right_validity=HELD)
+    status_spans = counted.withColumn("facts", F.greatest("partners", F.lit(1)))
+    unassigned = status_spans.where(F.col("partners") == 0)
+
+    def on_each_day(rows: DataFrame, first: Column, last: Column, columns: list[str]) -> DataFrame:
+        days = inclusive_range(first, F.least(last, F.lit(through)))
+        return spread(rows).select(*columns, F.explode(days).alias("day"))
+
+    extent = overlap_summary(held, versions, ["order_id"], left_validity=HELD)
+    first_start = F.col("first_partner")[CLOSED.start]
+    by_day = overlap_summary(
+        on_each_day(extent, utc_date(first_start), utc_date("partners_end"), held.columns),
+        on_each_day(versions, F.col(DAYS.start), F.col(DAYS.end), ["order_id", *BOUNDS]),
+        ["order_id", "day"],
+        ranked=F.when(CLOSED.first_day() == day, F.struct(CLOSED.start)),
+        left_validity=HELD,
+    )
+    one_day = {DAYS.start: day, DAYS.end: day, CLOSED.start: first_start, "facts": F.col("partners")}
+    assigned = _with_known_id(by_day.where(F.col("partners") > 0)).withColumns(one_day)
+    staff_spans = union_all([assigned.select(*STAFF_TRAITS, *one_day), unassigned.select(*one_day)])
+    return status_spans.select(*versions.columns, "facts"), staff_spans
+
+
+def _net_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+
+
+def _with_known_id(staffed: DataFrame) -> DataFrame:
+    return staffed.withColumn(KNOWN_ID, F.when(filled(EMPLOYED.start), F.col("employee_id")))
 
 
 def _with_date_id(per_day: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VarcharType
 
 from chronomart.functions.times import month_id
 from chronomart.sources import tables
+from chronomart.sources.filing import Filing
 from chronomart.spec import EVENT, LINED_UP, HistorySpec
 
 # Names of the source systems, as recorded in stage tables and histories.
@@ -25,9 +27,9 @@ class Feed:
 
     ``columns`` declares its keys and attributes, in the order in which files list them.
 
-    ``filed_by`` turns the day on which a version starts into the number of its partition. A load
-    rewrites the partitions that it changes, so ``date_id`` suits frequent loads of a large history.
-    It cannot be changed once the history exists.
+    ``filed_by`` turns a day into the number of its period, and with ``key_buckets`` decides the
+    ``Filing`` of a log's history. A large one that is loaded often wants ``date_id`` and hundreds of
+    buckets. Neither can be changed once the history exists.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Feed:
     is_log: bool
     source_name: str
     filed_by: Callable[[Column], Column] = month_id
+    key_buckets: int = Filing.buckets
 
     @property
     def stage(self) -> str:
@@ -57,8 +60,17 @@ class Feed:
         return spec.log_columns if self.is_log else [*spec.keys, *spec.tracked_attributes]
 
     def partition(self) -> Column:
+        """A snapshot is compared with its whole history, which is simply filed by start."""
+        if self.is_log:
+            return self.filing().partition()
         return self.filed_by(self.spec.validity.first_day())
 
+    def filing(self) -> Filing:
+        """The next event of a key with a faulty line-up changes all its versions, not just one."""
+        spec = self.spec
+        is_active = spec.validity.is_open() | ~F.col(LINED_UP).eqNullSafe(True)
+        return Filing(spec.keys, spec.validity, is_active, self.filed_by, self.key_buckets)
+
     def record_schema(self) -> StructType:
         """The fields of one CSV record."""
         schema, spec = StructType.fromDDL(self.columns), self.spec

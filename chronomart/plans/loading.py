@@ -10,123 +10,118 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import instant, utc
 from chronomart.operators.calendars import date_dimension
-from chronomart.operators.cdc import stage_rows
+from chronomart.operators.cdc import MergeRule, stage_rows
 from chronomart.operators.history import (
     ADDED,
     SnapshotRefused,
+    mark_lined_up,
     repair_history,
     scd2_from_cdc,
     scd2_merge_snapshot,
     scd2_revise_cdc,
 )
-from chronomart.operators.joins import union_all
-from chronomart.operators.quality import quality_report
 from chronomart.plans.feeds import CHANGE_LOGS, Feed
+from chronomart.plans.logs import REJECTED_FILES, append_log, carry_findings, log_rows, log_tasks
 from chronomart.session import run_together
 from chronomart.sources.csv_files import Delivery
 from chronomart.sources.store import Transaction
 from chronomart.sources.upserts import MergeCounts, PartitionedTable
-from chronomart.spec import CHANGE
+from chronomart.spec import CHANGE, LINED_UP
 
 log = logging.getLogger(__name__)
 
 Source = DataFrame | Delivery
 
 CALENDAR = "date_calendar"
-TASK_LOG = "task_log"
-CHECK_LOG = "check_log"
-REJECTED_FILES = "rejected_files"
 
 
 @dataclass(frozen=True)
 class TaskResult:
-    """One row of the task log. ``refusal`` says why a snapshot was not merged."""
+    """What a task did: its counts, the versions it ``added``, or why it refused a snapshot."""
 
     task_name: str
     staged: int
     counts: MergeCounts
+    added: DataFrame | None = None
     refusal: str | None = None
 
 
 def stage_load(transaction: Transaction, feed: Feed, source: Source, load_time: datetime) -> int:
     """Replace a feed's stage table with a full copy of the source; return the number of rows.
 
-    Of a file delivery, the good files are staged and the bad ones listed in ``rejected_files``.
+    Of a file delivery, only the good files are staged.
     """
-    if isinstance(source, Delivery):
-        rows = source.accepted
-        if source.bad_records:
-            stamp = {"feed": F.lit(feed.name), "log_dttm": instant(load_time)}
-            files = transaction.append(REJECTED_FILES, source.rejected.withColumns(stamp))
-            log.warning("%s: %d files rejected, see the table %s", feed.name, files, REJECTED_FILES)
-    else:
-        rows = source.select(*feed.source_columns)
+    rows = source.accepted if isinstance(source, Delivery) else source.select(*feed.source_columns)
     stage = stage_rows(rows, feed.fingerprinted, feed.source_name, load_time)
     staged = transaction.replace(feed.stage, stage)
     log.info("%s: %d rows staged", feed.name, staged)
     return staged
 
 
+def report_bad_files(
+    transaction: Transaction, feed: Feed, source: Source, log_time: datetime
+) -> None:
+    """List the bad files of a delivery in the table ``rejected_files``."""
+    if isinstance(source, Delivery) and source.bad_records:
+        stamp = {"feed": F.lit(feed.name), "log_dttm": instant(log_time)}
+        append_log(transaction, REJECTED_FILES, source.rejected.withColumns(stamp))
+        log.warning("%s: files were rejected, see the table %s", feed.name, REJECTED_FILES)
+
+
 def load_feed(
-    transaction: Transaction, feed: Feed, source: Source, load_time: datetime, check: bool = False
+    transaction: Transaction,
+    feed: Feed,
+    source: Source,
+    load_time: datetime,
+    rule: MergeRule = "stored_first",
 ) -> TaskResult:
-    """Stage a feed, merge it into its history and log the counts.
+    """Stage a feed and merge it into its history. Different feeds can be loaded side by side.
 
-    Only the partitions of the history in which something changes are replaced. A snapshot with a
-    bad file or bad keys is refused as a whole, since its missing rows would be taken for deletes.
-    With ``check``, the versions that the merge wrote are checked too, which unlike
-    ``check_histories`` costs no more than the load itself.
+    A snapshot with a bad file or bad keys is refused as a whole, since its missing rows would be
+    taken for deletes.
     """
     staged = stage_load(transaction, feed, source, load_time)
     transaction.ensure(feed.history, feed.history_schema())
+    table = PartitionedTable(transaction, feed.history, feed.partition())
+    if feed.is_log:
+        return TaskResult(feed.history, staged, *_merge_log(table, feed, load_time, rule))
     try:
-        if not feed.is_log and isinstance(source, Delivery) and source.bad_records:
+        if isinstance(source, Delivery) and source.bad_records:
             raise SnapshotRefused(f"{source.bad_records} malformed records")
-        counts, written = _merge_stage(transaction, feed, load_time)
+        history = table.read_for_merge(transaction.tables[feed.history])
+        snapshot = transaction.read(feed.stage)
+        merged = scd2_merge_snapshot(history, snapshot, feed.spec, load_time, feed.source_name)
     except SnapshotRefused as refusal:
         log.warning("%s: snapshot refused, history unchanged: %s", feed.name, refusal)
-        result = TaskResult(feed.history, staged, MergeCounts(), str(refusal))
-    else:
-        result = TaskResult(feed.history, staged, counts)
-        if check:
-            transaction.append(CHECK_LOG, _findings(feed, written, load_time, scope="load"))
-    load_audit(transaction, result, load_time)
-    return result
-
-
-def load_audit(transaction: Transaction, result: TaskResult, log_time: datetime) -> None:
-    """Append a task's counts to the task log. Unbalanced counts abort the transaction."""
-    counts = result.counts
-    if not counts.balanced:
-        raise RuntimeError(f"{result.task_name}: counts do not reconcile: {counts}")
-    log.info("%s: %s", result.task_name, counts)
-    numbers = {"staged": result.staged, **vars(counts)}
-    row = transaction.spark.range(1, numPartitions=1).select(
-        F.lit(result.task_name).alias("task_name"),
-        instant(log_time).alias("log_dttm"),
-        *(F.lit(rows).cast("long").alias(f"rows_{name}") for name, rows in numbers.items()),
-        F.lit(counts.balanced).alias("balanced"),
-        F.lit(result.refusal).cast("string").alias("refusal"),
-    )
-    transaction.append(TASK_LOG, row)
+        return TaskResult(feed.history, staged, MergeCounts(), refusal=str(refusal))
+    return TaskResult(feed.history, staged, *table.apply_merge(merged, others=None))
 
 
-def extend_calendar(transaction: Transaction, load_time: datetime) -> int:
-    """Add the missing days from the earliest order version to the load day; return their number."""
-    histories = [transaction.read(feed.history) for feed in CHANGE_LOGS]
-    existing = transaction.read(CALENDAR) if CALENDAR in transaction.tables else None
-    added = transaction.append(CALENDAR, date_dimension(histories, utc(load_time).date(), existing))
-    counts = MergeCounts(found=added, appended=added)
-    load_audit(transaction, TaskResult(CALENDAR, 0, counts), load_time)
-    return added
+def load_audit(
+    transaction: Transaction, results: Sequence[TaskResult], log_time: datetime
+) -> DataFrame:
+    """Log the tasks' counts and return the new rows. Unbalanced counts abort the transaction."""
+
+    def entry(result: TaskResult) -> dict:
+        counts = result.counts
+        if not counts.balanced:
+            raise RuntimeError(f"{result.task_name}: counts do not reconcile: {counts}")
+        log.info("%s: %s", result.task_name, counts)
+        numbers = {f"rows_{name}": n for name, n in {"staged": result.staged, **vars(counts)}.items()}
+        outcome = {"balanced": counts.balanced, "refusal": result.refusal}
+        return {"task_name": result.task_name, **numbers, **outcome}
 
+    return log_tasks(transaction, log_rows(transaction, map(entry, results), log_time))
 
-def check_histories(transaction: Transaction, feeds: Sequence[Feed], log_time: datetime) -> None:
-    """Append the feeds' key and continuity findings to the check log. Findings stop nothing."""
-    findings = [
-        _findings(feed, transaction.read(feed.history), log_time, scope="history") for feed in feeds
-    ]
-    transaction.append(CHECK_LOG, union_all(findings))
+
+def extend_calendar(transaction: Transaction, load_time: datetime) -> TaskResult:
+    """Add the missing days from the earliest order version to the load day."""
+    histories = [transaction.read(feed.history) for feed in CHANGE_LOGS]
+    existing = transaction.read(CALENDAR) if CALENDAR in transaction.tables else None
+    days = date_dimension(histories, utc(load_time).date(), existing)
+    added = PartitionedTable(transaction, CALENDAR, F.lit(0)).append(days)
+    count = added.count()
+    return TaskResult(CALENDAR, 0, MergeCounts(found=count, appended=count), added)
 
 
 def repair(transaction: Transaction, feed: Feed) -> int:
@@ -134,30 +129,33 @@ def repair(transaction: Transaction, feed: Feed) -> int:
     if not feed.is_log:
         raise ValueError(f"{feed.history} comes from snapshots, so its gaps stand for absences")
     repaired, taken_out = repair_history(transaction.read(feed.history), feed.spec)
+    history = PartitionedTable(transaction, feed.history, feed.partition())
+    side_table = PartitionedTable(transaction, feed.side_table, F.lit(0))
     _, set_aside = run_together(
         transaction.spark,
-        lambda: transaction.replace(feed.history, repaired, feed.partition()),
-        lambda: transaction.append(feed.side_table, taken_out),
+        lambda: history.overwrite(repaired.withColumn(LINED_UP, F.lit(True))),
+        lambda: side_table.append(taken_out).count(),
     )
     log.info("%s: %d rows moved to %s", feed.history, set_aside, feed.side_table)
     return set_aside
 
 
-def _findings(feed: Feed, versions: DataFrame, log_time: datetime, scope: str) -> DataFrame:
-    counts = quality_report({feed.history: versions}, feed.spec.keys, log_time, feed.spec.validity)
-    return counts.withColumn("scope", F.lit(scope))
-
-
-def _merge_stage(
-    transaction: Transaction, feed: Feed, load_time: datetime
+def _merge_log(
+    table: PartitionedTable, feed: Feed, load_time: datetime, rule: MergeRule
 ) -> tuple[MergeCounts, DataFrame]:
-    history = transaction.read(feed.history)
-    arguments = (transaction.read(feed.stage), feed.spec, load_time, feed.source_name)
-    if not feed.is_log:
-        merged, reach = scd2_merge_snapshot(history, *arguments), None
-    elif transaction.tables[feed.history].paths:
-        merged, reach = scd2_revise_cdc(history, *arguments)
-    else:
-        merged, reach = scd2_from_cdc(*arguments).withColumn(CHANGE, F.lit(ADDED)), None
-    table = PartitionedTable(transaction, feed.history, feed.partition())
-    return table.apply_merge(merged, reach)
+    transaction, spec = table.transaction, feed.spec
+    events, before = transaction.read(feed.stage), transaction.tables[feed.history]
+    if not before.paths:
+        versions = scd2_from_cdc(events, spec, load_time, feed.source_name)
+        return table.apply_merge(versions.withColumn(CHANGE, F.lit(ADDED)), others=None)
+
+    history = table.read_for_merge(feed.filing().affected(before, events, spec.changed_at))
+    revision = scd2_revise_cdc(history, events, spec, load_time, feed.source_name, rule)
+
+    def others(stored: DataFrame) -> DataFrame:
+        untouched = revision.reach.outside(stored)
+        return untouched if before.is_partitioned else mark_lined_up(untouched, spec)
+
+    outcome = table.apply_merge(revision.revised, others)
+    carry_findings(transaction, feed, before, revision.replaced, revision.revised)
+    return outcome

@@ -3,20 +3,20 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import filled
 from chronomart.functions.times import instant, month_id, utc, utc_date
 from chronomart.operators.joins import differing_rows, union_all
 from chronomart.operators.reach import Reach
-from chronomart.operators.spans import DAYS, days_touched
 from chronomart.plans import daily, reports
 from chronomart.plans.feeds import FEEDS, Feed, Histories
 from chronomart.session import map_together, run_together
-from chronomart.sources.scratch import materialize
-from chronomart.sources.store import NO_PARTITION, Snapshot, Store, Transaction
+from chronomart.sources.filing import Filing
+from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.sources.store import Snapshot, Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
 from chronomart.spec import CLOSED
 
@@ -37,30 +37,46 @@ DAILY_REPORTS = {
     "daily_staff_stats": daily.daily_staff_stats,
 }
 
+# Stored beside the facts: each day's commonest values, first start and last end.
+DAILY_MODES = "daily_modes"
+
 # Stored with the reports, for the next incremental refresh to build on.
 STAFFED_VERSIONS = "reported_staffed_versions"
+EMPLOYEE_WORK = "reported_employee_work"
+FACT_COUNTS = "reported_fact_counts"
 REFRESHED_AT = "reports_refreshed_at"
+REBUILT_ON = "reports_rebuilt_on"
 
 
 def refresh_marts(store: Store, moment: datetime) -> None:
-    """Rebuild all reports from the stored histories, as of a moment and up to its day."""
+    """Rebuild and publish all reports from the stored histories, as of a moment and its day."""
     with store.transaction() as transaction:
-        _refresh(transaction, _Everything(transaction, utc(moment)))
+        rebuild_reports(transaction, moment)
 
 
 def refresh_marts_incremental(store: Store, moment: datetime) -> None:
-    """Give the same reports as ``refresh_marts``, recomputing only what can have changed.
+    """Give the same reports as ``refresh_marts``, recomputing only the orders that can differ.
 
-    That is the orders, employees and days affected by loads since the last refresh, or by the time
-    that has passed. Without an earlier refresh to build on, everything is rebuilt.
+    Those are the orders affected by loads since the last refresh, or by the time that has passed.
+    Without an earlier refresh to build on, everything is rebuilt.
     """
-    moment = utc(moment)
     with store.transaction() as transaction:
-        previous = transaction.notes.get(REFRESHED_AT)
-        if previous is None or utc(previous) > moment:
-            _refresh(transaction, _Everything(transaction, moment))
-        else:
-            _refresh(transaction, _ChangesSince(transaction, utc(previous), moment))
+        update_reports(transaction, moment)
+
+
+def rebuild_reports(transaction: Transaction, moment: datetime) -> None:
+    """``refresh_marts`` as a step of a transaction."""
+    transaction.notes[REBUILT_ON] = _id_of(utc(moment).date())
+    _refresh(transaction, _Everything(transaction, utc(moment)))
+
+
+def update_reports(transaction: Transaction, moment: datetime) -> None:
+    """``refresh_marts_incremental`` as a step of a transaction."""
+    previous = transaction.notes.get(REFRESHED_AT)
+    if previous is None or utc(previous) > utc(moment):
+        rebuild_reports(transaction, moment)
+    else:
+        _refresh(transaction, _ChangesSince(transaction, utc(previous), utc(moment)))
 
 
 def report_sizes(snapshot: Snapshot) -> DataFrame:
@@ -73,32 +89,39 @@ def report_sizes(snapshot: Snapshot) -> DataFrame:
 
 def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") -> None:
     """Recompute the reports within a scope, base reports first, independent ones side by side."""
-    moment, histories = scope.moment, scope.order_histories
-    assigned = materialize(reports.assigned_versions(histories))
+    spark, moment, histories = transaction.spark, scope.moment, scope.histories
+    open_apart = Filing(["order_id"], CLOSED, CLOSED.is_open(), buckets=1).partition()
 
-    def timeline_and_state() -> None:
+    def timeline_and_state(assigned: DataFrame) -> None:
         timeline = reports.order_timeline(assigned, histories.employees)
-        scope.store_orders("order_timeline", timeline, _month_of(CLOSED.start))
-        state = reports.order_state(transaction.read("order_timeline"), moment)
-        transaction.replace("order_state", state)
+        timeline = scope.store_orders("order_timeline", timeline, open_apart)
+        state = reports.order_state(timeline, moment)
+        scope.store_orders("order_state", state, _month_of(CLOSED.start))
+
+    def order_stats(staffed: DataFrame) -> None:
+        stats = reports.order_stats(staffed, moment)
+        scope.store_orders("order_stats", stats, _month_of("start_dttm"))
+
+    def statistics(assigned: DataFrame) -> None:
+        staffed = reports.staffed_versions(assigned, histories.employees)
+        staffed = scope.store_orders(STAFFED_VERSIONS, staffed, open_apart)
+        run_together(spark, partial(order_stats, staffed), partial(scope.store_days, staffed))
+
+    def joined_reports() -> None:
+        assigned = materialize(reports.assigned_versions(histories))
+        run_together(spark, partial(statistics, assigned), partial(timeline_and_state, assigned))
 
     def direct_state() -> None:
         state = reports.order_state_direct(histories, moment)
         scope.store_orders("order_state_direct", state, _month_of(CLOSED.start))
 
-    def statistics() -> None:
-        staffed = reports.staffed_versions(assigned, histories.employees)
-        staffed = scope.store_orders(STAFFED_VERSIONS, staffed, _month_of(CLOSED.start))
-        stats = reports.order_stats(staffed, moment)
-        run_together(
-            transaction.spark,
-            lambda: scope.store_orders("order_stats", stats, _month_of("start_dttm")),
-            lambda: scope.store_days(staffed),
-        )
+    def employee_stats() -> None:
+        work = reports.sum_work(reports.employee_work(histories, moment), "employee_id", "order_id")
+        scope.store_orders(EMPLOYEE_WORK, work, _month_of("start_dttm"))
+        stats = reports.employee_totals(transaction.read(EMPLOYEE_WORK), histories.employees, moment)
+        transaction.replace("employee_stats", stats)
 
-    run_together(
-        transaction.spark, statistics, timeline_and_state, direct_state, scope.store_employees
-    )
+    run_together(spark, joined_reports, direct_state, employee_stats)
     for feed in FEEDS:
         transaction.tables[_as_reported(feed.history)] = transaction.tables[feed.history]
     transaction.notes[REFRESHED_AT] = moment.isoformat()
@@ -110,123 +133,102 @@ class _Everything:
     def __init__(self, transaction: Transaction, moment: datetime):
         self.transaction = transaction
         self.moment = moment
-        self.order_histories = Histories.read(transaction.read)
+        self.histories = Histories.read(transaction.read)
 
     def store_orders(self, report: str, rows: DataFrame, partition: Column) -> DataFrame:
         self.transaction.replace(report, rows, partition)
         return self.transaction.read(report)
 
-    def store_employees(self) -> None:
-        stats = reports.employee_stats(self.order_histories, self.moment)
-        self.transaction.replace("employee_stats", stats)
-
     def store_days(self, staffed: DataFrame) -> None:
+        transaction = self.transaction
         facts = daily.daily_facts(daily.fact_versions(staffed), self.moment.date())
-        self.transaction.replace("daily_facts", facts, _month_of_fact())
-        _store_daily_reports(self.transaction, self.transaction.read("daily_facts"), kept=None)
+        transaction.replace("daily_facts", facts, _fact_partition(transaction))
+        counts = daily.count_facts(transaction.read("daily_facts"))
+        transaction.replace(FACT_COUNTS, counts, _month_of_fact())
+        _store_daily_reports(transaction, transaction.read(FACT_COUNTS), kept=None)
 
 
 class _ChangesSince:
-    """The scope of an incremental refresh: whatever a changed version can have reached."""
+    """The scope of an incremental refresh: the orders that a changed version can have reached."""
 
     def __init__(self, transaction: Transaction, previous: datetime, moment: datetime):
         self.transaction = transaction
         self.previous = previous
         self.moment = moment
-        self.staffed_before = transaction.read(STAFFED_VERSIONS)
-        self.histories = now = Histories.read(transaction.read)
-        changes = Histories(*map_together(transaction.spark, self._changed_versions, FEEDS))
-        self.changes = changes
-
-        reached = (
-            changes.status,
-            changes.assignments,
-            _sharing(now.status, changes.status_dict, "status_id"),
-            _sharing(now.assignments, changes.employees, "employee_id"),
-        )
-        self.orders = _values_of("order_id", *reached)
-        status, assignments = run_together(
-            transaction.spark,
-            lambda: materialize(self.orders.inside(now.status)),
-            lambda: materialize(self.orders.inside(now.assignments)),
-        )
-        self.order_histories = replace(now, status=status, assignments=assignments)
+        now = Histories.read(transaction.read)
+        status, assignments, statuses, employees = map(self._changed_keys, FEEDS)
+        reached = [status, assignments]
+        for changed, users in (statuses, now.status), (employees, now.assignments):
+            reached.append(users.join(changed, changed.columns, "left_semi").select("order_id"))
+        self.orders = Reach.of(union_all(reached), ["order_id"])
         log.info("refreshing the reports of %d orders", self.orders.size)
 
+        tables = now.status, now.assignments, daily.fact_versions(transaction.read(STAFFED_VERSIONS))
+        theirs = map_together(transaction.spark, materialize, map(self.orders.inside, tables))
+        self.histories = replace(now, status=theirs[0], assignments=theirs[1])
+        self.versions_before = theirs[2]
+
     def store_orders(self, report: str, rows: DataFrame, partition: Column) -> DataFrame:
-        return PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
-
-    def store_employees(self) -> None:
-        now, changes = self.histories, self.changes
-        holders = _sharing(now.assignments, changes.status, "order_id")
-        affected = _values_of("employee_id", changes.employees, changes.assignments, holders)
-        assignments = materialize(affected.inside(now.assignments))
-        theirs = replace(
-            now,
-            status=_sharing(now.status, assignments, "order_id"),
-            assignments=assignments,
-            employees=affected.inside(now.employees),
-        )
-        kept = affected.outside(self.transaction.read("employee_stats"))
-        fresh = reports.employee_stats(theirs, self.moment)
-        self.transaction.replace("employee_stats", kept.unionByName(fresh))
+        PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
+        return rows
 
     def store_days(self, staffed: DataFrame) -> None:
-        first_new_day, last_day = self.previous.date() + timedelta(1), self.moment.date()
-        days = {*self._changed_days(staffed), *_days_from(first_new_day, last_day)}
-        log.info("refreshing the reports of %d days", len(days))
-
-        # Facts without a day are always refreshed.
-        since = min(days, default=first_new_day)
-        skipped = [_id_of(day) for day in _days_from(since, last_day) if day not in days]
-        day_id = F.col("date_id")
-        is_refreshed = day_id.isNull() | ((day_id >= _id_of(since)) & ~day_id.isin(skipped))
-        months = {NO_PARTITION, *(_id_of(day) // 100 for day in days)}
-
-        versions = daily.fact_versions(self.transaction.read(STAFFED_VERSIONS))
-        facts = daily.daily_facts(versions, last_day, since)
-        kept = self.transaction.read("daily_facts", months).where(~is_refreshed)
-        rows = facts.where(is_refreshed).unionByName(kept)
-        self.transaction.replace("daily_facts", rows, _month_of_fact(), months)
-        fresh_facts = self.transaction.read("daily_facts", months).where(is_refreshed)
-        _store_daily_reports(self.transaction, fresh_facts, kept=~is_refreshed)
-
-    def _changed_versions(self, feed: Feed) -> DataFrame:
-        """The values of versions that loads changed, old and new, or that began or ended since."""
+        """Exchange the orders' facts, and move the counts by the new ones less the old."""
+        transaction, before, today = self.transaction, self.previous.date(), self.moment.date()
+        table = PartitionedTable(transaction, "daily_facts", _fact_partition(transaction))
+        old = daily.daily_facts(self.versions_before, before)
+        new = daily.daily_facts(daily.fact_versions(staffed), today)
+        old, new = map_together(transaction.spark, materialize, [old, new])
+        gained = new
+        if today > before:
+            last_facts = self.orders.outside(transaction.read("daily_facts", [_id_of(before)]))
+            gained = new.unionByName(table.append(daily.carry_forward(last_facts, before, today)))
+
+        def count_and_report() -> None:
+            changes, found = materialize_measured(
+                daily.count_changes(gained, old), days=F.collect_set("date_id")
+            )
+            if days := found["days"]:
+                PartitionedTable(transaction, FACT_COUNTS, _month_of_fact()).append(changes)
+                counts = transaction.read(FACT_COUNTS, {day // 100 for day in days})
+                changed = F.col("date_id").isin(days)
+                _store_daily_reports(transaction, counts.where(changed), kept=~changed)
+
+        run_together(transaction.spark, partial(table.exchange, old, new), count_and_report)
+
+    def _changed_keys(self, feed: Feed) -> DataFrame:
+        """The keys of the versions that loads changed, or that began or ended in the meantime."""
         spark, tables = self.transaction.spark, self.transaction.tables
         now, then = tables[feed.history], tables[_as_reported(feed.history)]
         unshared = (folders.read(spark) for folders in (now - then, then - now))
         loaded = differing_rows(*(rows.select(*feed.spec.history_columns) for rows in unshared))
-        since, until = instant(self.previous), instant(self.moment.date() + timedelta(1))
-        began, ended = (F.col(bound).between(since, until) for bound in reports.BOUNDS)
-        passed = now.read(spark).where(began | ended)
-        return materialize(union_all([loaded, passed]).select(*feed.spec.row_columns))
-
-    def _changed_days(self, staffed: DataFrame) -> list[date]:
-        """The days already reported whose facts are different now. The calendar bounds the list."""
-        last_day = self.previous.date()
+        # The facts of a new day depend on all of that day, even on what lies after the moment.
+        is_new_day = self.moment.date() > self.previous.date()
+        until = self.moment.date() + timedelta(1) if is_new_day else self.moment
+        began, ended = (
+            F.col(bound).between(instant(self.previous), instant(until)) for bound in reports.BOUNDS
+        )
+        return union_all([loaded, now.read(spark).where(began | ended)]).select(*feed.spec.keys)
 
-        def as_far_as_reported(rows: DataFrame) -> DataFrame:
-            end = F.least(CLOSED.end, instant(last_day + timedelta(1)))
-            return days_touched(daily.fact_versions(rows), last_day).withColumn(CLOSED.end, end)
 
-        before = self.orders.inside(self.staffed_before)
-        changed = differing_rows(as_far_as_reported(before), as_far_as_reported(staffed))
-        day = F.explode(F.sequence(DAYS.start, DAYS.end)).alias("day")
-        days = changed.select(DAYS.start, DAYS.end).distinct().select(day)
-        return days.agg(F.collect_set("day")).first()[0]
+def _store_daily_reports(transaction: Transaction, counts: DataFrame, kept: Column | None) -> None:
+    """Derive the modes and both daily reports, keeping the stored days that meet ``kept``."""
+    tallies = daily.FactTallies(counts)
+    tables = {**DAILY_REPORTS, DAILY_MODES: daily.daily_modes}
 
+    def store(name: str) -> None:
+        rows = tables[name](tallies)
+        if kept is not None:
+            rows = rows.unionByName(transaction.read(name).where(kept))
+        transaction.replace(name, rows)
 
-def _store_daily_reports(transaction: Transaction, facts: DataFrame, kept: Column | None) -> None:
-    """Derive both daily reports from stored facts, keeping the stored days that meet ``kept``."""
+    map_together(transaction.spark, store, tables)
 
-    def store(report: str) -> None:
-        rows = DAILY_REPORTS[report](daily.FactTallies(facts))
-        if kept is not None:
-            rows = rows.unionByName(transaction.read(report).where(kept))
-        transaction.replace(report, rows)
 
-    map_together(transaction.spark, store, DAILY_REPORTS)
+def _fact_partition(transaction: Transaction) -> Column:
+    """Months, but single days from the last full refresh on, since those are the ones to change."""
+    day = F.col("date_id")
+    return F.when(day >= transaction.notes[REBUILT_ON], day).otherwise(_month_of_fact())
 
 
 def _as_reported(history: str) -> str:
@@ -234,10 +236,6 @@ def _as_reported(history: str) -> str:
     return f"reported_{history}"
 
 
-def _days_from(first: date, last: date) -> list[date]:
-    return [first + timedelta(days) for days in range((last - first).days + 1)]
-
-
 def _id_of(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
@@ -248,11 +246,3 @@ def _month_of(moment: str) -> Column:
 
 def _month_of_fact() -> Column:
     return F.floor(F.col("date_id") / 100)
-
-
-def _values_of(column: str, *frames: DataFrame) -> Reach:
-    return Reach.of(union_all(df.select(column) for df in frames), [column])
-
-
-def _sharing(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    return _values_of(column, other.where(filled(column))).inside(df)

@@ -5,21 +5,24 @@ means are over joined versions, not over distinct orders or people. Deleted vers
 others. A dictionary version never shortens a period, so a rename during one repeats it.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled, nulls_last, sort_key
 from chronomart.functions.ratios import TWO_DECIMALS, complement, rounded_ratio
 from chronomart.functions.times import instant
-from chronomart.operators.joins import union_all
-from chronomart.operators.overlap import overlap_join
-from chronomart.operators.summaries import state_metrics
+from chronomart.operators.joins import join_null_safe, union_all
+from chronomart.operators.overlap import crowded_keys, overlap_join
+from chronomart.operators.overlap_totals import overlap_summary, overlap_sums
+from chronomart.operators.reach import Reach
 from chronomart.operators.temporal import as_of, clip_to_shared_span, point_in_time_join
 from chronomart.plans.feeds import Histories
 from chronomart.plans.vocabulary import STATUS_IDS
+from chronomart.sources.scratch import materialize
 from chronomart.spec import CLOSED, Validity
 
 # The bounds of the assignment and of the two dictionary versions joined to a status version.
@@ -31,21 +34,85 @@ BOUNDS = (CLOSED.start, CLOSED.end)
 PERSON = ("employee_name", "sex_flg", "age_num")
 DELETION = ("deleted_flg", "deleted_dttm")
 STATE_COLUMNS = ("order_id", "status_name", *PERSON, *BOUNDS, *DELETION)
+STATUS_COUNTS = {f"{name}_num": status for name, status in STATUS_IDS.items()}
+
+# The number of joined rows that a row stands for; 1 where the column is absent.
+WEIGHT = "weight"
 
 _join_dictionary = partial(overlap_join, right_is_dictionary=True)
 
 
+@dataclass(frozen=True)
+class CrowdedOrders:
+    """The two sides of ``staffed_versions`` for orders with too many versions to pair them up.
+
+    ``named`` has status versions with their names, and ``held`` assignments with their employees.
+    """
+
+    named: DataFrame
+    held: DataFrame
+
+
 def assigned_versions(histories: Histories) -> DataFrame:
     """Each status version with its assignments and status names.
 
     This is the one join of the two large histories that the timeline, the order statistics and the
     daily facts all build on.
     """
-    versions = histories.status.select("order_id", "status_id", *BOUNDS, *DELETION)
-    assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
-    names = histories.status_dict.select("status_id", "status_name", *BOUNDS)
-    held = overlap_join(versions, assignments, ["order_id"], "left", prefix="held_")
-    return _join_dictionary(held, names, ["status_id"], "left", prefix="named_")
+    return _with_name(_with_assignment(*_order_versions(histories)), histories)
+
+
+def assigned_versions_at(histories: Histories, moment: datetime) -> DataFrame:
+    """The ``assigned_versions`` that are valid at a moment, joining only what is valid then."""
+    versions, assignments = _order_versions(histories)
+    held = _with_current_assignment(as_of(versions, moment), as_of(assignments, moment), assignments)
+    return _with_name(held, histories)
+
+
+def split_crowded(histories: Histories) -> tuple[DataFrame, CrowdedOrders | None]:
+    """The ``staffed_versions`` of ordinary orders, and the crowded orders if there are any."""
+    versions, assignments = _order_versions(histories)
+    keys, crowded = crowded_keys(versions, assignments, ["order_id"]), None
+    if keys is not None:
+        held = keys.inside(assignments).toDF("order_id", "employee_id", HELD.start, HELD.end)
+        crowded = CrowdedOrders(
+            materialize(_with_name(keys.inside(versions), histories)),
+            materialize(staffed_versions(held, histories.employees)),
+        )
+        versions, assignments = keys.outside(versions), keys.outside(assignments)
+    assigned = _with_name(_with_assignment(versions, assignments, may_be_crowded=False), histories)
+    return staffed_versions(assigned, histories.employees), crowded
+
+
+def weighted_versions(histories: Histories, moment: datetime) -> DataFrame:
+    """Enough ``staffed_versions`` for ``order_stats``, in a number linear in the histories.
+
+    Of a crowded order, only the pairs of each version with its first and last partner are formed.
+    An assignment's first pair has the ``WEIGHT`` of all of its pairs.
+    """
+    staffed, crowded = split_crowded(histories)
+    if crowded is None:
+        return staffed
+    named, held = crowded.named.where(NAMED.reaches(instant(moment))), crowded.held
+    partners = F.col("partners")
+
+    def ranked(rows: DataFrame, *order: str) -> Column:
+        return F.struct(*order, *rows.drop("order_id", *order).columns)
+
+    def pairs(summary: DataFrame, own: DataFrame, partner: str, weight: Column) -> DataFrame:
+        return summary.select(*own.columns, f"{partner}.*", weight.cast("long").alias(WEIGHT))
+
+    in_order = ranked(named, CLOSED.start, NAMED.start, "status_id", "status_name")
+    of_held = overlap_summary(held, named, ["order_id"], (), in_order, HELD, CLOSED)
+    of_named = overlap_summary(named, held, ["order_id"], (), ranked(held, HELD.start), CLOSED, HELD)
+    return union_all(
+        [
+            staffed.withColumn(WEIGHT, F.lit(1)),
+            pairs(of_held.where(partners > 0), held, "first_partner", partners),
+            pairs(of_held.where(filled("last_partner")), held, "last_partner", F.lit(0)),
+            pairs(of_named, named, "first_partner", partners == 0),
+        ]
+    )
 
 
 def staffed_versions(assigned: DataFrame, employees: DataFrame) -> DataFrame:
@@ -82,57 +149,109 @@ def order_state_direct(histories: Histories, moment: datetime) -> DataFrame:
     return clip_to_shared_span(state, CLOSED, HELD).select(*STATE_COLUMNS)
 
 
-def state_report_differences(from_timeline: DataFrame, direct: DataFrame) -> DataFrame:
+def state_report_differences(histories: Histories, moment: datetime) -> DataFrame:
     """The orders that the two current-state reports list a different number of times.
 
     The timeline repeats an order after a rename; the direct report drops one without an assignee.
+    Rows are counted without being formed: an employee's valid assignments to an order are joined
+    as one, and the direct report's rows are a product of two counts.
     """
-    listed = union_all(
-        [
-            from_timeline.select("order_id", F.lit(True).alias("in_timeline")),
-            direct.select("order_id", F.lit(False).alias("in_timeline")),
-        ]
-    )
-    counts = listed.groupBy("order_id").agg(
-        F.count_if("in_timeline").alias("timeline_rows"),
-        F.count_if(~F.col("in_timeline")).alias("direct_rows"),
+    versions, assignments = _order_versions(histories)
+    versions, valid = as_of(versions, moment), as_of(assignments, moment)
+
+    # Whether two valid versions overlap depends only on which of their bounds are the very moment.
+    tick = CLOSED.to_ticks(instant(moment))
+    around = F.greatest(CLOSED.first_tick(), tick - 1), F.least(CLOSED.tick_after(), tick + 2)
+    alike = valid.groupBy("order_id", "employee_id", *CLOSED.bounds(*around))
+    held = _with_current_assignment(versions, alike.agg(F.count("*").alias(WEIGHT)), assignments)
+    timeline = _with_employee(_with_name(held, histories), histories.employees, CLOSED, "left")
+
+    def described(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+        entries = as_of(dictionary, moment).where(filled(key)).groupBy(key)
+        found = join_null_safe(rows, entries.agg(F.count("*").alias(f"by_{key}")), [key])
+        return found.select("order_id", f"by_{key}")
+
+    listed = [
+        timeline.select("order_id", F.coalesce(WEIGHT, F.lit(1)).alias(WEIGHT)),
+        described(versions, histories.status_dict, "status_id"),
+        described(valid, histories.employees, "employee_id"),
+    ]
+    orders = union_all(listed).where(filled("order_id")).fillna(0).groupBy("order_id")
+    counts = orders.agg(
+        F.sum(WEIGHT).alias("timeline_rows"),
+        (F.sum("by_status_id") * F.sum("by_employee_id")).alias("direct_rows"),
     )
-    return counts.where(filled("order_id") & (F.col("timeline_rows") != F.col("direct_rows")))
+    return counts.where(F.col("timeline_rows") != F.col("direct_rows"))
 
 
 def employee_stats(histories: Histories, moment: datetime) -> DataFrame:
     """Per current employee: the order versions handled since their last dictionary change."""
+    return employee_totals(employee_work(histories, moment), histories.employees, moment)
+
+
+def employee_work(histories: Histories, moment: datetime) -> DataFrame:
+    """What current employees did for each order, in rows that ``sum_work`` can add up."""
+    versions, assignments = _order_versions(histories)
+    closed = ~CLOSED.is_open()
+    amounts = {
+        **{name: F.col("status_id") == status for name, status in STATUS_COUNTS.items()},
+        "with_status": filled("status_id"),
+        "deleted_num": F.col("deleted_flg"),
+        "with_deletion_flag": filled("deleted_flg"),
+        "seconds": F.when(closed, F.unix_seconds(CLOSED.end) - F.unix_seconds(CLOSED.start)),
+        "with_end": closed,
+    }
+    handled = overlap_sums(assignments, versions, ["order_id"], amounts)
     current = histories.employees.where(CLOSED.reaches(instant(moment)))
-    assignments = histories.assignments.select("order_id", "employee_id", *BOUNDS)
-    versions = histories.status.select("order_id", "status_id", "deleted_flg", *BOUNDS)
-    status = CLOSED.prefixed("status_")
-    handled = overlap_join(assignments, versions, ["order_id"], "left", prefix="status_")
-    work = _with_employee(handled, current, during=CLOSED, how="inner")
+    has_ended = (F.col("partners") == 0) | (F.col("with_end") > 0)
+    return _with_employee(handled, current, during=CLOSED, how="inner").select(
+        "employee_id",
+        "order_id",
+        F.col(CLOSED.start).alias("start_dttm"),
+        F.when(has_ended, F.col(CLOSED.end)).alias("end_dttm"),
+        F.greatest("partners", F.lit(1)).alias("orders_num"),
+        *amounts,
+    )
 
+
+def sum_work(work: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``employee_work`` added up per keys."""
+    special = {"start_dttm": F.min, "end_dttm": F.max, **dict.fromkeys(PERSON, F.max)}
+    measures = work.drop("employee_id", "order_id").columns
+    return work.groupBy(*keys).agg(*(special.get(name, F.sum)(name).alias(name) for name in measures))
+
+
+def employee_totals(work: DataFrame, employees: DataFrame, moment: datetime) -> DataFrame:
+    """``employee_stats`` from the ``employee_work`` on all orders."""
     # A row without work for everyone keeps idle employees. Unlike an outer join from the
     # dictionary, this lets the busiest employee's rows be spread over tasks.
-    everyone = union_all([work, current.select("employee_id", *PERSON)])
-    stats = everyone.groupBy("employee_id").agg(
-        *(F.max(name).alias(name) for name in PERSON),
-        F.count("order_id").alias("orders_num"),
-        F.min(CLOSED.start).alias("start_dttm"),
-        F.max(F.when(~status.is_open(), F.col(CLOSED.end))).alias("end_dttm"),
-        *state_metrics("status_id", STATUS_IDS, validity=status),
-    )
-    return stats.select(
+    current = employees.where(CLOSED.reaches(instant(moment))).select("employee_id", *PERSON)
+
+    def count(name: str, known: str) -> Column:
+        return F.when(F.col(known) > 0, F.col(name)).alias(name)
+
+    return sum_work(union_all([work, current]), "employee_id").select(
         "employee_id",
         *PERSON,
-        "orders_num",
-        F.col("avg_seconds").alias("duration_avg"),
+        F.coalesce("orders_num", F.lit(0)).alias("orders_num"),
+        rounded_ratio(F.col("seconds"), F.col("with_end")).alias("duration_avg"),
         "start_dttm",
         "end_dttm",
-        *(f"{name}_num" for name in STATUS_IDS),
-        "deleted_num",
+        *(count(name, "with_status") for name in STATUS_COUNTS),
+        count("deleted_num", "with_deletion_flag"),
     )
 
 
 def order_stats(staffed: DataFrame, moment: datetime) -> DataFrame:
-    """Per order: its life cycle and staffing, over the versions with a current status name."""
+    """Per order: its life cycle and staffing, over the versions with a current status name.
+
+    ``staffed`` is ``staffed_versions`` or ``weighted_versions``.
+    """
+    weight = F.col(WEIGHT) if WEIGHT in staffed.columns else F.lit(1)
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, weight).otherwise(0))
+
     starts = (CLOSED.start, HELD.start, EMPLOYED.start, NAMED.start)
     position = sort_key(*nulls_last(*starts, "status_id", "employee_id"))
     row = F.struct(position.alias("position"), "status_name", "employee_name")
@@ -141,20 +260,20 @@ def order_stats(staffed: DataFrame, moment: datetime) -> DataFrame:
         staffed.where(NAMED.reaches(instant(moment)))
         .groupBy("order_id", "employee_id")
         .agg(
-            F.count_if(known).alias("known_rows"),
-            F.count_if(~known).alias("unknown_rows"),
+            rows_with(known).alias("known_rows"),
+            rows_with(~known).alias("unknown_rows"),
             F.min(F.when(known, row)).alias("first_known"),
             F.min(F.when(~known, row)).alias("first_unknown"),
             F.max(row).alias("last"),
             *(F.max(name).alias(name) for name in DELETION),
             F.min(CLOSED.start).alias("start"),
             F.max(F.when(~CLOSED.is_open(), F.col(CLOSED.end))).alias("end"),
-            F.count_if("sex_flg").alias("males"),
-            F.count("sex_flg").alias("sexes"),
+            rows_with(F.col("sex_flg")).alias("males"),
+            rows_with(filled("sex_flg")).alias("sexes"),
             F.min("age_num").alias("youngest"),
             F.max("age_num").alias("oldest"),
-            F.sum("age_num").alias("years"),
-            F.count("age_num").alias("ages"),
+            F.sum(weight * F.col("age_num")).alias("years"),
+            rows_with(filled("age_num")).alias("ages"),
         )
     )
 
@@ -185,6 +304,33 @@ def order_stats(staffed: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def _order_versions(histories: Histories) -> tuple[DataFrame, DataFrame]:
+    return (
+        histories.status.select("order_id", "status_id", *BOUNDS, *DELETION),
+        histories.assignments.select("order_id", "employee_id", *BOUNDS),
+    )
+
+
+def _with_assignment(versions: DataFrame, assignments: DataFrame, **options) -> DataFrame:
+    return overlap_join(versions, assignments, ["order_id"], "left", prefix="held_", **options)
+
+
+def _with_current_assignment(
+    versions: DataFrame, current: DataFrame, all_assignments: DataFrame
+) -> DataFrame:
+    """A version without a current assignment only stays if it overlaps no other one either."""
+    held = materialize(_with_assignment(versions, current))
+    lone = held.where(F.col(HELD.start).isNull())
+    others = Reach.of(lone, ["order_id"]).inside(all_assignments.select("order_id", *BOUNDS))
+    never_held = overlap_join(lone, others, ["order_id"], "left_anti")
+    return held.where(filled(HELD.start)).unionByName(never_held)
+
+
+def _with_name(df: DataFrame, histories: Histories) -> DataFrame:
+    names = histories.status_dict.select("status_id", "status_name", *BOUNDS)
+    return _join_dictionary(df, names, ["status_id"], "left", prefix="named_")
+
+
 def _with_employee(df: DataFrame, employees: DataFrame, during: Validity, how: str) -> DataFrame:
     people = employees.select("employee_id", *PERSON, *BOUNDS)
     return _join_dictionary(

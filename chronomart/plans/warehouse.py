@@ -9,12 +9,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronomart.plans import loading, marts
+from chronomart.plans import loading, logs, marts
 from chronomart.plans.feeds import CHANGE_LOGS, FEEDS, Feed
 from chronomart.plans.loading import Source, TaskResult
 from chronomart.session import map_together, run_together
 from chronomart.sources.csv_files import csv_export, csv_import
-from chronomart.sources.store import Store
+from chronomart.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +22,20 @@ Route = Literal["table", "csv"]
 Refresh = Literal["full", "incremental", "none"]
 
 _REFRESHES = {
-    "full": marts.refresh_marts,
-    "incremental": marts.refresh_marts_incremental,
-    "none": lambda store, moment: None,
+    "full": marts.rebuild_reports,
+    "incremental": marts.update_reports,
+    "none": lambda transaction, moment: None,
 }
 
 
+@dataclass(frozen=True)
+class LoadResult:
+    """A load's merges, and the rows that it added to the task log."""
+
+    tasks: list[TaskResult]
+    logged: DataFrame
+
+
 @dataclass(frozen=True)
 class RunResult:
     """What a run did: its merges, the days it added to the calendar and its check log rows."""
@@ -40,7 +48,7 @@ class RunResult:
 class Warehouse(Store):
     """A store with the jobs that fill it.
 
-    Every step is published all or nothing and is harmless to repeat, so a run that was cut short is
+    Every job is published all or nothing and is harmless to repeat, so a run that was cut short is
     finished by simply running it again.
     """
 
@@ -51,21 +59,10 @@ class Warehouse(Store):
         route: Route = "table",
         refresh: Refresh = "full",
     ) -> RunResult:
-        """The scheduled run: load the feeds, then extend the calendar, refresh and check."""
-        refresh_reports = _REFRESHES[refresh]
+        """The scheduled run: load the feeds, then extend the calendar, refresh, check and log."""
         with self.transaction() as transaction:
-            for feed in FEEDS:
-                transaction.ensure(feed.history, feed.history_schema())
-        loads = self.load(sources, load_time, route)
-        logs = [feed for feed in dict.fromkeys([*CHANGE_LOGS, *sources]) if feed.is_log]
-        days_added, _, findings = run_together(
-            self.spark,
-            partial(self.extend_calendar, load_time),
-            partial(refresh_reports, self, load_time),
-            partial(self.check, load_time, logs),
-        )
-        self.compact()
-        return RunResult(loads, days_added, findings)
+            loads = _load_feeds(transaction, sources, load_time, route)
+            return finish_run(transaction, [*sources], loads, load_time, refresh)
 
     def adopt(self, histories: Mapping[Feed, str]) -> None:
         """Start from existing Parquet histories, unless the warehouse already has its own."""
@@ -80,50 +77,44 @@ class Warehouse(Store):
     def stage(self, sources: Mapping[Feed, Source], load_time: datetime) -> list[int]:
         """Replace the feeds' stage tables together and return the number of rows in each."""
         with self.transaction() as transaction:
+            for feed, source in sources.items():
+                loading.report_bad_files(transaction, feed, source, load_time)
             stage = partial(loading.stage_load, transaction, load_time=load_time)
             return map_together(self.spark, stage, sources, sources.values())
 
     def load(
         self, sources: Mapping[Feed, Source], load_time: datetime, route: Route = "table"
-    ) -> list[TaskResult]:
-        """Stage and merge the feeds side by side, each published with its task log row.
+    ) -> LoadResult:
+        """Stage and merge one or more feeds side by side, and publish them with their log rows.
 
         On the ``csv`` route, tables travel through exported files, as they do between systems that
         share no database. Both routes give the same histories.
         """
-        if route not in ("table", "csv"):
-            raise ValueError(f"route must be 'table' or 'csv', not {route!r}")
-
-        def load_one(feed: Feed, source: Source) -> TaskResult:
-            with self.transaction() as transaction:
-                if route == "csv" and isinstance(source, DataFrame):
-                    self.export(feed, source)
-                    source = csv_import(self.spark, self.export_folder(feed), feed.record_schema())
-                return loading.load_feed(transaction, feed, source, load_time)
-
-        return map_together(self.spark, load_one, sources, sources.values())
+        with self.transaction() as transaction:
+            tasks = _load_feeds(transaction, sources, load_time, route)
+            return LoadResult(tasks, loading.load_audit(transaction, tasks, load_time))
 
-    def export(self, feed: Feed, rows: DataFrame) -> int:
-        """Write a feed as CSV in place of its earlier export; return the number of records."""
+    def export(self, tables: Mapping[Feed, DataFrame]) -> list[int]:
+        """Write feeds as CSV in place of their earlier exports; return their numbers of records."""
         with self.transaction() as transaction:
-            folder = transaction.new_folder(f"export_{feed.name}")
-            records = csv_export(rows.select(*feed.source_columns), folder)
-        log.info("%s: %d records exported to %s", feed.name, records, folder)
-        return records
+            exports = map_together(self.spark, partial(_export, transaction), tables, tables.values())
+        return [records for _, records in exports]
 
     def export_folder(self, feed: Feed) -> str:
         """The folder with the feed's latest complete export."""
         return self.folder(f"export_{feed.name}")
 
     def extend_calendar(self, load_time: datetime) -> int:
+        """Bring the date calendar up to the day of a load; return the number of days added."""
         with self.transaction() as transaction:
-            return loading.extend_calendar(transaction, load_time)
+            task = loading.extend_calendar(transaction, load_time)
+            loading.load_audit(transaction, [task], load_time)
+        return task.counts.appended
 
     def check(self, log_time: datetime, feeds: Sequence[Feed] = CHANGE_LOGS) -> DataFrame:
-        """Check the feeds' whole histories and return the rows added to the check log."""
+        """Scan the feeds' whole histories and return the rows added to the check log."""
         with self.transaction() as transaction:
-            loading.check_histories(transaction, feeds, log_time)
-        return transaction.appended(loading.CHECK_LOG)
+            return logs.check_histories(transaction, feeds, log_time, rescan=True)
 
     def repair(self, feed: Feed) -> int:
         """Make a history pass its checks; return the number of rows that had to be set aside."""
@@ -141,3 +132,49 @@ def run_load(
 ) -> RunResult:
     """One scheduled run against the warehouse in ``folder``, which is created if it is new."""
     return Warehouse(spark, folder).run(sources, load_time, route, refresh)
+
+
+def finish_run(
+    transaction: Transaction,
+    feeds: Sequence[Feed],
+    loads: list[TaskResult],
+    load_time: datetime,
+    refresh: Refresh,
+) -> RunResult:
+    """What follows the merges of a run: the calendar, the reports, the checks and both logs."""
+    feeds = dict.fromkeys([*FEEDS, *feeds])
+    for feed in feeds:
+        transaction.ensure(feed.history, feed.history_schema())
+    calendar, _, findings = run_together(
+        transaction.spark,
+        partial(loading.extend_calendar, transaction, load_time),
+        partial(_REFRESHES[refresh], transaction, load_time),
+        partial(logs.check_histories, transaction, [f for f in feeds if f.is_log], load_time),
+    )
+    loading.load_audit(transaction, [*loads, calendar], load_time)
+    return RunResult(loads, calendar.counts.appended, findings)
+
+
+def _load_feeds(
+    transaction: Transaction, sources: Mapping[Feed, Source], load_time: datetime, route: Route
+) -> list[TaskResult]:
+    if route not in ("table", "csv"):
+        raise ValueError(f"route must be 'table' or 'csv', not {route!r}")
+
+    def load(feed: Feed, source: Source) -> tuple[Source, TaskResult]:
+        if route == "csv" and isinstance(source, DataFrame):
+            folder, _ = _export(transaction, feed, source)
+            source = csv_import(transaction.spark, folder, feed.record_schema())
+        return source, loading.load_feed(transaction, feed, source, load_time)
+
+    outcomes = map_together(transaction.spark, load, sources, sources.values())
+    for feed, (source, _) in zip(sources, outcomes):
+        loading.report_bad_files(transaction, feed, source, load_time)
+    return [task for _, task in outcomes]
+
+
+def _export(transaction: Transaction, feed: Feed, rows: DataFrame) -> tuple[str, int]:
+    folder = transaction.new_folder(f"export_{feed.name}")
+    records = csv_export(rows.select(*feed.source_columns), folder)
+    log.info("%s: %d records exported to %s", feed.name, records, folder)
+    return folder, records

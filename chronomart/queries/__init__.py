@@ -36,9 +36,13 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """The SQL that states what a job returns, with the shared fragments it includes filled in."""
-    lines = _SQL_FOLDER.joinpath(f"{name}.sql").read_text("utf-8").splitlines()
+    """The SQL that states what a job returns."""
+    return with_includes(_SQL_FOLDER.joinpath(f"{name}.sql").read_text("utf-8"))
+
+
+def with_includes(sql: str) -> str:
+    """Fill in the shared fragments that a piece of SQL includes."""
     return "\n".join(
         expected_sql(line.removeprefix(_INCLUDE)) if line.startswith(_INCLUDE) else line
-        for line in lines
+        for line in sql.splitlines()
     )

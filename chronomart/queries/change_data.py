@@ -1,5 +1,7 @@
 """Deriving, applying and inspecting change logs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from chronomart.operators.sketches import heavy_hitters, trailing_distinct
 from chronomart.operators.snapshots import TAKEN_AT, latest_snapshot
 from chronomart.plans import current_orders
 from chronomart.plans.feeds import STATUS_LOG
-from chronomart.queries.common import open_warehouse, per_log, read_logs
+from chronomart.plans.logs import SOURCE_COUNTS
+from chronomart.queries.common import NEXT_LOAD, open_warehouse, per_log, read_logs
 from chronomart.session import map_together
 from chronomart.sources.tables import read_table
 
@@ -22,19 +25,29 @@ WATCHED_KEYS = ("status_log.order_id", "assignment_log.order_id", "assignment_lo
 def cdc_capture(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Derive the status and assignment logs from successive full copies of the orders."""
     store = open_warehouse(spark, target)
-    current_orders.capture_changes(store, read_table(spark, folder, "order_snapshots"))
+    with store.transaction() as transaction:
+        current_orders.capture_changes(transaction, read_table(spark, folder, "order_snapshots"))
     return per_log(spark, lambda feed: store.read(feed.name))
 
 
 def cdc_apply(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the latest copy of the orders up to date with the changes logged since it was taken."""
     snapshots = read_table(spark, folder, "order_snapshots")
-    taken_at = snapshots.agg(F.max(TAKEN_AT)).scalar()
-    since_then = taken_at.isNull() | (F.col("updated_dttm") > taken_at)
-    changes = [log.where(since_then) for log in read_logs(spark, folder).values()]
-    store = open_warehouse(spark, target)
-    current_orders.apply_changes(store, latest_snapshot(snapshots), *changes)
-    return store.read(current_orders.CURRENT_ORDERS)
+    logs = read_logs(spark, folder).values()
+    changes = [current_orders.changes_since(snapshots, events) for events in logs]
+    with open_warehouse(spark, target).transaction() as transaction:
+        current_orders.apply_changes(transaction, latest_snapshot(snapshots), *changes)
+    return transaction.read(current_orders.CURRENT_ORDERS)
+
+
+def source_cycle_run(
+    spark: SparkSession, folder: str, target: str | None = None, moment: datetime = NEXT_LOAD
+) -> DataFrame:
+    """The source's half of a run: apply changes, capture them, and log the counts per operation."""
+    snapshots, logs = read_table(spark, folder, "order_snapshots"), read_logs(spark, folder)
+    with open_warehouse(spark, target).transaction() as transaction:
+        logged = current_orders.run_source_cycle(transaction, snapshots, *logs.values(), moment)
+    return logged.select("log_dttm", "task_name", *SOURCE_COUNTS)
 
 
 def cdc_increment(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def quality_report(
     spark: SparkSession, folder: str, target: str | None = None, log_time: datetime = LAST_LOAD
 ) -> DataFrame:
     """Count null keys, duplicate keys and continuity errors, and append them to the check log."""
-    return open_loaded_warehouse(spark, folder, target).check(log_time).drop("scope")
+    return open_loaded_warehouse(spark, folder, target).check(log_time)
 
 
 def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import filled
 from chronomart.functions.times import instant, utc
 from chronomart.operators.joins import union_all
 from chronomart.operators.snapshots import latest_snapshot, snapshot_time
@@ -19,7 +18,8 @@ from chronomart.plans.feeds import (
     STATUS_LOG,
     Feed,
 )
-from chronomart.plans.loading import CALENDAR, TASK_LOG, Source, load_feed
+from chronomart.plans.loading import CALENDAR, Source, load_feed
+from chronomart.plans.logs import SOURCE_COUNTS
 from chronomart.queries.common import (
     LAST_LOAD,
     NEXT_LOAD,
@@ -32,9 +32,8 @@ from chronomart.queries.common import (
     read_logs,
     read_sources,
 )
-from chronomart.session import run_together
 from chronomart.sources.tables import read_table
-from chronomart.spec import BOOKKEEPING, EVENT
+from chronomart.spec import BOOKKEEPING
 
 MONTHLY_LOADS = (utc("2025-02-28 23:00:00"), utc("2025-03-31 23:00:00"), NEXT_LOAD)
 
@@ -67,11 +66,12 @@ def warehouse_load_run(
 def warehouse_load_run_csv(
     spark: SparkSession, folder: str, target: str | None = None, load_time: datetime = NEXT_LOAD
 ) -> DataFrame:
-    """The load with CSV files as the channel; returns the order versions loaded from the logs."""
+    """The load with CSV files as the channel; returns the order versions that it added."""
     warehouse = open_loaded_warehouse(spark, folder, target)
-    warehouse.load(read_sources(spark, folder), load_time, route="csv")
+    load = warehouse.load(read_sources(spark, folder), load_time, route="csv")
     warehouse.extend_calendar(load_time)
-    added = per_history(spark, lambda feed: warehouse.read(feed.history).where(filled(EVENT)))
+    versions = {task.task_name: task.added for task in load.tasks}
+    added = per_history(spark, lambda feed: versions[feed.history])
     return added.drop("valid_to_dttm", "src_name", *BOOKKEEPING)
 
 
@@ -98,11 +98,8 @@ def warehouse_load_restart(
 
     interrupted = open_warehouse(spark, target)
     interrupted.load(logged_by(first, *CHANGE_LOGS), first)
-    run_together(
-        spark,
-        lambda: interrupted.load(logged_by(second, STATUS_LOG), second),
-        lambda: stop_before_publishing(ASSIGNMENT_LOG),
-    )
+    interrupted.load(logged_by(second, STATUS_LOG), second)
+    stop_before_publishing(ASSIGNMENT_LOG)
 
     restarted = open_warehouse(spark, interrupted.root)
     restarted.load(logged_by(second, *CHANGE_LOGS), second)
@@ -113,10 +110,10 @@ def warehouse_load_restart(
 def load_audit(
     spark: SparkSession, folder: str, target: str | None = None, load_time: datetime = NEXT_LOAD
 ) -> DataFrame:
-    """Merge both change logs and return the reconciled counts from the task log."""
+    """Merge both change logs and return the reconciled counts added to the task log."""
     warehouse = open_loaded_warehouse(spark, folder, target)
-    warehouse.load(read_logs(spark, folder), load_time)
-    return warehouse.read(TASK_LOG).where(F.col("log_dttm") == instant(load_time)).drop("refusal")
+    logged = warehouse.load(read_logs(spark, folder), load_time).logged
+    return logged.drop("refusal", *SOURCE_COUNTS)
 
 
 def load_status_history(

@@ -5,9 +5,10 @@ WITH events AS (
 ), versions AS (
   SELECT *, 0 AS origin FROM stored
   UNION ALL
-  SELECT history_name, order_id, value_id, updated_dttm, NULL, operation_type = 'D',
+  SELECT history_name, order_id, value_id, updated_dttm, NULL,
+         operation_type IS NOT DISTINCT FROM 'D',
          CASE WHEN operation_type = 'D' THEN TIMESTAMPTZ '2025-04-30 23:00:00' END,
-         'oltp_cdc_src_system', strpos('IUD', operation_type)
+         'oltp_cdc_src_system', CASE operation_type WHEN 'I' THEN 1 WHEN 'D' THEN 3 ELSE 2 END
   FROM events
 )
 SELECT history_name, order_id, value_id, valid_from_dttm, valid_to_dttm AS old_end,

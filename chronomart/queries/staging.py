@@ -88,9 +88,9 @@ def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _export(spark: SparkSession, target: str | None, tables: Mapping[Feed, DataFrame]) -> DataFrame:
     warehouse = open_warehouse(spark, target)
+    warehouse.export(tables)
 
     def exported(feed: Feed) -> DataFrame:
-        warehouse.export(feed, tables[feed])
         records = read_records(spark, warehouse.export_folder(feed))
         return records.select(F.lit(feed.name).alias("feed"), "record_text")
 

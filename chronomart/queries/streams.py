@@ -15,6 +15,7 @@ from chronomart.queries.common import (
 )
 from chronomart.sources.tables import read_table
 from chronomart.streaming import events, histories, latest
+from chronomart.streaming.inbox import InboxRun
 from chronomart.streaming.replay import replay_files, replay_tables
 
 
@@ -37,12 +38,10 @@ def stream_csv_inbox(
 ) -> DataFrame:
     """Merge status-log files into the history as they arrive, setting bad files aside."""
     store = open_warehouse(spark, target)
-    with store.transaction() as transaction:
-        transaction.ensure(STATUS_LOG.history, STATUS_LOG.history_schema())
     replay_files(
         store,
         read_table(spark, folder, "csv_records").where(F.col("feed") == STATUS_LOG.name),
-        lambda inbox: histories.csv_inbox(spark, inbox, STATUS_LOG, lambda: load_time),
+        lambda inbox: InboxRun({STATUS_LOG: inbox}, lambda: load_time, refresh="none"),
     )
     return end_as_text(store.history(STATUS_LOG)).drop("deleted_dttm", "src_name")
 

@@ -1,7 +1,8 @@
 """Exporting tables to CSV files and importing them, strictly: one bad record fails its file.
 
 Files are read as lines, so even a single huge file is spread over many tasks. Lines are put back
-together only in files where a quoted field holds a line break.
+together only in files where a quoted field holds a line break. A record may be of any length; one
+that Spark cannot hold fails the job.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,6 @@ from chronomart.sources.scratch import materialize, materialize_measured, observ
 POSITION = "file_position"
 RECORD_COLUMNS = ("file_name", POSITION, "record_text")
 
-# A quote that stays open for longer than this is a stray one, since no row can be that large.
-MAX_RECORD_BYTES = 2**30
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -47,42 +45,32 @@ def csv_export(df: DataFrame, path: str) -> int:
     return observation.get["rows"]
 
 
-def csv_import(
-    spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n"
-) -> Delivery:
+def csv_import(spark: SparkSession, path: str, schema: StructType | str) -> Delivery:
     """Read a file or folder of files by position into the columns of ``schema``."""
-    return parse_records(read_records(spark, path, line_end), schema)
-
+    return parse_records(read_records(spark, path), schema)
 
-def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The unparsed records of a file or folder, as ``RECORD_COLUMNS``."""
-    return assemble_records(read_lines(spark.read, path, line_end), line_end)
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed records of a file or folder, as ``RECORD_COLUMNS``.
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n"
-) -> DataFrame:
-    """The lines of the files under a path, as a table or a stream, for ``assemble_records``."""
-    return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+    A record ends at an LF or CRLF outside quotes. Line breaks inside quotes stay as they are.
+    """
+    block = F.col("_metadata.file_block_start").alias("block_start")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.struct(block, F.monotonically_increasing_id().alias("line")).alias(POSITION),
         F.col("value").alias("record_text"),
     )
-
-
-def assemble_records(lines: DataFrame, line_end: str = "\n") -> DataFrame:
-    """Records from freshly read lines: a line continues a record while a quote is open."""
-    position = F.struct("block_start", F.monotonically_increasing_id().alias("line"))
-    lines = lines.select("file_name", position.alias(POSITION), "record_text")
-    quotes = csv_dialect.quote_count(F.col("record_text"))
+    records, text = lines, F.col("record_text")
     folded_files, found = materialize_measured(
-        lines.where(quotes % 2 == 1).select("file_name").distinct()
+        lines.where(csv_dialect.quote_count(text) % 2 == 1).select("file_name").distinct()
     )
-    if not found["rows"]:
-        return lines
-    folded = materialize(lines.join(folded_files, "file_name", "left_semi"))
-    plain = lines.join(folded_files, "file_name", "left_anti")
-    return plain.unionByName(_unfold(folded, line_end))
+    if found["rows"]:
+        folded = materialize(lines.join(folded_files, "file_name", "left_semi"))
+        records = lines.join(folded_files, "file_name", "left_anti").unionByName(_unfold(folded))
+    without_return = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    bare = F.when(text.endswith("\r"), without_return).otherwise(text)
+    return records.withColumn("record_text", bare)
 
 
 def parse_records(records: DataFrame, schema: StructType | str) -> Delivery:
@@ -129,7 +117,7 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _unfold(lines: DataFrame, line_end: str) -> DataFrame:
+def _unfold(lines: DataFrame) -> DataFrame:
     quotes = csv_dialect.quote_count(F.col("record_text"))
     window = SplitWindow.fit(lines, ["file_name"], [POSITION])
     counted = window.with_running(lines, sums={"_quotes": quotes})
@@ -140,12 +128,11 @@ def _unfold(lines: DataFrame, line_end: str) -> DataFrame:
 
     # Of a record that never closes only the first line is kept; its open quote fails the file.
     record = ["file_name", "_record"]
-    closes = (F.sum(quotes) % 2 == 0) & (F.sum(F.octet_length("record_text")) <= MAX_RECORD_BYTES)
-    verdicts = grouped.groupBy(*record).agg(closes.alias("_closes"))
+    verdicts = grouped.groupBy(*record).agg((F.sum(quotes) % 2 == 0).alias("_closes"))
     kept = join_null_safe(grouped, verdicts, record).where(F.col("_closes") | starts_record)
     in_order = F.sort_array(F.collect_list(F.struct(POSITION, "record_text")))["record_text"]
     return (
         kept.groupBy(*record)
-        .agg(F.array_join(in_order, line_end).alias("record_text"))
+        .agg(F.array_join(in_order, "\n").alias("record_text"))
         .withColumnRenamed("_record", POSITION)
     )

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The same names in any order, fetched only as far as they are consumed."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        statuses = file_system.listStatusIterator(location)
+        while statuses.hasNext():
+            yield statuses.next().getPath().getName()
+
+
+def literal_pattern(path: str) -> str:
+    """A path as a pattern for Spark's readers that matches nothing but itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.session import is_single_machine
-from chronomart.sources.files import OwnFolder
+from chronomart.sources.files import OwnFolder, create_text, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -77,9 +77,26 @@ def _shared_root(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = _single_machine_root().name
+    elif not is_single_machine(spark) and root.startswith(("/", "file:")):
+        _require_shared(spark, root)
     return f"{root.rstrip('/')}/chronomart"
 
 
+@cache
+def _require_shared(spark: SparkSession, root: str) -> None:
+    """Refuse a local path on a cluster, unless it proves to be a mount that the executors share."""
+    if not qualified(spark, root).startswith("file:"):
+        return
+    folder = OwnFolder(spark, root)
+    try:
+        create_text(spark, f"{folder.path}/probe", "probe")
+        probes = spark.read.option("ignoreMissingFiles", True).text(folder.path)
+        if probes.isEmpty():
+            raise RuntimeError(f"{CHECKPOINT_SETTING} names {root}, which executors cannot reach")
+    finally:
+        folder.remove()
+
+
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="chronomart-")

@@ -5,14 +5,13 @@ make up each table, and writing the next catalog file publishes everything a tra
 that dies earlier leaves folders that no reader looks at. Published data is never overwritten
 or deleted.
 
-One process writes to a store at a time; its threads may share it.
+A store has one transaction at a time. Threads may share it, as long as they write different tables.
 """
 
 import json
 import re
-import threading
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -24,23 +23,16 @@ from pyspark.sql.types import StructType
 from chronomart.sources import files
 from chronomart.sources.scratch import observe, scratch_scope
 
-_PARTITION_COLUMN = "part_id"
-_PARTITION_FOLDER = re.compile(rf"{_PARTITION_COLUMN}=(-?[0-9]+)")
-_DATA_FOLDER = re.compile(r"[0-9a-f]{32}")
+PARTITION_COLUMN = "part_id"
+_PARTITION_FOLDER = re.compile(rf"{PARTITION_COLUMN}=(-?[0-9]+)")
 _CATALOG_FILE = re.compile(r"([0-9]+)\.json")
 
 # The partition of rows whose partitioning expression is null.
 NO_PARTITION = -1
 
-APPENDS_PER_COMPACTION = 100
-
-
-class ConcurrentChange(RuntimeError):
-    """A table was published by someone else while a transaction was replacing it."""
-
 
 def partition_id(partition: Column) -> Column:
-    return F.coalesce(partition.cast("int"), F.lit(NO_PARTITION))
+    return F.coalesce(partition.cast("long"), F.lit(NO_PARTITION))
 
 
 @dataclass(frozen=True)
@@ -55,13 +47,9 @@ class Folders:
         return None not in self.paths.values()
 
     def within(self, partitions: Collection[int]) -> "Folders":
-        if not self.is_partitioned:
-            raise ValueError("these folders are not partitioned")
-        return Folders(self.schema, {p: n for p, n in self.paths.items() if n in partitions})
-
-    def loose(self) -> "Folders":
-        """The folders that belong to no partition."""
-        return Folders(self.schema, {p: n for p, n in self.paths.items() if n is None})
+        """The folders that can hold rows of the given partitions."""
+        wanted = {None, *partitions}
+        return Folders(self.schema, {p: n for p, n in self.paths.items() if n in wanted})
 
     def __add__(self, other: "Folders") -> "Folders":
         return Folders(self.schema, {**self.paths, **other.paths})
@@ -93,9 +81,11 @@ class Folders:
 
 @dataclass
 class Snapshot:
-    """The tables of a store at one moment, and small JSON ``notes`` published along with them."""
+    """What one catalog file says: the tables, and small JSON ``notes`` published with them."""
 
     spark: SparkSession
+    root: str
+    version: int
     tables: dict[str, Folders]
     notes: dict[str, Any]
 
@@ -106,25 +96,14 @@ class Snapshot:
         folders = self.tables[table]
         return (folders if partitions is None else folders.within(partitions)).read(self.spark)
 
-    def create_views(self) -> None:
-        """Make every table, as it is in this snapshot, available to ``spark.sql`` by its name."""
-        for table in self.tables:
-            self.read(table).createOrReplaceTempView(table)
-
 
 class Transaction(Snapshot):
-    """Changes to ``tables`` and ``notes`` that become visible together. It reads its own writes."""
-
-    def __init__(self, root: str, base: Snapshot):
-        super().__init__(base.spark, dict(base.tables), dict(base.notes))
-        self._root = root
-        self._base = base
-        self._appended: dict[str, Folders] = {}
+    """The next catalog file in the making. It reads its own writes."""
 
     def new_folder(self, name: str) -> str:
         """A place for files that are not a table. Once published, ``Store.folder`` names it."""
         self.notes[name] = uuid4().hex
-        return f"{self._root}/{name}/{self.notes[name]}"
+        return f"{self.root}/{name}/{self.notes[name]}"
 
     def write(
         self, table: str, rows: DataFrame, partition: Column | None = None, **metrics: Column
@@ -133,14 +112,14 @@ class Transaction(Snapshot):
 
         ``partition`` is an integer expression by which the rows are filed in separate folders.
         """
-        folder = files.OwnFolder(self.spark, f"{self._root}/{table}")
+        folder = files.OwnFolder(self.spark, f"{self.root}/{table}")
         observed, observation = observe(rows, **metrics)
         if partition is None:
             observed.write.parquet(folder.path)
             paths = {folder.path: None}
         else:
-            filed = observed.withColumn(_PARTITION_COLUMN, partition_id(partition))
-            filed.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+            filed = observed.withColumn(PARTITION_COLUMN, partition_id(partition))
+            filed.write.partitionBy(PARTITION_COLUMN).parquet(folder.path)
             matches = map(_PARTITION_FOLDER.fullmatch, files.list_names(self.spark, folder.path))
             paths = {f"{folder.path}/{match[0]}": int(match[1]) for match in matches if match}
         written = observation.get
@@ -149,53 +128,16 @@ class Transaction(Snapshot):
             paths = {}
         return Folders(rows.schema, paths), written
 
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition: Column | None = None,
-        only: Collection[int] | None = None,
-    ) -> int:
-        """Replace a table, or ``only`` some partitions of it, and return the rows written."""
-        folders, written = self.write(table, rows, partition)
-        if only is not None:
-            folders += self.tables[table] - self.tables[table].within(only)
-        self.tables[table] = folders
-        return written["rows"]
-
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows to a table, which need not exist yet, and return their number."""
-        added, written = self.write(table, rows)
-        nothing = Folders(rows.schema)
-        self.tables[table] = self.tables.get(table, nothing) + added
-        self._appended[table] = self._appended.get(table, nothing) + added
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> int:
+        """Replace a table and return the number of rows written."""
+        self.tables[table], written = self.write(table, rows, partition)
         return written["rows"]
 
-    def appended(self, table: str) -> DataFrame:
-        """The rows that this transaction has appended to a table."""
-        return self._appended[table].read(self.spark)
-
     def ensure(self, table: str, schema: StructType, existing_data: str | None = None) -> None:
         """Create a table unless it exists: empty, or from Parquet data that stays where it is."""
         paths = {files.qualified(self.spark, existing_data): None} if existing_data else {}
         self.tables.setdefault(table, Folders(schema, paths))
 
-    def applied_to(self, latest: Snapshot) -> Snapshot:
-        """These changes on top of whatever was published meanwhile. Only appends can be merged."""
-        tables = dict(latest.tables)
-        for table, folders in self.tables.items():
-            base, nothing = self._base.tables.get(table), Folders(folders.schema)
-            added = self._appended.get(table, nothing)
-            if tables.get(table) == base:
-                tables[table] = folders
-            elif folders == (base or nothing) + added:
-                tables[table] += added
-            else:
-                raise ConcurrentChange(table)
-        old_notes = self._base.notes
-        notes = {name: note for name, note in self.notes.items() if note != old_notes.get(name)}
-        return Snapshot(self.spark, tables, latest.notes | notes)
-
 
 class Store:
     """A folder of published tables."""
@@ -203,23 +145,22 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, str(root))
-        self._lock = threading.RLock()
-        self._version = 0
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         """The latest published state."""
-        with self._lock:
-            if not files.exists(self.spark, self._catalog_path(self._version)):
-                self._version = max(self._catalog_versions(), default=0)
-            while files.exists(self.spark, self._catalog_path(self._version + 1)):
-                self._version += 1
-            if not self._version:
-                return Snapshot(self.spark, {}, {})
-            catalog = json.loads(files.read_text(self.spark, self._catalog_path(self._version)))
-        tables = {
-            name: Folders.from_json(table, self.root) for name, table in catalog["tables"].items()
-        }
-        return Snapshot(self.spark, tables, catalog["notes"])
+        version = self._last_seen
+        if not files.exists(self.spark, self._catalog_path(version)):
+            names = files.list_names(self.spark, f"{self.root}/_catalog")
+            version = max((int(m[1]) for m in map(_CATALOG_FILE.fullmatch, names) if m), default=0)
+        while files.exists(self.spark, self._catalog_path(version + 1)):
+            version += 1
+        self._last_seen = version
+        if not version:
+            return Snapshot(self.spark, self.root, version, {}, {})
+        catalog = json.loads(files.read_text(self.spark, self._catalog_path(version)))
+        tables = {name: Folders.from_json(x, self.root) for name, x in catalog["tables"].items()}
+        return Snapshot(self.spark, self.root, version, tables, catalog["notes"])
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -232,16 +173,17 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish what the block writes when it ends, or nothing if it raises.
 
-        The block is also a ``scratch_scope``: its intermediate results are removed afterwards.
+        If another writer has published meanwhile, this one fails with ``FileExistsError``. The
+        block is also a ``scratch_scope``: its intermediate results are removed afterwards.
         """
-        transaction = Transaction(self.root, self.snapshot())
+        base = self.snapshot()
+        new = Transaction(self.spark, self.root, base.version + 1, {**base.tables}, {**base.notes})
         with scratch_scope(self.spark):
-            yield transaction
-        with self._lock:
-            latest = self.snapshot()
-            updated = transaction.applied_to(latest)
-            if updated != latest:
-                self._write_catalog(updated)
+            yield new
+        if (new.tables, new.notes) != (base.tables, base.notes):
+            tables = {name: folders.to_json(self.root) for name, folders in new.tables.items()}
+            catalog = json.dumps({"tables": tables, "notes": new.notes})
+            files.create_text(self.spark, self._catalog_path(new.version), catalog)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -249,50 +191,5 @@ class Store:
             transaction.replace(table, rows)
         return transaction.read(table)
 
-    def compact(self) -> None:
-        """Merge the small folders that many appends have left, writing each row again only once.
-
-        If a table changes meanwhile, this is left for the next time.
-        """
-        with suppress(ConcurrentChange), self.transaction() as transaction:
-            for table, folders in list(transaction.tables.items()):
-                loose = folders.loose()
-                if len(loose.paths) >= APPENDS_PER_COMPACTION:
-                    rows = loose.read(self.spark).hint("rebalance")
-                    merged, _ = transaction.write(table, rows, partition=F.lit(0))
-                    transaction.tables[table] = folders - loose + merged
-
-    def unused_paths(self) -> list[str]:
-        """What the latest state does not need, for a retention job to clear away.
-
-        The list includes folders that a running job is writing or an older snapshot is reading.
-        """
-        latest = self.snapshot()
-        used = {path for folders in latest.tables.values() for path in folders.paths}
-        used.update(f"{self.root}/{name}/{note}" for name, note in latest.notes.items())
-        partly_used = {path.rpartition("/")[0] for path in used}
-
-        def unused_in(folder: str, made_here: re.Pattern) -> Iterator[str]:
-            for name in filter(made_here.fullmatch, files.list_names(self.spark, folder)):
-                path = f"{folder}/{name}"
-                if path in partly_used:
-                    yield from unused_in(path, _PARTITION_FOLDER)
-                elif path not in used:
-                    yield path
-
-        owners = [f"{self.root}/{name}" for name in sorted({*latest.tables, *latest.notes})]
-        data = [path for owner in owners for path in unused_in(owner, _DATA_FOLDER)]
-        superseded = [version for version in self._catalog_versions() if version < self._version]
-        return data + [self._catalog_path(version) for version in superseded]
-
     def _catalog_path(self, version: int) -> str:
         return f"{self.root}/_catalog/{version:010d}.json"
-
-    def _catalog_versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.root}/_catalog")
-        return [int(match[1]) for match in map(_CATALOG_FILE.fullmatch, names) if match]
-
-    def _write_catalog(self, snapshot: Snapshot) -> None:
-        tables = {name: folders.to_json(self.root) for name, folders in snapshot.tables.items()}
-        catalog = json.dumps({"tables": tables, "notes": snapshot.notes})
-        files.create_text(self.spark, self._catalog_path(self._version + 1), catalog)

@@ -1,20 +1,31 @@
-"""Changing part of a stored table. Only partitions in which a row changes are replaced."""
+"""Changing part of a stored table.
 
+A partition that only gains rows is appended to. One that loses a row is written again.
+"""
+
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.operators.copies import repeat_rows
 from chronomart.operators.history import ADDED, ENDED, KEPT
-from chronomart.operators.joins import differing_rows, join_null_safe, union_all
+from chronomart.operators.joins import SURPLUS, join_null_safe, row_surplus, union_all
 from chronomart.operators.reach import Reach
 from chronomart.sources.scratch import materialize, materialize_measured
-from chronomart.sources.store import Folders, Transaction, partition_id
+from chronomart.sources.store import PARTITION_COLUMN, Folders, Transaction, partition_id
 from chronomart.spec import CHANGE
 
 Filter = Callable[[DataFrame], DataFrame]
 
+# A partition that has been appended to so often is written again as one folder.
+FOLDERS_PER_PARTITION = 100
+
+_FILED_IN = "_filed_in"
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -42,11 +53,26 @@ class PartitionedTable:
     name: str
     partition: Column
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, which need not exist yet, and return them as written."""
+        current = self._current(rows)
+        if (cluttered := self._with_cluttered(current, ())).paths:
+            current = current - cluttered + self._write(self._read(cluttered))[0]
+        fresh, _ = self._write(rows)
+        self.transaction.tables[self.name] = fresh + current
+        return self._read(fresh)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self.transaction.tables[self.name], _ = self._write(rows)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing those with the same keys. The keys must decide the partition."""
-        fresh = self._write(rows)
-        taken, touched = self._read(fresh).select(*keys), fresh.paths.values()
-        self._swap(fresh, touched, lambda old: join_null_safe(old, taken, keys, "left_anti"))
+        current, (fresh, _) = self._current(rows), self._write(rows)
+        touched = current.within(fresh.paths.values())
+        if touched.paths:
+            taken = self._read(fresh).select(*keys)
+            fresh += self._write(join_null_safe(self._read(touched), taken, keys, "left_anti"))[0]
+        self.transaction.tables[self.name] = current - touched + fresh
 
     def keep_greatest(self, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
         """Upsert the rows that outrank the stored ones, so that arrival order has no effect."""
@@ -57,68 +83,88 @@ class PartitionedTable:
             rows = join_null_safe(rows, rivals, keys, "left_anti", F.col("_rival") >= precedence)
         self.upsert(rows, keys)
 
-    def replace(self, reach: Reach, rows: DataFrame) -> DataFrame:
-        """Replace the stored rows within a reach by ``rows``, and return these as written."""
-        return self._replace(reach, reach.inside(self._read(self._current(rows))), rows)
+    def replace(self, reach: Reach, rows: DataFrame) -> None:
+        """Replace the stored rows within a reach by ``rows``."""
+        self.exchange(reach.inside(self._read(self._current(rows))), rows)
 
-    def rebuild(self, reach: Reach, arrivals: DataFrame, build: Filter) -> None:
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old``, which must include all copies of each, by ``new``."""
+        current, columns, surplus = self._current(new), new.columns, F.col(SURPLUS)
+        changes, found = materialize_measured(
+            row_surplus(new, old), left=self._partitions(where=surplus < 0)
+        )
+        if found["rows"]:
+            # Of a row that has become rarer, all copies are taken out and the remaining ones added.
+            copies = F.when(surplus > 0, surplus).otherwise(F.col("_copies"))
+            rows = repeat_rows(changes, copies, "_copy").select(*columns)
+            rewritten = self._with_cluttered(current, found["left"])
+            if rewritten.paths:
+                gone = changes.where(surplus < 0).select(*columns)
+                kept = join_null_safe(self._read(rewritten), gone, columns, "left_anti")
+                rows = rows.unionByName(kept)
+            current = current - rewritten + self._write(rows)[0]
+        self.transaction.tables[self.name] = current
+
+    def rebuild(
+        self,
+        reach: Reach,
+        arrivals: DataFrame,
+        build: Filter,
+        find: Callable[[Folders], Folders],
+    ) -> None:
         """Replace the stored rows within a reach by what ``build`` makes of them and the arrivals.
 
-        The rows that ``build`` returns must keep the columns of the arrivals, for the next time.
+        ``find`` picks the folders that can hold such rows; no others are read. The rows that
+        ``build`` returns must keep the columns of the arrivals, for the next time.
         """
-        if self.name not in self.transaction.tables:
-            self.transaction.replace(self.name, build(arrivals), self.partition)
+        nearby = find(self._current(arrivals))
+        if not nearby.paths:
+            self.append(build(arrivals))
             return
-        old = materialize(reach.inside(self.transaction.read(self.name)))
-        self._replace(reach, old, build(arrivals.unionByName(old.select(*arrivals.columns))))
-
-    def apply_merge(self, merged: DataFrame, reach: Reach | None) -> tuple[MergeCounts, DataFrame]:
-        """Store a merge's marked versions in place of those within its reach, or else of all.
+        old = materialize(reach.inside(self._read(nearby)))
+        self.exchange(old, build(arrivals.unionByName(old.select(*arrivals.columns))))
 
-        Returns the counts, and the marked versions as they were written.
-        """
-        change = F.col(CHANGE)
-        fresh, planned = self.transaction.write(
-            self.name,
-            merged,
-            self.partition,
-            found=F.count_if(change == ADDED),
-            closed=F.count_if(change == ENDED),
-            touched=self._partitions(where=change != KEPT),
-        )
-        if not planned["touched"]:
-            return MergeCounts(), self._read(fresh)
-
-        before = self.transaction.tables[self.name]
-        self._swap(fresh, planned["touched"], reach and reach.outside)
-        after = self.transaction.tables[self.name]
-
-        # Only the fresh files have marks; the rows carried over beside them read as null.
-        old = self._read(before - after).select(F.lit("old").alias(CHANGE))
-        new = self._read(Folders(fresh.schema, (after - before).paths)).select(CHANGE)
-        count = dict(union_all([old, new]).fillna(KEPT).groupBy(CHANGE).count().collect())
-        removed = count.get("old", 0) - count.get(KEPT, 0)
-        counts = MergeCounts(planned["found"], planned["closed"], removed, count.get(ADDED, 0))
-        return counts, self._read(fresh)
-
-    def _replace(self, reach: Reach, old: DataFrame, rows: DataFrame) -> DataFrame:
-        fresh = self._write(rows)
-        changes = differing_rows(old, self._read(fresh))
-        touched = changes.agg(self._partitions()).first()[0]
-        self._swap(fresh, touched, reach.outside)
-        return self._read(fresh)
+    def read_for_merge(self, folders: Folders) -> DataFrame:
+        """Stored rows with a note of where they are, which a merge must keep for ``apply_merge``."""
+        return self._read(folders).withColumn(_FILED_IN, partition_id(self.partition))
 
-    def _swap(self, fresh: Folders, touched: Collection[int], others: Filter | None) -> None:
-        """Make the touched partitions consist of the fresh rows and the ``others`` stored there.
+    def apply_merge(
+        self, merged: DataFrame, others: Filter | None
+    ) -> tuple[MergeCounts, DataFrame]:
+        """Store a merge's marked versions; ``others`` picks the stored rows that it left out.
 
-        A table that is not partitioned yet, such as an adopted history, is replaced whole.
+        Returns the counts, and the versions that were added, as written. A table that is not filed
+        yet, such as an adopted history, is written again whole.
         """
-        replaced = current = self.transaction.tables.get(self.name, Folders(fresh.schema))
-        if current.is_partitioned:
-            replaced, fresh = current.within(touched), fresh.within(touched)
-        if replaced.paths and others is not None:
-            fresh += self._write(others(self._read(replaced)))
-        self.transaction.tables[self.name] = current - replaced + fresh
+        change, current = F.col(CHANGE), self.transaction.tables[self.name]
+        planned = {"found": F.count_if(change == ADDED), "closed": F.count_if(change == ENDED)}
+        rewritten, plan = current, None
+        if current.paths and current.is_partitioned:
+            leaves = (change == ENDED) | (F.col(_FILED_IN) != partition_id(self.partition))
+            left = F.collect_set(F.when(leaves, F.col(_FILED_IN)))
+            merged, plan = materialize_measured(merged, left=left, **planned)
+            if not plan["found"] and not plan["left"]:
+                return MergeCounts(), self._read(Folders(current.schema))
+            rewritten = self._with_cluttered(current, plan["left"])
+            moves = F.col(_FILED_IN).isin(set(rewritten.paths.values()))
+            merged = merged.where((change == ADDED) | moves)
+
+        rows, old = merged.drop(_FILED_IN), self._read(rewritten)
+        if others and rewritten.paths:
+            rows = union_all([rows, others(old).withColumn(CHANGE, F.lit(KEPT))])
+        fresh, written = self._write(rows, **planned)
+        self.transaction.tables[self.name] = current - rewritten + fresh
+
+        plan, new = plan or written, self._read(fresh)
+        marks = old.select(F.lit("old").alias(CHANGE)).union(new.select(CHANGE))
+        count = Counter(dict(marks.groupBy(CHANGE).count().collect()))
+        counts = MergeCounts(plan["found"], plan["closed"], count["old"] - count[KEPT], count[ADDED])
+        return counts, new.where(change == ADDED).select(*current.schema.names)
+
+    def _with_cluttered(self, current: Folders, partitions: Collection[int]) -> Folders:
+        """The folders of some partitions, and of those that have too many."""
+        sizes = Counter(current.paths.values())
+        return current.within({*partitions, *(n for n in sizes if sizes[n] >= FOLDERS_PER_PARTITION)})
 
     def _partitions(self, where: Column | None = None) -> Column:
         """Aggregate: the partitions that rows fall in, which are as few as the table's folders."""
@@ -131,5 +177,8 @@ class PartitionedTable:
     def _read(self, folders: Folders) -> DataFrame:
         return folders.read(self.transaction.spark)
 
-    def _write(self, rows: DataFrame) -> Folders:
-        return self.transaction.write(self.name, rows, self.partition)[0]
+    def _write(self, rows: DataFrame, **metrics: Column) -> tuple[Folders, dict[str, Any]]:
+        """Write a few large files per partition, rather than a small one from every task."""
+        numbered = rows.withColumn(PARTITION_COLUMN, partition_id(self.partition))
+        gathered = numbered.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+        return self.transaction.write(self.name, gathered, self.partition, **metrics)

@@ -54,4 +54,3 @@ class StreamJob:
                 return
             self.apply(transaction, batch)
             transaction.notes[f"stream_{self.name}"] = progress
-        store.compact()

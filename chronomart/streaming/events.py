@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import any_null, filled
@@ -15,7 +15,7 @@ from chronomart.plans.staffing import employee_periods, with_employee_at
 from chronomart.sources.scratch import materialize
 from chronomart.sources.store import Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
-from chronomart.spec import HistorySpec
+from chronomart.spec import CLOSED, HistorySpec
 from chronomart.streaming.batches import StreamJob
 
 NEW_EVENTS = "new_events"
@@ -28,19 +28,22 @@ def new_events(changes: DataFrame, history: DataFrame, spec: HistorySpec) -> Str
     """Append each event once, however late it is repeated, unless the history already holds it.
 
     The output is the memory of what has passed, so no state store grows without end. Of it and of
-    the history, only the batch's keys from their earliest event on are compared.
+    the history, only the batch's span of time is read, and only its keys are compared.
     """
+    validity, time = spec.validity, F.col(spec.changed_at)
+    tick = validity.to_ticks(time)
+    month = month_id(validity.day_of(tick))
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(timed_events(batch, spec), transaction.spark)
         transaction.ensure(NEW_EVENTS, arrivals.schema)
-        time = F.col(spec.changed_at)
-        reach = Reach.of(arrivals, spec.keys, time >= F.col("earliest"), earliest=F.min(time))
-        passed = reach.inside(transaction.read(NEW_EVENTS))
-        loaded = reach.inside(history.withColumn(spec.changed_at, F.col(spec.validity.start)))
-        unloaded = cdc_increment(arrivals, loaded, spec)
+        months, *span = arrivals.agg(F.collect_set(month), F.min(tick), F.max(tick)).first()
+        during = F.col(validity.start).between(*(validity.from_ticks(F.lit(x or 0)) for x in span))
+        reach = Reach.of(arrivals, spec.keys)
+        passed = reach.inside(transaction.read(NEW_EVENTS, months))
+        unloaded = cdc_increment(arrivals, reach.inside(history.where(during)), spec)
         unseen = join_null_safe(unloaded, passed, spec.log_columns, "left_anti")
-        transaction.append(NEW_EVENTS, unseen)
+        PartitionedTable(transaction, NEW_EVENTS, month).append(unseen)
 
     return StreamJob(NEW_EVENTS, changes, append)
 
@@ -50,7 +53,8 @@ def assignment_enrichment(changes: DataFrame, employees: DataFrame) -> StreamJob
     periods = employee_periods(employees)
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(ENRICHED_ASSIGNMENTS, with_employee_at(batch, periods, "updated_dttm"))
+        table = PartitionedTable(transaction, ENRICHED_ASSIGNMENTS, _month_of_change())
+        table.append(with_employee_at(batch, periods, "updated_dttm"))
 
     events = changes.select("order_id", "employee_id", "operation_type", "updated_dttm")
     return StreamJob(ENRICHED_ASSIGNMENTS, events, append)
@@ -105,8 +109,10 @@ def cascade_check(
         arrivals = materialize(batch, transaction.spark)
         nearby = time.between(F.col("earliest") - patience, F.col("latest") + patience)
         reach = Reach.of(arrivals, keys, nearby, earliest=F.min(time), latest=F.max(time))
-        table = PartitionedTable(transaction, CASCADES, month_id(utc_date("updated_dttm")))
-        table.rebuild(reach, arrivals, matched)
+        first, last = F.min(_month_of_change(-patience)), F.max(_month_of_change(patience))
+        months = arrivals.agg(F.sequence(first, last)).first()[0] or []
+        table = PartitionedTable(transaction, CASCADES, _month_of_change())
+        table.rebuild(reach, arrivals, matched, lambda stored: stored.within(months))
 
     both = marks(status_changes, True).unionByName(marks(assignment_changes, False))
     return StreamJob(CASCADES, both, update)
@@ -122,3 +128,7 @@ def read_cascades(store: Store) -> DataFrame:
         F.timestamp_seconds("partner_time").alias("assignment_dttm"),
         (F.col("partner_time") - F.unix_seconds("updated_dttm")).alias("lag_seconds"),
     )
+
+
+def _month_of_change(seconds_later: int = 0) -> Column:
+    return month_id(CLOSED.day_of(F.unix_seconds("updated_dttm") + seconds_later))

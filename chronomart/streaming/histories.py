@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
-from chronomart.functions.times import month_id, utc_now
+from chronomart.functions.times import utc_now
 from chronomart.operators.cdc import is_delete, operation_rank
 from chronomart.operators.joins import union_all
 from chronomart.operators.reach import Reach
 from chronomart.operators.split_window import SplitWindow
+from chronomart.plans import loading
 from chronomart.plans.feeds import ASSIGNMENT_LOG, STATUS_LOG, Feed
-from chronomart.plans.loading import Source, load_feed
-from chronomart.sources.csv_files import assemble_records, parse_records, read_lines
+from chronomart.plans.logs import check_histories
+from chronomart.session import run_together
+from chronomart.sources.filing import Filing
 from chronomart.sources.scratch import materialize
 from chronomart.sources.store import Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
@@ -27,35 +30,22 @@ TIMELINE = "order_event_timeline"
 
 
 def incremental_load(changes: DataFrame, feed: Feed, clock: Clock = utc_now) -> StreamJob:
-    """Stage, merge, check and log each batch of a change stream, as the scheduled run does."""
+    """Stage and merge each batch of a change stream, check the whole history, and log both."""
+    if not feed.is_log:
+        raise ValueError(f"{feed.name} arrives as whole snapshots and cannot be loaded in batches")
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        _load_and_check(transaction, feed, batch, clock())
+        now = clock()
+        task = loading.load_feed(transaction, feed, batch, now, "order_free")
+        run_together(
+            transaction.spark,
+            lambda: check_histories(transaction, [feed], now),
+            lambda: loading.load_audit(transaction, [task], now),
+        )
 
     return StreamJob(f"load_{feed.name}", changes, load)
 
 
-def csv_inbox(
-    spark: SparkSession,
-    folder: str,
-    feed: Feed,
-    clock: Clock = utc_now,
-    files_per_batch: int = 10_000,
-) -> StreamJob:
-    """Load the change-log files that appear in a folder; bad ones go to ``rejected_files``.
-
-    A file must appear complete, so senders should write elsewhere and then move it in.
-    """
-
-    def load(transaction: Transaction, lines: DataFrame) -> None:
-        delivery = parse_records(assemble_records(lines), feed.record_schema())
-        _load_and_check(transaction, feed, delivery, clock())
-
-    # By default Spark would skip a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return StreamJob(f"inbox_{feed.name}", read_lines(reader, folder), load)
-
-
 def order_timeline(status_changes: DataFrame, assignment_changes: DataFrame) -> StreamJob:
     """Keep a timeline with a row for each second in which an order's status or assignee changed."""
 
@@ -71,8 +61,10 @@ def order_timeline(status_changes: DataFrame, assignment_changes: DataFrame) ->
         # A stored row remembers the events in force, so rows that were over earlier are not needed.
         in_reach = CLOSED.tick_after() >= F.col("earliest")
         reach = Reach.of(arrivals, ["order_id"], in_reach, earliest=F.min(CLOSED.first_tick()))
-        table = PartitionedTable(transaction, TIMELINE, month_id(CLOSED.first_day()))
-        table.rebuild(reach, arrivals, _timeline_of)
+        filing = Filing(["order_id"], CLOSED, CLOSED.is_open())
+        affected = partial(filing.affected, events=arrivals, time=CLOSED.start)
+        table = PartitionedTable(transaction, TIMELINE, filing.partition())
+        table.rebuild(reach, arrivals, _timeline_of, affected)
 
     both = union_all(
         [
@@ -92,12 +84,6 @@ def read_timeline(store: Store) -> DataFrame:
     return timeline.drop("status_event", "assignment_event")
 
 
-def _load_and_check(transaction: Transaction, feed: Feed, source: Source, now: datetime) -> None:
-    if not feed.is_log:
-        raise ValueError(f"{feed.name} arrives as whole snapshots and cannot be loaded in batches")
-    load_feed(transaction, feed, source, now, check=True)
-
-
 def _timeline_of(points: DataFrame) -> DataFrame:
     events = ("status_event", "assignment_event")
     window = SplitWindow.fit(points, ["order_id"], [CLOSED.start])

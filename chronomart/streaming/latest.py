@@ -1,6 +1,7 @@
 """Tables that keep the latest value per key, whatever the order in which values arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from chronomart.functions.times import month_id
 from chronomart.operators.cdc import is_delete, last_events
 from chronomart.operators.reach import Reach
 from chronomart.plans.rates import CALENDAR_COLUMNS, QUOTE_PRECEDENCE, filled_quotes
+from chronomart.sources.filing import Filing
 from chronomart.sources.scratch import materialize
 from chronomart.sources.store import Store, Transaction
 from chronomart.sources.upserts import PartitionedTable
@@ -22,14 +24,16 @@ FILLED_QUOTES = "filled_quotes"
 def current_state(changes: DataFrame, spec: HistorySpec) -> StreamJob:
     """Keep each key's last event. Deletes stay stored, so an older event cannot revive a key.
 
-    Rows are filed by the month of their last change, so keys at rest are not written again.
+    A batch reads only its own keys' buckets, and keys at rest are not written again.
     """
-    month = month_id(spec.validity.point(spec.changed_at).first_day())
+    filing = Filing(spec.keys, spec.validity.point(spec.changed_at), is_active=F.lit(True))
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(last_events(batch, spec), transaction.spark)
-        table = PartitionedTable(transaction, LAST_EVENTS, month)
-        table.rebuild(Reach.of(arrivals, spec.keys), arrivals, lambda rows: last_events(rows, spec))
+        table = PartitionedTable(transaction, LAST_EVENTS, filing.partition())
+        affected = partial(filing.affected, events=arrivals, time=spec.changed_at)
+        reach = Reach.of(arrivals, spec.keys)
+        table.rebuild(reach, arrivals, partial(last_events, spec=spec), affected)
 
     return StreamJob(LAST_EVENTS, changes, update)
 

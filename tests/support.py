@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from chronomart import limits
 from chronomart.functions.times import utc
+from chronomart.sources.store import Folders
 from chronomart.sources.tables import SCHEMAS, table_path
 from chronomart.spec import CLOSED
 
@@ -43,6 +45,19 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def folders_read():
+    """Collect the paths of the stored folders that are opened for reading within a block."""
+    paths, read = set(), Folders.read
+
+    def noting(folders, spark):
+        paths.update(folders.paths)
+        return read(folders, spark)
+
+    with patch.object(Folders, "read", noting):
+        yield paths
+
+
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain(mode)

@@ -34,22 +34,43 @@ def test_capture_logs_new_values_except_for_deletes(spark):
 def test_capturing_again_appends_only_newer_snapshots(spark, warehouse):
     copies = [(1, status, 5, at(0), at(status)) for status in (10, 20, 30)]
     for known in (copies[:2], copies[:2], copies):
-        current_orders.capture_changes(warehouse, table(spark, "order_snapshots", known))
+        with warehouse.transaction() as transaction:
+            current_orders.capture_changes(transaction, table(spark, "order_snapshots", known))
     assert_rows(warehouse.read("status_log"), [(1, n, at(0), "U", at(n)) for n in (20, 30)])
     assert_rows(warehouse.read("assignment_log"), [])
 
 
+def test_the_source_cycle_logs_every_operation_even_if_no_order_is_left(spark, warehouse):
+    copies = [(1, 10, 5, at(0), at(1)), (1, 10, 6, at(0), at(2)), (2, 10, 6, at(2), at(2))]
+    events = [(1, 10, at(0), "D", at(3)), (2, 10, at(2), "D", at(3)), (2, 10, at(2), "I", at(2))]
+    events += [(3, 10, at(4), "I", at(4))] * 2 + [(3, 10, at(4), "D", at(5))]
+    tables = {"order_snapshots": copies, "status_log": events, "assignment_log": []}
+    warehouse.load({STATUS_LOG: table(spark, "status_log", events)}, at(8))
+    with warehouse.transaction() as transaction:
+        inputs = (table(spark, name, rows) for name, rows in tables.items())
+        logged = current_orders.run_source_cycle(transaction, *inputs, at(9))
+    assert_rows(
+        logged.select("log_dttm", "task_name", "rows_exp", "rows_ord_upd", "rows_emp_upd"),
+        [
+            (at(2), "src_create_orders", None, 1, 1),
+            (at(2), "src_update_orders", None, 0, 1),
+            (at(2), "src_delete_orders", None, 0, 0),
+            (at(9), "src_create_orders", 1, 0, 0),
+            (at(9), "src_update_orders", 0, 0, 0),
+            (at(9), "src_delete_orders", 3, 2, 2),
+        ],
+    )
+    assert warehouse.read("task_log").count() == 7
+
+
 def test_deletes_cascade_and_assignments_create_no_order(spark, warehouse):
     orders = table(spark, "order_snapshots", [(key, 10, 5, at(0), at(1)) for key in (1, 2, 3)])
     status = [(1, 10, at(0), "D", at(5)), (1, 11, at(0), "U", at(5)), (2, 12, at(0), "U", at(5))]
     status += [(4, 10, at(4), "U", at(5)), (8, 10, at(0), "D", at(5)), (3, 99, at(0), "U", None)]
     assignments = [(key, 6, at(0), "U", at(7)) for key in (1, 4, 9)] + [(2, 5, at(0), "D", at(7))]
-    counts = current_orders.apply_changes(
-        warehouse,
-        orders,
-        table(spark, "status_log", status),
-        table(spark, "assignment_log", assignments),
-    )
+    logs = table(spark, "status_log", status), table(spark, "assignment_log", assignments)
+    with warehouse.transaction() as transaction:
+        counts = current_orders.apply_changes(transaction, orders, *logs)
     assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
     assert_rows(
         warehouse.read(current_orders.CURRENT_ORDERS),

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from chronomart.cli import main
 from chronomart.functions.times import utc
 from chronomart.queries import all_jobs
+from chronomart.sources.scratch import new_folder
 from tests.support import assert_rows
 
 
@@ -21,6 +24,13 @@ def test_a_job_takes_typed_options_and_writes_its_result(spark, small_tables, tm
     assert_rows(written, [(utc(moment),) for moment in moments])
 
 
+def test_a_job_leaves_no_intermediate_results(spark, small_tables):
+    scratch = Path(new_folder(spark)).parent
+    before = set(scratch.glob("*"))
+    main(["run", "cdc_apply", small_tables], spark)
+    assert set(scratch.glob("*")) == before
+
+
 def test_load_watch_and_show(spark, small_tables, warehouse, tmp_path, capsys):
     options = ["--adopt", "--refresh", "none", "--at", "2025-04-30 23:00"]
     main(["load", small_tables, warehouse.root, *options], spark)
@@ -29,7 +39,7 @@ def test_load_watch_and_show(spark, small_tables, warehouse, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "late.csv").write_text("-1,10001,,I,2025-05-01 00:00:00+00\n")
-    main(["watch", str(inbox), warehouse.root, "--feed", "status_log"], spark)
+    main(["watch", str(inbox), warehouse.root, "--feed", "status_log", "--refresh", "none"], spark)
     assert warehouse.read("status_hist").where("order_id = -1").count() == 1
 
     main(["show", warehouse.root], spark)
@@ -38,5 +48,3 @@ def test_load_watch_and_show(spark, small_tables, warehouse, tmp_path, capsys):
     assert "2025-04-30 23:00:00" in capsys.readouterr().out
     main(["sql", warehouse.root, "SELECT valid_to_dttm FROM status_hist WHERE order_id < 0"], spark)
     assert "2999-12-31 11:00:00" in capsys.readouterr().out
-    main(["unused", warehouse.root], spark)
-    assert "stage_status_log" in capsys.readouterr().out

@@ -87,10 +87,20 @@ def test_fields_may_have_everyday_names(spark):
     assert_survives_the_trip(spark, table(spark, "position int, problem string", [(1, "none")]))
 
 
-def test_other_line_ends_can_be_named(spark, tmp_path):
-    (tmp_path / "file").write_bytes(b'1,"a\r\nb"\r\n2,c\r\n')
-    delivery = csv_import(spark, str(tmp_path), "id int, name string", line_end="\r\n")
-    assert_rows(delivery.accepted.select("id", "name"), [(1, "a\r\nb"), (2, "c")])
+def test_lf_and_crlf_files_are_read_alike_and_quoted_breaks_stay(spark, tmp_path):
+    (tmp_path / "crlf").write_bytes(b'1,"a\r\nb"\r\n2,c\r\n3,"d\n\r"\r\n4,\r\n')
+    (tmp_path / "lf").write_bytes(b'5,"e\r\nf"\n6,g')
+    delivery = csv_import(spark, str(tmp_path), "id int, name string")
+    assert_rows(
+        delivery.accepted.select("id", "name"),
+        [(1, "a\r\nb"), (2, "c"), (3, "d\n\r"), (4, None), (5, "e\r\nf"), (6, "g")],
+    )
+
+
+def test_a_record_of_very_many_lines_comes_back_whole(spark):
+    rows = [(1, "".join(f'line "{number}"\n' for number in range(200_000))), (2, "short")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        assert_survives_the_trip(spark, table(spark, "id int, text string", rows).coalesce(1))
 
 
 def test_an_export_never_overwrites_a_folder(spark, tmp_path):

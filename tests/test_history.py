@@ -76,7 +76,7 @@ def test_a_later_merge_revises_only_the_tail_of_a_long_history(spark):
         return table(spark, "status_log", [(1, t, at(0), "U", at(t)) for t in seconds])
 
     history = scd2.scd2_from_cdc(log(range(0, 1000, 10)), SPEC, NOW)
-    revised, _ = scd2.scd2_revise_cdc(history, log([985]), SPEC, NOW)
+    revised = scd2.scd2_revise_cdc(history, log([985]), SPEC, NOW).revised
     expected = [(980, "closed"), (985, "added"), (990, "kept")]
     assert_rows(revised.select("status_id", "change"), expected)
 
@@ -85,7 +85,7 @@ def test_any_split_into_loads_gives_the_same_history(spark, hostile_tables, eith
     log = read_table(spark, hostile_tables, "status_log")
     history = table(spark, "status_hist", [])
     for batch in (*log.randomSplit([1.0, 1.0, 1.0], seed=1), log):
-        history = materialize(scd2.scd2_merge_cdc(history, batch, SPEC, NOW))
+        history = materialize(scd2.scd2_merge_cdc(history, batch, SPEC, NOW, rule="order_free"))
     assert_rows(history.select("change").distinct(), [("kept",)])
     assert_rows(history.drop("change"), scd2.scd2_from_cdc(log, SPEC, NOW))
 

@@ -17,7 +17,7 @@ from chronomart.queries.common import (
 )
 from chronomart.queries.reports import refresh_marts_incremental
 from chronomart.sources.scratch import new_folder
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, folders_read, table
 
 
 def copy_of(warehouse):
@@ -48,7 +48,7 @@ def refreshed(spark, hostile_tables):
 def test_each_stored_report_holds_what_its_sql_states(refreshed, hostile_tables, report):
     rows = refreshed.read(report)
     if report == "daily_facts":
-        rows = rows.drop(*daily.MODES)
+        rows = rows.drop(daily.KNOWN_ID)
     elif report == "employee_stats":
         rows = end_as_text(rows, "end_dttm")
     elif "valid_to_dttm" in rows.columns:
@@ -56,10 +56,10 @@ def test_each_stored_report_holds_what_its_sql_states(refreshed, hostile_tables,
     assert_matches_sql(rows, hostile_tables, expected_sql(report))
 
 
-def test_the_facts_carry_the_modes_of_the_daily_reports(refreshed):
+def test_the_modes_stored_with_the_facts_are_those_of_the_daily_reports(refreshed):
     staff = refreshed.read("daily_staff_stats").select("date_id", *daily.STAFF_MODES)
     reported = refreshed.read("daily_order_stats").join(staff, "date_id")
-    carried = refreshed.read("daily_facts").where("date_id IS NOT NULL")
+    carried = refreshed.read("daily_facts").join(refreshed.read(marts.DAILY_MODES), "date_id")
     columns = ("date_id", *daily.MODES)
     assert_rows(carried.select(*columns).distinct(), reported.select(*columns))
 
@@ -113,8 +113,10 @@ def test_incremental_refresh_leaves_unaffected_months_in_place(spark, warehouse)
 
     moment = utc("2024-03-06 23:00")
     changes = log(STATUS_LOG, (1, 2, "01-03"), (2, 1, "03-05"))
-    warehouse.run({STATUS_LOG: changes}, moment, refresh="incremental")
+    with folders_read() as read:
+        warehouse.run({STATUS_LOG: changes}, moment, refresh="incremental")
     after = warehouse.snapshot().tables
-    for report in ("order_timeline", "daily_facts"):
-        assert after[report].within([202402]).paths == before[report].within([202402]).paths != {}
+    for report, month in ("order_timeline", 202403), ("daily_facts", 202402):
+        assert set() < before[report].within([month]).paths.keys() <= after[report].paths.keys()
+    assert not read & before["daily_facts"].within([202402]).paths.keys()
     assert_equals_full_refresh(warehouse, moment)

@@ -142,9 +142,9 @@ def test_daily_staff_stats(stored):
 
 def test_a_rename_repeats_orders_in_the_timeline_state_only(renamed):
     timeline = reports.order_timeline(reports.assigned_versions(renamed), renamed.employees)
-    differences = reports.state_report_differences(
-        reports.order_state(timeline, NOW), reports.order_state_direct(renamed, NOW)
-    )
+    assert_rows(reports.order_state(timeline, NOW).groupBy("order_id").count(), [(1, 2), (2, 2)])
+    assert_rows(reports.order_state_direct(renamed, NOW).select("order_id"), [(1,), (2,)])
+    differences = reports.state_report_differences(renamed, NOW)
     assert_rows(differences, [(1, 2, 1), (2, 2, 1)])
 
 

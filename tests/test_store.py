@@ -10,7 +10,8 @@ from chronomart import limits
 from chronomart.operators.reach import Reach
 from chronomart.session import run_together
 from chronomart.sources import scratch
-from chronomart.sources.store import ConcurrentChange, Store
+from chronomart.sources.files import make_folder
+from chronomart.sources.store import Store
 from chronomart.sources.upserts import PartitionedTable
 from tests.support import assert_rows, plan_of, settings, table
 
@@ -49,13 +50,8 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, wareh
     assert_rows(after, [(10,), (11,)])
 
 
-def test_simultaneous_appends_are_all_kept_but_replacements_conflict(spark, warehouse):
-    with warehouse.transaction() as one, warehouse.transaction() as other:
-        one.append("log", spark.range(1))
-        other.append("log", spark.range(2))
-    assert warehouse.read("log").count() == 3
-
-    with pytest.raises(ConcurrentChange), warehouse.transaction() as slow:
+def test_the_slower_of_two_writers_fails_and_overwrites_nothing(spark, warehouse):
+    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
         slow.replace("log", spark.range(7))
         warehouse.publish("log", spark.range(4))
     assert warehouse.read("log").count() == 4
@@ -78,17 +74,25 @@ def test_replacing_groups_handles_rows_that_move_or_vanish(spark, warehouse):
     assert_rows(warehouse.read("t"), [(2, "stays"), (31, "moves")])
 
 
-def test_unused_paths_are_really_unused(spark, warehouse):
+def test_exchanging_rows_counts_their_copies(spark, warehouse):
+    def rows(*keys):
+        return table(spark, "k int, v string", [(key, None) for key in keys])
+
+    with warehouse.transaction() as transaction:
+        filed_by_tens(transaction).append(rows(1, 1, 1, 2, 3, 11, 21))
+        gaining = transaction.tables["t"].within([1]).paths
+        filed_by_tens(transaction).exchange(rows(1, 1, 1, 2, 11), rows(1, 2, 2, 11, 11, 11))
+    assert_rows(warehouse.read("t"), rows(1, 2, 2, 3, 11, 11, 11, 21))
+    assert gaining.keys() < transaction.tables["t"].paths.keys()
+
+
+def test_superseded_files_can_be_cleared_away(spark, warehouse):
     (superseded,) = upsert(warehouse, (1, "a"), (11, "b")).within([1]).paths
     reader = Store(spark, warehouse.root)
     reader.snapshot()
     upsert(warehouse, (11, "B"))
-    (local(warehouse.root) / "t" / "notes by hand").mkdir()
-    old_catalog = f"{warehouse.root}/_catalog/0000000001.json"
-    assert warehouse.unused_paths() == [superseded, old_catalog]
-
     shutil.rmtree(local(superseded))
-    local(old_catalog).unlink()
+    local(f"{warehouse.root}/_catalog/0000000001.json").unlink()
     assert_rows(reader.read("t"), [(1, "a"), (11, "B")])
 
 
@@ -96,15 +100,13 @@ def test_a_copied_store_reads_its_own_files(spark, warehouse, tmp_path):
     upsert(warehouse, (1, "a"))
     copy = Store(spark, shutil.copytree(local(warehouse.root), tmp_path / "copy"))
     assert all("/copy/" in path for path in copy.read("t").inputFiles())
-    assert copy.unused_paths() == []
 
 
-def test_compaction_merges_appends_once_and_loses_none(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("chronomart.sources.store.APPENDS_PER_COMPACTION", 3)
+def test_many_appends_leave_few_folders_and_lose_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("chronomart.sources.upserts.FOLDERS_PER_PARTITION", 3)
     for number in range(7):
         with warehouse.transaction() as transaction:
-            transaction.append("log", spark.range(number, number + 1))
-            warehouse.compact()
+            PartitionedTable(transaction, "log", F.lit(0)).append(spark.range(number, number + 1))
     assert len(warehouse.snapshot().tables["log"].paths) == 3
     assert_rows(warehouse.read("log"), spark.range(7))
 
@@ -139,3 +141,16 @@ def test_only_a_single_machine_may_do_without_a_checkpoint_folder():
     assert Path(scratch.new_folder(session("local[2]"))).parent.parent.is_dir()
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_folder(session("yarn"))
+
+
+def test_a_cluster_refuses_a_local_folder_that_its_executors_cannot_see(spark, tmp_path, monkeypatch):
+    def folder_on_cluster(name):
+        with settings(spark, {"spark.test.checkpointFolder": f"file:{tmp_path}/{name}"}):
+            return scratch.new_folder(spark)
+
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.test.checkpointFolder")
+    monkeypatch.setattr(scratch, "is_single_machine", lambda spark: False)
+    assert "/mounted/" in folder_on_cluster("mounted")
+    monkeypatch.setattr(scratch, "create_text", lambda spark, path, text: make_folder(spark, path))
+    with pytest.raises(RuntimeError, match="cannot reach"):
+        folder_on_cluster("private")

@@ -1,4 +1,3 @@
-import os
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -6,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chronomart.plans import loading
+from chronomart.operators.quality import quality_report
+from chronomart.plans import loading, logs
 from chronomart.plans.feeds import STATUS_LOG
-from chronomart.sources.tables import SCHEMAS
+from chronomart.sources.tables import SCHEMAS, read_table, table_path
 from chronomart.streaming import events, histories, latest
 from chronomart.streaming.replay import replay_tables
-from tests.support import OPEN, assert_rows, at, table
+from tests.support import OPEN, assert_rows, at, folders_read, table, tuples
 
 SPEC = STATUS_LOG.spec
 YEAR = 366 * 86_400
@@ -43,6 +43,10 @@ def assignments(spark, tmp_path):
     return Inbox(spark, tmp_path, "assignment_log")
 
 
+def no_history(stream):
+    return table(stream.sparkSession, "status_hist", [])
+
+
 def forget_last_commit(warehouse, job):
     """Leave the checkpoint as a crash just after publishing a batch would."""
     commits = Path(warehouse.root.removeprefix("file:"), "_streams", job.name, "commits")
@@ -61,9 +65,9 @@ def test_a_batch_that_comes_again_is_loaded_and_logged_once(warehouse, statuses)
 
     history = warehouse.history(STATUS_LOG).select("status_id", "valid_to_dttm")
     assert_rows(history, [(10, at(YEAR - 1)), (11, OPEN)])
-    logged = warehouse.read(loading.TASK_LOG).select("rows_staged", "rows_found")
+    logged = warehouse.read(logs.TASK_LOG).select("rows_staged", "rows_found")
     assert_rows(logged, [(1, 1), (2, 1)])
-    assert warehouse.read(loading.CHECK_LOG).count() == 2
+    assert warehouse.read(logs.CHECK_LOG).count() == 2
 
 
 def test_a_batch_that_fails_is_loaded_after_the_restart(warehouse, statuses, monkeypatch):
@@ -166,19 +170,48 @@ def test_a_late_quote_refills_only_up_to_the_next_one(spark, warehouse, tmp_path
     )
 
 
-def test_the_inbox_sets_bad_files_aside_and_takes_old_ones(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    job = histories.csv_inbox(spark, str(inbox), STATUS_LOG)
-    (inbox / "new.csv").write_text("1,11,,U,2024-01-01 03:01:00+03\n")
-    # This record is corrupted on purpose.
-    (inbox / "bad.csv").write_text("2,10,,I,2024-01-01 00:00:00+00\n2,x,,U,\n")
-    job.catch_up(warehouse)
-    (inbox / "old.csv").write_text("1,10,,I,2024-01-01 00:00:00+00\n")
-    os.utime(inbox / "old.csv", (YEAR, YEAR))
+def test_each_batch_logs_the_findings_of_the_whole_history(spark, warehouse, statuses, hostile_tables):
+    warehouse.adopt({STATUS_LOG: table_path(hostile_tables, STATUS_LOG.history)})
+    rows = tuples(read_table(spark, hostile_tables, STATUS_LOG.name))
+    some_orders = [row for row in rows if (row[0] or 0) % 3 == 0]
+    times = iter(range(4))
+    job = histories.incremental_load(statuses.stream, STATUS_LOG, lambda: at(next(times)))
+    for time, batch in enumerate([some_orders[:5], some_orders[::2], some_orders, rows[::3]]):
+        statuses.put(*batch)
+        job.catch_up(warehouse)
+        whole = quality_report({"status_hist": warehouse.history(STATUS_LOG)}, SPEC.keys, at(time))
+        (expected,) = tuples(whole)
+        assert expected in tuples(warehouse.read(logs.CHECK_LOG))
+        assert time == 3 or min(expected[2:]) > 0
+
+
+@pytest.mark.parametrize(
+    ("make", "name"),
+    [
+        (lambda one, _: histories.incremental_load(one, STATUS_LOG), STATUS_LOG.history),
+        (histories.order_timeline, histories.TIMELINE),
+        (events.cascade_check, events.CASCADES),
+        (lambda one, _: events.new_events(one, no_history(one), SPEC), events.NEW_EVENTS),
+    ],
+)
+def test_a_batch_in_time_order_reads_no_past_month(warehouse, statuses, assignments, make, name):
+    job = make(statuses.stream, assignments.stream)
+    statuses.send((10, "I", 0), (10, "D", 5))
     job.catch_up(warehouse)
+    january = warehouse.snapshot().tables[name].within([202401]).paths
+    statuses.send((11, "I", YEAR + 86_400))
+    with folders_read() as read:
+        job.catch_up(warehouse)
+    assert january and not read & january.keys()
+    assert january.keys() < warehouse.snapshot().tables[name].paths.keys()
 
-    history = warehouse.history(STATUS_LOG).select("order_id", "status_id", "valid_to_dttm")
-    assert_rows(history, [(1, 10, at(59)), (1, 11, OPEN)])
-    rejected = warehouse.read(loading.REJECTED_FILES).select("record_no", "problem", "record_text")
-    assert_rows(rejected, [(2, "bad status_id", "2,x,,U,")])
+
+def test_the_current_state_reads_only_the_buckets_of_a_batch(warehouse, statuses):
+    job = latest.current_state(statuses.stream, SPEC)
+    statuses.put(*((order, 10, at(0), "I", at(0)) for order in range(60)))
+    job.catch_up(warehouse)
+    before = warehouse.snapshot().tables[latest.LAST_EVENTS].paths
+    statuses.send((11, "U", 5))
+    with folders_read() as read:
+        job.catch_up(warehouse)
+    assert len(read & before.keys()) == 1 < len(before)

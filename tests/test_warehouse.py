@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from chronomart import Feed, HistorySpec, Warehouse, run_load
 from chronomart.functions.times import date_id
 from chronomart.operators.reach import Reach
-from chronomart.plans import loading, marts
+from chronomart.plans import loading, logs, marts
 from chronomart.plans.feeds import CHANGE_LOGS, EMPLOYEE_DICT, FEEDS, STATUS_DICT, STATUS_LOG
+from chronomart.queries import loads
 from chronomart.queries.common import LAST_LOAD, NEXT_LOAD, read_logs, read_sources
 from chronomart.sources.csv_files import parse_records, read_records
 from chronomart.sources.upserts import MergeCounts
-from tests.support import OPEN, assert_rows, at, table, tuples
+from tests.support import OPEN, assert_rows, at, folders_read, table, tuples
 
 MONTH = 31 * 86_400
 
@@ -19,7 +20,7 @@ MONTH = 31 * 86_400
 def load_events(warehouse, *events, feed=STATUS_LOG):
     """Load (order, status, second) updates and return the counts."""
     rows = [(order, status, at(0), "U", at(second)) for order, status, second in events]
-    (result,) = warehouse.load({feed: table(warehouse.spark, "status_log", rows)}, NEXT_LOAD)
+    (result,) = warehouse.load({feed: table(warehouse.spark, "status_log", rows)}, NEXT_LOAD).tasks
     return result.counts
 
 
@@ -35,8 +36,8 @@ def test_a_run_fills_every_table_and_a_second_run_adds_nothing(spark, small_tabl
     second = run_load(spark, sources, warehouse.root, NEXT_LOAD, refresh="none")
     assert [load.counts for load in second.loads] == [MergeCounts()] * 4
     assert second.days_added == 0
-    assert warehouse.read(loading.TASK_LOG).count() == 10
-    assert warehouse.read(loading.CHECK_LOG).count() == 4
+    assert warehouse.read(logs.TASK_LOG).count() == 10
+    assert warehouse.read(logs.CHECK_LOG).count() == 4
     for feed in FEEDS:
         assert warehouse.snapshot().tables[feed.history] == stored.tables[feed.history]
 
@@ -53,59 +54,105 @@ def test_both_routes_give_the_same_histories(spark, hostile_tables, tmp_path):
 def test_a_load_that_dies_after_writing_is_invisible_and_can_be_repeated(
     spark, hostile_tables, warehouse, tmp_path, monkeypatch
 ):
-    logs = read_logs(spark, hostile_tables)
-    earlier = {feed: log.where(F.col("updated_dttm") <= LAST_LOAD) for feed, log in logs.items()}
+    whole = read_logs(spark, hostile_tables)
+    earlier = {feed: log.where(F.col("updated_dttm") <= LAST_LOAD) for feed, log in whole.items()}
     undisturbed = Warehouse(spark, tmp_path / "undisturbed")
     for store in (warehouse, undisturbed):
         store.load(earlier, LAST_LOAD)
-    undisturbed.load(logs, NEXT_LOAD)
+    undisturbed.load(whole, NEXT_LOAD)
     before = tuples(warehouse.history(STATUS_LOG))
-    log_counts = loading.load_audit
 
-    def die_on_statuses(transaction, result, log_time):
-        if result.task_name == STATUS_LOG.history:
-            raise ConnectionError("machine lost")
-        log_counts(transaction, result, log_time)
+    def die(transaction, results, log_time):
+        raise ConnectionError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(loading, "load_audit", die_on_statuses)
-        warehouse.load(logs, NEXT_LOAD)
+        patch.setattr(loading, "load_audit", die)
+        warehouse.load(whole, NEXT_LOAD)
     restarted = Warehouse(spark, warehouse.root)
     assert_rows(restarted.history(STATUS_LOG), before)
 
-    restarted.load(logs, NEXT_LOAD)
+    restarted.load(whole, NEXT_LOAD)
     for feed in CHANGE_LOGS:
         assert_rows(restarted.history(feed), undisturbed.history(feed))
 
 
-def test_a_load_replaces_only_the_months_it_changes(warehouse):
-    first = load_events(warehouse, (1, 10, 0), (1, 11, MONTH), (2, 10, MONTH + 5))
-    assert first == MergeCounts(found=3, appended=3)
-    january = warehouse.snapshot().tables[STATUS_LOG.history].within([202401])
+def test_a_load_in_time_order_touches_only_the_open_versions_of_its_buckets(warehouse):
+    events = [(order, status, status * MONTH) for order in range(40) for status in range(3)]
+    assert load_events(warehouse, *events, (99, 1, 0), (99, 2, 3 * MONTH)).appended == 122
+    before = warehouse.snapshot().tables[STATUS_LOG.history]
 
-    assert load_events(warehouse, (1, 11, MONTH), (1, 12, 2 * MONTH)) == MergeCounts(1, 1, 1, 1)
-    assert warehouse.snapshot().tables[STATUS_LOG.history].within([202401]) == january
+    with folders_read() as read:
+        assert load_events(warehouse, (7, 3, 2 * MONTH + 600)) == MergeCounts(1, 1, 1, 1)
+    rewritten = before - warehouse.snapshot().tables[STATUS_LOG.history]
+    touched = replace(before, paths=dict.fromkeys(read & before.paths.keys())).read(warehouse.spark)
+    assert len(rewritten.paths) == 1 and rewritten.paths.keys() <= read
+    assert_rows(touched.select("valid_to_dttm").distinct(), [(OPEN,)])
+    assert touched.count() < 15
+
+
+def test_late_and_repeated_events_reach_back_only_as_far_as_they_must(warehouse):
+    load_events(warehouse, *((1, month, month * MONTH) for month in range(4)))
+    february = warehouse.snapshot().tables[STATUS_LOG.history].within([202402]).paths
+    with folders_read() as read:
+        counts = load_events(warehouse, (1, 2, 2 * MONTH), (1, 9, 2 * MONTH + 5))
+    assert counts == MergeCounts(1, 1, 1, 1)
+    assert february and not read & february.keys()
+    assert_rows(
+        warehouse.history(STATUS_LOG).select("status_id", "valid_to_dttm"),
+        [(0, at(MONTH - 1)), (1, at(2 * MONTH - 1)), (2, at(2 * MONTH + 4))]
+        + [(9, at(3 * MONTH - 1)), (3, OPEN)],
+    )
+
+
+def test_an_adopted_fault_is_mended_by_its_keys_first_event_in_any_load(spark, warehouse, tmp_path):
+    versions = [(1, 10, at(0), at(5)), (1, 11, at(50), at(60)), (2, 10, at(0), at(9))]
+    rows = [(*row, False, None, "old") for row in [*versions, (2, 11, at(10), OPEN)]]
+    table(spark, "status_hist", rows).write.parquet(str(tmp_path / "old"))
+    warehouse.adopt({STATUS_LOG: str(tmp_path / "old")})
+    load_events(warehouse, (3, 10, MONTH))
+    settled = warehouse.snapshot().read(STATUS_LOG.history, [202401])
+    assert_rows(settled.select("order_id", "status_id"), [(2, 10)])
+
+    assert load_events(warehouse, (1, 12, 2 * MONTH)) == MergeCounts(1, 2, 2, 1)
     assert_rows(
-        warehouse.history(STATUS_LOG).select("order_id", "status_id", "valid_to_dttm"),
-        [(1, 10, at(MONTH - 1)), (1, 11, at(2 * MONTH - 1)), (1, 12, OPEN), (2, 10, OPEN)],
+        warehouse.history(STATUS_LOG).where("order_id = 1").select("status_id", "valid_to_dttm"),
+        [(10, at(49)), (11, at(2 * MONTH - 1)), (12, OPEN)],
     )
 
 
 def test_a_history_can_be_filed_by_day(warehouse):
-    by_day = replace(STATUS_LOG, filed_by=date_id)
+    by_day = replace(STATUS_LOG, filed_by=date_id, key_buckets=1000)
     load_events(warehouse, (1, 10, 0), (1, 11, 86_400), feed=by_day)
-    before = warehouse.snapshot().tables[by_day.history]
-    assert load_events(warehouse, (1, 12, 86_401), feed=by_day) == MergeCounts(1, 1, 1, 1)
-    replaced = before - warehouse.snapshot().tables[by_day.history]
-    assert list(replaced.paths.values()) == [20240102]
+    assert load_events(warehouse, (1, 12, 2 * 86_400), feed=by_day) == MergeCounts(1, 1, 1, 1)
+    partitions = warehouse.snapshot().tables[by_day.history].paths.values()
+    assert sorted(number for number in partitions if number > 0) == [20240102, 20240103]
+
+
+def test_within_a_second_the_later_load_wins_and_a_like_event_adds_nothing(spark, warehouse):
+    def load(status, operation, created):
+        log = table(spark, "status_log", [(1, status, at(created), operation, at(60))])
+        return warehouse.load({STATUS_LOG: log}, NEXT_LOAD).tasks[0].counts
+
+    load(10005, "I", 0)
+    assert load(10005, "U", 1) == MergeCounts()
+    assert load(10002, "I", 0) == MergeCounts(1, 1, 1, 1)
+    history = warehouse.history(STATUS_LOG).select("status_id", "valid_to_dttm")
+    assert_rows(history, [(10005, at(59)), (10002, OPEN)])
+
+
+def test_jobs_that_run_again_return_only_what_that_run_added(spark, small_tables, warehouse):
+    assert loads.warehouse_load_run_csv(spark, small_tables, warehouse.root).count() > 0
+    assert loads.warehouse_load_run_csv(spark, small_tables, warehouse.root).count() == 0
+    logged = loads.load_audit(spark, small_tables, warehouse.root).select("task_name", "rows_found")
+    assert_rows(logged, [("status_hist", 0), ("assignment_hist", 0)])
 
 
 def test_a_merge_that_loses_rows_is_not_published(warehouse, monkeypatch):
-    load_events(warehouse, (1, 10, 0), (2, 10, 0))
+    load_events(warehouse, *((order, 10, 0) for order in range(1, 41)))
     monkeypatch.setattr(Reach, "outside", lambda self, stored: stored.limit(0))
     with pytest.raises(RuntimeError, match="do not reconcile"):
         load_events(warehouse, (1, 11, 5))
-    assert warehouse.history(STATUS_LOG).count() == 2
+    assert warehouse.history(STATUS_LOG).count() == 40
 
 
 @pytest.mark.parametrize(
@@ -122,7 +169,7 @@ def test_a_doubtful_dictionary_is_refused_and_the_refusal_logged(spark, warehous
     deliver(["7,kept,{7}"], 0)
     deliver(records, 100)
     assert_rows(warehouse.history(STATUS_DICT).select("status_id", "valid_to_dttm"), [(7, OPEN)])
-    assert warehouse.read(loading.TASK_LOG).where(F.col("refusal").contains(why)).count() == 1
+    assert warehouse.read(logs.TASK_LOG).where(F.col("refusal").contains(why)).count() == 1
 
 
 def test_a_repaired_history_passes_its_checks_and_can_be_loaded_further(warehouse):
@@ -132,20 +179,17 @@ def test_a_repaired_history_passes_its_checks_and_can_be_loaded_further(warehous
     assert_rows(set_aside, [(1, 10, "duplicate_key"), (None, 10, "null_key")])
     assert load_events(warehouse, (1, 12, 5)) == MergeCounts(1, 1, 1, 1)
     findings = warehouse.check(NEXT_LOAD, [STATUS_LOG])
-    assert_rows(findings, [(STATUS_LOG.history, NEXT_LOAD, 0, 0, 0, "history")])
+    assert_rows(findings, [(STATUS_LOG.history, NEXT_LOAD, 0, 0, 0)])
 
 
 def test_staging_and_exporting_replace_what_was_there(spark, warehouse):
     for name in ("old", "new"):
         people = table(spark, EMPLOYEE_DICT.columns, [(1, name, True, 30)])
         assert warehouse.stage({EMPLOYEE_DICT: people}, NEXT_LOAD) == [1]
-        assert warehouse.export(EMPLOYEE_DICT, people) == 1
+        assert warehouse.export({EMPLOYEE_DICT: people}) == [1]
     assert_rows(warehouse.read(EMPLOYEE_DICT.stage).select("employee_name"), [("new",)])
     folder = warehouse.export_folder(EMPLOYEE_DICT)
     assert_rows(read_records(spark, folder).select("record_text"), [("1,new,t,30",)])
-    unused = [path for path in warehouse.unused_paths() if "_catalog" not in path]
-    assert len(unused) == 2
-    assert folder not in unused
 
 
 def test_a_new_source_table_needs_only_a_description(spark, warehouse):
