@@ -38,6 +38,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def substitute(
+    keys: np.ndarray, offsets: np.ndarray, values: np.ndarray, value_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each key in some lists by its own list of values; give the new lists' two arrays."""
+    starts = value_offsets[keys]
+    lengths = value_offsets[keys + 1] - starts
+    return values[ranges(starts, lengths)], offsets_of(lengths)[offsets]
+
+
 def run_heads(*keys: np.ndarray) -> np.ndarray:
     """True where any of the keys differs from its predecessor, and at the first position."""
     heads = np.zeros(len(keys[0]), bool)

@@ -1,122 +1,26 @@
-"""Byte-pair encoding and decoding of whole texts, with a vocabulary in ``tokenizer.json`` format.
-
-Merging and decoding are done here. Only the Unicode rules that cut text into pre-tokens come from
-the ``tokenizers`` package, because results must follow its character tables; they are applied once
-per distinct run of non-space characters. The vocabulary must be one that marks word ends and drops
-white space, since that is what makes those runs independent of each other.
+"""Byte-pair encoding and decoding of whole texts. Nothing is shuffled.
 
 Null text is empty, special strings in a text are single tokens, and nothing is added, truncated or
 padded. Every input row gets its own result, whether or not its id is null or repeated.
 """
 
-import json
-import os
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
-from chronomart.llm.arrays import list_array, offsets_of, portions, ranges
+from chronomart.llm.arrays import list_array, offsets_of, portions, raw_bytes, substitute
 from chronomart.llm.shards import SHARD_BYTES, map_texts, unpacked
-from chronomart.llm.words import NON_SPACE, split_words
-
-DEFAULT_FILE = "word_bpe_49k.json"
-
-# Distinct runs of text, and their bytes, that a task remembers before it starts afresh.
-REMEMBERED_RUNS = 400_000
-REMEMBERED_BYTES = 16 * 2**20
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """``tokens`` by id, and for each pair of ids that merges, its rank and the merged id."""
-
-    tokens: list[str]
-    ids: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    specials: dict[str, int]
-    special_pattern: re.Pattern
-    word_end: str
-    normalizer: Normalizer
-    pre_tokenizer: PreTokenizer
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The special strings of a text and the pre-tokens between them, in order."""
-        found = []
-        for part in self.special_pattern.split(text):
-            if part in self.specials:
-                found.append(part)
-            else:
-                normal = self.normalizer.normalize_str(part)
-                found += [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
-        return found
-
-    def pieces(self, pre_token: str) -> list[int]:
-        """The ids of one pre-token. Characters that the vocabulary lacks are dropped."""
-        if pre_token in self.specials:
-            return [self.specials[pre_token]]
-        symbols = map(self.ids.get, [*pre_token[:-1], pre_token[-1] + self.word_end])
-        return merge_symbols([symbol for symbol in symbols if symbol is not None], self.merges)
-
-
-def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
-    """Read a vocabulary file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-    settings, rules = json.loads(source), Tokenizer.from_str(source)
-    model = settings["model"]
-    if model.get("type") != "BPE" or not model.get("end_of_word_suffix") or not rules.normalizer:
-        raise ValueError("the vocabulary must be BPE with a normalizer and marked word ends")
-    ids = model["vocab"]
-    specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    by_id = {number: token for token, number in (ids | specials).items()}
-    longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-    return Vocabulary(
-        tokens=[by_id[number] for number in range(len(by_id))],
-        ids=ids,
-        merges={(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
-        specials=specials,
-        special_pattern=re.compile(f"({longest_first or '(?!)'})"),
-        word_end=model["end_of_word_suffix"],
-        normalizer=rules.normalizer,
-        pre_tokenizer=rules.pre_tokenizer,
-    )
-
-
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply merges by rank, leftmost first, in O(n log n).
-
-    Symbols form a doubly linked list between two sentinels. Queue entries are never withdrawn: one
-    whose pair has changed since is recognised and skipped when it comes up.
-    """
-    nodes = [None, *symbols, None]
-    before, after = list(range(-1, len(nodes) - 1)), list(range(1, len(nodes) + 1))
-    queue = [(merges[pair], at) for at, pair in enumerate(pairwise(nodes)) if pair in merges]
-    heapify(queue)
-    while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if merges.get((nodes[left], nodes[right])) != merge:
-            continue
-        merged, previous, following = merge[1], before[left], after[right]
-        nodes[left], nodes[right] = merged, None
-        after[left], before[following] = following, left
-        if merge := merges.get((nodes[previous], merged)):
-            heappush(queue, (merge, previous))
-        if merge := merges.get((merged, nodes[following])):
-            heappush(queue, (merge, left))
-    return [symbol for symbol in nodes if symbol is not None]
+from chronomart.llm.vocabulary import Vocabulary, token_bytes
+
+# The memory that a task spends on pre-tokens it has merged before, and the overhead of each.
+REMEMBERED_BYTES = 64 * 2**20
+_ENTRY_BYTES = 130
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -132,103 +36,104 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
     turned back into their bytes and only word ends become spaces, which gives the normalised text.
     Unknown and null ids are skipped, and a null list is empty.
     """
-    strings = _token_bytes(vocabulary) if readable else map(str.encode, vocabulary.tokens)
-    table = pa.array(strings, pa.binary())
-    separator = pa.scalar(b"" if readable else b" ")
-    packed = encoded.select(
-        F.struct(*encoded.drop("decoded")).alias("row"), F.lit(b"").alias("decoded")
-    )
+    decoder = _Decoder(vocabulary, readable)
+    packed = encoded.drop("decoded").select(F.struct("*").alias("row"), F.lit(b"").alias("bytes"))
 
     def task(batches):
         for batch in batches:
             lengths = batch["row"].field("ids").value_lengths().fill_null(0).to_numpy()
             for part in portions(lengths, SHARD_BYTES // 2):
                 rows = batch["row"][part]
-                ids = rows.field("ids").flatten().fill_null(-1).to_numpy()
-                known = (ids >= 0) & (ids < len(table))
-                offsets = offsets_of(known)[offsets_of(lengths[part])]
-                joined = pc.binary_join(list_array(table.take(ids[known]), offsets), separator)
-                yield pa.record_batch({"row": rows, "decoded": joined})
+                yield pa.record_batch({"row": rows, "bytes": decoder.decode(rows.field("ids"))})
 
-    text = F.col("decoded").cast("string")
+    text = F.col("bytes").cast("string")
     text = F.rtrim(F.make_valid_utf8(text)) if readable else text
     return packed.mapInArrow(task, packed.schema).select("row.*", text.alias("decoded"))
 
 
-def _token_bytes(vocabulary: Vocabulary) -> list[bytes]:
-    """Undo the byte-level alphabet, in which unprintable bytes are the characters from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    moved = dict(enumerate(sorted(set(range(256)) - set(printable)), start=256))
-    word_end = re.compile(re.escape(vocabulary.word_end) + "$")
-    return [
-        f"{token} ".encode()
-        if token in vocabulary.specials
-        else word_end.sub(" ", token).translate(moved).encode("latin-1")
-        for token in vocabulary.tokens
-    ]
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as ``decode`` after ``encode``, with one Python process per task instead of two."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary, readable=False)
 
+    def both_ways(texts):
+        ids = encoder.encode(texts)
+        return ids, decoder.decode(ids)
 
-class _Expansions:
-    """A growing table of integer lists, by which whole sequences of row numbers are expanded."""
+    return unpacked(map_texts(docs, both_ways, "ids array<int>, decoded string"))
 
-    def __init__(self):
-        self.values, self.offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
+def pieces(pre_token: str, vocabulary: Vocabulary) -> list[int]:
+    """The ids of one pre-token: its bytes, merged by rank and leftmost first, in O(n log n).
 
-    def add(self, keys: Sequence, expand: Callable[..., list[int]]) -> None:
-        lists = [expand(key) for key in keys]
-        ends = offsets_of([len(values) for values in lists])[1:] + self.offsets[-1]
-        self.values = np.append(self.values, np.fromiter(chain.from_iterable(lists), np.int32))
-        self.offsets = np.append(self.offsets, ends)
-
-    def expand(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return self.values[ranges(starts, lengths)], offsets_of(lengths)[offsets]
+    Symbols form a doubly linked list between two sentinels, and a queue entry packs a pair's rank
+    and place into one number. Entries are never withdrawn: one whose pair has changed since is
+    recognised by its rank when it comes up, and skipped.
+    """
+    if pre_token in vocabulary.specials:
+        return [vocabulary.specials[pre_token]]
+    *inner, last = pre_token.encode()
+    nodes = [None, *map(vocabulary.inner_ids.__getitem__, inner), vocabulary.final_ids[last], None]
+    size, rank_of = len(nodes), vocabulary.ranks.get
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    ranks = list(map(rank_of, pairwise(nodes)))
+    queue = [rank * size + place for place, rank in enumerate(ranks) if rank is not None]
+    heapify(queue)
+    while queue:
+        rank, left = divmod(heappop(queue), size)
+        if ranks[left] != rank:
+            continue
+        right = after[left]
+        previous, following = before[left], after[right]
+        nodes[left] = symbol = vocabulary.merged[rank]
+        nodes[right] = ranks[right] = None
+        after[left], before[following] = following, left
+        ranks[previous] = rank = rank_of((nodes[previous], symbol))
+        if rank is not None:
+            heappush(queue, rank * size + previous)
+        ranks[left] = rank = rank_of((symbol, nodes[following]))
+        if rank is not None:
+            heappush(queue, rank * size + left)
+    return [symbol for symbol in nodes if symbol is not None]
 
 
-class PreTokenSplitter:
-    """Cuts shard after shard into pre-tokens, remembering a bounded amount of earlier work."""
+class _Encoder:
+    """Encodes shard after shard, remembering a bounded amount of earlier work."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
-        self.pre_tokens: list[str] = []
-        self._numbers: dict[str, int] = {}
-        self._runs: dict[bytes, int] = {}
-        self._run_contents, self._bytes = _Expansions(), 0
-
-    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' pre-tokens, as positions in ``pre_tokens``, and each text's offset in them."""
-        if len(self._runs) > REMEMBERED_RUNS or self._bytes > REMEMBERED_BYTES:
-            self.forget()
-        words = split_words(texts, NON_SPACE, fold_case=False)
-        runs = words.vocabulary.to_numpy(zero_copy_only=False)
-        known = self._runs
-        rows = np.array([known.setdefault(run, len(known)) for run in runs], np.int64)
-        self._run_contents.add(runs[rows >= len(self._run_contents)], self._split_run)
-        return self._run_contents.expand(rows[words.ids], words.offsets)
-
-    def _split_run(self, run: bytes) -> list[int]:
-        self._bytes += len(run)
-        pre_tokens = self.vocabulary.pre_tokens(run.decode(errors="replace"))
-        for pre_token in pre_tokens:
-            if pre_token not in self._numbers:
-                self._numbers[pre_token] = len(self.pre_tokens)
-                self.pre_tokens.append(pre_token)
-        return [self._numbers[pre_token] for pre_token in pre_tokens]
-
-
-class _Encoder(PreTokenSplitter):
-    def forget(self) -> None:
-        super().forget()
-        self._pieces = _Expansions()
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pre_tokens, offsets = self.split(texts)
-        self._pieces.add(self.pre_tokens[len(self._pieces) :], self.vocabulary.pieces)
-        return list_array(*self._pieces.expand(pre_tokens, offsets))
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        cut, recall = self.vocabulary.split(texts), self.known.get
+        distinct = cut.distinct.to_numpy(zero_copy_only=False)
+        packed = pa.array([recall(token) or self._learn(token) for token in distinct], pa.binary())
+        data, offsets = raw_bytes(packed)
+        return list_array(*substitute(cut.numbers, cut.offsets, data.view(np.int32), offsets // 4))
+
+    def _learn(self, pre_token: str) -> bytes:
+        packed = self.known[pre_token] = array("i", pieces(pre_token, self.vocabulary)).tobytes()
+        self.known_bytes += len(pre_token) + len(packed) + _ENTRY_BYTES
+        return packed
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary, readable: bool):
+        def spelling(token: str) -> bytes:
+            if not readable:
+                return token.encode()
+            if token in vocabulary.specials:
+                return token.encode() + b" "
+            inner = token.removesuffix(vocabulary.word_end)
+            return token_bytes(inner) + b" " * (inner != token)
+
+        self.strings = pa.array(map(spelling, vocabulary.tokens), pa.binary())
+        self.separator = b"" if readable else b" "
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < len(self.strings))
+        offsets = offsets_of(known)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return pc.binary_join(list_array(self.strings.take(ids[known]), offsets), self.separator)

@@ -10,7 +10,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.llm import bpe
+from chronomart.llm.bpe import round_trip
 from chronomart.llm.classifier_chain import Chain
 from chronomart.llm.decontamination import find_contamination
 from chronomart.llm.embedding_dedup import group_near_vectors
@@ -22,6 +22,7 @@ from chronomart.llm.secret_scan import find_secrets
 from chronomart.llm.substring_dedup import remove_repeats
 from chronomart.llm.token_counts import count_tokens
 from chronomart.llm.toxicity import score_toxicity, train_toxicity_chain
+from chronomart.llm.vocabulary import load_vocabulary
 
 CONTEXT_TOKENS = 2048
 
@@ -79,7 +80,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the model's context."""
-    counts = count_tokens(read_table(spark, folder, "documents"), bpe.load_vocabulary(tokenizer))
+    counts = count_tokens(read_table(spark, folder, "documents"), load_vocabulary(tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -115,9 +116,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document encoded into token ids and decoded again."""
-    vocabulary = bpe.load_vocabulary(tokenizer)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return round_trip(read_table(spark, folder, "documents"), load_vocabulary(tokenizer)).select(
         "doc_id",
         _length("ids").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import owners_of, record_lists
-from chronomart.llm.bpe import PreTokenSplitter, Vocabulary
+from chronomart.llm.bpe import pieces
 from chronomart.llm.shards import Columns, map_shards, map_texts, store, unpacked
+from chronomart.llm.vocabulary import Vocabulary
 
 # The number and the length of the pre-tokens that are sent to every task: 16 MB at most.
 COMMON_PRE_TOKENS = 250_000
@@ -27,12 +28,12 @@ def piece_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, with its ``occurrences`` and its ``pieces``."""
 
     def count_pieces(shard):
-        pieces = [len(vocabulary.pieces(token)) for token in shard["pre_token"].to_pylist()]
-        yield shard["pre_token"], shard["occurrences"], pieces
+        counts = [len(pieces(token, vocabulary)) for token in shard["pre_token"].to_pylist()]
+        yield shard["pre_token"], shard["occurrences"], counts
 
     per_shard = map_shards(
         docs.select(F.col("text").cast("string")),
-        partial(_shard_frequencies, PreTokenSplitter(vocabulary)),
+        partial(_shard_frequencies, vocabulary),
         "pre_token string, occurrences long",
     )
     distinct = per_shard.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
@@ -47,15 +48,15 @@ def count_tokens(
     Null text is empty. Every input row gets its own result, whether or not its id is null or
     repeated. ``common_pre_tokens`` changes the plan, never the result.
     """
-    pieces = store(piece_counts(docs, vocabulary))
-    short = pieces.where(F.octet_length("pre_token") <= COMMON_BYTES)
+    table = store(piece_counts(docs, vocabulary))
+    short = table.where(F.octet_length("pre_token") <= COMMON_BYTES)
     top = short.orderBy(F.desc("occurrences")).limit(common_pre_tokens).toArrow()
     common = dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist()))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     frequencies = map_texts(
         docs.select("doc_id", "text", size.alias("n_bytes")),
-        partial(_document_frequencies, PreTokenSplitter(vocabulary), common),
+        partial(_document_frequencies, vocabulary, common),
         "common_tokens long, others array<struct<pre_token string, frequency long>>",
         carry=["doc_id", "n_bytes"],
     )
@@ -63,7 +64,7 @@ def count_tokens(
     rows = store(unpacked(frequencies).withColumn("number", F.monotonically_increasing_id()))
     others = (
         rows.select("number", F.inline("others"))
-        .join(pieces, "pre_token")
+        .join(table, "pre_token")
         .groupBy("number")
         .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("other_tokens"))
     )
@@ -71,27 +72,22 @@ def count_tokens(
     return rows.join(others, "number", "left").select("doc_id", "n_bytes", tokens.alias("n_tokens"))
 
 
-def _shard_frequencies(splitter: PreTokenSplitter, shard: pa.RecordBatch) -> Iterator[Columns]:
-    occurrences = np.bincount(splitter.split(shard["text"])[0])
-    present = np.flatnonzero(occurrences)
-    yield [splitter.pre_tokens[number] for number in present.tolist()], occurrences[present]
+def _shard_frequencies(vocabulary: Vocabulary, shard: pa.RecordBatch) -> Iterator[Columns]:
+    cut = vocabulary.split(shard["text"])
+    yield cut.distinct, np.bincount(cut.numbers)
 
 
 def _document_frequencies(
-    splitter: PreTokenSplitter, common: dict[str, int], texts: pa.Array
+    vocabulary: Vocabulary, common: dict[str, int], texts: pa.Array
 ) -> Columns:
-    numbers, offsets = splitter.split(texts)
-    pre_tokens = splitter.pre_tokens
-    pairs, frequencies = np.unique(owners_of(np.diff(offsets)) << 32 | numbers, return_counts=True)
+    cut = vocabulary.split(texts)
+    occurrences = owners_of(np.diff(cut.offsets)) << 32 | cut.numbers
+    pairs, frequencies = np.unique(occurrences, return_counts=True)
     rows, numbers = pairs >> 32, pairs & 0xFFFFFFFF
 
-    present = np.flatnonzero(np.bincount(numbers)).tolist()
-    pieces = np.zeros(len(pre_tokens), np.int64)
-    pieces[present] = [common.get(pre_tokens[number], 0) for number in present]
-    tokens = pieces[numbers] * frequencies
+    known = [common.get(token, 0) for token in cut.distinct.to_numpy(zero_copy_only=False)]
+    tokens = np.array(known, np.int64)[numbers] * frequencies
     rare = tokens == 0
-    others = pa.array([pre_tokens[number] for number in numbers[rare].tolist()], pa.string())
-    return (
-        np.bincount(rows, tokens, len(texts)).astype(np.int64),
-        record_lists(len(texts), rows[rare], pre_token=others, frequency=frequencies[rare]),
-    )
+    others = {"pre_token": cut.distinct.take(numbers[rare]), "frequency": frequencies[rare]}
+    totals = np.bincount(rows, tokens, len(texts)).astype(np.int64)
+    return totals, record_lists(len(texts), rows[rare], **others)

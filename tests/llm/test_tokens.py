@@ -3,13 +3,16 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from chronomart.llm import bpe, queries
 from chronomart.llm.token_counts import count_tokens, piece_counts
+from chronomart.llm.vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, stored_rows
+from tests.support import settings
 
 AWKWARD = [
     "It's we'LL 'd''s !'s 1234 ½ x²",
@@ -23,12 +26,12 @@ AWKWARD = [
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return bpe.load_vocabulary()
+    return load_vocabulary()
 
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE)))
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
 
 
 @pytest.fixture(scope="module")
@@ -64,17 +67,25 @@ def test_decoding_skips_unknown_ids(spark, vocabulary):
     assert [row.decoded for row in decoded.collect()] == ['! "', "", ""]
 
 
-def test_forgetting_earlier_work_changes_nothing(vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_RUNS", 2)
-    splitter = bpe.PreTokenSplitter(vocabulary)
-    for text in AWKWARD:
-        numbers, _ = splitter.split(pa.array([text]))
-        assert [splitter.pre_tokens[number] for number in numbers] == vocabulary.pre_tokens(text)
+def test_cutting_a_shard_equals_cutting_each_text(vocabulary):
+    latin = [chr(code) for code in range(256)]
+    texts = [*AWKWARD, *(" ".join(f"{one}{other} x{one}{other}" for other in latin) for one in latin)]
+    cut = vocabulary.split(pa.array(texts))
+    found = np.split(cut.distinct.take(cut.numbers).to_numpy(False), cut.offsets[1:-1])
+    assert vocabulary.splits_plain_runs
+    assert list(map(list, found)) == list(map(vocabulary.pre_tokens, texts))
+
+
+def test_forgetting_earlier_work_changes_nothing(spark, vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 0)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        encoded = bpe.encode(corpus(spark, enumerate(AWKWARD * 2)), vocabulary).collect()
+    assert [row.ids for row in encoded] == [ids_of(library, text) for text in AWKWARD * 2]
 
 
 def test_vocabularies_that_keep_white_space_are_refused():
     with pytest.raises(ValueError, match="word ends"):
-        bpe.load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize("common_pre_tokens", [0, 20, 100_000])
