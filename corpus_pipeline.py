@@ -9,13 +9,14 @@ and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.llm import bpe
+from chronomart.llm.bpe import round_trip
 from chronomart.llm.decontamination import remove_contaminated
 from chronomart.llm.near_dedup import drop_near_duplicates
 from chronomart.llm.queries import read_table, toxicity_chain
 from chronomart.llm.secret_scan import redact_secrets
 from chronomart.llm.shards import store
 from chronomart.llm.toxicity import remove_toxic
+from chronomart.llm.vocabulary import load_vocabulary
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, the token ``ids``, their number ``n_tokens`` and what they are ``decoded`` to."""
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = round_trip(docs, load_vocabulary())
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
