@@ -156,9 +156,9 @@ def _translate(positions: Positions, tree, flags: int, backwards: bool) -> Fragm
     def node(kind, value):
         match kind.name, value:
             case (("LITERAL" | "NOT_LITERAL" | "IN" | "ANY"), _):
-                single = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags)
-                matching = b"".join(single.findall(bytes(range(SEPARATOR))))
-                return positions.symbol(np.isin(np.arange(256), list(matching)))
+                single = _parser.SubPattern(_parser.State(), [(kind, value)])
+                matching = _compiler.compile(single, flags).findall(bytes(range(SEPARATOR)))
+                return positions.symbol(np.isin(np.arange(256), list(b"".join(matching))))
             case "SUBPATTERN", (_, added, removed, inner):
                 return part(inner, (flags | added) & ~removed)
             case "BRANCH", (_, branches):

@@ -83,7 +83,8 @@ def _indexed_shards(distinct: DataFrame, cosine: float, shard_values: int) -> Da
     """A row per ``width`` and ``shard``, with its packed ``members`` and ``graph``."""
     sized = distinct.withColumn("width", F.size("vector"))
     needed = F.ceil(F.count("*") * (F.col("width") + _LINK_VALUES) / shard_values)
-    plan = store(sized.groupBy("width").agg(F.greatest(needed, F.lit(LEAST_SHARDS)).alias("shards")))
+    shards = F.greatest(needed, F.lit(LEAST_SHARDS))
+    plan = store(sized.groupBy("width").agg(shards.alias("shards")))
     dealt = sized.join(plan, "width").withColumn("lot", F.xxhash64("vector"))
     dealt = dealt.withColumn("shard", F.pmod("lot", "shards"))
     # Spare tasks make it unlikely that two shards are hashed to the same one.

@@ -32,7 +32,7 @@ Beams = tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class Graph:
-    """The first ``size`` of ``points`` are linked; ``layers`` has their neighbours, bottom first."""
+    """The first ``size`` points are linked; ``layers`` has their neighbours, bottom first."""
 
     points: np.ndarray
     layers: list[np.ndarray]

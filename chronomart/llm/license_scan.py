@@ -35,13 +35,13 @@ _ANY_WORD, _END_OF_TEXT = -2, -3
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``matches``: each one's ``label``, ``weight``, ``start``, ``end``.
+    """``doc_id``, ``n_words`` and ``matches``, with ``label``, ``weight``, ``start``, ``end``.
 
     Places count words from 0, with the end excluded, and matches are ordered by start. Each is as
     long as its template allows. Nothing is shuffled.
     """
-    fields = "n_words long, matches array<struct<label string, weight double, start long, end long>>"
-    return unpacked(map_texts(docs, _WordAutomaton(templates).scan, fields))
+    matches = "matches array<struct<label string, weight double, start long, end long>>"
+    return unpacked(map_texts(docs, _WordAutomaton(templates).scan, f"n_words long, {matches}"))
 
 
 class _WordAutomaton:

@@ -38,7 +38,8 @@ _CREATIVE_COMMONS = _replaceable("family", "CC BY|Creative Commons Attribution")
 _NON_COMMERCIAL = _replaceable("use", "NC|NonCommercial|Non-Commercial")
 _SHARE_ALIKE = _replaceable("sharing", "SA|ShareAlike|Share-Alike")
 _NO_DERIVATIVES = _replaceable("changes", "ND|NoDerivs|NoDerivatives")
-_BY_THE_FOUNDATION = _optional(f"as published by the Free Software Foundation {_optional('either')}")
+_AS_PUBLISHED = _optional(f"as published by the Free Software Foundation {_optional('either')}")
+_LESSER = _replaceable("kind", "Lesser|Library")
 _BULLET = _replaceable("bullet", ".{0,3}")
 _HOLDER = _replaceable("holder")
 
@@ -48,9 +49,9 @@ NOTICES = (
     Template("bsd", NOTICE, f"{_UNDER} BSD {_replaceable('variant', '.{0,3}')} {_LICENSE}"),
     Template("apache-2.0", NOTICE, f"{_UNDER} Apache {_optional(_LICENSE)} {_VERSION} 2.0"),
     Template("mpl-2.0", NOTICE, f"Mozilla Public {_LICENSE} {_VERSION} 2.0"),
-    Template("gpl-2.0", NOTICE, f"GNU General Public {_LICENSE} {_BY_THE_FOUNDATION} {_VERSION} 2"),
-    Template("gpl-3.0", NOTICE, f"GNU General Public {_LICENSE} {_BY_THE_FOUNDATION} {_VERSION} 3"),
-    Template("lgpl", NOTICE, f"GNU {_replaceable('kind', 'Lesser|Library')} General Public License"),
+    Template("gpl-2.0", NOTICE, f"GNU General Public {_LICENSE} {_AS_PUBLISHED} {_VERSION} 2"),
+    Template("gpl-3.0", NOTICE, f"GNU General Public {_LICENSE} {_AS_PUBLISHED} {_VERSION} 3"),
+    Template("lgpl", NOTICE, f"GNU {_LESSER} General Public License"),
     Template("agpl", NOTICE, "GNU Affero General Public License"),
     Template("cc-by-nc", NOTICE, f"{_CREATIVE_COMMONS} {_NON_COMMERCIAL}"),
     Template("cc-by-nc-nd", NOTICE, f"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}"),
@@ -59,7 +60,9 @@ NOTICES = (
     Template("cc-by-sa", NOTICE, f"{_CREATIVE_COMMONS} {_SHARE_ALIKE}"),
     Template("cc0", NOTICE, f"{_replaceable('name', 'CC0|Creative Commons Zero')} {_VERSION} 1.0"),
     Template(
-        "unlicense", NOTICE, "This is free and unencumbered software released into the public domain"
+        "unlicense",
+        NOTICE,
+        "This is free and unencumbered software released into the public domain",
     ),
 )
 

@@ -77,8 +77,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return sets.sizes, list_array(band_keys(table, similarity.bands).ravel(), offsets)
 
     digested = _keyed(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    carry = ["doc_id", "key", "digest"]
-    return store(unpacked(map_texts(digested, sketch, "size long, bands array<long>", carry, 2**20)))
+    fields, carry = "size long, bands array<long>", ["doc_id", "key", "digest"]
+    # Every shingle of a shard has a shuffle of the slots, so shards are kept small.
+    return store(unpacked(map_texts(digested, sketch, fields, carry, shard_bytes=2**20)))
 
 
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,8 +158,9 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
         F.size("shared").cast("long").alias("n_shared"),
         F.posexplode(F.slice("shared", 1, prefix_length)).alias("place", "bucket"),
     )
-    largest_partner = F.floor((F.col("n_shared") - F.col("place")) * (100 + percent) / percent) - size
-    return placed.select("doc_id", "key", "size", "bucket", largest_partner.alias("largest_partner"))
+    rest = F.col("n_shared") - F.col("place")
+    largest = F.floor(rest * (100 + percent) / percent) - size
+    return placed.select("doc_id", "key", "size", "bucket", largest.alias("largest_partner"))
 
 
 def _linkable_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -205,6 +207,7 @@ def _similar_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> Iterator[Co
     distinct = pa.concat_arrays([pairs["text"], pairs["other_text"]]).dictionary_encode()
     sets = shingle_sets(distinct.dictionary, similarity.shingle_words)
     sides = distinct.indices.to_numpy().reshape(2, -1)
-    shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in sides.T])
+    common = (np.intersect1d(sets[one], sets[other], assume_unique=True) for one, other in sides.T)
+    shared = np.fromiter(map(len, common), np.int64)
     similar = 100 * shared >= similarity.percent * (sets.sizes[sides].sum(axis=0) - shared)
     yield pairs["doc_id"].filter(similar), pairs["other_id"].filter(similar)

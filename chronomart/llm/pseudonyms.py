@@ -67,8 +67,8 @@ def pseudonymise(docs: DataFrame, key: str | bytes, restore: bool = False) -> Da
     Luhn check may be an account or a mistyped card; it is replaced by another that fails, with the
     kind ``number``. Other values that fail validation stay. ``restore`` undoes a run with that key.
 
-    Texts keep their length, so places (code points from 0, end excluded) hold before and after. Null
-    text stays null. Every input row gets its own result, whether or not its id is null or repeated.
+    Texts keep their length, so places (code points from 0, end excluded) hold before and after.
+    Null text stays null. Every input row gets its own result, even if its id is null or repeated.
     """
     if not key:
         raise ValueError("the key must not be empty")

@@ -50,7 +50,8 @@ def train_toxicity_chain(
     verdicts = [F.max(name).alias(name) for name in names]
     given = labels.select("doc_id", *(F.col(name).cast("double") for name in categories))
     given = given.toDF("doc_id", *names).dropna(how="all", subset=names)
-    chosen = given.groupBy("doc_id").agg(*verdicts).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    given = given.groupBy("doc_id").agg(*verdicts)
+    chosen = given.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def featurise(texts):

@@ -50,7 +50,8 @@ class ShardIndex:
             nodes, scores = candidates[0]
             balls[batch] = nodes[np.arange(len(batch)), scores.argmax(axis=1)]
             strangers = np.flatnonzero(scores.max(axis=1) < near)
-            founders, joined = np.unique(_leaders(units[batch[strangers]], near), return_inverse=True)
+            leaders = _leaders(units[batch[strangers]], near)
+            founders, joined = np.unique(leaders, return_inverse=True)
             balls[batch[strangers]], new = graph.size + joined, strangers[founders]
             builder.add(units[batch[new]], [(ids[new], values[new]) for ids, values in candidates])
             centres.append(batch[new])

@@ -23,8 +23,8 @@ NON_SPACE = _byte_class(bytes(set(range(256)) - set(string.whitespace.encode()))
 class Words:
     """The words of several texts in a row, as ``ids`` into the shard's own ``vocabulary``.
 
-    Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``. ``followers`` has the byte
-    after each word, a space at the end of a text.
+    Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``. ``followers`` has the
+    byte after each word, a space at the end of a text.
     """
 
     ids: np.ndarray

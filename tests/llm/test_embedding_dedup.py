@@ -27,15 +27,15 @@ def clustered(rng, count, width=24):
 
 
 def table(spark, rows):
-    rows = [(*row, "extra", "extra") for row in rows]
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string, kept string")
+    schema = "vec_id long, embedding array<double>, vector string, kept string"
+    return spark.createDataFrame([(*row, "extra", "extra") for row in rows], schema)
 
 
 @pytest.mark.parametrize("shard_values", [10**6, 6000])
 def test_links_are_true_and_nearly_complete(spark, shard_values):
     vectors = clustered(np.random.default_rng(1), 900)
-    grouped = group_near_vectors(table(spark, enumerate(vectors.tolist())), shard_values=shard_values)
-    found, expected = np.array(sorted(map(tuple, grouped.collect()))), np.array(brute_force(vectors))
+    rows, expected = table(spark, enumerate(vectors.tolist())), np.array(brute_force(vectors))
+    found = np.array(sorted(bag(group_near_vectors(rows, shard_values=shard_values)).elements()))
     assert (found[:, 1] <= expected[:, 1]).all()
     assert (found[:, :4] == expected).all(axis=1).mean() >= 0.99
     assert found[:, 4].min() >= 0.99

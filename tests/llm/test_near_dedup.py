@@ -33,7 +33,8 @@ def brute_force(docs):
     for row, own in enumerate(sets):
         for shingle in own if docs[row][0] is not None else ():
             holders[shingle].append(row)
-    touching = {pair for rows in set(map(tuple, holders.values())) for pair in combinations(rows, 2)}
+    sharers = set(map(tuple, holders.values()))
+    touching = {pair for rows in sharers for pair in combinations(rows, 2)}
     root = smallest_reachable(
         (docs[a][0], docs[b][0])
         for a, b in touching

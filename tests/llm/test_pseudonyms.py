@@ -34,7 +34,8 @@ def shape(text):
 def test_the_network_is_a_permutation_with_an_inverse(size):
     images = [Feistel(b"key").permute(number, size, "test") for number in range(size)]
     assert sorted(images) == list(range(size))
-    assert [Feistel(b"key", True).permute(image, size, "test") for image in images] == sorted(images)
+    inverse = Feistel(b"key", inverse=True)
+    assert [inverse.permute(image, size, "test") for image in images] == list(range(size))
 
 
 def test_pseudonyms_differ_but_keep_format_and_validity(spark):

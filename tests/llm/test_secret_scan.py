@@ -14,8 +14,9 @@ from chronomart.llm.automata import compile_matcher, compile_start_finder
 from chronomart.llm.secret_scan import RULES, find_secrets, redact_secrets
 from tests.llm.support import ODD_ROWS, bag, corpus, stored_rows
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    ("assign", ASSIGNMENT, 8),
     ("access", r"(AKIA[A-Z0-9]+)", 16),
     ("hex", r"([0-9a-f]+)", 32),
 ]
@@ -68,8 +69,8 @@ def test_spans_equal_brute_force(spark):
     bits = ["token", "Api_Key", "SECRET", "=", "=", ":", " ", '"', "AKIA", "ABC123", "deadbeef" * 2]
     bits += ["é", "😀", "x", "\n", "toKen"]
     docs = [(n, "".join(rng.choices(bits, k=rng.randrange(300)))) for n in range(300)] + ODD_ROWS
-    docs += [(300, "token=token: abcdefghij"), (301, "é" * 99_000 + "passwd" + " " * 900 + "=a" * 999)]
-    docs += [(302, "f" * 20), (303, "f" * 20)]
+    docs += [(301, "é" * 99_000 + "passwd" + " " * 900 + "=a" * 999)]
+    docs += [(300, "token=token: abcdefghij"), (302, "f" * 20), (303, "f" * 20)]
     found = find_secrets(corpus(spark, docs), RULES[:3]).collect()
     assert bag((row.doc_id, tuple(map(tuple, row.secrets))) for row in found) == bag(
         (doc_id, brute_force(text)) for doc_id, text in docs
@@ -94,7 +95,8 @@ def test_service_formats_are_recognised(spark):
 
 
 def test_redaction_changes_only_the_secrets(spark):
-    docs = corpus(spark, [(1, f'é token = "{"a" * 40}" and AKIA{"X" * 16}'), (2, "b" * 32), *ODD_ROWS])
+    text = f'é token = "{"a" * 40}" and AKIA{"X" * 16}'
+    docs = corpus(spark, [(1, text), (2, "b" * 32), *ODD_ROWS])
     expected = [(1, 'é token = "[REDACTED]" and [REDACTED]'), (2, "[REDACTED]"), *ODD_ROWS]
     assert redact_secrets(docs).columns == docs.columns
     assert bag(redact_secrets(docs)) == bag(corpus(spark, expected))

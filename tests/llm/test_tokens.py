@@ -69,7 +69,7 @@ def test_decoding_skips_unknown_ids(spark, vocabulary):
 
 def test_cutting_a_shard_equals_cutting_each_text(vocabulary):
     latin = [chr(code) for code in range(256)]
-    texts = [*AWKWARD, *(" ".join(f"{one}{other} x{one}{other}" for other in latin) for one in latin)]
+    texts = AWKWARD + [" ".join(f"{a}{b} x{a}{b}" for b in latin) for a in latin]
     cut = vocabulary.split(pa.array(texts))
     found = np.split(cut.distinct.take(cut.numbers).to_numpy(False), cut.offsets[1:-1])
     assert vocabulary.splits_plain_runs

@@ -14,7 +14,7 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    """Made-up documents, in which words like "jeer3" are insults and words like "menace3" threats."""
+    """Made-up documents, in which words like "jeer3" are insults and "menace3" is a threat."""
     rng, docs, labels = random.Random(9), [], []
     for doc_id in range(800):
         insult, threat = rng.random() < 0.15, rng.random() < 0.1
