@@ -120,7 +120,8 @@ def mark_lined_up(history: DataFrame, spec: HistorySpec) -> DataFrame:
     meets = F.col(end).eqNullSafe(spec.validity.end_before(F.col("_next")[start]))
     faults = window.with_next(bounds, "_next", [start]).where(~meets | F.col(start).isNull())
     faulty = faults.select(*spec.keys, F.lit(False).alias(LINED_UP)).distinct()
-    return join_null_safe(history.drop(LINED_UP), faulty, spec.keys, "left").fillna({LINED_UP: True})
+    marked = join_null_safe(history.drop(LINED_UP), faulty, spec.keys, "left")
+    return marked.fillna({LINED_UP: True})
 
 
 def scd2_close_missing(

@@ -69,7 +69,7 @@ def overlap_summary(
     def running(
         rows: DataFrame, name: str, probe: Column, tick: Column, value: Column, extremes: Sequence
     ) -> DataFrame:
-        """Add a struct with the sums and extremes of the right rows whose tick is at most ``probe``."""
+        """Add a struct with the sums and extremes of the right rows with ticks up to ``probe``."""
         rows = rows.withColumn("_tick", probe)
         marks = right.select(*on, tick.alias("_tick"), *sums, value.alias("_value"))
         both = union_all([marks, left.select(*on, probe.alias("_tick"))])
@@ -94,8 +94,9 @@ def overlap_summary(
     totals = right.groupBy(*on).agg(F.struct(*(F.sum(s).alias(s) for s in sums)).alias("_all"))
 
     def total(amount: str) -> Column:
-        parts = (F.coalesce(F.col(part)[amount], F.lit(0)) for part in ("_begun", "_lasting", "_all"))
-        begun, lasting, everything = parts
+        begun, lasting, everything = (
+            F.coalesce(F.col(part)[amount], F.lit(0)) for part in ("_begun", "_lasting", "_all")
+        )
         return F.when(left_validity.is_proper(), begun + lasting - everything).otherwise(0)
 
     def if_partner(candidate: Column) -> Column:

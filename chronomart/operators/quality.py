@@ -120,7 +120,9 @@ def quality_report(
     )
 
 
-def count_findings(history: DataFrame, keys: Sequence[str], validity: Validity = CLOSED) -> DataFrame:
+def count_findings(
+    history: DataFrame, keys: Sequence[str], validity: Validity = CLOSED
+) -> DataFrame:
     """One row with the number of ``FINDINGS`` of the three key checks.
 
     These are rows with a null key, pairs of key and start that repeat, and continuity errors. All

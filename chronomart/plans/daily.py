@@ -196,11 +196,12 @@ class FactTallies(Tallies):
         return groups.agg(F.sum("n").alias("facts"), F.min(CLOSED.start).alias("earliest"))
 
     def _net(self, kind: str) -> DataFrame:
-        return _net_counts(self._counts.where(F.col("counted") == kind), ["date_id", *_COUNTED[kind]])
+        counts = self._counts.where(F.col("counted") == kind)
+        return _net_counts(counts, ["date_id", *_COUNTED[kind]])
 
 
 class VersionTallies(Tallies):
-    """Tallies from ``fact_versions``: running sums over spans of days, each worth some ``facts``."""
+    """Tallies from ``fact_versions``: running sums of ``facts`` over spans of days."""
 
     def __init__(self, versions: DataFrame, through: date, crowded: CrowdedOrders | None = None):
         spans = days_touched(versions, through).withColumn("facts", F.lit(1))
@@ -303,8 +304,9 @@ def _spans_without_pairs(crowded: CrowdedOrders, through: date) -> tuple[DataFra
         ranked=F.when(CLOSED.first_day() == day, F.struct(CLOSED.start)),
         left_validity=HELD,
     )
-    one_day = {DAYS.start: day, DAYS.end: day, CLOSED.start: first_start, "facts": F.col("partners")}
-    assigned = _with_known_id(by_day.where(F.col("partners") > 0)).withColumns(one_day)
+    facts = F.col("partners")
+    one_day = {DAYS.start: day, DAYS.end: day, CLOSED.start: first_start, "facts": facts}
+    assigned = _with_known_id(by_day.where(facts > 0)).withColumns(one_day)
     staff_spans = union_all([assigned.select(*STAFF_TRAITS, *one_day), unassigned.select(*one_day)])
     return status_spans.select(*versions.columns, "facts"), staff_spans
 

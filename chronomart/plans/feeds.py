@@ -28,8 +28,8 @@ class Feed:
     ``columns`` declares its keys and attributes, in the order in which files list them.
 
     ``filed_by`` turns a day into the number of its period, and with ``key_buckets`` decides the
-    ``Filing`` of a log's history. A large one that is loaded often wants ``date_id`` and hundreds of
-    buckets. Neither can be changed once the history exists.
+    ``Filing`` of a log's history. A large one that is loaded often wants ``date_id`` and hundreds
+    of buckets. Neither can be changed once the history exists.
     """
 
     name: str

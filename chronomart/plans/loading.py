@@ -107,9 +107,9 @@ def load_audit(
         if not counts.balanced:
             raise RuntimeError(f"{result.task_name}: counts do not reconcile: {counts}")
         log.info("%s: %s", result.task_name, counts)
-        numbers = {f"rows_{name}": n for name, n in {"staged": result.staged, **vars(counts)}.items()}
+        numbers = {f"rows_{name}": rows for name, rows in vars(counts).items()}
         outcome = {"balanced": counts.balanced, "refusal": result.refusal}
-        return {"task_name": result.task_name, **numbers, **outcome}
+        return {"task_name": result.task_name, "rows_staged": result.staged, **numbers, **outcome}
 
     return log_tasks(transaction, log_rows(transaction, map(entry, results), log_time))
 

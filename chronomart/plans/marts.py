@@ -118,7 +118,8 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
     def employee_stats() -> None:
         work = reports.sum_work(reports.employee_work(histories, moment), "employee_id", "order_id")
         scope.store_orders(EMPLOYEE_WORK, work, _month_of("start_dttm"))
-        stats = reports.employee_totals(transaction.read(EMPLOYEE_WORK), histories.employees, moment)
+        all_work = transaction.read(EMPLOYEE_WORK)
+        stats = reports.employee_totals(all_work, histories.employees, moment)
         transaction.replace("employee_stats", stats)
 
     run_together(spark, joined_reports, direct_state, employee_stats)
@@ -163,7 +164,8 @@ class _ChangesSince:
         self.orders = Reach.of(union_all(reached), ["order_id"])
         log.info("refreshing the reports of %d orders", self.orders.size)
 
-        tables = now.status, now.assignments, daily.fact_versions(transaction.read(STAFFED_VERSIONS))
+        reported = daily.fact_versions(transaction.read(STAFFED_VERSIONS))
+        tables = now.status, now.assignments, reported
         theirs = map_together(transaction.spark, materialize, map(self.orders.inside, tables))
         self.histories = replace(now, status=theirs[0], assignments=theirs[1])
         self.versions_before = theirs[2]

@@ -65,8 +65,8 @@ def assigned_versions(histories: Histories) -> DataFrame:
 def assigned_versions_at(histories: Histories, moment: datetime) -> DataFrame:
     """The ``assigned_versions`` that are valid at a moment, joining only what is valid then."""
     versions, assignments = _order_versions(histories)
-    held = _with_current_assignment(as_of(versions, moment), as_of(assignments, moment), assignments)
-    return _with_name(held, histories)
+    versions, current = as_of(versions, moment), as_of(assignments, moment)
+    return _with_name(_with_current_assignment(versions, current, assignments), histories)
 
 
 def split_crowded(histories: Histories) -> tuple[DataFrame, CrowdedOrders | None]:
@@ -104,7 +104,8 @@ def weighted_versions(histories: Histories, moment: datetime) -> DataFrame:
 
     in_order = ranked(named, CLOSED.start, NAMED.start, "status_id", "status_name")
     of_held = overlap_summary(held, named, ["order_id"], (), in_order, HELD, CLOSED)
-    of_named = overlap_summary(named, held, ["order_id"], (), ranked(held, HELD.start), CLOSED, HELD)
+    by_start = ranked(held, HELD.start)
+    of_named = overlap_summary(named, held, ["order_id"], (), by_start, CLOSED, HELD)
     return union_all(
         [
             staffed.withColumn(WEIGHT, F.lit(1)),
@@ -218,7 +219,8 @@ def sum_work(work: DataFrame, *keys: str) -> DataFrame:
     """Rows of ``employee_work`` added up per keys."""
     special = {"start_dttm": F.min, "end_dttm": F.max, **dict.fromkeys(PERSON, F.max)}
     measures = work.drop("employee_id", "order_id").columns
-    return work.groupBy(*keys).agg(*(special.get(name, F.sum)(name).alias(name) for name in measures))
+    totals = [special.get(name, F.sum)(name).alias(name) for name in measures]
+    return work.groupBy(*keys).agg(*totals)
 
 
 def employee_totals(work: DataFrame, employees: DataFrame, moment: datetime) -> DataFrame:

@@ -106,9 +106,12 @@ def double_assignments(assignments: DataFrame) -> DataFrame:
     held = undeleted(assignments, "order_id", "employee_id")
     held = held.select("order_id", "employee_id", *BOUNDS)
     other = held.withColumnRenamed("employee_id", "other_employee_id")
-    in_order, colleague = F.expr("employee_id < other_employee_id"), ["order_id", "other_employee_id"]
+    in_order = F.col("employee_id") < F.col("other_employee_id")
+    colleague = ["order_id", "other_employee_id"]
 
-    def shared(rows: DataFrame, others: DataFrame, on: list[str], may_be_crowded: bool) -> DataFrame:
+    def shared(
+        rows: DataFrame, others: DataFrame, on: list[str], may_be_crowded: bool
+    ) -> DataFrame:
         sides = rows.distinct(), others.distinct()
         pairs = overlap_join(*sides, on, bounds="closed", may_be_crowded=may_be_crowded)
         periods = clip_to_shared_span(pairs.where(in_order), CLOSED, CLOSED.prefixed("right_"))

@@ -97,7 +97,8 @@ class Warehouse(Store):
     def export(self, tables: Mapping[Feed, DataFrame]) -> list[int]:
         """Write feeds as CSV in place of their earlier exports; return their numbers of records."""
         with self.transaction() as transaction:
-            exports = map_together(self.spark, partial(_export, transaction), tables, tables.values())
+            export = partial(_export, transaction)
+            exports = map_together(self.spark, export, tables, tables.values())
         return [records for _, records in exports]
 
     def export_folder(self, feed: Feed) -> str:

@@ -39,7 +39,8 @@ class Filing:
         if not table.paths or not table.is_partitioned:
             return table
         tick, partitions = self.validity.to_ticks(time), set(table.paths.values())
-        buckets, since = events.agg(F.collect_set(self._bucket()), self._period_of(F.min(tick))).first()
+        extent = events.agg(F.collect_set(self._bucket()), self._period_of(F.min(tick)))
+        buckets, since = extent.first()
         active = table.within([p for p in partitions if p < 0 and -p % self.buckets in buckets])
         if since is not None and since <= max(partitions):
             since = self._first_late_period(active.read(events.sparkSession), events, tick)

@@ -125,7 +125,7 @@ class PartitionedTable:
         self.exchange(old, build(arrivals.unionByName(old.select(*arrivals.columns))))
 
     def read_for_merge(self, folders: Folders) -> DataFrame:
-        """Stored rows with a note of where they are, which a merge must keep for ``apply_merge``."""
+        """Stored rows with a note of where they are, which ``apply_merge`` needs back."""
         return self._read(folders).withColumn(_FILED_IN, partition_id(self.partition))
 
     def apply_merge(
@@ -158,13 +158,15 @@ class PartitionedTable:
         plan, new = plan or written, self._read(fresh)
         marks = old.select(F.lit("old").alias(CHANGE)).union(new.select(CHANGE))
         count = Counter(dict(marks.groupBy(CHANGE).count().collect()))
-        counts = MergeCounts(plan["found"], plan["closed"], count["old"] - count[KEPT], count[ADDED])
+        removed = count["old"] - count[KEPT]
+        counts = MergeCounts(plan["found"], plan["closed"], removed, count[ADDED])
         return counts, new.where(change == ADDED).select(*current.schema.names)
 
     def _with_cluttered(self, current: Folders, partitions: Collection[int]) -> Folders:
         """The folders of some partitions, and of those that have too many."""
         sizes = Counter(current.paths.values())
-        return current.within({*partitions, *(n for n in sizes if sizes[n] >= FOLDERS_PER_PARTITION)})
+        cluttered = (number for number in sizes if sizes[number] >= FOLDERS_PER_PARTITION)
+        return current.within({*partitions, *cluttered})
 
     def _partitions(self, where: Column | None = None) -> Column:
         """Aggregate: the partitions that rows fall in, which are as few as the table's folders."""

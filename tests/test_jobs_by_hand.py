@@ -30,8 +30,8 @@ def version(*values, deleted=False):
 def chain(order, *values, first_day=1):
     """An order's versions, one a day from midnight to midnight; a negative value is a delete."""
     return [
-        version(order, value and abs(value), jan(day), jan(day, "23:59:59"), deleted=(value or 0) < 0)
-        for day, value in enumerate(values, first_day)
+        version(order, x and abs(x), jan(day), jan(day, "23:59:59"), deleted=(x or 0) < 0)
+        for day, x in enumerate(values, first_day)
     ]
 
 
@@ -46,12 +46,17 @@ def run(spark, tmp_path):
 
 
 def test_daily_workload_counts_both_bounds_and_stops_at_the_last_day(run):
-    rows = [version(1, 5, jan(29, "23:59:50"), jan(30))] * 2 + [version(2, 5, jan(30, "12:00"), OPEN)]
+    rows = [version(1, 5, jan(29, "23:59:50"), jan(30))] * 2
+    rows += [version(2, 5, jan(30, "12:00"), OPEN)]
     rows += [version(3, 5, jan(30), OPEN, deleted=True), version(None, 5, jan(30), OPEN)]
     rows += [version(4, 5, jan(30), jan(29)), version(4, None, jan(30), OPEN)]
     assert_rows(
         run(staffing.employee_daily_workload, assignment_hist=rows),
-        [(5, 20250129, 1, 0, 1, 10), (5, 20250130, 2, 1, 1, 12 * HOUR + 1), (5, 20250131, 1, 1, 1, DAY)],
+        [
+            (5, 20250129, 1, 0, 1, 10),
+            (5, 20250130, 2, 1, 1, 12 * HOUR + 1),
+            (5, 20250131, 1, 1, 1, DAY),
+        ],
     )
 
 
@@ -66,18 +71,22 @@ def test_time_in_status_counts_each_shared_second_once(run):
 
 
 def test_peak_load_is_first_reached_and_leaves_out_finished_orders(run):
-    status = [version(order, 10, jan(1), OPEN) for order in (1, 2, 3)] + [version(4, 19, jan(1), OPEN)]
-    held = [version(1, 5, jan(1), jan(2)), version(2, 5, jan(2), jan(9)), version(4, 5, jan(1), OPEN)]
+    status = [version(order, 10, jan(1), OPEN) for order in (1, 2, 3)]
+    status += [version(4, 19, jan(1), OPEN)]
+    held = [version(1, 5, jan(1), jan(2)), version(2, 5, jan(2), jan(9))]
+    held += [version(4, 5, jan(1), OPEN)]
     held += [version(3, 5, jan(8), jan(31, "22:59:59")), version(3, 6, jan(31, "23:00"), OPEN)]
     final = [version(19, "done", [19], EPOCH, OPEN), version(10, "new", [10], EPOCH, jan(1))]
+    tables = {"status_hist": status, "assignment_hist": held, "status_dict_hist": final}
     assert_rows(
-        run(staffing.employee_peak_load, status_hist=status, assignment_hist=held, status_dict_hist=final),
+        run(staffing.employee_peak_load, **tables),
         [(5, 2, jan(2), 0), (6, 1, jan(31, "23:00"), 1)],
     )
 
 
 def test_assignments_overlap_in_a_single_shared_second(run, either_plan):
-    rows = [version(1, 6, jan(1), jan(2))] * 2 + [version(1, 5, jan(day), OPEN) for day in (2, 3, 4)]
+    rows = [version(1, 6, jan(1), jan(2))] * 2
+    rows += [version(1, 5, jan(day), OPEN) for day in (2, 3, 4)]
     rows += [version(1, 7, jan(1), OPEN, deleted=True), version(1, None, jan(1), OPEN)]
     rows += [version(1, 8, jan(5), jan(4)), *(version(None, who, jan(1), OPEN) for who in (5, 6))]
     assert_rows(
@@ -98,8 +107,9 @@ def test_unassigned_periods_run_across_status_changes(run):
 
 def test_assignments_are_orphaned_before_an_insert_and_after_a_delete(run):
     held = [version(1, 5, jan(1, "23:59:59"), jan(3, "00:00:09")), version(2, None, jan(1), OPEN)]
+    status = chain(1, 10, -10, first_day=2)
     assert_rows(
-        run(staffing.orphaned_assignments, status_hist=chain(1, 10, -10, first_day=2), assignment_hist=held),
+        run(staffing.orphaned_assignments, status_hist=status, assignment_hist=held),
         [(1, jan(1, "23:59:59"), jan(1, "23:59:59"), 1), (1, jan(3), jan(3, "00:00:09"), 10)],
     )
 
@@ -113,7 +123,8 @@ def test_a_null_or_a_delete_interrupts_a_handover(run):
 
 
 def test_working_groups_need_handovers_both_ways(run):
-    rows = chain(1, 7, 6, 7) + chain(2, 6, 5) + chain(3, 5, 6) + chain(4, 7, 8, None) + chain(None, 9)
+    rows = chain(1, 7, 6, 7) + chain(2, 6, 5) + chain(3, 5, 6)
+    rows += chain(4, 7, 8, None) + chain(None, 9)
     assert_rows(
         run(staffing.handover_groups, assignment_hist=rows),
         [(5, 5, 3), (6, 5, 3), (7, 5, 3), (8, 8, 1), (9, 9, 1)],
@@ -121,9 +132,11 @@ def test_working_groups_need_handovers_both_ways(run):
 
 
 def test_age_groups_and_hour_bands_include_their_edges(run):
-    staff = [version(5, "A", True, 34, EPOCH, jan(2, "05:00")), version(6, "B", False, 20, EPOCH, OPEN)]
+    staff = [version(5, "A", True, 34, EPOCH, jan(2, "05:00"))]
+    staff += [version(6, "B", False, 20, EPOCH, OPEN)]
     staff += [version(5, "A", True, 35, jan(2, "05:00"), OPEN)]
-    starts = [(6, jan(1, "04:00")), (5, jan(1, "04:59:59")), (5, jan(2, "05:00")), (9, jan(1, "17:00"))]
+    starts = [(6, jan(1, "04:00")), (5, jan(1, "04:59:59"))]
+    starts += [(5, jan(2, "05:00")), (9, jan(1, "17:00"))]
     held = [version(1, who, start, OPEN) for who, start in starts * 2]
     assert_rows(
         run(staffing.assignments_by_age_and_hour, assignment_hist=held, employee_hist=staff),
@@ -145,7 +158,8 @@ def test_dwell_times_take_the_lower_median_and_skip_open_versions(run):
 
 
 def test_transition_shares_add_up_per_status(run):
-    rows = chain(1, 10, 11, 10, 10, 11, None, 12) + chain(2, 10, 12, -12, 10) * 2 + chain(None, 10, 13)
+    rows = chain(1, 10, 11, 10, 10, 11, None, 12) + chain(2, 10, 12, -12, 10) * 2
+    rows += chain(None, 10, 13)
     assert_rows(
         run(status_flow.status_transition_matrix, status_hist=rows + chain(3, 11) + chain(3, 10)),
         [(10, 11, 3, 2, 0.75, 2 * DAY / 3), (10, 12, 1, 1, 0.25, DAY), (11, 10, 1, 1, 1.0, DAY)],
@@ -165,21 +179,25 @@ def test_skip_distances_follow_open_rules_through_cycles(run):
 def test_lead_times_count_working_days_after_the_first(run):
     over_a_weekend = chain(1, 10001, 10002, 10003, 10005, 10005, 10006, first_day=3)
     same_day, never = chain(2, 10005, first_day=5), chain(3, 10001, -10005, -10006, first_day=6)
+    rows = over_a_weekend + same_day + never + chain(None, 10001)
     assert_rows(
-        run(status_flow.order_lead_time, status_hist=over_a_weekend + same_day + never + chain(None, 1)),
+        run(status_flow.order_lead_time, status_hist=rows),
         [(date(2024, 12, 30), 2, 2, 1, 0, 0.5, 1), (date(2025, 1, 6), 1, 0, 0, 1, None, None)],
     )
 
 
 def test_orders_stall_after_more_than_three_days(run):
     since = jan(28, "22:59:59")
-    status = [version(1, None, since, OPEN), version(1, 10, since, OPEN), version(2, None, since, OPEN)]
+    status = [version(1, None, since, OPEN), version(1, 10, since, OPEN)]
+    status += [version(2, None, since, OPEN)]
     status += [version(3, 10, jan(28, "23:00"), OPEN), version(4, 19, since, OPEN)]
     status += [version(5, 11, since, OPEN), version(5, 10, since, OPEN, deleted=True)]
-    held = [version(1, who, since, OPEN) for who in (5, 6)] + [version(2, 5, since, OPEN, deleted=True)]
+    held = [version(1, who, since, OPEN) for who in (5, 6)]
+    held += [version(2, 5, since, OPEN, deleted=True)]
     final = [version(19, "done", [19], EPOCH, OPEN)]
+    tables = {"status_hist": status, "assignment_hist": held, "status_dict_hist": final}
     assert_rows(
-        run(status_flow.stalled_orders, status_hist=status, assignment_hist=held, status_dict_hist=final),
+        run(status_flow.stalled_orders, **tables),
         [(1, 10, since, 3 * DAY + 1, 6), (2, None, since, 3 * DAY + 1, None)],
     )
 
@@ -194,7 +212,8 @@ def test_the_backlog_is_taken_in_a_days_last_second(run):
 
 
 def test_an_open_delete_counts_on_every_later_day(run):
-    rows = [version(1, 10, jan(29), jan(30)), version(1, 10, jan(30, "00:00:01"), OPEN, deleted=True)]
+    rows = [version(1, 10, jan(29), jan(30))]
+    rows += [version(1, 10, jan(30, "00:00:01"), OPEN, deleted=True)]
     rows += [version(2, 10, jan(30), jan(30)), version(3, 10, jan(31), jan(30)), *chain(None, 10)]
     assert_rows(
         run(status_flow.daily_deleted_share, status_hist=rows * 2),
@@ -253,8 +272,9 @@ def test_events_of_one_second_are_checked_as_insert_update_delete(run):
 
 def test_an_order_needs_exactly_one_open_version(run):
     status = [version(1, 10, jan(1), OPEN)] * 2 + [version(2, 10, jan(1), OPEN), *chain(None, 10)]
+    held = [version(2, 5, None, None)]
     assert_rows(
-        run(checks.check_open_versions, status_hist=status, assignment_hist=[version(2, 5, None, None)]),
+        run(checks.check_open_versions, status_hist=status, assignment_hist=held),
         [("status_hist", 1, 2, 2, jan(1)), ("assignment_hist", 2, 0, 1, None)],
     )
 
@@ -289,7 +309,8 @@ def test_enrichment_takes_the_latest_valid_version_and_keeps_every_row(run):
 
 def test_a_weekend_quote_counts_from_monday_and_the_larger_id_wins(run):
     sunday, last = datetime(2025, 3, 30), datetime(2025, 4, 30, 23)
-    quotes = [(2, "A", sunday, 1.0), (1, "A", sunday, 9.0), (3, "A", last, 23.0), (4, "a", last, 0.0)]
+    quotes = [(2, "A", sunday, 1.0), (1, "A", sunday, 9.0)]
+    quotes += [(3, "A", last, 23.0), (4, "a", last, 0.0)]
     assert_rows(
         run(rates.rate_monthly_summary, rate_quotes=quotes * 2),
         [

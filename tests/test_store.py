@@ -143,7 +143,7 @@ def test_only_a_single_machine_may_do_without_a_checkpoint_folder():
         scratch.new_folder(session("yarn"))
 
 
-def test_a_cluster_refuses_a_local_folder_that_its_executors_cannot_see(spark, tmp_path, monkeypatch):
+def test_a_cluster_refuses_a_folder_that_its_executors_cannot_see(spark, tmp_path, monkeypatch):
     def folder_on_cluster(name):
         with settings(spark, {"spark.test.checkpointFolder": f"file:{tmp_path}/{name}"}):
             return scratch.new_folder(spark)

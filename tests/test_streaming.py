@@ -170,7 +170,7 @@ def test_a_late_quote_refills_only_up_to_the_next_one(spark, warehouse, tmp_path
     )
 
 
-def test_each_batch_logs_the_findings_of_the_whole_history(spark, warehouse, statuses, hostile_tables):
+def test_each_batch_logs_the_whole_historys_findings(spark, warehouse, statuses, hostile_tables):
     warehouse.adopt({STATUS_LOG: table_path(hostile_tables, STATUS_LOG.history)})
     rows = tuples(read_table(spark, hostile_tables, STATUS_LOG.name))
     some_orders = [row for row in rows if (row[0] or 0) % 3 == 0]
