@@ -24,4 +24,4 @@ HOT_KEY_ROWS = Limit("spark.chronomart.hotKeyRows", 500_000)
 CROWDED_KEY_VERSIONS = Limit("spark.chronomart.crowdedKeyVersions", 1_500)
 
 # Size in memory up to which a measured set of keys is broadcast.
-BROADCAST_KEY_BYTES = Limit("spark.chronomart.broadcastKeyBytes", 256 * 2**20)
+BROADCAST_KEY_BYTES = Limit("spark.chronomart.broadcastKeyBytes", 64 * 2**20)

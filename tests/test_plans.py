@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_when_rows_are_joined_with_their_totals(spark):
     "join",
     [
         lambda rows, staff: overlap_join(rows, staff, ["employee"], right_is_dictionary=True),
-        lambda rows, staff: point_in_time_join(rows, [(staff, ["employee"])], [T0]),
+        lambda rows, staff: point_in_time_join(rows, [(staff, ["employee"])], [T0], "inner"),
     ],
 )
 def test_the_busiest_employee_is_split_when_the_dictionary_is_too_large_to_broadcast(spark, join):
