@@ -67,9 +67,10 @@ class Feed:
 
     def filing(self) -> Filing:
         """The next event of a key with a faulty line-up changes all its versions, not just one."""
-        spec = self.spec
-        is_active = spec.validity.is_open() | ~F.col(LINED_UP).eqNullSafe(True)
-        return Filing(spec.keys, spec.validity, is_active, self.filed_by, self.key_buckets)
+        validity = self.spec.validity
+        in_line = F.col(LINED_UP).eqNullSafe(True) & F.col(validity.start).isNotNull()
+        is_active = validity.is_open() | ~in_line
+        return Filing(self.spec.keys, validity, is_active, self.filed_by, self.key_buckets)
 
     def record_schema(self) -> StructType:
         """The fields of one CSV record."""
