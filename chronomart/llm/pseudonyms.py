@@ -29,19 +29,18 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 # The shapes of personal data. Where several fit, the first wins.
 _SHAPES = {
-    "email": r"(?<![.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![.+%-])(?u:[\w.+%-])+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
 }
-_CANDIDATE = re.compile(
-    r"(?<!\w)(?:{})(?:(?!\w)|(?=T\d\d:))".format(
-        "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
-    ).replace(r"[A-Z\d]", "[A-Z0-9]").replace(r"\d", "[0-9]")
-)
+_ANY_SHAPE = "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
+
+# A value is not part of a word, though a time may follow a date.
+_CANDIDATE = re.compile(rf"(?<!\w)(?a:{_ANY_SHAPE})(?:(?!\w)|(?=T\d\d:))")
 
 # Every shape contains this, so other texts need no closer look.
 _HINT = r"@|[0-9]\.?[0-9]"

@@ -59,6 +59,12 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert rewritten(spark, texts, "another key")[0].text != new[0]
 
 
+def test_neighbouring_values_are_told_apart(spark):
+    pairs = [(one, other) for one in VALUES for other in VALUES]
+    rows = rewritten(spark, [f"{VALUES[one]} {VALUES[other]}" for one, other in pairs])
+    assert [tuple(span.kind for span in row.spans) for row in rows] == pairs
+
+
 def test_invalid_values_and_ordinary_numbers_stay(spark):
     text = "2023-02-29 300.1.1.1 1.2.3.4.5 666-12-3456 GB00WEST12345698765432 v2.0 in 1984, 12345"
     assert [(row.text, row.spans) for row in rewritten(spark, [text])] == [(text, [])]
