@@ -38,14 +38,14 @@ def group_links(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
     pairs = links.toDF("source", "target").where(F.col("source") != F.col("target"))
     pairs, count = store_counted(pairs)
 
-    def contract(batches):
+    def unite(batches):
         if batches := list(batches):
             ends = pa.Table.from_batches(batches).columns
             nodes, roots = union_find(*(end.to_numpy().astype(np.int64) for end in ends))
             yield pa.record_batch({"source": nodes, "target": roots}).filter(nodes != roots)
 
     tasks = max(ceil(count / links_per_task), 1)
-    forests = store(pairs.repartition(tasks).mapInArrow(contract, "source long, target long"))
+    forests = store(pairs.repartition(tasks).mapInArrow(unite, "source long, target long"))
     if tasks == 1:
         return forests.toDF("node", "component")
     nodes = forests.select(F.explode(F.array("source", "target")).alias("node")).distinct()

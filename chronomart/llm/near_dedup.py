@@ -9,7 +9,9 @@ its pairs are never listed. Only connections between groups matter, and they are
 3. Members of the other buckets are regrouped by their rarest shingles, using the exact prefix and
    position bounds of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
    That releases documents which merely share boilerplate. Step 2 is repeated on the new buckets.
-4. Whatever pairs of different groups those bounds still allow are verified.
+4. While a bucket still holds groups that those bounds allow to link, some members are verified
+   against the other groups there and leave it. More leave each time, and groups that have merged
+   meanwhile are not compared again.
 
 No step has a cap, so the groups are those that verifying every candidate pair would give.
 """
@@ -17,6 +19,7 @@ No step has a cap, so the groups are those that verifying every candidate pair w
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,10 @@ from chronomart.llm.superminhash import band_keys, shingle_sets, signatures
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.reach import Reach
 
+# About so many pairs per member are verified the first time that members leave a bucket.
+FIRST_EFFORT = 8
+EFFORT_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -103,12 +110,19 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     if not any_left:
         return components
     members = store(_rare_shingle_buckets(texts.join(unsettled, "key"), similarity))
-    for choose_pairs in _outsiders_with_leader, _outsiders_with_anyone:
+    for step in count():
         members, any_left = store_counted(_linkable_members(members, components))
         if not any_left:
-            break
-        components = group_links(components.union(verified(choose_pairs(members))))
-    return components
+            return components
+        if step == 0:
+            pairs = _with_one_leader(members.where("outsider"))
+        else:
+            lot = F.pmod(F.xxhash64("key", F.lit(step)), 2**32) / 2**32
+            leaves = lot * F.col("outsiders") < FIRST_EFFORT * EFFORT_GROWTH ** (step - 1)
+            leaving, members = members.where(leaves), members.where(~leaves)
+            pairs = _allowed_pairs(leaving, leaving.union(members))
+            pairs = pairs.union(_allowed_pairs(members, leaving)).distinct()
+        components = group_links(components.union(verified(pairs)))
 
 
 def _with_one_leader(members: DataFrame) -> DataFrame:
@@ -164,36 +178,42 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _linkable_members(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members that could still link two groups, with their bucket's most promising ``leader``."""
+    """The members that could still link two groups, with what their buckets look like.
+
+    That is the most promising ``leader``, and the number of ``outsiders`` to the largest group.
+    """
     own = members.select("doc_id", "key", "size", "bucket", "largest_partner")
     labelled = with_component(own, components, "doc_id")
-    promise = F.struct(F.col("largest_partner") - F.col("size"), "key", "component_id")
-    buckets = labelled.groupBy("bucket").agg(
-        (F.min("component_id") < F.max("component_id")).alias("mixed"),
+    groups = labelled.groupBy("bucket", "component_id").agg(
+        F.count("*").alias("texts"),
         F.min("size").alias("smallest"),
         F.max("largest_partner").alias("largest_accepted"),
-        F.max(promise).alias("best"),
+        F.max(F.struct(F.col("largest_partner") - F.col("size"), "key")).alias("best"),
     )
-    fits = F.expr("smallest <= largest_partner AND size <= largest_accepted")
-    return join_null_safe(labelled, buckets.where("mixed"), ["bucket"], also=fits).select(
-        *labelled.columns,
-        F.col("best.key").alias("leader"),
-        (F.col("component_id") != F.col("best.component_id")).alias("outsider"),
+    buckets = groups.groupBy("bucket").agg(
+        (F.sum("texts") - F.max("texts")).alias("outsiders"),
+        F.max(F.struct("texts", "component_id"))["component_id"].alias("largest_group"),
+        F.min("smallest").alias("smallest"),
+        F.max("largest_accepted").alias("largest_accepted"),
+        F.max("best")["key"].alias("leader"),
     )
+    fits = F.expr("smallest <= largest_partner AND size <= largest_accepted")
+    outsider = (F.col("component_id") != F.col("largest_group")).alias("outsider")
+    linkable = join_null_safe(labelled, buckets.where("outsiders > 0"), ["bucket"], also=fits)
+    return linkable.select(*labelled.columns, "leader", "outsiders", outsider)
 
 
-def _outsiders_with_leader(members: DataFrame) -> DataFrame:
-    return _with_one_leader(members.where("outsider"))
-
+def _allowed_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The keys of pairs from different groups that the size bounds allow.
 
-def _outsiders_with_anyone(members: DataFrame) -> DataFrame:
-    """The pairs of different groups that the size bounds allow. The leader's group is one side."""
+    A pair counts in one direction only: from an outsider to the largest group or to a later one.
+    """
     allowed = F.expr(
         """a.bucket = b.bucket AND (NOT b.outsider OR a.component_id < b.component_id)
         AND a.size <= b.largest_partner AND b.size <= a.largest_partner"""
     )
-    pairs = members.where("outsider").alias("a").join(members.alias("b"), allowed)
-    return pairs.select(F.least("a.key", "b.key"), F.greatest("a.key", "b.key")).distinct()
+    pairs = some.where("outsider").alias("a").join(others.alias("b"), allowed)
+    return pairs.select(F.least("a.key", "b.key"), F.greatest("a.key", "b.key"))
 
 
 def _verified(texts: DataFrame, similarity: Similarity, key_pairs: DataFrame) -> DataFrame:

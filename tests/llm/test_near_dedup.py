@@ -1,13 +1,13 @@
 import random
 import re
-from collections import defaultdict
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from chronomart.llm import queries
+from chronomart.llm import near_dedup, queries
 from chronomart.llm.arrays import GOLDEN, mix
 from chronomart.llm.components import group_links
 from chronomart.llm.near_dedup import drop_near_duplicates, group_near_duplicates
@@ -29,16 +29,12 @@ def shingles(text):
 
 
 def brute_force(docs):
-    sets, holders = [shingles(text) for _, text in docs], defaultdict(list)
-    for row, own in enumerate(sets):
-        for shingle in own if docs[row][0] is not None else ():
-            holders[shingle].append(row)
-    sharers = set(map(tuple, holders.values()))
-    touching = {pair for rows in sharers for pair in combinations(rows, 2)}
+    sets = [shingles(text) for _, text in docs]
+    linkable = [(n, own) for (n, _), own in zip(docs, sets) if own and n is not None]
     root = smallest_reachable(
-        (docs[a][0], docs[b][0])
-        for a, b in touching
-        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+        (one, other)
+        for (one, a), (other, b) in combinations(linkable, 2)
+        if 100 * (shared := len(a & b)) >= 75 * (len(a) + len(b) - shared)
     )
     return [(n, len(own), root(n), root(n) == n) for (n, _), own in zip(docs, sets)]
 
@@ -70,6 +66,20 @@ def test_groups_equal_brute_force(spark, hard_rows):
     assert bag(group_near_duplicates(corpus(spark, hard_rows))) == bag(brute_force(hard_rows))
 
 
+def test_a_family_without_its_original_is_joined_without_verifying_most_pairs(spark, monkeypatch):
+    rng, verify, verified = random.Random(14), near_dedup._verified, []
+    original = prose(rng, 100)
+    rows = [(number, edited(rng, original, 2)) for number in range(1000)]
+
+    def counting(texts, similarity, pairs):
+        verified.append(pairs.count())
+        return verify(texts, similarity, pairs)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    assert bag(group_near_duplicates(corpus(spark, rows))) == bag(brute_force(rows))
+    assert sum(verified) < comb(len(rows), 2) / 2
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = corpus(spark, [*ODD_ROWS, (950, "TWO  texts"), (951, "?!")])
     kept = drop_near_duplicates(docs)
