@@ -1,6 +1,7 @@
 """Running vectorised code over bounded shards of a table, and storing what steps hand on."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ SHARD_BYTES = 2 * 2**20
 ROW_BYTES = 128
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -93,21 +95,22 @@ def unpacked(results: DataFrame) -> DataFrame:
     return results.select("row.*", *results.columns[1:])
 
 
-def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def store_counted(rows: DataFrame, bulky: bool = False) -> tuple[DataFrame, int]:
     """Write a step's result to the shared checkpoint folder; give a scan of it and its row count.
 
     Once it is stored nothing can need the step's shuffle files again, so Spark is told to release
-    them then, rather than whenever its garbage is next collected.
+    them then, rather than whenever its garbage is next collected. A ``bulky`` result, of about the
+    size of the corpus, is compressed harder.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, "false")
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    wanted = {_SHUFFLE_CLEANUP: "true"} | ({_PARQUET_CODEC: "zstd"} if bulky else {})
+    with ExitStack() as restore:
+        for name, value in wanted.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         stored, found = materialize_measured(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return stored, found["rows"]
 
 
-def store(rows: DataFrame) -> DataFrame:
-    return store_counted(rows)[0]
+def store(rows: DataFrame, bulky: bool = False) -> DataFrame:
+    return store_counted(rows, bulky)[0]

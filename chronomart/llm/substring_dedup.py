@@ -88,7 +88,8 @@ def remove_repeats(
         content.alias("bytes"),
     )
     anchor = max(8, window // 24 * 8)
-    marked = store(texts.join(store(_suspects(texts, window, anchor)), _DOCUMENT, "left"))
+    suspects = store(_suspects(texts, window, anchor))
+    marked = store(texts.join(suspects, _DOCUMENT, "left"), bulky=True)
     affected = marked.where(F.col("suspects").isNotNull())
 
     segments = map_shards(
@@ -144,7 +145,7 @@ def _bounded_groups(
     earliest = F.min(F.struct(*_DOCUMENT, "start")).alias("place")
     while True:
         grouped = segments.groupBy("anchor", "bytes").agg(earliest)
-        distinct = store(grouped.select("place.*", "anchor", "bytes"))
+        distinct = store(grouped.select("place.*", "anchor", "bytes"), bulky=True)
         sizes = distinct.groupBy("anchor").count()
         crowded, any_crowded = store_counted(sizes.where(F.col("count") > limit).select("anchor"))
         if not any_crowded or anchor == window:
