@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from chronomart.operators.history import (
     scd2_merge_snapshot,
     scd2_revise_cdc,
 )
+from chronomart.plans import logs
 from chronomart.plans.feeds import CHANGE_LOGS, Feed
-from chronomart.plans.logs import REJECTED_FILES, append_log, carry_findings, log_rows, log_tasks
 from chronomart.session import run_together
 from chronomart.sources.csv_files import Delivery
 from chronomart.sources.store import Transaction
@@ -64,8 +65,8 @@ def report_bad_files(
     """List the bad files of a delivery in the table ``rejected_files``."""
     if isinstance(source, Delivery) and source.bad_records:
         stamp = {"feed": F.lit(feed.name), "log_dttm": instant(log_time)}
-        append_log(transaction, REJECTED_FILES, source.rejected.withColumns(stamp))
-        log.warning("%s: files were rejected, see the table %s", feed.name, REJECTED_FILES)
+        logs.append_log(transaction, logs.REJECTED_FILES, source.rejected.withColumns(stamp))
+        log.warning("%s: files were rejected, see the table %s", feed.name, logs.REJECTED_FILES)
 
 
 def load_feed(
@@ -111,7 +112,7 @@ def load_audit(
         outcome = {"balanced": counts.balanced, "refusal": result.refusal}
         return {"task_name": result.task_name, "rows_staged": result.staged, **numbers, **outcome}
 
-    return log_tasks(transaction, log_rows(transaction, map(entry, results), log_time))
+    return logs.log_tasks(transaction, logs.log_rows(transaction, map(entry, results), log_time))
 
 
 def extend_calendar(transaction: Transaction, load_time: datetime) -> TaskResult:
@@ -156,6 +157,10 @@ def _merge_log(
         untouched = revision.reach.outside(stored)
         return untouched if before.is_partitioned else mark_lined_up(untouched, spec)
 
-    outcome = table.apply_merge(revision.revised, others)
-    carry_findings(transaction, feed, before, revision.replaced, revision.revised)
+    merge = partial(table.apply_merge, revision.revised, others)
+    if (totals := logs.known_findings(transaction, feed)) is None:
+        return merge()
+    carry = partial(logs.carry_findings, feed, totals, revision)
+    outcome, totals = run_together(transaction.spark, merge, carry)
+    logs.remember_findings(transaction, feed, totals)
     return outcome

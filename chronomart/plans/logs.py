@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart.functions.times import instant, month_id, utc_date
+from chronomart.operators.history import Revision
 from chronomart.operators.joins import union_all
 from chronomart.operators.quality import FINDINGS, count_findings
 from chronomart.plans.feeds import Feed
@@ -65,45 +66,42 @@ def check_histories(
     """
 
     def entry(feed: Feed) -> dict:
-        folders = transaction.tables[feed.history]
-        totals = None if rescan else _known_findings(transaction, feed, folders)
+        totals = None if rescan else known_findings(transaction, feed)
         if totals is None:
             totals = _findings(feed, transaction.read(feed.history))
-            _remember_findings(transaction, feed, totals)
+            remember_findings(transaction, feed, totals)
         return {"history_name": feed.history, **dict(zip(FINDINGS, totals))}
 
     entries = map_together(transaction.spark, entry, feeds)
     return append_log(transaction, CHECK_LOG, log_rows(transaction, entries, log_time))
 
 
-def carry_findings(
-    transaction: Transaction, feed: Feed, before: Folders, replaced: DataFrame, revised: DataFrame
-) -> None:
-    """Move known totals past a merge: less the findings it ``replaced``, plus those it wrote.
+def known_findings(transaction: Transaction, feed: Feed) -> list[int] | None:
+    """The totals of ``FINDINGS`` that were remembered for a history as it is now, if any."""
+    note = transaction.notes.get(f"findings_{feed.history}")
+    return note["totals"] if note and note["of"] == _identity(transaction, feed) else None
+
+
+def remember_findings(transaction: Transaction, feed: Feed, totals: list[int]) -> None:
+    note = {"of": _identity(transaction, feed), "totals": totals}
+    transaction.notes[f"findings_{feed.history}"] = note
+
+
+def carry_findings(feed: Feed, totals: list[int], revision: Revision) -> list[int]:
+    """The totals after a merge: less the findings that it replaced, plus those that it wrote.
 
     A merge replaces the tail of each key's line-up and keeps that tail's first start, so nothing
     changes at the seam with older versions.
     """
-    totals = _known_findings(transaction, feed, before)
-    if totals is not None and transaction.tables[feed.history] != before:
-        old, new = map_together(transaction.spark, partial(_findings, feed), [replaced, revised])
-        _remember_findings(transaction, feed, [t - o + n for t, o, n in zip(totals, old, new)])
+    tails = [revision.replaced, revision.revised]
+    old, new = map_together(tails[0].sparkSession, partial(_findings, feed), tails)
+    return [total - lost + gained for total, lost, gained in zip(totals, old, new)]
 
 
 def _findings(feed: Feed, versions: DataFrame) -> list[int]:
     return list(count_findings(versions, feed.spec.keys, feed.spec.validity).first())
 
 
-def _known_findings(transaction: Transaction, feed: Feed, folders: Folders) -> list[int] | None:
-    note = transaction.notes.get(f"findings_{feed.history}")
-    return note["totals"] if note and note["of"] == _identity(folders) else None
-
-
-def _remember_findings(transaction: Transaction, feed: Feed, totals: list[int]) -> None:
-    identity = _identity(transaction.tables[feed.history])
-    transaction.notes[f"findings_{feed.history}"] = {"of": identity, "totals": totals}
-
-
-def _identity(folders: Folders) -> str:
+def _identity(transaction: Transaction, feed: Feed) -> str:
     """Published folders never change, so their names stand for their rows."""
-    return sha256("\n".join(sorted(folders.paths)).encode()).hexdigest()
+    return sha256("\n".join(sorted(transaction.tables[feed.history].paths)).encode()).hexdigest()

@@ -210,7 +210,7 @@ def employee_work(histories: Histories, moment: datetime) -> DataFrame:
         "order_id",
         F.col(CLOSED.start).alias("start_dttm"),
         F.when(has_ended, F.col(CLOSED.end)).alias("end_dttm"),
-        F.greatest("partners", F.lit(1)).alias("orders_num"),
+        F.when(filled("order_id"), F.greatest("partners", F.lit(1))).alias("orders_num"),
         *amounts,
     )
 

@@ -47,6 +47,12 @@ def local_session(
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # On a local disk, listing folders is cheaper than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Parquet pages have checksums of their own, and every further file costs a process.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # With a class loader per session, generated code looks up its classes over the network.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(f"local[{cores}]", {**single_machine, **(settings or {})})
