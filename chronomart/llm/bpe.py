@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import list_array, offsets_of, portions, raw_bytes, substitute
-from chronomart.llm.shards import SHARD_BYTES, map_texts, unpacked
+from chronomart.llm.shards import SHARD_BYTES, map_batches, map_texts, unpacked
 from chronomart.llm.vocabulary import Vocabulary, token_bytes
 
 # The memory that a task spends on pre-tokens it has merged before, and the overhead of each.
@@ -48,7 +48,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
 
     text = F.col("bytes").cast("string")
     text = F.rtrim(F.make_valid_utf8(text)) if readable else text
-    return packed.mapInArrow(task, packed.schema).select("row.*", text.alias("decoded"))
+    return map_batches(packed, task, packed.schema).select("row.*", text.alias("decoded"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

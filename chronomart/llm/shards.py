@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from chronomart.llm.arrays import portions
 from chronomart.sources.scratch import materialize_measured
@@ -20,6 +20,7 @@ SHARD_BYTES = 2 * 2**20
 # What a row costs besides its text, so that a shard of tiny texts is bounded too.
 ROW_BYTES = 128
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
@@ -29,14 +30,18 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 def cut_shards(
     batches: Iterable[pa.RecordBatch], limit: int = SHARD_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices with at most ``limit`` bytes of text. A longer row is a shard of its own, uncut."""
+    """Regroup rows into shards of at most ``limit`` bytes of text. A longer row stays whole."""
+    held, held_weights = [], []
     for batch in batches:
         weights = np.full(batch.num_rows, ROW_BYTES)
         for column in batch.columns:
             if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
                 weights += pc.binary_length(column).fill_null(0).to_numpy()
-        for rows in portions(weights, limit):
-            yield batch[rows]
+        batch, weights = pa.concat_batches([*held, batch]), np.concatenate([*held_weights, weights])
+        if parts := list(portions(weights, limit)):
+            yield from (batch[rows] for rows in parts[:-1])
+            held, held_weights = [batch[parts[-1]]], [weights[parts[-1]]]
+    yield from held
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -51,6 +56,24 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def map_batches(rows: DataFrame, task: Callable, fields: StructType | str) -> DataFrame:
+    """``mapInArrow`` with small batches, and with a task's memory given back when it ends.
+
+    Batches are buffered outside the JVM's heap, so unless the session has its own limit on their
+    size, it is given one of about a shard.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SHARD_BYTES)
+
+    def thrifty_task(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(thrifty_task, fields)
+
+
 def map_shards(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], Iterable[Columns]],
@@ -65,7 +88,7 @@ def map_shards(
             for columns in kernel(shard):
                 yield as_batch(columns, schema)
 
-    return rows.mapInArrow(task, fields)
+    return map_batches(rows, task, fields)
 
 
 def map_texts(
@@ -82,12 +105,18 @@ def map_texts(
     """
     schema = arrow_schema(fields)
     packed = docs.select(F.struct(*carry).alias("row"), F.col("text").cast("string"))
+    carried = packed.schema["row"]
+    # A text that comes along anyway is not sent a second time.
+    is_carried = ("text", StringType()) in ((x.name, x.dataType) for x in carried.dataType)
 
     def task(batches):
+        if is_carried:
+            batches = (batch.append_column("text", batch["row"].field("text")) for batch in batches)
         for shard in cut_shards(batches, shard_bytes):
             yield as_batch(kernel(shard["text"]), schema).add_column(0, "row", shard["row"])
 
-    return packed.mapInArrow(task, StructType([packed.schema["row"], *StructType.fromDDL(fields)]))
+    results = StructType([carried, *StructType.fromDDL(fields)])
+    return map_batches(packed.select("row") if is_carried else packed, task, results)
 
 
 def unpacked(results: DataFrame) -> DataFrame:

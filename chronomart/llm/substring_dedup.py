@@ -43,6 +43,7 @@ from chronomart.llm.shards import (
     arrow_schema,
     as_batch,
     cut_shards,
+    map_batches,
     map_shards,
     store,
     store_counted,
@@ -169,7 +170,7 @@ def _first_windows(segments: DataFrame, window: int) -> DataFrame:
         for group in _whole_anchors(batches):
             yield as_batch(_merge_group(window, group), schema)
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(task, fields)
+    return map_batches(segments.repartition("anchor").sortWithinPartitions("anchor"), task, fields)
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

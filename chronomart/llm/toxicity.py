@@ -9,7 +9,7 @@ its id is null or repeated. Without any labelled example, nothing is rejected.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import list_array, offsets_of, owners_of, ranges
-from chronomart.llm.classifier_chain import FEATURE_BITS, THRESHOLD, Chain, WordRates, fit_chain
-from chronomart.llm.shards import map_texts, store, unpacked
+from chronomart.llm.classifier_chain import (
+    FEATURE_BITS,
+    THRESHOLD,
+    Chain,
+    HeldOut,
+    LinearModel,
+    WordRates,
+    fit_chain,
+)
+from chronomart.llm.shards import arrow_schema, as_batch, map_batches, map_texts, store, unpacked
 from chronomart.llm.words import ALPHANUMERIC, Words, split_words
 
 # The training sample: its number of documents, and the sum of their distinct words (8 bytes each).
@@ -66,13 +74,12 @@ def train_toxicity_chain(
 
     sizes = examples.select("lot", F.size("words")).orderBy("lot").limit(max_examples).toArrow()
     affordable = sizes["lot"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_example_words]
-    within = F.col("lot") <= int(affordable[-1]) if len(affordable) else F.lit(False)
-    sample = examples.where(within).toArrow().sort_by("lot")
-    lists = sample["words"].combine_chunks()
-    features, rates = (field.to_numpy() for field in lists.flatten().flatten())
-    words = WordRates(features, rates, offsets_of(lists.value_lengths().to_numpy()))
-    truth = {category: sample[name].to_numpy() for category, name in zip(categories, names)}
-    return fit_chain(words, truth, folds)
+    if not len(affordable):
+        no_words = _word_rates(_words(pa.array([], pa.string())))
+        return fit_chain(no_words, dict.fromkeys(categories, np.empty(0)), folds)
+    sample = examples.where(F.col("lot") <= int(affordable[-1]))
+    in_order = sample.repartition(1).sortWithinPartitions("lot")
+    return _fit_in_a_task(in_order.select("words", *names), categories, folds)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,6 +92,35 @@ def remove_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) ->
     return _scored(docs, chain, threshold, ["*"]).where(~F.col("toxic")).select("row.*")
 
 
+def _fit_in_a_task(sample: DataFrame, categories: Sequence[str], folds: int) -> Chain:
+    """Fit on an executor, so that only the weights come back to the submitting process."""
+    fields = (
+        "features array<long>, word_weights array<double>, input_weights array<double>, "
+        "precision double, recall double"
+    )
+    schema = arrow_schema(fields)
+
+    def columns_of(batch):
+        words, *truth = batch.columns
+        arrays = (*words.flatten().flatten(), words.value_lengths(), *truth)
+        return [array.to_numpy(zero_copy_only=False) for array in arrays]
+
+    def fit(batches):
+        features, rates, sizes, *truth = map(np.concatenate, zip(*map(columns_of, batches)))
+        words = WordRates(features, rates, offsets_of(sizes))
+        chain = fit_chain(words, dict(zip(categories, truth)), folds)
+        for category in categories:
+            values = *astuple(chain.models[category]), *astuple(chain.held_out[category])
+            yield as_batch([[value] for value in values], schema)
+
+    models, held_out = {}, {}
+    for category, row in zip(categories, map_batches(sample, fit, fields).collect(), strict=True):
+        weights = np.array(row.word_weights), np.array(row.input_weights)
+        models[category] = LinearModel(np.array(row.features, np.int64), *weights)
+        held_out[category] = HeldOut(row.precision, row.recall)
+    return Chain(models, held_out)
+
+
 def _scored(docs: DataFrame, chain: Chain, threshold: float, carry: Sequence[str]) -> DataFrame:
     def score(texts):
         words = _words(texts)

@@ -39,9 +39,15 @@ def test_every_category_is_predicted_on_unseen_documents(labelled, chain):
         assert [row[f"p_{name}"] >= 0.5 for name in CATEGORIES] == [row[n] for n in CATEGORIES]
 
 
-def test_later_models_use_earlier_probabilities(chain):
-    assert [len(model.input_weights) for model in chain.models.values()] == [1, 2, 3]
-    assert (chain.models["toxic"].input_weights[1:] > 1).all()
+def test_a_barely_labelled_category_is_learned_from_the_one_before():
+    rng = np.random.default_rng(15)
+    truth = (rng.random(2000) < 0.3).astype(float)
+    features = np.concatenate([rng.choice(150, 3, replace=False) + 150 * int(x) for x in truth])
+    words = WordRates(features, np.ones(len(features)), np.arange(2001) * 3)
+    few = np.where(np.arange(2000) < 60, truth, np.nan)
+    alone = fit_chain(words, {"toxic": few}, folds=4).predict(words)[-1]
+    chained = fit_chain(words, {"insult": truth, "toxic": few}, folds=4).predict(words)[-1]
+    assert ((alone >= 0.5) == truth).mean() < 0.8 and ((chained >= 0.5) == truth).mean() > 0.99
 
 
 def test_a_memorised_category_does_not_leak_down_the_chain():
