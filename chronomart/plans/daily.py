@@ -109,8 +109,14 @@ def count_facts(facts: DataFrame) -> DataFrame:
 
 def count_changes(new_facts: DataFrame, old_facts: DataFrame) -> DataFrame:
     """What must be added to ``count_facts`` when all facts of some orders are exchanged."""
-    both = count_facts(new_facts).unionByName(count_facts(old_facts).withColumn("n", -F.col("n")))
-    return _net_counts(both, both.drop("n").columns)
+    lost = count_facts(old_facts).withColumn("n", -F.col("n"))
+    return net_counts(count_facts(new_facts).unionByName(lost))
+
+
+def net_counts(counts: DataFrame) -> DataFrame:
+    """Counts and their changes added up, without those that come to nothing."""
+    totals = counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
+    return totals.where(F.col("n") != 0)
 
 
 class Tallies(ABC):
@@ -173,7 +179,7 @@ class Tallies(ABC):
 
 
 class FactTallies(Tallies):
-    """Tallies from the rows of ``count_facts`` and any ``count_changes`` since."""
+    """Tallies from the rows of ``count_facts`` or ``net_counts``."""
 
     def __init__(self, counts: DataFrame):
         self._counts = counts
@@ -185,19 +191,18 @@ class FactTallies(Tallies):
         return self._by("staff", STAFF_TRAITS)
 
     def orders(self) -> DataFrame:
-        return self._net("orders").withColumnRenamed("n", "orders")
+        return self._of("orders").withColumnRenamed("n", "orders")
 
     def times(self, bound: str) -> DataFrame:
-        counts = self._net("status").withColumnRenamed("n", "facts")
+        counts = self._of("status").withColumnRenamed("n", "facts")
         return counts.where(filled(bound)).select("date_id", bound, "facts")
 
     def _by(self, kind: str, traits: Sequence[str]) -> DataFrame:
-        groups = self._net(kind).groupBy("date_id", *traits)
+        groups = self._of(kind).groupBy("date_id", *traits)
         return groups.agg(F.sum("n").alias("facts"), F.min(CLOSED.start).alias("earliest"))
 
-    def _net(self, kind: str) -> DataFrame:
-        counts = self._counts.where(F.col("counted") == kind)
-        return _net_counts(counts, ["date_id", *_COUNTED[kind]])
+    def _of(self, kind: str) -> DataFrame:
+        return self._counts.where(F.col("counted") == kind).select("date_id", *_COUNTED[kind], "n")
 
 
 class VersionTallies(Tallies):
@@ -311,10 +316,6 @@ def _spans_without_pairs(crowded: CrowdedOrders, through: date) -> tuple[DataFra
     return status_spans.select(*versions.columns, "facts"), staff_spans
 
 
-def _net_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-
-
 def _with_known_id(staffed: DataFrame) -> DataFrame:
     return staffed.withColumn(KNOWN_ID, F.when(filled(EMPLOYED.start), F.col("employee_id")))
 

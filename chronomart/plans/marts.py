@@ -192,9 +192,9 @@ class _ChangesSince:
             )
             if days := found["days"]:
                 PartitionedTable(transaction, FACT_COUNTS, _month_of_fact()).append(changes)
-                counts = transaction.read(FACT_COUNTS, {day // 100 for day in days})
                 changed = F.col("date_id").isin(days)
-                _store_daily_reports(transaction, counts.where(changed), kept=~changed)
+                counts = transaction.read(FACT_COUNTS, {day // 100 for day in days}).where(changed)
+                _store_daily_reports(transaction, materialize(daily.net_counts(counts)), ~changed)
 
         run_together(transaction.spark, partial(table.exchange, old, new), count_and_report)
 
@@ -214,17 +214,18 @@ class _ChangesSince:
 
 
 def _store_daily_reports(transaction: Transaction, counts: DataFrame, kept: Column | None) -> None:
-    """Derive the modes and both daily reports, keeping the stored days that meet ``kept``."""
-    tallies = daily.FactTallies(counts)
-    tables = {**DAILY_REPORTS, DAILY_MODES: daily.daily_modes}
+    """Derive both daily reports and the modes, keeping the stored days that meet ``kept``."""
 
-    def store(name: str) -> None:
-        rows = tables[name](tallies)
+    def store(report: str) -> DataFrame:
+        rows = DAILY_REPORTS[report](daily.FactTallies(counts))
         if kept is not None:
-            rows = rows.unionByName(transaction.read(name).where(kept))
-        transaction.replace(name, rows)
+            rows = rows.unionByName(transaction.read(report).where(kept))
+        transaction.replace(report, rows)
+        return transaction.read(report)
 
-    map_together(transaction.spark, store, tables)
+    orders, staff = map_together(transaction.spark, store, DAILY_REPORTS)
+    both = orders.join(staff.select("date_id", *daily.STAFF_MODES), "date_id")
+    transaction.replace(DAILY_MODES, both.select("date_id", *daily.MODES, *daily.EXTREMES))
 
 
 def _fact_partition(transaction: Transaction) -> Column:

@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to a few months at once need not sort its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A load has several hundred distinct stages, and the next load has the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -109,7 +109,7 @@ def test_order_stats(stored):
 
 
 def test_an_assignee_counts_on_every_day_of_the_status_version(stored):
-    facts = stored.read("daily_facts")
+    facts = stored.read("daily_facts").join(stored.read("daily_modes"), "date_id", "left")
     assert facts.count() == 10
     assert_rows(
         facts.where("employee_name = 'E1'").select("date_id", "most_active_sts", "most_active_emp"),
