@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 
 from chronomart.llm.arrays import offsets_of, owners_of, portions, ranges
-from chronomart.llm.hnsw import Graph, GraphBuilder, row_dots
+from chronomart.llm.hnsw import LINKS, Graph, GraphBuilder, row_dots
 
 FIRST_BEAM = 16
 INSERTS_AT_ONCE = 512
@@ -123,6 +123,9 @@ class ShardIndex:
                 near[again] = False
                 yield asked[np.nonzero(near)[0]], balls[near]
             waiting, beam = np.concatenate(crowded), 2 * beam
+            # A walk that would look at most points anyway costs more than a full beam.
+            if beam * 2 * LINKS >= len(self.centres):
+                beam = len(self.centres)
 
     def _probes(self, rng: np.random.Generator) -> np.ndarray:
         targets = _units(self.vectors[rng.integers(len(self.vectors), size=AUDIT_QUERIES)])
