@@ -5,6 +5,7 @@ padded. Every input row gets its own result, whether or not its id is null or re
 """
 
 from array import array
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -22,6 +23,9 @@ from chronomart.llm.vocabulary import Vocabulary, token_bytes
 REMEMBERED_BYTES = 64 * 2**20
 _ENTRY_BYTES = 130
 
+# Above this many symbols, links are kept in arrays: slower than lists, but a tenth of their size.
+_LONG_PRE_TOKEN = 2**12
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each text."""
@@ -74,7 +78,8 @@ def pieces(pre_token: str, vocabulary: Vocabulary) -> list[int]:
     *inner, last = pre_token.encode()
     nodes = [None, *map(vocabulary.inner_ids.__getitem__, inner), vocabulary.final_ids[last], None]
     size, rank_of = len(nodes), vocabulary.ranks.get
-    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    links = list if size < _LONG_PRE_TOKEN else partial(array, "i")
+    before, after = links(range(-1, size - 1)), links(range(1, size + 1))
     ranks = list(map(rank_of, pairwise(nodes)))
     queue = [rank * size + place for place, rank in enumerate(ranks) if rank is not None]
     heapify(queue)

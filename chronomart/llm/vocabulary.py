@@ -10,6 +10,8 @@ import json
 import os
 import re
 import string
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -33,6 +35,11 @@ _RENUMBERED = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=256))
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = string.punctuation
 
+# Cutting takes some hundred times a text's size in memory, so a longer run goes in stretches. The
+# rules are tried on so many characters on either side of a seam between two stretches.
+STRETCH_CHARACTERS = 2**16
+_SEAM_CHARACTERS = 64
+
 
 @dataclass(frozen=True)
 class PreTokens:
@@ -62,15 +69,21 @@ class Vocabulary:
     pre_tokenizer: PreTokenizer
     splits_plain_runs: bool = False
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The special strings of a text and the normalised pre-tokens between them, in order."""
+    def pre_tokens(self, text: str, stretch: int = STRETCH_CHARACTERS) -> list[str]:
+        """The special strings of a text and the normalised pre-tokens between them, in order.
+
+        ``stretch`` changes the memory that this takes, never the result.
+        """
         found = []
         for part in self.special_pattern.split(text):
             if part in self.specials:
                 found.append(part)
-            else:
-                cut = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
-                found += [token_bytes(pre_token).decode() for pre_token, _ in cut]
+                continue
+            for characters, continues in self._stretches(part, stretch):
+                cut = self._cut(characters)
+                if continues:
+                    cut[0] = found.pop() + cut[0]
+                found += cut
         return found
 
     def split(self, texts: pa.Array) -> PreTokens:
@@ -94,6 +107,35 @@ class Vocabulary:
         table = coded.indices.to_numpy(), contents.offsets.to_numpy()
         return PreTokens(*substitute(rows[words.ids], words.offsets, *table), coded.dictionary)
 
+    def _cut(self, text: str) -> list[str]:
+        cut = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
+        return [token_bytes(pre_token).decode() for pre_token, _ in cut]
+
+    def _stretches(self, text: str, length: int) -> Iterator[tuple[str, bool]]:
+        """Parts that can be cut on their own, and whether each begins inside a pre-token."""
+        start, seam, continues = 0, length + _SEAM_CHARACTERS, False
+        while seam + _SEAM_CHARACTERS <= len(text):
+            before = text[seam - _SEAM_CHARACTERS : seam]
+            after = text[seam : seam + _SEAM_CHARACTERS]
+            if (is_inside := self._is_inside_pre_token(before, after)) is None:
+                seam += _SEAM_CHARACTERS - 1
+            else:
+                yield text[start:seam], continues
+                start, seam, continues = seam, seam + length + _SEAM_CHARACTERS, is_inside
+        yield text[start:], continues
+
+    def _is_inside_pre_token(self, before: str, after: str) -> bool | None:
+        """Whether a seam divides a pre-token; None if cutting there could change the result."""
+        around = self.normalizer.normalize_str(before + after)
+        # Marks can be reordered or composed over any distance, and unknown characters may be marks.
+        may_attach = unicodedata.category(after[0]).startswith(("M", "Cn"))
+        if may_attach or self.special_pattern.search(around):
+            return None
+        left, right, whole = map(self._cut, (before, after, before + after))
+        if whole == left + right:
+            return False
+        return True if whole == [*left[:-1], "".join(left[-1:] + right[:1]), *right[1:]] else None
+
 
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     """Read a vocabulary file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
