@@ -11,8 +11,9 @@ from chronomart.functions.ordering import filled
 from chronomart.functions.times import inclusive_range, utc
 from chronomart.operators.copies import spread
 from chronomart.operators.joins import join_null_safe, union_all
-from chronomart.operators.overlap import Bounds, overlap_join
+from chronomart.operators.overlap import Bounds, crowded_keys, overlap_join
 from chronomart.operators.split_window import SplitWindow
+from chronomart.session import wide_task_count
 from chronomart.spec import CLOSED, Validity
 
 Moment = datetime | date | str
@@ -119,7 +120,8 @@ def expand_to_days(
     ``carry_by``, whether any version of the same key that touches the day does. A version that
     touches no such day stays as one row with nulls in all these columns.
 
-    Days are generated in place as the last step, so the expanded rows are never shuffled.
+    Days are generated in place as the last step, so the expanded rows are never shuffled. With
+    ``carry_by``, each task gives the rows of its ordinary keys in the order of those keys.
     """
     proper = validity.is_proper()
     first, last, day = F.col("_first_day"), F.col("_last_day"), F.col("day")
@@ -130,14 +132,15 @@ def expand_to_days(
         }
     )
     carried_in, carried_out = day > first, day < last
-    if carry_by is not None:
-        span = [*carry_by, "_first_day", "_last_day"]
-        dated = join_null_safe(dated, _carry_over(dated, carry_by), span, "left")
+    if carry_by:
+        dated = _spread_with_carry_over(dated, carry_by)
         carried_in, carried_out = carried_in | F.col("_follows"), carried_out | F.col("_precedes")
+    else:
+        dated = spread(dated)
 
     earliest = first if since is None else F.greatest(first, F.lit(since))
     days = F.when(proper, inclusive_range(earliest, F.least(last, F.lit(through))))
-    return spread(dated).withColumn("day", F.explode_outer(days)).select(
+    return dated.withColumn("day", F.explode_outer(days)).select(
         *history.columns,
         "day",
         F.when(day == first, F.col(validity.start)).alias("day_start"),
@@ -147,12 +150,25 @@ def expand_to_days(
     )
 
 
-def _carry_over(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and span of days: whether another span runs into its first day or out of its last.
+def _spread_with_carry_over(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the versions out by key, so that one shuffle serves ``_with_carry_over`` as well.
 
-    A key has at most one row per pair of calendar days here, so plain windows are safe.
+    A key with many versions would make one task too long. Its distinct spans, at most one per pair
+    of calendar days, are lined up instead, and its versions are dealt out one by one.
     """
-    spans = dated.select(*keys, "_first_day", "_last_day").where(filled("_first_day")).distinct()
+    crowded = crowded_keys(dated, dated, keys)
+    ordinary = crowded.outside(dated) if crowded else dated
+    by_key = ordinary.repartition(wide_task_count(dated.sparkSession), *keys)
+    parts = [_with_carry_over(by_key, keys)]
+    if crowded:
+        versions, span = crowded.inside(dated), [*keys, "_first_day", "_last_day"]
+        spans = _with_carry_over(versions.select(*span).distinct(), keys)
+        parts.append(spread(join_null_safe(versions, spans, span, "left")))
+    return union_all(parts)
+
+
+def _with_carry_over(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add whether another span of the key runs into a span's first day, or out of its last."""
     strictly_before = Window.partitionBy(*keys).rangeBetween(Window.unboundedPreceding, -1)
     began_earlier = strictly_before.orderBy(F.unix_date("_first_day"))
     end_later = strictly_before.orderBy(-F.unix_date("_last_day"))

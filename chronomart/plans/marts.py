@@ -1,6 +1,7 @@
 """Storing the eight reports. They are published together, from one state of the histories."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -22,6 +23,8 @@ from chronomart.spec import CLOSED
 
 log = logging.getLogger(__name__)
 
+Reader = Callable[[DataFrame], None]
+
 REPORTS = (
     "order_timeline",
     "order_state",
@@ -92,8 +95,8 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
     spark, moment, histories = transaction.spark, scope.moment, scope.histories
     open_apart = Filing(["order_id"], CLOSED, CLOSED.is_open(), buckets=1).partition()
 
-    def timeline_and_state(assigned: DataFrame) -> None:
-        timeline = reports.order_timeline(assigned, histories.employees)
+    def timeline_and_state(staffed: DataFrame) -> None:
+        timeline = reports.order_timeline(reports.without_staff(staffed), histories.employees)
         timeline = scope.store_orders("order_timeline", timeline, open_apart)
         state = reports.order_state(timeline, moment)
         scope.store_orders("order_state", state, _month_of(CLOSED.start))
@@ -102,14 +105,10 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
         stats = reports.order_stats(staffed, moment)
         scope.store_orders("order_stats", stats, _month_of("start_dttm"))
 
-    def statistics(assigned: DataFrame) -> None:
-        staffed = reports.staffed_versions(assigned, histories.employees)
-        staffed = scope.store_orders(STAFFED_VERSIONS, staffed, open_apart)
-        run_together(spark, partial(order_stats, staffed), partial(scope.store_days, staffed))
-
     def joined_reports() -> None:
-        assigned = materialize(reports.assigned_versions(histories))
-        run_together(spark, partial(statistics, assigned), partial(timeline_and_state, assigned))
+        assigned = reports.assigned_versions(histories)
+        staffed = reports.marked_staffed_versions(assigned, histories.employees)
+        scope.store_join(staffed, open_apart, [scope.store_days, timeline_and_state, order_stats])
 
     def direct_state() -> None:
         state = reports.order_state_direct(histories, moment)
@@ -140,6 +139,11 @@ class _Everything:
         self.transaction.replace(report, rows, partition)
         return self.transaction.read(report)
 
+    def store_join(self, staffed: DataFrame, partition: Column, readers: Sequence[Reader]) -> None:
+        """The large join is written once, and all that build on it read it from there."""
+        stored = self.store_orders(STAFFED_VERSIONS, staffed, partition)
+        run_together(self.transaction.spark, *(partial(reader, stored) for reader in readers))
+
     def store_days(self, staffed: DataFrame) -> None:
         transaction = self.transaction
         facts = daily.daily_facts(daily.fact_versions(staffed), self.moment.date())
@@ -174,13 +178,20 @@ class _ChangesSince:
         PartitionedTable(self.transaction, report, partition).replace(self.orders, rows)
         return rows
 
+    def store_join(self, staffed: DataFrame, partition: Column, readers: Sequence[Reader]) -> None:
+        staffed = materialize(staffed)
+        steps = [partial(self.store_orders, STAFFED_VERSIONS, partition=partition), *readers]
+        run_together(self.transaction.spark, *(partial(step, staffed) for step in steps))
+
     def store_days(self, staffed: DataFrame) -> None:
         """Exchange the orders' facts, and move the counts by the new ones less the old."""
         transaction, before, today = self.transaction, self.previous.date(), self.moment.date()
         table = PartitionedTable(transaction, "daily_facts", _fact_partition(transaction))
-        old = daily.daily_facts(self.versions_before, before)
-        new = daily.daily_facts(daily.fact_versions(staffed), today)
-        old, new = map_together(transaction.spark, materialize, [old, new])
+        old, new = run_together(
+            transaction.spark,
+            lambda: materialize(daily.daily_facts(self.versions_before, before)),
+            lambda: materialize(daily.daily_facts(daily.fact_versions(staffed), today)),
+        )
         gained = new
         if today > before:
             last_facts = self.orders.outside(transaction.read("daily_facts", [_id_of(before)]))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled, nulls_last, sort_key
@@ -39,6 +39,9 @@ STATUS_COUNTS = {f"{name}_num": status for name, status in STATUS_IDS.items()}
 # The number of joined rows that a row stands for; 1 where the column is absent.
 WEIGHT = "weight"
 
+# True on a row that only repeats another with a later version of the same employee.
+REPEATED = "is_repeated"
+
 _join_dictionary = partial(overlap_join, right_is_dictionary=True)
 
 
@@ -121,6 +124,26 @@ def staffed_versions(assigned: DataFrame, employees: DataFrame) -> DataFrame:
     return _with_employee(assigned, employees, during=HELD, how="left")
 
 
+def marked_staffed_versions(assigned: DataFrame, employees: DataFrame) -> DataFrame:
+    """``staffed_versions`` with the mark ``REPEATED``, by which ``without_staff`` undoes the join.
+
+    The mark comes from the dictionary alone, in which an employee has a version per load at most.
+    If a version overlaps an assignment, so does each earlier one that is not over when that starts.
+    """
+    lined_up = Window.partitionBy("employee_id").orderBy(*BOUNDS, *PERSON)
+    before = lined_up.rowsBetween(Window.unboundedPreceding, -1)
+    latest = [F.max(bound).over(before).alias(f"earlier_{bound}") for bound in BOUNDS]
+    staffed = _with_employee(assigned, employees.where(CLOSED.is_proper()), HELD, "left", *latest)
+    start, earlier = F.col(HELD.start), CLOSED.prefixed("earlier_")
+    repeated = (start <= F.col(earlier.start)) | (start < F.col(earlier.end))
+    return staffed.withColumn(REPEATED, repeated.eqNullSafe(True)).drop(earlier.start, earlier.end)
+
+
+def without_staff(marked: DataFrame) -> DataFrame:
+    """The ``assigned_versions`` from which ``marked_staffed_versions`` were made."""
+    return marked.where(~F.col(REPEATED)).drop(REPEATED, *PERSON, EMPLOYED.start, EMPLOYED.end)
+
+
 def order_timeline(assigned: DataFrame, employees: DataFrame) -> DataFrame:
     """Every period of every order in which its status and assignee stayed the same.
 
@@ -321,10 +344,12 @@ def _with_current_assignment(
     versions: DataFrame, current: DataFrame, all_assignments: DataFrame
 ) -> DataFrame:
     """A version without a current assignment only stays if it overlaps no other one either."""
-    held = materialize(_with_assignment(versions, current))
+    # Both joins below are between parts of these two tables, so one search serves for both.
+    any_crowded = crowded_keys(versions, all_assignments, ["order_id"]) is not None
+    held = materialize(_with_assignment(versions, current, may_be_crowded=any_crowded))
     lone = held.where(F.col(HELD.start).isNull())
     others = Reach.of(lone, ["order_id"]).inside(all_assignments.select("order_id", *BOUNDS))
-    never_held = overlap_join(lone, others, ["order_id"], "left_anti")
+    never_held = overlap_join(lone, others, ["order_id"], "left_anti", may_be_crowded=any_crowded)
     return held.where(filled(HELD.start)).unionByName(never_held)
 
 
@@ -333,8 +358,10 @@ def _with_name(df: DataFrame, histories: Histories) -> DataFrame:
     return _join_dictionary(df, names, ["status_id"], "left", prefix="named_")
 
 
-def _with_employee(df: DataFrame, employees: DataFrame, during: Validity, how: str) -> DataFrame:
-    people = employees.select("employee_id", *PERSON, *BOUNDS)
+def _with_employee(
+    df: DataFrame, employees: DataFrame, during: Validity, how: str, *extras: Column
+) -> DataFrame:
+    people = employees.select("employee_id", *PERSON, *BOUNDS, *extras)
     return _join_dictionary(
         df, people, ["employee_id"], how, left_validity=during, prefix="employed_"
     )

@@ -62,6 +62,12 @@ def test_rows_expanded_to_days_are_not_shuffled(spark, small_tables):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def test_versions_are_shuffled_once_on_their_way_to_days(spark, small_tables):
+    history = read_table(spark, small_tables, "status_hist")
+    plan = plan_of(expand_to_days(history, date(2025, 1, 31), carry_by=["order_id"]))
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+
+
 def test_the_sample_is_a_top_k_without_a_full_sort(spark, small_tables):
     assert "TakeOrderedAndProject" in plan_of(change_data.sample_orders(spark, small_tables))
 
