@@ -1,8 +1,9 @@
 """Near-duplicate vectors, by a small-world graph per shard that every vector queries.
 
 Distinct vectors are dealt into shards by hash, so neither copies nor dense regions make a shard
-large. Each shard is indexed once. Each task then asks one shard's graph about one block of vectors,
-after auditing its beam, and hands on link counts and a spanning forest rather than pairs.
+large. Each shard is indexed once. Shards then meet two at a time, and each one's graph is asked
+about the other's vectors, after an audit of its beam. A meeting hands on link counts and spanning
+forests rather than pairs.
 
 Every vector visits every shard, so the work grows with vectors times shards. Make shards as large
 as the executors' memory allows.
@@ -11,6 +12,7 @@ as the executors' memory allows.
 from collections.abc import Iterator
 from functools import partial
 from io import BytesIO
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -100,17 +102,24 @@ def _indexed_shards(distinct: DataFrame, cosine: float, shard_values: int) -> Da
 
 
 def _search(shards: DataFrame, cosine: float, least_recall: float) -> DataFrame:
-    """Bring each shard's graph together with each shard's members as a block of queries."""
-    each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    graphs = shards.select("width", "shard", each.alias("block"), "members", "graph")
-    blocks = shards.select("width", each, "shard", "members", F.lit(None))
-    meeting, schema = ["width", "shard", "block"], arrow_schema(_FOUND)
+    """Send each shard once to every meeting it has: with each other shard, and on its own."""
+    schema = arrow_schema(_FOUND)
     query = partial(_query_shard, cosine, least_recall, schema)
+
+    def ask_each_other(meeting: pa.Table) -> pa.Table:
+        met = [meeting.slice(row, 1) for row in range(len(meeting))]
+        # A shard to which no vector was dealt does not come to its meetings.
+        if not met[0]["other"].equals(met[-1]["shard"]):
+            return schema.empty_table()
+        return pa.Table.from_batches(chain.from_iterable(map(query, met, met[::-1])), schema)
+
+    pair = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
     return (
-        graphs.union(blocks)
-        .repartition(4 * wide_task_count(shards.sparkSession), *meeting)
-        .groupBy(*meeting)
-        .applyInArrow(lambda pair: pa.Table.from_batches(query(pair), schema), _FOUND)
+        shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .withColumns(pair)
+        .repartition(4 * wide_task_count(shards.sparkSession), "width", *pair)
+        .groupBy("width", *pair)
+        .applyInArrow(ask_each_other, _FOUND)
     )
 
 
@@ -123,28 +132,26 @@ def _index_shard(cosine: float, shard: pa.Table) -> pa.Table:
     labels = (shard[name].to_numpy() for name in ("number", "original", "copies"))
     return (
         shard.select(["width", "shard", "shards"])[:1]
-        .append_column("members", _packed(*labels, vectors))
+        .append_column("members", _packed(*labels, _narrowed(vectors)))
         .append_column("graph", _packed(index.centres, index.balls, *index.layers))
     )
 
 
 def _query_shard(
-    cosine: float, least_recall: float, schema: pa.Schema, pair: pa.Table
+    cosine: float, least_recall: float, schema: pa.Schema, shard: pa.Table, block: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """Per linked query, its links in the shard (itself included); per linked id, a root."""
-    if len(pair) < 2:
-        return
-    shard, block = sorted(pair.to_pylist(), key=lambda row: row["graph"] is None)
-    _, ids, copies, vectors = _unpacked(shard.pop("members"))
-    numbers, query_ids, _, queries = _unpacked(block.pop("members"))
-    centres, balls, *layers = _unpacked(shard.pop("graph"))
+    _, ids, copies, vectors = _unpacked(shard["members"])
+    numbers, query_ids, _, queries = _unpacked(block["members"])
+    vectors, queries = np.asarray(vectors, np.float64), np.asarray(queries, np.float64)
+    centres, balls, *layers = _unpacked(shard["graph"])
     index = ShardIndex(vectors, cosine, centres, balls, layers)
     beam, recall = index.audited_beam(queries, least_recall)
 
     # A shard's own vectors are known to link with their balls, whether or not a search finds those.
     links, own_centres = np.zeros(len(queries), np.int64), np.full(len(queries), -1)
     nodes = roots = np.empty(0, np.int64)
-    if shard["shard"] == shard["block"]:
+    if shard["shard"].equals(block["shard"]):
         links, own_centres = np.bincount(balls, copies).astype(np.int64)[balls], centres[balls]
         nodes, roots = ids, ids[own_centres]
     for rows, partners, weights in index.links(queries, beam, copies):
@@ -159,10 +166,16 @@ def _query_shard(
     yield as_batch([blank, nodes, roots, blank, blank], schema).filter(nodes != roots)
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, provided that this loses nothing."""
+    single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
 def _packed(*arrays: np.ndarray) -> pa.Array:
     np.savez(buffer := BytesIO(), *arrays)
     return pa.array([buffer.getvalue()])
 
 
-def _unpacked(cell: bytes) -> list[np.ndarray]:
-    return list(np.load(BytesIO(cell)).values())
+def _unpacked(cell: pa.ChunkedArray) -> list[np.ndarray]:
+    return list(np.load(BytesIO(cell[0].as_py())).values())

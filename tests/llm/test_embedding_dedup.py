@@ -31,9 +31,9 @@ def table(spark, rows):
     return spark.createDataFrame([(*row, "extra", "extra") for row in rows], schema)
 
 
-@pytest.mark.parametrize("shard_values", [10**6, 6000])
-def test_links_are_true_and_nearly_complete(spark, shard_values):
-    vectors = clustered(np.random.default_rng(1), 900)
+@pytest.mark.parametrize(("shard_values", "kind"), [(10**6, "f8"), (6000, "f8"), (6000, "f4")])
+def test_links_are_true_and_nearly_complete(spark, shard_values, kind):
+    vectors = clustered(np.random.default_rng(1), 900).astype(kind).astype(float)
     rows, expected = table(spark, enumerate(vectors.tolist())), np.array(brute_force(vectors))
     found = np.array(sorted(bag(group_near_vectors(rows, shard_values=shard_values)).elements()))
     assert (found[:, 1] <= expected[:, 1]).all()
@@ -74,6 +74,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_the_threshold_is_decided_in_double_precision(spark):
+    above, below = 0.9 + 1e-12, 0.9 - 1e-12
+    vectors = [[1.0, 0.0], [above, (1 - above**2) ** 0.5], [below, -((1 - below**2) ** 0.5)]]
+    grouped = group_near_vectors(table(spark, enumerate(vectors))).drop("audited_recall")
+    assert bag(grouped) == bag([(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_an_empty_table(spark):
     assert group_near_vectors(table(spark, [])).count() == 0
 
