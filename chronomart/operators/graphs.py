@@ -9,8 +9,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.functions.ordering import filled
-from chronomart.operators.joins import join_null_safe
+from chronomart.operators.salting import Salting
 from chronomart.sources.scratch import materialize, materialize_measured
 
 ENDS = ("source", "target")
@@ -38,22 +39,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of edges never grows, long chains shrink geometrically,
-    and a node's neighbours are only ever aggregated, never gathered.
+    and a node's neighbours are only ever aggregated, never gathered. The edges of hubs are salted.
     """
     high, low = F.col("high"), F.col("low")
     weight = F.sum(high.cast("decimal(38,0)") + low)
 
-    def with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
+    def find_hubs(links: DataFrame, size: int) -> Salting:
+        if size <= limits.HOT_KEY_ROWS.of(links.sparkSession):
+            return Salting()
+        ends = links.select(F.explode(F.array(high, low)).alias("node"))
+        return Salting.of(ends.groupBy("node").count())
+
+    def with_least_neighbour(links: DataFrame, of: str, hubs: Salting) -> DataFrame:
         least = links.groupBy("high").agg(F.min("low")).toDF(of, "least")
-        return join_null_safe(links, least, [of], "left")
+        return hubs.join(links, least, of, "left")
 
     oriented = edges.select(F.greatest(*ENDS).alias("high"), F.least(*ENDS).alias("low"))
     links, state = materialize_measured(oriented.where(high != low).distinct(), weight=weight)
     previous_state = None
     # Steps only merge edges or lower their ends, so an equal count and weight mean no change.
     while state != previous_state:
-        large = with_least_neighbour(links, "low").select(high, F.least("least", low).alias("low"))
-        small = with_least_neighbour(large, "high").select(
+        hubs = find_hubs(links, state["rows"])
+        large = with_least_neighbour(links, "low", hubs).select(
+            high, F.least("least", low).alias("low")
+        )
+        small = with_least_neighbour(large, "high", hubs).select(
             F.when(low == F.col("least"), high).otherwise(low).alias("high"),
             F.col("least").alias("low"),
         )

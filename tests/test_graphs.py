@@ -26,6 +26,13 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     assert_rows(graphs.connected_components(nodes, edges), list(expected.items()))
 
 
+def test_components_around_salted_hubs(spark, hot):
+    stars = [(hub, leaf) for hub, first in [(0, 100), (999, 199)] for leaf in range(first, 300)]
+    nodes = table(spark, "node bigint", zip({node for edge in stars for node in edge}))
+    found = graphs.connected_components(nodes, table(spark, EDGES, stars))
+    assert_rows(found, [(node, 0) for (node,) in tuples(nodes)])
+
+
 def test_odds_with_a_slow_loop_a_trap_and_a_dead_end(spark):
     moves = [(1, 2, 1.0), (2, 1, 0.996), (2, 9, 0.001), (2, 8, 0.001), (2, 3, 0.001), (2, 5, 0.001)]
     moves += [(3, 4, 1.0), (4, 3, 1.0), (9, 1, 1.0)]
