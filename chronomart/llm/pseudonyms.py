@@ -10,6 +10,7 @@ Pseudonyms are not anonymous: they keep frequencies, and whoever has the key can
 
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -45,8 +46,14 @@ _CANDIDATE = re.compile(rf"(?<!\w)(?a:{_ANY_SHAPE})(?:(?!\w)|(?=T\d\d:))")
 # Every shape contains this, so other texts need no closer look.
 _HINT = r"@|[0-9]\.?[0-9]"
 
-# A character is replaced by one of its own alphabet; the last has the accented Latin-1 letters.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# A character is replaced by one of its own alphabet: digits, Latin, Latin-1, Greek or Russian.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 _ALPHABET_OF = {
     character: cased
     for alphabet in _ALPHABETS
@@ -54,6 +61,9 @@ _ALPHABET_OF = {
     for character in cased
 }
 
+# Any other letter or digit is replaced by a like one from its page of so many code points.
+_PAGE_CHARACTERS = 128
+
 # Characters that are permuted together. Longer values go in blocks, which keeps the cost linear.
 _BLOCK_CHARACTERS = 256
 
@@ -126,10 +136,10 @@ class Feistel:
 
     def permute_characters(self, value: str, purpose: str) -> str:
         """Permute the letters and digits of a value together, keeping case and punctuation."""
-        characters, replaced = [c for c in value if c in _ALPHABET_OF], []
+        characters, replaced = _bare(value), []
         for start in range(0, len(characters), _BLOCK_CHARACTERS):
             block = characters[start : start + _BLOCK_CHARACTERS]
-            replaced += self.permute_fields(block, [_ALPHABET_OF[c] for c in block], purpose)
+            replaced += self.permute_fields(block, [_alphabet_of(c) for c in block], purpose)
         return _laid_out_like(value, replaced)
 
 
@@ -222,10 +232,20 @@ _FORMATS: dict[str, Callable[[str, Feistel], str]] = {
 }
 
 
+def _alphabet_of(character: str) -> str:
+    """Categories are those of a frozen Unicode version, which newer ones cannot reassign."""
+    if character in _ALPHABET_OF:
+        return _ALPHABET_OF[character]
+    first = ord(character) - ord(character) % _PAGE_CHARACTERS
+    page = _bare("".join(map(chr, range(first, first + _PAGE_CHARACTERS))))
+    category = unicodedata.ucd_3_2_0.category
+    return "".join(c for c in page if category(c) == category(character) and c not in _ALPHABET_OF)
+
+
 def _bare(value: str) -> str:
-    return "".join(character for character in value if character in _ALPHABET_OF)
+    return "".join(filter(str.isalnum, value))
 
 
 def _laid_out_like(value: str, characters: Sequence[str]) -> str:
     supply = iter(characters)
-    return "".join(next(supply) if old in _ALPHABET_OF else old for old in value)
+    return "".join(next(supply) if old.isalnum() else old for old in value)

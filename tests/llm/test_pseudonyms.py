@@ -59,6 +59,17 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert rewritten(spark, texts, "another key")[0].text != new[0]
 
 
+def test_names_in_any_script_are_hidden_and_restored(spark):
+    names = ["Иван.Петров", "иван.петров", "Σοφίας", "żółć", "山田太郎", "محمد٣", "김철수", "straße"]
+    texts = [f"{name}@example.com" for name in names]
+    hidden = [row.text for row in rewritten(spark, texts)]
+    assert [shape(text) for text in hidden] == [shape(text) for text in texts]
+    assert not any(name in text for name, text in zip(names, hidden))
+    assert hidden[0].lower() == hidden[1]
+    restored = pseudonymise(corpus(spark, enumerate(hidden)), "one key", restore=True)
+    assert bag(restored.drop("spans")) == bag(enumerate(texts))
+
+
 def test_neighbouring_values_are_told_apart(spark):
     pairs = [(one, other) for one in VALUES for other in VALUES]
     rows = rewritten(spark, [f"{VALUES[one]} {VALUES[other]}" for one, other in pairs])
