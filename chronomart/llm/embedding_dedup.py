@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chronomart.llm.components import group_links, union_find, with_component
 from chronomart.llm.shards import arrow_schema, as_batch, store
 from chronomart.llm.vector_index import ShardIndex
+from chronomart.operators.salting import MEMBERS, count_members, join_groups
 from chronomart.session import wide_task_count
 
 COSINE = 0.9
@@ -63,12 +64,12 @@ def group_near_vectors(
     usable = F.coalesce(usable, F.lit(False))
 
     copies = rows.where(usable).groupBy("vector")
-    distinct = copies.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
+    distinct = copies.agg(F.min("vec_id").alias("original"), count_members())
     # Stored at once, the numbers stay the same if a later task has to run again.
     distinct = store(distinct.withColumn("number", F.monotonically_increasing_id()))
     found = store(_search(_indexed_shards(distinct, cosine, shard_values), cosine, least_recall))
 
-    numbered = store(rows.where(usable).join(distinct, "vector").drop("vector"))
+    numbered = store(join_groups(rows.where(usable), distinct, "vector").drop("vector"))
     links = numbered.select("vec_id", "original").union(found.select("vec_id", "root"))
     totals = found.groupBy("number").agg(
         (F.sum("links") - 1).alias("n_links"), F.min("recall").alias("audited_recall")
@@ -82,7 +83,7 @@ def group_near_vectors(
 
 
 def _indexed_shards(distinct: DataFrame, cosine: float, shard_values: int) -> DataFrame:
-    """A row per ``width`` and ``shard``, with its packed ``members`` and ``graph``."""
+    """A row per ``width`` and ``shard``, with its packed ``contents`` and ``graph``."""
     sized = distinct.withColumn("width", F.size("vector"))
     needed = F.ceil(F.count("*") * (F.col("width") + _LINK_VALUES) / shard_values)
     shards = F.greatest(needed, F.lit(LEAST_SHARDS))
@@ -96,7 +97,7 @@ def _indexed_shards(distinct: DataFrame, cosine: float, shard_values: int) -> Da
         .groupBy("width", "shard")
         .applyInArrow(
             lambda shard: _index_shard(cosine, shard),
-            "width int, shard long, shards long, members binary, graph binary",
+            "width int, shard long, shards long, contents binary, graph binary",
         )
     )
 
@@ -129,10 +130,10 @@ def _index_shard(cosine: float, shard: pa.Table) -> pa.Table:
     # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     index = ShardIndex.build(vectors, cosine)
-    labels = (shard[name].to_numpy() for name in ("number", "original", "copies"))
+    labels = (shard[name].to_numpy() for name in ("number", "original", MEMBERS))
     return (
         shard.select(["width", "shard", "shards"])[:1]
-        .append_column("members", _packed(*labels, _narrowed(vectors)))
+        .append_column("contents", _packed(*labels, _narrowed(vectors)))
         .append_column("graph", _packed(index.centres, index.balls, *index.layers))
     )
 
@@ -141,8 +142,8 @@ def _query_shard(
     cosine: float, least_recall: float, schema: pa.Schema, shard: pa.Table, block: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """Per linked query, its links in the shard (itself included); per linked id, a root."""
-    _, ids, copies, vectors = _unpacked(shard["members"])
-    numbers, query_ids, _, queries = _unpacked(block["members"])
+    _, ids, copies, vectors = _unpacked(shard["contents"])
+    numbers, query_ids, _, queries = _unpacked(block["contents"])
     vectors, queries = np.asarray(vectors, np.float64), np.asarray(queries, np.float64)
     centres, balls, *layers = _unpacked(shard["graph"])
     index = ShardIndex(vectors, cosine, centres, balls, layers)

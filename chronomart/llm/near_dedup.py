@@ -13,7 +13,8 @@ its pairs are never listed. Only connections between groups matter, and they are
    against the other groups there and leave it. More leave each time, and groups that have merged
    meanwhile are not compared again.
 
-No step has a cap, so the groups are those that verifying every candidate pair would give.
+No step has a cap, so the groups are those that verifying every candidate pair would give. Large
+groups of copies, large buckets and leaders with many followers are salted wherever they are joined.
 """
 
 from collections.abc import Iterator
@@ -30,13 +31,16 @@ from chronomart.llm.arrays import list_array, owners_of
 from chronomart.llm.components import group_links, with_component
 from chronomart.llm.shards import Columns, map_shards, map_texts, store, store_counted, unpacked
 from chronomart.llm.superminhash import band_keys, shingle_sets, signatures
-from chronomart.operators.joins import join_null_safe
 from chronomart.operators.reach import Reach
+from chronomart.operators.salting import MEMBERS, Salting, count_members, join_groups
 
 # About so many pairs per member are verified the first time that members leave a bucket.
 FIRST_EFFORT = 8
 EFFORT_GROWTH = 4
 
+# A pair of texts costs a task about as much as so many narrow rows.
+PAIR_WEIGHT = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,8 +59,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest linked id) and ``kept``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. Links are confirmed on the full
-    sets of 64-bit shingle hashes. Null or blank texts and rows without an id link with nothing and
-    are kept. Rows that share an id are compared separately but always share their group.
+    sets of shingles, word for word. Null or blank texts and rows without an id link with nothing
+    and are kept. Rows that share an id are compared separately but always share their group.
     """
     sketches = _sketches(docs, similarity)
     components = _components(docs, sketches, similarity)
@@ -93,21 +97,23 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     originals = store(
         linkable.groupBy("digest", "key").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
+            F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), count_members()
         )
     )
-    first_ids = originals.select("digest", F.col("doc_id").alias("original"))
-    copies = linkable.join(first_ids, "digest").select("doc_id", "original")
+    first_ids = originals.select("digest", F.col("doc_id").alias("original"), MEMBERS)
+    copied = first_ids.where(F.col(MEMBERS) > 1)
+    copies = join_groups(linkable.select("digest", "doc_id"), copied, "digest")
 
     banded = originals.select("doc_id", "key", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("n"))
-    members = store(banded.join(store(buckets.where("n > 1").drop("n")), "bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("key").alias("leader"), count_members())
+    shared = store(buckets.where(F.col(MEMBERS) > 1))
+    members = store(join_groups(banded, shared, "bucket").drop(MEMBERS))
     texts = store(Reach.of(members, ["doc_id", "key"]).inside(_keyed(docs)).distinct())
     verified = partial(_verified, texts, similarity)
 
-    components = group_links(copies.union(verified(_with_one_leader(members))))
-    unsettled, any_left = store_counted(_unsettled(members, components))
-    if not any_left:
+    links = copies.select("doc_id", "original").union(verified(_with_one_leader(members)))
+    components = group_links(links)
+    if (unsettled := _unsettled(members, components)) is None:
         return components
     members = store(_rare_shingle_buckets(texts.join(unsettled, "key"), similarity))
     for step in count():
@@ -131,13 +137,21 @@ def _with_one_leader(members: DataFrame) -> DataFrame:
     return followers.groupBy("key").agg(F.mode("leader", deterministic=True))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``key`` and ``component_id`` of the members of buckets that hold several groups."""
-    labelled = with_component(members, components, "doc_id")
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame | None:
+    """``key`` and ``component_id`` of the members of mixed buckets; None if there are none."""
+    labelled = with_component(members.drop("leader"), components, "doc_id")
+    mixed, any_mixed = store_counted(_mixed_buckets(labelled))
+    if not any_mixed:
+        return None
+    inside = join_groups(labelled, mixed, "bucket", "left_semi")
+    return store(inside.select("key", "component_id").distinct())
+
+
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with their numbers of members."""
     is_mixed = F.min("component_id") < F.max("component_id")
-    mixed = labelled.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed")
-    inside = join_null_safe(labelled, mixed, ["bucket"], "left_semi")
-    return inside.select("key", "component_id").distinct()
+    buckets = labelled.groupBy("bucket").agg(count_members(), is_mixed.alias("mixed"))
+    return buckets.where("mixed").drop("mixed")
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,12 +170,10 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
 
     fields = "doc_id long, key long, component_id long, size long, bucket long"
     shingles = map_shards(texts, list_shingles, fields)
-    is_mixed = F.min("component_id") < F.max("component_id")
-    counts = shingles.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed.alias("mixed"))
     lists = (
-        shingles.join(store(counts.where("mixed")), "bucket")
+        join_groups(shingles.drop("component_id"), store(_mixed_buckets(shingles)), "bucket")
         .groupBy("doc_id", "key", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "bucket")))["bucket"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct(MEMBERS, "bucket")))["bucket"].alias("shared"))
     )
     percent, size = similarity.percent, F.col("size")
     prefix_length = F.size("shared") - F.ceil(size * percent / 100).cast("int") + 1
@@ -191,6 +203,7 @@ def _linkable_members(members: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("largest_partner") - F.col("size"), "key")).alias("best"),
     )
     buckets = groups.groupBy("bucket").agg(
+        F.sum("texts").alias(MEMBERS),
         (F.sum("texts") - F.max("texts")).alias("outsiders"),
         F.max(F.struct("texts", "component_id"))["component_id"].alias("largest_group"),
         F.min("smallest").alias("smallest"),
@@ -199,7 +212,7 @@ def _linkable_members(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     fits = F.expr("smallest <= largest_partner AND size <= largest_accepted")
     outsider = (F.col("component_id") != F.col("largest_group")).alias("outsider")
-    linkable = join_null_safe(labelled, buckets.where("outsiders > 0"), ["bucket"], also=fits)
+    linkable = join_groups(labelled, store(buckets.where("outsiders > 0")), "bucket").where(fits)
     return linkable.select(*labelled.columns, "leader", "outsiders", outsider)
 
 
@@ -218,14 +231,17 @@ def _allowed_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, similarity: Similarity, key_pairs: DataFrame) -> DataFrame:
     """The id pairs of those candidates whose full sets are similar."""
-    both = key_pairs.toDF("key", "other_key").join(texts, "key")
-    both = both.join(texts.toDF("other_id", "other_key", "other_text"), "other_key")
+    pairs = store(key_pairs.toDF("key", "other_key"))
+    wanted = pairs.select(F.explode(F.array("key", "other_key")).alias("key"))
+    salting = Salting.of(wanted.groupBy("key").count(), PAIR_WEIGHT)
+    others = texts.toDF("other_id", "other_key", "other_text")
+    both = salting.join(salting.join(pairs, texts, "key"), others, "other_key")
     return map_shards(both, partial(_similar_pairs, similarity), "doc_id long, other_id long")
 
 
 def _similar_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> Iterator[Columns]:
     distinct = pa.concat_arrays([pairs["text"], pairs["other_text"]]).dictionary_encode()
-    sets = shingle_sets(distinct.dictionary, similarity.shingle_words)
+    sets = shingle_sets(distinct.dictionary, similarity.shingle_words, perfect=True)
     sides = distinct.indices.to_numpy().reshape(2, -1)
     common = (np.intersect1d(sets[one], sets[other], assume_unique=True) for one, other in sides.T)
     shared = np.fromiter(map(len, common), np.int64)

@@ -48,6 +48,7 @@ from chronomart.llm.shards import (
     store,
     store_counted,
 )
+from chronomart.operators.salting import MEMBERS, count_members, join_groups
 
 WINDOW_BYTES = 100
 
@@ -125,12 +126,12 @@ def _suspects(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         yield shard["rank"].take(rows), shard["text_hash"].take(rows), *segments
 
     anchors = map_shards(texts.select("bytes"), list_anchors, "anchor long")
-    repeated = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    repeated = store(anchors.groupBy("anchor").agg(count_members()).where(F.col(MEMBERS) > 1))
     segments = map_shards(
         texts.drop("doc_id"), list_segments, f"{_PLACE}, windows int, anchor long"
     )
     return (
-        segments.join(repeated, "anchor", "left_semi")
+        join_groups(segments, repeated, "anchor", "left_semi")
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("suspects"))
     )

@@ -33,14 +33,16 @@ class ShingleSets:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """All runs of ``width`` words. A shorter text is one shingle; one without words has none."""
+def shingle_sets(texts: pa.Array, width: int, perfect: bool = False) -> ShingleSets:
+    """All runs of ``width`` words. A shorter text is one shingle; one without words has none.
+
+    ``perfect`` hashes never collide, but can only be compared among the texts of one call.
+    """
     words = split_words(texts, NON_SPACE)
+    symbols = words.ids + 1 if perfect else words.vocabulary_hashes()[words.ids]
     # Padding after each text fills up the only shingle of a short one.
-    padded = np.insert(words.vocabulary_hashes()[words.ids], words.offsets[1:].repeat(width), 0)
-    hashes = np.zeros(len(padded) - width + 1, np.uint64)
-    for place in range(width):
-        hashes = mix(hashes + padded[place : place + len(hashes)])
+    padded = np.insert(symbols, words.offsets[1:].repeat(width), 0)
+    hashes = (_number_runs if perfect else _hash_runs)(padded, width)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     hashes = hashes[ranges(words.offsets[:-1] + width * np.arange(len(counts)), counts)]
     offsets = offsets_of(counts)
@@ -86,3 +88,20 @@ def band_keys(table: np.ndarray, bands: int) -> np.ndarray:
     for values in table.view(np.uint64).reshape(len(table), bands, -1).transpose(2, 0, 1):
         keys = mix(keys + values)
     return keys.view(np.int64)
+
+
+def _hash_runs(symbols: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(symbols) - width + 1, np.uint64)
+    for place in range(width):
+        hashes = mix(hashes + symbols[place : place + len(hashes)])
+    return hashes
+
+
+def _number_runs(symbols: np.ndarray, width: int) -> np.ndarray:
+    """Read each run as the digits of a number; before those overflow, renumber them densely."""
+    base, numbers = int(symbols.max()) + 1, np.zeros(len(symbols) - width + 1, np.int64)
+    for place in range(width):
+        if (int(numbers.max()) + 1) * base > 2**63:
+            numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+        numbers = numbers * base + symbols[place : place + len(numbers)]
+    return numbers

@@ -3,7 +3,8 @@
 The corpus is reduced to its distinct pre-tokens, each of which is merged once. Documents are then
 reduced to pre-token frequencies and joined with that table. The join is split: a bounded number of
 the commonest pre-tokens, which would be its hot keys and most of its rows, are looked up and summed
-where the text is read, and only the remaining frequencies are shuffled.
+where the text is read, and only the remaining frequencies are shuffled. A hot key among those, such
+as a long ruled line, is salted.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from chronomart.llm.arrays import owners_of, record_lists
 from chronomart.llm.bpe import pieces
 from chronomart.llm.shards import Columns, map_shards, map_texts, store, unpacked
 from chronomart.llm.vocabulary import Vocabulary
+from chronomart.operators.salting import Salting
 
 # The number and the length of the pre-tokens that are sent to every task: 16 MB at most.
 COMMON_PRE_TOKENS = 250_000
@@ -49,9 +51,11 @@ def count_tokens(
     repeated. ``common_pre_tokens`` changes the plan, never the result.
     """
     table = store(piece_counts(docs, vocabulary))
-    short = table.where(F.octet_length("pre_token") <= COMMON_BYTES)
-    top = short.orderBy(F.desc("occurrences")).limit(common_pre_tokens).toArrow()
+    is_short = F.octet_length("pre_token") <= COMMON_BYTES
+    top = table.where(is_short).orderBy(F.desc("occurrences")).limit(common_pre_tokens).toArrow()
     common = dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist()))
+    fewest = min(top["occurrences"].to_pylist(), default=float("inf"))
+    rest = table.where(~is_short | (F.col("occurrences") <= fewest))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     frequencies = map_texts(
@@ -63,8 +67,8 @@ def count_tokens(
     # Stored at once, the row numbers stay the same if a later task has to run again.
     rows = store(unpacked(frequencies).withColumn("number", F.monotonically_increasing_id()))
     others = (
-        rows.select("number", F.inline("others"))
-        .join(table, "pre_token")
+        Salting.of(rest.select("pre_token", "occurrences"))
+        .join(rows.select("number", F.inline("others")), rest, "pre_token")
         .groupBy("number")
         .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("other_tokens"))
     )

@@ -62,6 +62,12 @@ def test_a_failed_audit_widens_the_beam():
     assert beam > FIRST_BEAM and recall >= 0.99
 
 
+def test_a_vector_that_most_rows_copy_is_counted_when_it_is_salted(spark, hot):
+    vectors = np.array([[1.0, 0.0], [1.0, -0.0]] * 50 + [[1.0, 0.1], [0.0, 1.0]])
+    grouped = group_near_vectors(table(spark, enumerate(vectors.tolist())))
+    assert bag(grouped.drop("audited_recall")) == bag(brute_force(vectors))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 0.0])]

@@ -62,7 +62,7 @@ def hard_rows():
     return [*zip(rng.sample(range(-100, 800), len(texts)), texts), *ODD_ROWS, (None, base)]
 
 
-def test_groups_equal_brute_force(spark, hard_rows):
+def test_groups_equal_brute_force(spark, hard_rows, either_plan):
     assert bag(group_near_duplicates(corpus(spark, hard_rows))) == bag(brute_force(hard_rows))
 
 
@@ -96,6 +96,17 @@ def test_the_job_equals_brute_force(spark, medium_tables):
     assert bag(queries.near_duplicates(spark, medium_tables)) == bag(expected)
 
 
+def test_perfect_hashes_are_equal_exactly_for_equal_shingles():
+    # With this many words, the first of five would be shifted out of a 64-bit number.
+    vocabulary = " ".join(f"w{number}" for number in range(2**16 - 1))
+    texts = [vocabulary, "w9 w1 w2 w3 w4", "W0 w1 w2 w3 w4 w5", "w0 w1", "w0\tw1", "w0", "", None]
+    sets = shingle_sets(pa.array(texts), 5, perfect=True)
+    expected = [shingles(text) for text in texts]
+    assert sets.sizes.tolist() == [len(own) for own in expected]
+    for one, other in combinations(range(len(texts)), 2):
+        assert len(np.intersect1d(sets[one], sets[other])) == len(expected[one] & expected[other])
+
+
 def test_stopping_early_gives_the_signature_of_full_shuffles():
     rng, slots = random.Random(6), 16
     sets = shingle_sets(pa.array([prose(rng, words) for words in (1, 8, 40, 300)]), 5)

@@ -67,6 +67,13 @@ def test_removal_equals_brute_force(spark, window, crowded_segments):
     assert results(trimmed) == bag(brute_force(docs, window))
 
 
+def test_a_passage_in_most_documents_is_removed_when_its_anchors_are_salted(spark, hot):
+    rng = random.Random(4)
+    passage = prose(rng, 40)
+    docs = [(n, f"{prose(rng, 5)} {passage * bool(n % 4)} {prose(rng, 5)}") for n in range(120)]
+    assert results(remove_repeats(corpus(spark, docs))) == bag(brute_force(docs, 100))
+
+
 def test_odd_rows(spark):
     text = prose(random.Random(3), 40)
     size, whole = len(text), text.encode()

@@ -95,6 +95,13 @@ def test_counts_equal_the_library(spark, vocabulary, library, rows, common_pre_t
     )
 
 
+def test_a_long_ruled_line_in_every_document_is_counted(spark, vocabulary, library, hot):
+    rows = [(number, f"title {number}\n{'=' * 80}\n{'-' * number}") for number in range(90)]
+    assert bag(count_tokens(corpus(spark, rows), vocabulary)) == bag(
+        (doc_id, len(text), len(ids_of(library, text))) for doc_id, text in rows
+    )
+
+
 def test_each_pre_token_is_counted_once(spark, vocabulary):
     docs = corpus(spark, [(1, "The cat, the CAT."), (2, "the")])
     assert bag(piece_counts(docs, vocabulary)) == bag(
