@@ -16,7 +16,7 @@ class Limit:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Rows above which a key is too large for one task, and is cut into slices.
+# Rows above which a key is too large for one task, and is cut into slices or salted.
 HOT_KEY_ROWS = Limit("spark.chronomart.hotKeyRows", 500_000)
 
 # Versions on both sides of an interval join above which a key goes through the time grid. Below
