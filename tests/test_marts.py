@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart import Warehouse
+from chronomart import Warehouse, limits
 from chronomart.functions.times import utc
 from chronomart.plans import daily, marts
 from chronomart.plans.feeds import ASSIGNMENT_LOG, EMPLOYEE_DICT, FEEDS, STATUS_DICT, STATUS_LOG
@@ -17,7 +17,8 @@ from chronomart.queries.common import (
 )
 from chronomart.queries.reports import refresh_marts_incremental
 from chronomart.sources.scratch import new_folder
-from tests.support import assert_matches_sql, assert_rows, folders_read, table
+from chronomart.sources.upserts import PartitionedTable
+from tests.support import assert_matches_sql, assert_rows, folders_read, settings, table
 
 
 def copy_of(warehouse):
@@ -120,3 +121,18 @@ def test_incremental_refresh_leaves_unaffected_months_in_place(spark, warehouse)
         assert set() < before[report].within([month]).paths.keys() <= after[report].paths.keys()
     assert not read & before["daily_facts"].within([202402]).paths.keys()
     assert_equals_full_refresh(warehouse, moment)
+
+
+def test_refreshes_after_large_loads_compare_no_rows_and_file_past_days_by_month(
+    spark, refreshed, hostile_tables, monkeypatch
+):
+    warehouse, logs = copy_of(refreshed), read_logs(spark, hostile_tables)
+    monkeypatch.delattr(PartitionedTable, "exchange")
+    early = F.xxhash64("updated_dttm") % 3 != 0
+    for arrived, moment in (early, NEXT_LOAD - timedelta(days=9)), (F.lit(True), NEXT_LOAD):
+        warehouse.load({feed: log.where(arrived) for feed, log in logs.items()}, moment)
+        with settings(spark, {limits.BULK_KEYS.name: "0"}):
+            marts.refresh_marts_incremental(warehouse, moment)
+    partitions = set(warehouse.snapshot().tables["daily_facts"].paths.values())
+    assert {202503, 202504, 20250421, 20250430} <= partitions and 20250315 not in partitions
+    assert_equals_full_refresh(warehouse, NEXT_LOAD)
