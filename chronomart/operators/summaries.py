@@ -50,7 +50,12 @@ def state_metrics(
 
 
 def group_profile(
-    member: str, flag: str, measure: str, share_of: str | None = None, weight: str | None = None
+    member: str,
+    flag: str,
+    measure: str,
+    share_of: str | None = None,
+    weight: str | None = None,
+    once: str | None = None,
 ) -> list[Column]:
     """Aggregates that describe who is in a group. ``weight`` counts rows tallied beforehand.
 
@@ -58,6 +63,9 @@ def group_profile(
     number of rows with the flag set, over those where ``share_of`` (by default the flag) is known,
     and ``other_share`` the rest; both are null if the flag is never known. ``lowest``, ``highest``
     and ``mean`` describe the measure.
+
+    ``once`` names a flag that is set on just one row of each member in a group. With it, the
+    members are counted without being shuffled.
     """
     rows = F.col(weight) if weight else F.lit(1)
 
@@ -66,8 +74,9 @@ def group_profile(
 
     share = rounded_ratio(rows_with(F.col(flag)), rows_with(F.isnotnull(share_of or flag)))
     share = F.when(F.count(flag) > 0, share)
+    members = F.count(F.when(F.col(once), F.col(member))) if once else F.count_distinct(member)
     return [
-        F.count_distinct(member).alias("members"),
+        members.alias("members"),
         rows_with(F.isnotnull(member)).alias("member_rows"),
         share.alias("flag_share"),
         complement(share).alias("other_share"),

@@ -10,7 +10,7 @@ The reports only need tallies of the facts. ``FactTallies`` takes these from sto
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,6 +140,19 @@ class Tallies(ABC):
     def times(self, bound: str) -> DataFrame:
         """The values of a bound that fall on the day, with their numbers of ``facts``."""
 
+    @cached_property
+    def staff_days(self) -> DataFrame:
+        """``staff``, computed once, with what its readers would otherwise each shuffle it for.
+
+        ``once`` marks one row per employee and day, and ``votes`` are their facts as a known one.
+        """
+        own_day = Window.partitionBy("employee_id", "date_id").orderBy(KNOWN_ID)
+        whole = own_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        once = F.row_number().over(own_day) == 1
+        votes = F.sum(F.when(filled(KNOWN_ID), F.col("facts"))).over(whole)
+        staff = self.staff().select("date_id", *STAFF_TRAITS, "facts", "earliest")
+        return materialize(staff.withColumns({"once": once, "votes": votes}))
+
     def summary(self, modes: Sequence[str]) -> DataFrame:
         """Each day's first start, its last end and the chosen ``MODES``."""
         finders = {STATUS_MODES: self._status_modes, STAFF_MODES: self._staff_modes}
@@ -151,9 +164,19 @@ class Tallies(ABC):
         return group_modes(self.statuses(), ["date_id"], dict(zip(STATUS_MODES, modes)), "facts")
 
     def _staff_modes(self) -> DataFrame:
-        staff = self.staff().withColumn("ages", age_group("age_num"))
-        modes = (Mode("ages", "earliest"), Mode(KNOWN_ID, "earliest", shown="employee_name"))
-        return group_modes(staff, ["date_id"], dict(zip(STAFF_MODES, modes)), "facts")
+        """Only a day's busiest employees can win, or else all the unknown ones together."""
+        staff, (age_mode, employee_mode) = self.staff_days, STAFF_MODES
+        ages = staff.groupBy("date_id", age_group("age_num").alias("ages")).agg(
+            F.sum("facts").alias("facts"), F.min("earliest").alias("earliest")
+        )
+        most = F.broadcast(staff.groupBy("date_id").agg(F.max("votes").alias("most")))
+        may_win = ~filled(KNOWN_ID) | (F.col("votes") == F.col("most"))
+        leaders = staff.join(most, "date_id").where(may_win)
+        busiest = Mode(KNOWN_ID, "earliest", shown="employee_name")
+        return _per_day(
+            group_modes(ages, ["date_id"], {age_mode: Mode("ages", "earliest")}, "facts"),
+            group_modes(leaders, ["date_id"], {employee_mode: busiest}, "facts"),
+        )
 
     def _working_hours(self) -> DataFrame:
         """There are only a few hour bands, so each gets aggregates of its own in a single pass."""
@@ -308,8 +331,8 @@ def daily_order_stats(tallies: Tallies) -> DataFrame:
 def daily_staff_stats(tallies: Tallies) -> DataFrame:
     """Per day: the employees in play, their sex and age, and when work began and ended."""
     described = ("employee_id", "sex_flg", "age_num")
-    aggregates = group_profile(*described, share_of="employee_id", weight="facts")
-    profile = tallies.staff().groupBy("date_id").agg(*aggregates)
+    aggregates = group_profile(*described, share_of="employee_id", weight="facts", once="once")
+    profile = tallies.staff_days.groupBy("date_id").agg(*aggregates)
     return _per_day(profile, tallies.summary(STAFF_MODES + HOUR_MODES)).select(
         "date_id",
         *EXTREMES,
