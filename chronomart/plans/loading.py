@@ -2,9 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,10 +156,13 @@ def _merge_log(
         untouched = revision.reach.outside(stored)
         return untouched if before.is_partitioned else mark_lined_up(untouched, spec)
 
-    merge = partial(table.apply_merge, revision.revised, others)
     if (totals := logs.known_findings(transaction, feed)) is None:
-        return merge()
-    carry = partial(logs.carry_findings, feed, totals, revision)
-    outcome, totals = run_together(transaction.spark, merge, carry)
+        return table.apply_merge(revision.revised, others)
+
+    def carry(revised: DataFrame) -> None:
+        nonlocal totals
+        totals = logs.carry_findings(feed, totals, replace(revision, revised=revised))
+
+    outcome = table.apply_merge(revision.revised, others, alongside=carry)
     logs.remember_findings(transaction, feed, totals)
     return outcome

@@ -6,6 +6,7 @@ A partition that only gains rows is appended to. One that loses a row is written
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from chronomart.operators.copies import repeat_rows
 from chronomart.operators.history import ADDED, ENDED, KEPT
 from chronomart.operators.joins import SURPLUS, join_null_safe, row_surplus, union_all
 from chronomart.operators.reach import Reach
+from chronomart.session import run_together
 from chronomart.sources.scratch import materialize, materialize_measured
 from chronomart.sources.store import PARTITION_COLUMN, Folders, Transaction, partition_id
 from chronomart.spec import CHANGE
@@ -140,20 +142,35 @@ class PartitionedTable:
         return self._read(folders).withColumn(_FILED_IN, partition_id(self.partition))
 
     def apply_merge(
-        self, merged: DataFrame, others: Filter | None
+        self,
+        merged: DataFrame,
+        others: Filter | None,
+        alongside: Callable[[DataFrame], object] | None = None,
     ) -> tuple[MergeCounts, DataFrame]:
         """Store a merge's marked versions; ``others`` picks the stored rows that it left out.
 
         Returns the counts, and the versions that were added, as written. A table that is not filed
-        yet, such as an adopted history, is written again whole.
+        yet, such as an adopted history, is written again whole. ``alongside`` gets the marked
+        versions while they are being stored, so that they are computed only once.
         """
-        change, current = F.col(CHANGE), self.transaction.tables[self.name]
-        planned = {"found": F.count_if(change == ADDED), "closed": F.count_if(change == ENDED)}
-        rewritten, plan = current, None
+        current, plan = self.transaction.tables[self.name], None
         if current.paths and current.is_partitioned:
-            leaves = (change == ENDED) | (F.col(_FILED_IN) != partition_id(self.partition))
+            leaves = (F.col(CHANGE) == ENDED) | (F.col(_FILED_IN) != partition_id(self.partition))
             left = F.collect_set(F.when(leaves, F.col(_FILED_IN)))
-            merged, plan = materialize_measured(merged, left=left, **planned)
+            merged, plan = materialize_measured(merged, left=left, **_planned_counts())
+        elif alongside:
+            merged = materialize(merged)
+        store = partial(self._store_merge, merged, others, plan)
+        if alongside is None:
+            return store()
+        return run_together(self.transaction.spark, store, partial(alongside, merged))[0]
+
+    def _store_merge(
+        self, merged: DataFrame, others: Filter | None, plan: dict[str, Any] | None
+    ) -> tuple[MergeCounts, DataFrame]:
+        change, current = F.col(CHANGE), self.transaction.tables[self.name]
+        rewritten = current
+        if plan:
             if not plan["found"] and not plan["left"]:
                 return MergeCounts(), self._read(Folders(current.schema))
             rewritten = self._with_cluttered(current, plan["left"])
@@ -163,7 +180,7 @@ class PartitionedTable:
         rows, old = merged.drop(_FILED_IN), self._read(rewritten)
         if others and rewritten.paths:
             rows = union_all([rows, others(old).withColumn(CHANGE, F.lit(KEPT))])
-        fresh, written = self._write(rows, **planned)
+        fresh, written = self._write(rows, **_planned_counts())
         self.transaction.tables[self.name] = current - rewritten + fresh
 
         plan, new = plan or written, self._read(fresh)
@@ -203,3 +220,8 @@ class PartitionedTable:
         numbered = rows.withColumn(PARTITION_COLUMN, partition_id(self.partition))
         gathered = numbered.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
         return self.transaction.write(self.name, gathered, self.partition, **metrics)
+
+
+def _planned_counts() -> dict[str, Column]:
+    change = F.col(CHANGE)
+    return {"found": F.count_if(change == ADDED), "closed": F.count_if(change == ENDED)}

@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from chronomart import limits
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.overlap import overlap_join
+from chronomart.operators.quality import count_findings
 from chronomart.operators.temporal import expand_to_days, point_in_time_join
 from chronomart.queries import accounts, change_data, checks, histories, rates, status_flow
+from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import read_table
 from tests.support import OPEN, T0, plan_of, settings
 
@@ -101,3 +104,11 @@ def test_the_busiest_employee_is_split_when_the_dictionary_is_too_large_to_broad
     with settings(spark, SKEW_SENSITIVE):
         joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_findings_are_counted_without_shuffling_every_start_again(spark, small_tables):
+    history = read_table(spark, small_tables, "status_hist").withColumn("order_id", F.lit(1))
+    with settings(spark, {limits.HOT_KEY_ROWS.name: "500"}):
+        plan = plan_of(count_findings(materialize(history), ["order_id"]))
+    assert "_slice" in plan
+    assert not re.search(r"hashpartitioning\(order_id#\w+, valid_from_dttm#\d+, \d+\)", plan)
