@@ -2,19 +2,22 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart import limits
+from chronomart.operators import cdc
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.overlap import overlap_join
 from chronomart.operators.quality import count_findings
 from chronomart.operators.temporal import expand_to_days, point_in_time_join
+from chronomart.plans.feeds import STATUS_LOG
 from chronomart.queries import accounts, change_data, checks, histories, rates, status_flow
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import read_table
-from tests.support import OPEN, T0, plan_of, settings
+from tests.support import OPEN, T0, assert_rows, at, plan_of, settings, table
 
 SKEW_SENSITIVE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -112,3 +115,12 @@ def test_findings_are_counted_without_shuffling_every_start_again(spark, small_t
         plan = plan_of(count_findings(materialize(history), ["order_id"]))
     assert "_slice" in plan
     assert not re.search(r"hashpartitioning\(order_id#\w+, valid_from_dttm#\d+, \d+\)", plan)
+
+
+def test_events_newer_than_the_history_are_not_joined_with_it(spark):
+    history = table(spark, "status_hist", [(1, 10, at(5), OPEN, False, None, "old")])
+    late, loaded, newer = ((1, 10, T0, "U", at(second)) for second in (4, 5, 6))
+    log = table(spark, "status_log", [late, loaded, newer] * 2)
+    with patch.object(cdc, "join_null_safe", wraps=join_null_safe) as join:
+        assert_rows(cdc.cdc_increment(log, history, STATUS_LOG.spec), [late, newer])
+    assert_rows(join.call_args.args[0].select("updated_dttm").distinct(), [(at(4),), (at(5),)])
