@@ -15,6 +15,7 @@ from chronomart.functions import csv_dialect
 from chronomart.functions.ordering import filled
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.split_window import SplitWindow
+from chronomart.session import wide_task_count
 from chronomart.sources.scratch import materialize, materialize_measured, observe
 
 # The column that orders the records of a file.
@@ -60,11 +61,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.struct(block, F.monotonically_increasing_id().alias("line")).alias(POSITION),
         F.col("value").alias("record_text"),
     )
+    # Spark starts a task for every few dozen files, however small, and each would write its own.
+    lines = lines.coalesce(wide_task_count(spark))
     records, text = lines, F.col("record_text")
     folded_files, found = materialize_measured(
         lines.where(csv_dialect.quote_count(text) % 2 == 1).select("file_name").distinct()
     )
     if found["rows"]:
+        lines = materialize(lines)
         folded = materialize(lines.join(folded_files, "file_name", "left_semi"))
         records = lines.join(folded_files, "file_name", "left_anti").unionByName(_unfold(folded))
     without_return = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")

@@ -1,7 +1,9 @@
 """Archived records as files. The awkward records are made up for these tests."""
 
+from chronomart.session import wide_task_count
+from chronomart.sources.csv_files import csv_import
 from chronomart.streaming import replay
-from tests.support import table
+from tests.support import assert_rows, table
 
 RECORDS = "file_name string, record_no bigint, record_text string"
 
@@ -14,3 +16,12 @@ def test_small_files_share_a_folder_and_all_keep_their_bytes(spark, tmp_path, mo
     (shared,) = {file.parent for file in folder.glob("*/*.txt")}
     assert sorted(file.read_bytes() for file in shared.glob("*.txt")) == [b"\n", b"x\ny\r\r\n"]
     assert [file.read_text() for file in folder.glob("*/*/*.txt")] == [f"w\n{'z' * 30}\n"]
+
+
+def test_many_small_files_are_parsed_by_few_tasks_and_judged_one_by_one(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n{'x' if number == 7 else -number}\n")
+    delivery = csv_import(spark, str(tmp_path), "n int")
+    assert len(delivery.accepted.inputFiles()) <= 2 * wide_task_count(spark)
+    assert delivery.accepted.count() == 2 * 399
+    assert_rows(delivery.rejected.select("record_no", "problem"), [(2, "bad n")])
