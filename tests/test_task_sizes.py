@@ -5,7 +5,9 @@ import re
 import pytest
 
 from chronomart import limits
+from chronomart.plans import forecasts
 from chronomart.queries import expected_sql, streams
+from chronomart.sources.tables import read_table
 from chronomart.sources.upserts import PartitionedTable
 from tests.support import assert_matches_sql, plan_of, settings
 
@@ -34,3 +36,8 @@ def test_a_large_batch_rebuilds_the_timeline_in_small_tasks(spark, small_tables,
     monkeypatch.delattr(PartitionedTable, "exchange")
     timeline = streams.stream_order_timeline(spark, small_tables)
     assert_matches_sql(timeline, small_tables, expected_sql("stream_order_timeline"))
+
+
+def test_training_examples_are_lined_up_in_small_tasks(spark, small_tables):
+    examples = forecasts.status_examples(read_table(spark, small_tables, "status_log"))
+    assert_small_tasks(examples, examples.count())
