@@ -6,10 +6,10 @@ import pytest
 
 from chronomart import limits
 from chronomart.plans import forecasts
-from chronomart.queries import expected_sql, streams
+from chronomart.queries import expected_sql, status_flow, streams
 from chronomart.sources.tables import read_table
 from chronomart.sources.upserts import PartitionedTable
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings
 
 TASK_ROWS = 200
 
@@ -41,3 +41,9 @@ def test_a_large_batch_rebuilds_the_timeline_in_small_tasks(spark, small_tables,
 def test_training_examples_are_lined_up_in_small_tasks(spark, small_tables):
     examples = forecasts.status_examples(read_table(spark, small_tables, "status_log"))
     assert_small_tasks(examples, examples.count())
+
+
+def test_predicted_waiting_times_do_not_depend_on_the_size_of_tasks(spark, small_tables):
+    with settings(spark, {limits.TASK_ROWS.name: str(limits.TASK_ROWS.default)}):
+        expected = status_flow.status_duration_model(spark, small_tables)
+    assert_rows(status_flow.status_duration_model(spark, small_tables), expected)
