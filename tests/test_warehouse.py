@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +209,10 @@ def test_a_new_source_table_needs_only_a_description(spark, warehouse):
         warehouse.load({prices: log}, NEXT_LOAD, route="csv")
     history = warehouse.history(prices).select("price", "valid_to_dttm", "src_name")
     assert_rows(history, [(1.5, at(59), "shops"), (2.5, OPEN, "shops")])
+
+
+def test_a_staged_row_takes_less_room_than_the_text_of_its_fingerprint(spark, warehouse):
+    rows = [(order, 10, at(0), "U", at(order)) for order in range(20_000)]
+    warehouse.load({STATUS_LOG: table(spark, "status_log", rows)}, NEXT_LOAD, route="csv")
+    stored = map(urlparse, warehouse.read(STATUS_LOG.stage).inputFiles())
+    assert sum(Path(file.path).stat().st_size for file in stored) < 64 * len(rows)
