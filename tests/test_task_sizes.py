@@ -6,7 +6,7 @@ import pytest
 
 from chronomart import limits
 from chronomart.plans import forecasts
-from chronomart.queries import expected_sql, status_flow, streams
+from chronomart.queries import expected_sql, histories, status_flow, streams
 from chronomart.sources.tables import read_table
 from chronomart.sources.upserts import PartitionedTable
 from tests.support import assert_matches_sql, assert_rows, plan_of, settings
@@ -47,3 +47,9 @@ def test_predicted_waiting_times_do_not_depend_on_the_size_of_tasks(spark, small
     with settings(spark, {limits.TASK_ROWS.name: str(limits.TASK_ROWS.default)}):
         expected = status_flow.status_duration_model(spark, small_tables)
     assert_rows(status_flow.status_duration_model(spark, small_tables), expected)
+
+
+def test_a_first_history_is_built_in_small_tasks(spark, small_tables):
+    job = histories.scd2_from_cdc(spark, small_tables)
+    assert_small_tasks(job, read_table(spark, small_tables, "status_log").dropna().count())
+    assert_matches_sql(job, small_tables, expected_sql("scd2_from_cdc"))
