@@ -112,16 +112,22 @@ def scd2_merge_cdc(
     return union_all([revision.revised, untouched])
 
 
-def mark_lined_up(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Set ``LINED_UP`` on the versions of the keys whose line-up has no fault and ends open."""
+def mark_lined_up(
+    history: DataFrame, spec: HistorySpec, whole: DataFrame | None = None
+) -> DataFrame:
+    """Set ``LINED_UP`` on the versions of the keys whose line-up has no fault and ends open.
+
+    The search takes several scans. If ``history`` is picked from a stored table, they go over that
+    ``whole`` table instead, so that the picking is done once.
+    """
     start, end = spec.validity.start, spec.validity.end
-    bounds = history.select(*spec.keys, start, end)
+    bounds = (history if whole is None else whole).select(*spec.keys, start, end)
     window = SplitWindow.fit(bounds, spec.keys, [start, end])
     meets = F.col(end).eqNullSafe(spec.validity.end_before(F.col("_next")[start]))
-    faults = window.with_next(bounds, "_next", [start]).where(~meets | F.col(start).isNull())
-    faulty = faults.select(*spec.keys, F.lit(False).alias(LINED_UP)).distinct()
-    marked = join_null_safe(history.drop(LINED_UP), faulty, spec.keys, "left")
-    return marked.fillna({LINED_UP: True})
+    lined_up = window.with_next(window.deal(bounds), "_next", [start])
+    faulty = Reach.of(lined_up.where(~meets | F.col(start).isNull()), spec.keys)
+    marks = faulty.groups.withColumn(LINED_UP, F.lit(False))
+    return join_null_safe(history.drop(LINED_UP), marks, spec.keys, "left").fillna({LINED_UP: True})
 
 
 def scd2_close_missing(

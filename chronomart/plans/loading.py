@@ -154,7 +154,7 @@ def _merge_log(
 
     def others(stored: DataFrame) -> DataFrame:
         untouched = revision.reach.outside(stored)
-        return untouched if before.is_partitioned else mark_lined_up(untouched, spec)
+        return untouched if before.is_partitioned else mark_lined_up(untouched, spec, stored)
 
     if (totals := logs.known_findings(transaction, feed)) is None:
         return table.apply_merge(revision.revised, others)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart import limits
 from chronomart.operators import cdc
+from chronomart.operators.history import mark_lined_up
 from chronomart.operators.joins import join_null_safe
 from chronomart.operators.overlap import overlap_join
 from chronomart.operators.quality import count_findings
@@ -124,3 +125,12 @@ def test_events_newer_than_the_history_are_not_joined_with_it(spark):
     with patch.object(cdc, "join_null_safe", wraps=join_null_safe) as join:
         assert_rows(cdc.cdc_increment(log, history, STATUS_LOG.spec), [late, newer])
     assert_rows(join.call_args.args[0].select("updated_dttm").distinct(), [(at(4),), (at(5),)])
+
+
+def test_a_history_is_not_shuffled_to_mark_its_few_faulty_keys(spark):
+    versions = [(1, at(0), at(4)), (1, at(5), OPEN), (2, at(0), at(3)), (None, at(0), at(3))]
+    rows = [(key, 10, start, end, False, None, "old") for key, start, end in versions]
+    marked = mark_lined_up(table(spark, "status_hist", rows), STATUS_LOG.spec)
+    assert ") Exchange" not in plan_of(marked)
+    expected = [(1, True), (1, True), (2, False), (None, False)]
+    assert_rows(marked.select("order_id", "lined_up"), expected)
