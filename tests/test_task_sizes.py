@@ -6,7 +6,7 @@ import pytest
 
 from chronomart import limits
 from chronomart.plans import forecasts
-from chronomart.queries import change_data, expected_sql, histories, status_flow, streams
+from chronomart.queries import change_data, checks, expected_sql, histories, status_flow, streams
 from chronomart.sources.tables import read_table
 from chronomart.sources.upserts import PartitionedTable
 from tests.support import assert_matches_sql, assert_rows, plan_of, settings
@@ -59,3 +59,9 @@ def test_assignees_are_looked_up_in_small_tasks(spark, small_tables):
     job = change_data.change_assignee_lookup(spark, small_tables)
     assert_small_tasks(job, read_table(spark, small_tables, "status_log").dropna().count())
     assert_matches_sql(job, small_tables, expected_sql("change_assignee_lookup"))
+
+
+def test_the_log_sequence_is_checked_in_small_tasks(spark, small_tables):
+    job = checks.check_log_sequence(spark, small_tables)
+    assert_small_tasks(job, read_table(spark, small_tables, "status_log").dropna().count())
+    assert_matches_sql(job, small_tables, expected_sql("check_log_sequence"))
