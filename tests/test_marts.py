@@ -136,3 +136,9 @@ def test_refreshes_after_large_loads_compare_no_rows_and_file_past_days_by_month
     partitions = set(warehouse.snapshot().tables["daily_facts"].paths.values())
     assert {202503, 202504, 20250421, 20250430} <= partitions and 20250315 not in partitions
     assert_equals_full_refresh(warehouse, NEXT_LOAD)
+
+
+def test_no_table_with_a_row_per_employee_and_day_is_stored_beside_the_facts(refreshed):
+    tables = refreshed.snapshot().tables
+    grain = {"date_id", "employee_id"}
+    assert [name for name in tables if grain <= {*tables[name].schema.names}] == ["daily_facts"]
