@@ -55,3 +55,10 @@ def test_next_statuses_are_predicted_in_small_tasks(spark, piled_tables):
         job = status_flow.next_status_model(spark, piled_tables, at(CUTOFF))
     assert_small_tasks(stored.call_args.args[0])
     assert_rows(job.drop("order_id", "updated_dttm"), [(10, 20, 20, 1.0), (20, 30, 30, 1.0)] * 100)
+
+
+def test_waiting_times_are_predicted_in_small_tasks(spark, piled_tables):
+    with patch.object(forecasts, "materialize", wraps=forecasts.materialize) as stored:
+        job = status_flow.status_duration_model(spark, piled_tables, at(CUTOFF))
+    assert_small_tasks(stored.call_args.args[0])
+    assert_rows(job.drop("order_id", "updated_dttm"), [(10, 60, 60.0), (20, 120, 120.0)] * 100)
