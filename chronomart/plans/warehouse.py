@@ -88,7 +88,7 @@ class Warehouse(Store):
         """Stage and merge one or more feeds side by side, and publish them with their log rows.
 
         On the ``csv`` route, tables travel through exported files, as they do between systems that
-        share no database. Both routes give the same histories.
+        share no database. The files are gzipped. Both routes give the same histories.
         """
         with self.transaction() as transaction:
             tasks = _load_feeds(transaction, sources, load_time, route)
@@ -164,7 +164,7 @@ def _load_feeds(
 
     def load(feed: Feed, source: Source) -> tuple[Source, TaskResult]:
         if route == "csv" and isinstance(source, DataFrame):
-            folder, _ = _export(transaction, feed, source)
+            folder, _ = _export(transaction, feed, source, compressed=True)
             source = csv_import(transaction.spark, folder, feed.record_schema())
         return source, loading.load_feed(transaction, feed, source, load_time)
 
@@ -174,8 +174,10 @@ def _load_feeds(
     return [task for _, task in outcomes]
 
 
-def _export(transaction: Transaction, feed: Feed, rows: DataFrame) -> tuple[str, int]:
+def _export(
+    transaction: Transaction, feed: Feed, rows: DataFrame, compressed: bool = False
+) -> tuple[str, int]:
     folder = transaction.new_folder(f"export_{feed.name}")
-    records = csv_export(rows.select(*feed.source_columns), folder)
+    records = csv_export(rows.select(*feed.source_columns), folder, compressed)
     log.info("%s: %d records exported to %s", feed.name, records, folder)
     return folder, records

@@ -22,6 +22,9 @@ from chronomart.sources.scratch import materialize, materialize_measured, observ
 POSITION = "file_position"
 RECORD_COLUMNS = ("file_name", POSITION, "record_text")
 
+# A compressed file is read by a single task, so an export starts a new one after so many records.
+RECORDS_PER_COMPRESSED_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -38,10 +41,16 @@ class Delivery:
     bad_records: int
 
 
-def csv_export(df: DataFrame, path: str) -> int:
-    """Write a table to a new folder of headerless UTF-8 files and return the number of records."""
+def csv_export(df: DataFrame, path: str, compressed: bool = False) -> int:
+    """Write a table to a new folder of headerless UTF-8 files and return the number of records.
+
+    ``compressed`` files hold the same text in gzip, and ``csv_import`` reads them like plain ones.
+    """
     records, observation = observe(df.select(csv_dialect.format_record(df.schema)))
-    records.write.text(path, lineSep="\n")
+    writer = records.write
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_COMPRESSED_FILE)
+    writer.text(path, lineSep="\n")
     return observation.get["rows"]
 
 
