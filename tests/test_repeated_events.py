@@ -8,9 +8,9 @@ import pytest
 
 from chronomart import limits
 from chronomart.plans import forecasts
-from chronomart.queries import status_flow
+from chronomart.queries import expected_sql, histories, status_flow
 from chronomart.sources.tables import SCHEMAS, table_path
-from tests.support import arrow_table, assert_rows, at, plan_of, settings
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, plan_of, settings
 
 TASK_ROWS = 100
 ORDERS = range(300)
@@ -62,3 +62,9 @@ def test_waiting_times_are_predicted_in_small_tasks(spark, piled_tables):
         job = status_flow.status_duration_model(spark, piled_tables, at(CUTOFF))
     assert_small_tasks(stored.call_args.args[0])
     assert_rows(job.drop("order_id", "updated_dttm"), [(10, 60, 60.0), (20, 120, 120.0)] * 100)
+
+
+def test_a_first_history_is_built_in_small_tasks(spark, piled_tables):
+    job = histories.scd2_from_cdc(spark, piled_tables)
+    assert_small_tasks(job)
+    assert_matches_sql(job, piled_tables, expected_sql("scd2_from_cdc"))
