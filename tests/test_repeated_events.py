@@ -8,7 +8,7 @@ import pytest
 
 from chronomart import limits
 from chronomart.plans import forecasts
-from chronomart.queries import change_data, expected_sql, histories, status_flow
+from chronomart.queries import change_data, checks, expected_sql, histories, status_flow
 from chronomart.sources.tables import SCHEMAS, table_path
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, plan_of, settings
 
@@ -74,3 +74,9 @@ def test_assignees_are_looked_up_in_small_tasks(spark, piled_tables):
     job = change_data.change_assignee_lookup(spark, piled_tables)
     assert_small_tasks(job)
     assert_matches_sql(job, piled_tables, expected_sql("change_assignee_lookup"))
+
+
+def test_the_log_sequence_is_checked_in_small_tasks(spark, piled_tables):
+    job = checks.check_log_sequence(spark, piled_tables)
+    assert_small_tasks(job)
+    assert_matches_sql(job, piled_tables, expected_sql("check_log_sequence"))
