@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.ordering import filled
 from chronomart.functions.times import inclusive_range, utc
-from chronomart.operators.copies import spread
+from chronomart.operators.copies import spread, spread_by
 from chronomart.operators.joins import join_null_safe, union_all
 from chronomart.operators.overlap import Bounds, crowded_keys, overlap_join
 from chronomart.operators.split_window import SplitWindow
-from chronomart.session import wide_task_count
 from chronomart.spec import CLOSED, Validity
 
 Moment = datetime | date | str
@@ -158,8 +157,7 @@ def _spread_with_carry_over(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     crowded = crowded_keys(dated, dated, keys)
     ordinary = crowded.outside(dated) if crowded else dated
-    by_key = ordinary.repartition(wide_task_count(dated.sparkSession), *keys)
-    parts = [_with_carry_over(by_key, keys)]
+    parts = [_with_carry_over(spread_by(ordinary, keys, dated.count()), keys)]
     if crowded:
         versions, span = crowded.inside(dated), [*keys, "_first_day", "_last_day"]
         spans = _with_carry_over(versions.select(*span).distinct(), keys)

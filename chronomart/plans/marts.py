@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import date_id, instant, month_id, utc, utc_date
+from chronomart.operators.copies import spread_by
 from chronomart.operators.joins import differing_rows, union_all
+from chronomart.operators.overlap import crowded_keys
 from chronomart.operators.reach import Reach
 from chronomart.plans import daily, reports
 from chronomart.plans.feeds import FEEDS, Feed, Histories
@@ -105,7 +107,7 @@ def _refresh(transaction: Transaction, scope: "_Everything | _ChangesSince") ->
         scope.store_orders("order_state", state, _month_of(CLOSED.start))
 
     def order_stats(staffed: DataFrame) -> None:
-        stats = reports.order_stats(staffed, moment)
+        stats = union_all(reports.order_stats(part, moment) for part in _by_order(staffed))
         scope.store_orders("order_stats", stats, _month_of("start_dttm"))
 
     def joined_reports() -> None:
@@ -231,6 +233,18 @@ class _ChangesSince:
         return union_all([loaded, now.read(spark).where(began | ended)]).select(*feed.spec.keys)
 
 
+def _by_order(staffed: DataFrame) -> list[DataFrame]:
+    """The versions of ordinary orders dealt out by order, and those of crowded orders as they are.
+
+    An order's few versions are smaller than their partial aggregates, which are shuffled twice.
+    Only for a crowded order does it pay to aggregate first.
+    """
+    keys, rows = ["order_id"], staffed.count()
+    if (crowded := crowded_keys(staffed, staffed, keys)) is None:
+        return [spread_by(staffed, keys, rows)]
+    return [spread_by(crowded.outside(staffed), keys, rows), crowded.inside(staffed)]
+
+
 def _store_daily_reports(transaction: Transaction, facts: DataFrame, kept: Column | None) -> None:
     """Derive both daily reports and the modes, keeping the stored days that meet ``kept``."""
     tallies = daily.FactTallies(facts)
