@@ -53,10 +53,13 @@ def scd2_from_cdc(
     too, flagged and stamped with the load time. Of several events in one second, all but the last
     end before they start; they stay, so that a reload recognises them.
     """
-    versions = _open_versions(timed_events(log, spec), spec, load_time, source_name)
-    window = SplitWindow.fit(versions, spec.keys, _version_order(spec, F.lit(False)))
-    chained = _chain(window.distinct(versions), spec, window)
-    return chained.select(*versions.columns, F.lit(True).alias(LINED_UP))
+    events = timed_events(log, spec)
+    order = [spec.changed_at, operation_rank(spec.operation), *spec.attributes]
+    window = SplitWindow.fit(events, spec.keys, [*order, spec.operation, spec.created_at])
+    # Events are narrower than their versions, and a task may hold all that it sends to a shuffle.
+    lined_up = window.with_next(window.distinct(events), "_next", [spec.changed_at])
+    end = spec.validity.end_before(F.col("_next")[spec.changed_at])
+    return _versions(lined_up, spec, load_time, source_name, end).withColumn(LINED_UP, F.lit(True))
 
 
 def scd2_revise_cdc(
@@ -86,7 +89,7 @@ def scd2_revise_cdc(
     increment = materialize(cdc_increment(log, nearby, spec, rule))
     reach = reach_of(increment)
 
-    added = _open_versions(increment, spec, load_time, source_name)
+    added = _versions(increment, spec, load_time, source_name, validity.literal(validity.open_end))
     stored = nearby.withColumn("_stored", F.struct(validity.end))
     keeps_its_place = filled("_stored") if rule == "stored_first" else F.col(EVENT).isNull()
     order = _version_order(spec, keeps_its_place)
@@ -241,14 +244,14 @@ def repair_history(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, Da
     return _chain(kept, spec, window), taken_out
 
 
-def _open_versions(
-    events: DataFrame, spec: HistorySpec, load_time: datetime, source_name: str | None
+def _versions(
+    events: DataFrame, spec: HistorySpec, load_time: datetime, source_name: str | None, end: Column
 ) -> DataFrame:
     validity = spec.validity
     return events.select(
         *spec.row_columns,
         F.col(spec.changed_at).alias(validity.start),
-        validity.literal(validity.open_end).alias(validity.end),
+        end.alias(validity.end),
         is_delete(spec).alias(spec.deleted_flag),
         F.when(is_delete(spec), validity.literal(load_time)).alias(spec.deleted_at),
         F.lit(source_name).cast("string").alias(spec.source),

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart import limits
+from chronomart.operators.history import scd2_from_cdc
+from chronomart.plans.feeds import STATUS_LOG
 from chronomart.plans.forecasts import status_examples
-from tests.support import T0, assert_rows, at, plan_of, settings, table
+from tests.support import OPEN, T0, assert_rows, at, plan_of, settings, table
 
 TASK_ROWS = 200
 EVENTS = range(2000)
@@ -31,3 +33,16 @@ def test_the_events_of_a_hot_order_are_sorted_once_for_both_neighbours(spark):
         for n, pace in enumerate(paces)
     ]
     assert_rows(examples, expected)
+
+
+def test_a_first_history_shuffles_events_and_not_their_wider_versions(spark):
+    updates = [(1, 10, T0, "U", at(2 * n)) for n in EVENTS]
+    deleted = at(2 * len(EVENTS))
+    log = table(spark, "status_log", [*updates, (1, 10, T0, "D", deleted)])
+    versions = scd2_from_cdc(log, STATUS_LOG.spec, T0)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(versions))
+    assert shuffled
+    assert not any("deleted_" in columns for columns in shuffled)
+    expected = [(1, 10, at(2 * n), at(2 * n + 1), False, None, None) for n in EVENTS]
+    tombstone = (1, 10, deleted, OPEN, True, T0, None)
+    assert_rows(versions.select(*STATUS_LOG.spec.history_columns), [*expected, tombstone])
