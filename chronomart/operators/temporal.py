@@ -100,7 +100,8 @@ def asof_join(
     change = F.struct(time, *details).alias("_change")
     both = union_all([probes, changes.where(filled(*on, time)).select(*on, time, change)])
     is_probe = F.col("_change").isNull()
-    window = SplitWindow.fit(both, on, [time, is_probe])
+    # The other columns break ties, so that a hot key can be cut even within one instant.
+    window = SplitWindow.fit(both, on, [time, is_probe, *both.drop(*on, time).columns])
     found = window.with_running(window.distinct(both), maxima={name: F.col("_change")})
     return found.where(is_probe).select(*probes.columns, name)
 

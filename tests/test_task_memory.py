@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart import limits
 from chronomart.operators.history import scd2_from_cdc
+from chronomart.plans.current_orders import assignee_at_change
 from chronomart.plans.feeds import STATUS_LOG
 from chronomart.plans.forecasts import status_examples
 from tests.support import OPEN, T0, assert_rows, at, plan_of, settings, table
@@ -46,3 +47,16 @@ def test_a_first_history_shuffles_events_and_not_their_wider_versions(spark):
     expected = [(1, 10, at(2 * n), at(2 * n + 1), False, None, None) for n in EVENTS]
     tombstone = (1, 10, deleted, OPEN, True, T0, None)
     assert_rows(versions.select(*STATUS_LOG.spec.history_columns), [*expected, tombstone])
+
+
+def rows_of_largest_task(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_different_changes_in_one_second_are_looked_up_in_many_tasks(spark):
+    log = table(spark, "status_log", [(1, n, T0, "U", at(5)) for n in EVENTS])
+    assignments = [(1, employee, T0, "U", at(5)) for employee in range(500)]
+    assignments = table(spark, "assignment_log", [*assignments, (1, 900, T0, "U", at(6))])
+    found = assignee_at_change(log, assignments, table(spark, "assignment_hist", []))
+    assert rows_of_largest_task(found) < 3 * TASK_ROWS
+    assert_rows(found, [(1, n, "U", at(5), 499, at(5)) for n in EVENTS])
