@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.ordering import any_null, filled, nulls_last
+from chronomart.functions.ordering import any_null, filled, nulls_last, sort_key
 from chronomart.functions.times import instant
 from chronomart.operators.cdc import DELETE, INSERT, operation_rank, timed_events
-from chronomart.operators.copies import repeat_rows
-from chronomart.operators.joins import join_null_safe, union_all
+from chronomart.operators.copies import repeat_rows, spread_by
+from chronomart.operators.joins import union_all
 from chronomart.operators.lookups import without_version
 from chronomart.operators.split_window import SLICE_COLUMNS, SplitWindow
 from chronomart.operators.temporal import as_of
@@ -179,8 +179,17 @@ def check_log_sequence(log: DataFrame, history: DataFrame, spec: HistorySpec) ->
         .select(*spec.log_columns, previous.alias("previous_operation"), problem.alias("problem"))
         .where(filled("problem"))
     )
+    # Only a missing insert can meet its key in the history. The other events, of which one key may
+    # have any number, are scattered over all tasks of the join.
+    scatter = F.when(F.col("problem") != "no_insert", F.hash(*spec.log_columns))
+    suspects = suspects.withColumn("_sought", sort_key(*keys, scatter))
     known = history.select(*keys).distinct()
-    return join_null_safe(suspects, known, keys, "left_anti", F.col("problem") == "no_insert")
+    known = known.select(sort_key(*keys, F.lit(None).cast("int")).alias("_known"))
+    rows = max(window.rows, history.count())
+    compared = spread_by(suspects, ["_sought"], rows).join(
+        spread_by(known, ["_known"], rows), F.col("_sought") == F.col("_known"), "left"
+    )
+    return compared.where(F.col("_known").isNull()).drop("_sought", "_known")
 
 
 def check_against_source(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart import limits
 from chronomart.operators.history import scd2_from_cdc
+from chronomart.operators.quality import check_log_sequence
 from chronomart.plans.current_orders import assignee_at_change
 from chronomart.plans.feeds import STATUS_LOG
 from chronomart.plans.forecasts import status_examples
@@ -60,3 +61,14 @@ def test_different_changes_in_one_second_are_looked_up_in_many_tasks(spark):
     found = assignee_at_change(log, assignments, table(spark, "assignment_hist", []))
     assert rows_of_largest_task(found) < 3 * TASK_ROWS
     assert_rows(found, [(1, n, "U", at(5), 499, at(5)) for n in EVENTS])
+
+
+def test_the_faults_of_one_order_pass_the_history_in_many_tasks(spark):
+    inserts = [(1, 10, T0, "I", at(n)) for n in EVENTS]
+    stored, unknown = ((order, 10, T0, "U", T0) for order in (2, 3))
+    log = table(spark, "status_log", [*inserts, stored, unknown])
+    versions = [(order, 10, T0, OPEN, False, None, "old") for order in (1, 2, 2, None)]
+    faults = check_log_sequence(log, table(spark, "status_hist", versions), STATUS_LOG.spec)
+    assert rows_of_largest_task(faults) < 3 * TASK_ROWS
+    expected = [(*event, "I", "insert_on_live") for event in inserts[1:]]
+    assert_rows(faults, [*expected, (*unknown, None, "no_insert")])
